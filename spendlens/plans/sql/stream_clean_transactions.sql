@@ -1,0 +1,2 @@
+-- uses: clean_transactions
+SELECT * EXCLUDE (txn_id) FROM clean_transactions
