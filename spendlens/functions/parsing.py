@@ -1,40 +1,38 @@
-"""Reading dates and amounts from export text. Unreadable text gives null, never an error."""
+"""Reading dates and amounts from export text. Unreadable text gives null, never an error.
+
+Spark's casts are lenient (they take ``2025-03`` and ignore trailing text), so a text's shape is
+checked first. Outer white space is ignored.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import MONEY
-from spendlens.functions.text import strip
 
-# Spark's casts are lenient (they accept "2025-03" and trailing text), so the shape is checked first.
-_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)"
-_ZERO_DIGITS = r"\A[+-]?[0.]++[eE]"
+_PADDING = r"\p{IsWhite_Space}*+"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
-# With an exponent this much beyond the length of its text, a number is too large or rounds to 0.
-_EXPONENT_MARGIN = 20
+# The cast writes out every digit that an exponent implies, so it gets none of over five digits.
+# Such a number is too large or, like zero with any exponent, comes to 0.00.
+_EXPONENT = r"(?:[eE][+-]?0*\d{1,5})?"
+_VANISHING = rf"(?={_NUMBER}[eE])(?:[+-]?[0.]++[eE][+-]?\d++|{_NUMBER}[eE]-0*+\d{{6,}}+)"
 
 _DATE_FIELDS = {
     "yyyy": r"(?!0000)\d{4}",
-    "MM": r"\d\d",
-    "M": r"\d\d?",
-    "dd": r"\d\d",
-    "d": r"\d\d?",
-    "HH": r"\d\d",
-    "H": r"\d\d?",
-    "mm": r"\d\d",
-    "ss": r"\d\d",
+    **dict.fromkeys(["M", "d", "H"], r"\d\d?"),
+    **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d"),
 }
 
 
 def parse_date(text: Column) -> Column:
     """Read a real day written year-month-day, with a four-digit year and optional zero padding."""
-    return _ignoring_padding(text, lambda day: F.when(day.rlike(_DATE), day.try_cast("date")))
+    shape = _shape_of("yyyy-M-d")
+    return F.when(_is_exactly(text, shape), text).otherwise(_unpadded(text, shape)).try_cast("date")
 
 
 def parse_amount(text: Column) -> Column:
@@ -42,7 +40,12 @@ def parse_amount(text: Column) -> Column:
 
     Currency signs, separators, ``inf`` and numbers that do not fit ``MONEY`` give null.
     """
-    return _ignoring_padding(text, _read_number)
+    return (
+        F.when(_is_exactly(text, _NUMBER), text)
+        .when(_is_exactly(text, _PADDING + _VANISHING + _PADDING), "0")
+        .otherwise(_unpadded(text, _NUMBER + _EXPONENT))
+        .try_cast(MONEY)
+    )
 
 
 def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
@@ -53,35 +56,19 @@ def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
     """
     attempts = []
     for number, pattern in enumerate(formats, start=1):
-        fitting = F.when(text.rlike(_shape_of(pattern)), text)
-        parsed = F.try_to_timestamp(F.concat(fitting, F.lit("Z")), F.lit(pattern + "X"))
-        attempts.append((parsed, number))
-    return F.coalesce(
-        *[
-            F.when(
-                parsed.isNotNull(),
-                F.struct(_utc_clock(parsed).alias("parsed_at"), F.lit(number).alias("format_no")),
-            )
-            for parsed, number in attempts
-        ]
-    )
+        parsed = _read_wall_clock(_unpadded(text, _shape_of(pattern)), pattern)
+        attempts.append(F.when(parsed.isNotNull(), F.struct(parsed, F.lit(number))))
+    return F.coalesce(*attempts).cast("struct<parsed_at: timestamp_ntz, format_no: int>")
 
 
-def _ignoring_padding(text: Column, read: Callable[[Column], Column]) -> Column:
-    """Few fields are padded, so only those that fail as they stand pay for stripping."""
-    return F.coalesce(read(text), read(strip(text)))
+def _is_exactly(text: Column, shape: str) -> Column:
+    return text.rlike(rf"\A{shape}\z")
 
 
-def _read_number(text: Column) -> Column:
-    # A huge exponent never reaches the cast, which would write out all of its digits.
-    exponent = F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double")
-    reach = F.length(text) + _EXPONENT_MARGIN
-    scientific = F.when(text.rlike(_ZERO_DIGITS) | (exponent < -reach), F.lit(0).cast(MONEY)).when(
-        exponent <= reach, text.try_cast(MONEY)
-    )
-    return F.when(text.rlike(_NUMBER + r"\z"), text.try_cast(MONEY)).when(
-        text.rlike(_NUMBER + r"[eE][+-]?\d++\z"), scientific
-    )
+def _unpadded(text: Column, shape: str) -> Column:
+    """The text inside its padding if it has the given shape, else null."""
+    inner = F.regexp_extract_all(text, F.lit(rf"\A{_PADDING}({shape}){_PADDING}\z"))
+    return F.get(inner, 0)
 
 
 def _shape_of(pattern: str) -> str:
@@ -92,10 +79,11 @@ def _shape_of(pattern: str) -> str:
         if symbol.isalpha() and field not in _DATE_FIELDS:
             raise ValueError(f"unsupported field {field!r} in date format {pattern!r}")
         parts.append(_DATE_FIELDS.get(field, rf"\Q{field}\E"))
-    return rf"\A{''.join(parts)}\z"
+    return "".join(parts)
 
 
-def _utc_clock(instant: Column) -> Column:
-    """The wall clock of an instant in UTC, which keeps the session's clock changes out of it."""
+def _read_wall_clock(text: Column, pattern: str) -> Column:
+    """Read by way of UTC, so that an hour which the session's time zone skips is not moved."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -18,14 +18,24 @@ WHITE_SPACE = (
 _TIDY_LABEL = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 
 
+def is_given(text: Column) -> Column:
+    """Whether a field is other than a missing mark. White space alone is a value, not a mark."""
+    return ~text.isin(*MISSING_MARKS)
+
+
 def null_if_missing(text: Column) -> Column:
-    """Turn a missing mark into null. White space alone is a value, not a mark."""
-    return F.when(~text.isin(*MISSING_MARKS), text)
+    """Turn a missing mark into null and keep any other text verbatim."""
+    return F.when(is_given(text), text)
 
 
 def strip(text: Column) -> Column:
-    """Remove outer Unicode white space; ``trim`` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer Unicode white space; ``trim`` removes only blanks.
+
+    Most text has a visible ASCII character at both ends, which is much cheaper to see than to trim.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(_trim(text))
 
 
 def null_if_blank(text: Column) -> Column:
@@ -44,10 +54,14 @@ def title_case(text: Column) -> Column:
 
 def tidy_label(text: Column) -> Column:
     """Strip and title-case a category label. Most labels arrive tidy and skip the work."""
-    return F.when(text.rlike(_TIDY_LABEL), text).otherwise(title_case(strip(text)))
+    return F.when(text.rlike(_TIDY_LABEL), text).otherwise(title_case(_trim(text)))
 
 
 def merchant_name(description: Column) -> Column:
     """The part of a description before its store number, in upper case with single blanks."""
     name = F.upper(F.substring_index(description, "#", 1))
     return F.trim(F.regexp_replace(name, r"(?U)\s+", " "))
+
+
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))

@@ -66,12 +66,12 @@ def _forecast_each(
     ledgers = (
         history.withColumn(LABEL, F.lead("total_spend", default=0).over(in_time_order(PER_LEDGER)))
         .where(F.isnotnull("lag_total_spend"))
-        .repartition(tasks, "ledger_id")
         .groupBy("ledger_id")
         .agg(F.sort_array(F.collect_list(month)).alias("months"))
         .withColumn("test_rows", held_out_count(labelled))
         .withColumn("train_rows", labelled - test)
         .where(train > 0)
+        .repartition(tasks, F.xxhash64("ledger_id"))
     )
 
     @F.arrow_udf("array<double>")

@@ -45,10 +45,13 @@ def find_anomalies(
 ) -> DataFrame:
     """The rows whose rounded ``z_score`` is strictly above ``threshold``, numbered by ``z_rank``."""
     group = [*keys, "category"]
+    # From a plain comparison Spark would infer a null check on one side of the join only. The two
+    # sides would then differ, and could no longer share the shuffles that produce ``transactions``.
+    is_anomaly = (F.col("z_score") > threshold).eqNullSafe(True)
     flagged = (
         join_on(transactions, _groups_with_anomalies(transactions, group, threshold), group)
         .withColumn("z_score", z_score(F.col("amount")))
-        .where(F.col("z_score") > threshold)
+        .where(is_anomaly)
         .drop("n", "total", "std", "highest")
     )
     return with_rank(flagged, keys, [F.desc("z_score"), "txn_id"], "z_rank")

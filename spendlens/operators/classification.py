@@ -9,10 +9,11 @@ the households' own lists, are joined to the descriptions by anchor.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from functools import cached_property
 
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
@@ -84,10 +85,10 @@ class RuleList:
         )
         try:
             size, anchor_count, _ = figures.first()
-        except PySparkException as error:
-            if "near index" not in str(error) and "INVALID_PARAMETER_VALUE" not in str(error):
-                raise
-            raise ValueError(f"invalid rule pattern: {error}") from error
+        except Py4JJavaError as error:
+            if fault := re.search(r"PatternSyntaxException: (.*\n.*)", str(error)):
+                raise ValueError(f"invalid rule pattern: {fault.group(1)}") from None
+            raise
         return size or 0, anchor_count
 
     @cached_property

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import MONEY, sum_or_zero, sum_where
 from spendlens.functions.parsing import parse_amount, parse_date
-from spendlens.functions.text import null_if_missing, strip, tidy_label
+from spendlens.functions.text import is_given, null_if_missing, strip, tidy_label
 from spendlens.operators.grouping import join_on
 
 # The fields that a transaction cannot do without, and what the lack of each is called.
@@ -30,14 +30,13 @@ def parse_fields(raw: DataFrame, verbatim: Sequence[str] = ()) -> DataFrame:
     Missing marks and unreadable values become null, except in the ``verbatim`` columns. A date or
     an amount that is already typed is only cast.
     """
-    types = dict(raw.dtypes)
     fields = {name: text for name, text in _without_marks(raw).items() if name not in verbatim}
     day, amount = F.col("txn_date"), F.col("amount")
-    fields["txn_date"] = parse_date(day) if types["txn_date"] == "string" else day.cast("date")
+    fields["txn_date"] = parse_date(day) if "txn_date" in fields else day.cast("date")
     fields["amount"] = parse_amount(amount) if "amount" in fields else amount.try_cast(MONEY)
-    fields["description"] = strip(fields["description"])
-    if "category" in fields:
-        fields["category"] = tidy_label(fields["category"])
+    for name, tidy in (("description", strip), ("category", tidy_label)):
+        if name in fields:
+            fields[name] = F.when(is_given(F.col(name)), tidy(F.col(name)))
     return raw.withColumns(fields)
 
 

@@ -8,15 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.text import null_if_blank
-from spendlens.vocabulary import (
-    AVOIDABLE,
-    AVOIDABLE_CATEGORIES,
-    NECESSARY,
-    NECESSARY_CATEGORIES,
-    UNCATEGORIZED,
-)
-
-WEEKDAY_COLUMNS = tuple(f"dow_{day}" for day in range(7))
+from spendlens.vocabulary import DEFAULT_SPEND_TYPES, UNCATEGORIZED
 
 # Each category becomes a column, and a table cannot usefully have more columns than this.
 MAX_INDICATOR_COLUMNS = 10_000
@@ -45,21 +37,20 @@ def with_calendar(transactions: DataFrame, names: bool = True) -> DataFrame:
     return dated if names else dated.drop("month_name", "day_name")
 
 
-def default_spend_type(category: Column) -> Column:
-    """The spend type that a category implies, or Uncategorized if it implies none."""
-    return (
-        F.when(category.isin(*NECESSARY_CATEGORIES), NECESSARY)
-        .when(category.isin(*AVOIDABLE_CATEGORIES), AVOIDABLE)
-        .otherwise(UNCATEGORIZED)
-    )
+def default_spend_type(category: Column | str) -> Column:
+    """The spend type that a category implies; null if it implies none."""
+    defaults = F.create_map(*[F.lit(text) for pair in DEFAULT_SPEND_TYPES.items() for text in pair])
+    return F.try_element_at(defaults, category)
 
 
 def fill_spend_type(transactions: DataFrame) -> DataFrame:
-    """Fill an absent, null or blank spend type from the category. A given one stays verbatim."""
-    spend_type = default_spend_type(F.col("category"))
-    if "spend_type" in transactions.columns:
-        spend_type = F.coalesce(null_if_blank(F.col("spend_type")), spend_type)
-    return transactions.withColumn("spend_type", spend_type)
+    """Fill an absent, null or blank spend type from the category, or else with Uncategorized.
+
+    A given one stays verbatim.
+    """
+    given = [null_if_blank(F.col("spend_type"))] if "spend_type" in transactions.columns else []
+    filled = F.coalesce(*given, default_spend_type("category"), F.lit(UNCATEGORIZED))
+    return transactions.withColumn("spend_type", filled)
 
 
 def enrich(transactions: DataFrame) -> DataFrame:
@@ -75,19 +66,22 @@ def category_vocabulary(transactions: DataFrame) -> list[str]:
     return sorted(row.category for row in found)
 
 
-def with_indicator_flags(transactions: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``cat_flags``, with a 0 or 1 for each category of ``vocabulary``, and weekday columns."""
-    category, weekday = F.col("category"), F.weekday("txn_date")
-    flags = F.array(*[(category == value).cast("int") for value in vocabulary])
-    weekdays = {name: (weekday == day).cast("int") for day, name in enumerate(WEEKDAY_COLUMNS)}
-    return transactions.withColumns({"cat_flags": flags.cast("array<int>"), **weekdays})
+def one_hot(transactions: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Add a 0/1 column ``cat_<category>`` per category of ``vocabulary`` and ``dow_<n>`` per weekday."""
+    category = F.col("category")
+    flags = [(category == value).cast("int").alias(f"cat_{value}") for value in vocabulary]
+    return transactions.select("*", *flags, *weekday_flags())
+
 
+def category_flags(vocabulary: Sequence[str]) -> Column:
+    """The category columns of ``one_hot`` as one array."""
+    place = F.array_position(F.lit(list(vocabulary)).cast("array<string>"), F.col("category"))
+    others = F.array_repeat(F.lit(0), len(vocabulary) - 1)
+    known = F.when(place > 0, F.array_insert(others, place.cast("int"), 1))
+    return known.otherwise(F.array_repeat(F.lit(0), len(vocabulary)))
 
-def one_hot(transactions: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add a 0/1 column ``cat_<category>`` per category and ``dow_<n>`` per weekday."""
-    flags = F.col("cat_flags")
-    return with_indicator_flags(transactions, vocabulary).select(
-        *transactions.columns,
-        *[flags[index].alias(f"cat_{value}") for index, value in enumerate(vocabulary)],
-        *WEEKDAY_COLUMNS,
-    )
+
+def weekday_flags() -> list[Column]:
+    """The 0/1 columns ``dow_0`` for Monday to ``dow_6`` for Sunday."""
+    weekday = F.weekday("txn_date")
+    return [(weekday == day).cast("int").alias(f"dow_{day}") for day in range(7)]

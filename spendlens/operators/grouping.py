@@ -45,13 +45,10 @@ def with_rank(
         F.count("*").alias("_rows"), F.min(_POSITION).alias("_first")
     )
     earlier = F.coalesce(F.sum("_rows").over(_before(keys, _SLICE)), F.lit(0))
-    sizes = [F.sum("_rows").over(Window.partitionBy(*keys)).alias(size)] if size else []
-    shifts = slices.select(*keys, _SLICE, (earlier + 1 - F.col("_first")).alias("_shift"), *sizes)
-    return (
-        join_on(sliced, shifts, [*keys, _SLICE])
-        .withColumn(name, F.col(_POSITION) + F.col("_shift"))
-        .drop(_SLICE, _POSITION, "_shift")
-    )
+    sizes = {size: F.sum("_rows").over(Window.partitionBy(*keys))} if size else {}
+    shifts = slices.withColumns({"_shift": earlier + 1 - F.col("_first"), **sizes})
+    rank = (F.col(_POSITION) + F.col("_shift")).alias(name)
+    return join_on(sliced, shifts, [*keys, _SLICE]).select(*rows.columns, rank, *sizes)
 
 
 def top_rows(

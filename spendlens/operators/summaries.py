@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import average, percentage, sum_or_zero, sum_where
-from spendlens.functions.text import null_if_blank
+from spendlens.functions.text import strip
 from spendlens.operators.enrichment import default_spend_type, is_weekend
 from spendlens.operators.selection import HIGH_AMOUNT, LARGE_AMOUNT, is_above
 from spendlens.vocabulary import (
@@ -97,17 +97,17 @@ def with_score(totals: DataFrame) -> DataFrame:
 
 def spend_type_conflicts(transactions: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame:
     """Sum up given spend types that are misspelt or that override their category's default."""
-    given, default = F.col("spend_type"), F.col("default_type")
-    issue = F.when(~given.isin(*SPEND_TYPES), "unknown_type").when(
-        (default != UNCATEGORIZED) & (default != given), "override"
-    )
+    given, default = F.col("spend_type"), default_spend_type("category")
+    is_unknown = ~given.isin(*SPEND_TYPES)
     return (
-        transactions.where(null_if_blank(given).isNotNull())
-        .withColumn("default_type", default_spend_type(F.col("category")))
-        .withColumn("issue", issue)
-        .where(F.isnotnull("issue"))
-        .groupBy(*keys, *_LABELS, "default_type", "issue")
-        .agg(F.count("*").alias("num_transactions"), F.sum("amount").alias("total_spend"))
+        transactions.where(F.when(is_unknown, strip(given) != "").otherwise(given != default))
+        .groupBy(*keys, *_LABELS)
+        .agg(
+            F.coalesce(default, F.lit(UNCATEGORIZED)).alias("default_type"),
+            F.when(is_unknown, "unknown_type").otherwise("override").alias("issue"),
+            F.count("*").alias("num_transactions"),
+            F.sum("amount").alias("total_spend"),
+        )
     )
 
 

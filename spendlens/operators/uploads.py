@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import csv_text
-from spendlens.functions.text import null_if_missing
 from spendlens.operators import cleaning
 from spendlens.sources.csv_files import REQUIRED_HEADERS
 from spendlens.vocabulary import EXPORT_FIELDS
@@ -54,14 +53,14 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return refused.drop("header", "records").withColumnRenamed("status", "reason")
 
 
-def records(files: DataFrame) -> DataFrame:
+def raw_records(files: DataFrame) -> DataFrame:
     """One row per record of the accepted files, numbered from 1, with its export fields as text."""
     return _records(files, F.posexplode("records")).drop("status")
 
 
 def clean_records(files: DataFrame) -> DataFrame:
     """The valid, typed records of the accepted files, without repeats within a file."""
-    return cleaning.clean(records(files), "record_no")
+    return cleaning.clean(raw_records(files), "record_no")
 
 
 def validate(files: DataFrame) -> DataFrame:
@@ -88,10 +87,7 @@ def _records(files: DataFrame, generator: Column) -> DataFrame:
         (F.array_position("header", "date" if name == "txn_date" else name) - 1).alias(name)
         for name in EXPORT_FIELDS
     ]
-    values = [
-        null_if_missing(F.get("fields", F.col(name).cast("int"))).alias(name)
-        for name in EXPORT_FIELDS
-    ]
+    values = [F.get("fields", F.col(name).cast("int")).alias(name) for name in EXPORT_FIELDS]
     return (
         files.select(*identity, *places, "records")
         .select(*identity, *EXPORT_FIELDS, generator.alias("index", "fields"))

@@ -16,7 +16,12 @@ from spendlens.sources.storage import Folder, materialize, small_table
 from spendlens.vocabulary import TYPED_LISTING_COLUMNS
 
 # In the order in which they run, whatever order they are asked for in.
-COMMANDS = ("retrain", "predict", "anomalies", "report")
+COMMANDS = {
+    "retrain": "fit and save the forecaster even if one is saved",
+    "predict": "forecast every ledger's spending for the next month",
+    "anomalies": "list transactions that are unusually high for their category",
+    "report": "write the six sections of the full report",
+}
 
 # The number of avoidable purchases that a report lists per ledger.
 TOP_AVOIDABLE = 10

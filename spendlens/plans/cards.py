@@ -13,6 +13,7 @@ from spendlens.plans.inputs import (
     classified_lines,
     clean_ledger,
     filled_ledger,
+    lines_to_classify,
     rule_list,
     statement_lines,
 )
@@ -55,7 +56,7 @@ def classify_merchants(
     spark: SparkSession, data_dir: str, rules: str = "merchant_rules"
 ) -> DataFrame:
     """Classify every statement line by a shared rule table, naming the rule that decided."""
-    lines = statement_lines(spark, data_dir).select(*_LINE_NAME)
+    lines = lines_to_classify(spark, data_dir).select(*_LINE_NAME)
     return classification.classify(lines, rule_list(spark, data_dir, rules))
 
 
@@ -67,7 +68,7 @@ def classify_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_with_ledger_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify statement lines by each household's own rules first, then by the shared list."""
     classified = classification.classify_with_own_rules(
-        statement_lines(spark, data_dir),
+        lines_to_classify(spark, data_dir),
         own=read_table(spark, data_dir, "ledger_rules"),
         shared=rule_list(spark, data_dir),
     )
@@ -121,7 +122,7 @@ def rule_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reclassification_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what would change if the longer rule list replaced the one in use."""
     old, new = rule_list(spark, data_dir), rule_list(spark, data_dir, "catalog_rules")
-    changes = rule_reports.reclassification_diff(statement_lines(spark, data_dir), old, new)
+    changes = rule_reports.reclassification_diff(lines_to_classify(spark, data_dir), old, new)
     return sums_as_doubles(changes)
 
 

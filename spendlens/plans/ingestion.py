@@ -15,7 +15,8 @@ _RECORD_COLUMNS = ("file_id", "record_no", "ledger_id", *EXPORT_FIELDS)
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read many headed CSV files of differing layouts into one table of text fields."""
-    return uploads.records(uploaded_files(spark, data_dir)).select(*_RECORD_COLUMNS)
+    records = uploads.raw_records(uploaded_files(spark, data_dir))
+    return cleaning.mark_missing(records).select(*_RECORD_COLUMNS)
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,15 @@ def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.union_statements(exports)
 
 
+def lines_to_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement lines in at least a partition per core.
+
+    Matching a line costs ten times as much as shuffling it, so a few large files are worth spreading.
+    """
+    lines, cores = statement_lines(spark, data_dir), spark.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "line_id")
+
+
 def rule_list(spark: SparkSession, data_dir: str, name: str = "merchant_rules") -> RuleList:
     """A validated shared rule list; by default the one in use."""
     return RuleList(read_table(spark, data_dir, name))
@@ -57,7 +66,7 @@ def rule_list(spark: SparkSession, data_dir: str, name: str = "merchant_rules")
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement lines with the category and spend type that the rules in use give them."""
-    return classify(statement_lines(spark, data_dir), rule_list(spark, data_dir))
+    return classify(lines_to_classify(spark, data_dir), rule_list(spark, data_dir))
 
 
 def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import parse_amount, parse_timestamp
-from spendlens.functions.text import strip
 from spendlens.operators import cleaning, enrichment, profiling
 from spendlens.plans.inputs import clean_ledger, filled_ledger, raw_ledger
 from spendlens.sources.storage import materialize, output_folder
@@ -41,7 +40,7 @@ def parse_dates(
     """Read every raw date by a list of formats, to recover exports that write dates differently."""
     return (
         raw_ledger(spark, data_dir)
-        .withColumn("parsed", parse_timestamp(strip(F.col("txn_date")), formats))
+        .withColumn("parsed", parse_timestamp(F.col("txn_date"), formats))
         .select("txn_id", "ledger_id", F.col("txn_date").alias("raw_date"), "parsed.*")
     )
 
@@ -115,11 +114,11 @@ def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     vocabulary = enrichment.category_vocabulary(transactions)
     encoded = enrichment.one_hot(enrichment.enrich(transactions), vocabulary)
     output_folder(spark, output_dir, "one_hot").write("encoded_ledger", encoded)
-    return enrichment.with_indicator_flags(transactions, vocabulary).select(
+    return transactions.select(
         "txn_id",
         "ledger_id",
         "category",
         F.concat(F.lit("cat_"), "category").alias("cat_column"),
-        "cat_flags",
-        *enrichment.WEEKDAY_COLUMNS,
+        enrichment.category_flags(vocabulary).alias("cat_flags"),
+        *enrichment.weekday_flags(),
     )

@@ -63,7 +63,7 @@ def run_commands(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    commands: Collection[str] = COMMANDS,
+    commands: Collection[str] = tuple(COMMANDS),
     threshold: float = 3.0,
 ) -> DataFrame:
     """Run retrain, predict, anomalies and report over one preparation, and list what was written.

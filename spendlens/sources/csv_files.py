@@ -26,18 +26,24 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Commas, quotes, line breaks, padding and the difference of null and empty text all survive.
     """
-    options = {**_DIALECT, "lineSep": "\n"}
-    rows.write.mode("overwrite").options(**options).csv(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**options, multiLine=True).csv(path)
+    rows.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")
+    return read_csv(rows.sparkSession, path, rows.schema, line_end="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    line_end: str | None = None,
+) -> DataFrame:
     """Read CSV files of one layout, as text unless a schema is given.
 
-    A file with another header fails the job, where Spark would by default mix its columns up.
-    ``operators.uploads`` reads files of differing layouts.
+    A file with another header fails the job, where Spark would by default mix its columns up;
+    ``operators.uploads`` reads files of differing layouts. Without ``line_end`` it is detected.
     """
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path, schema)
+    # With a null marker other than the empty text, only an unquoted empty field is read as null.
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue="\0")
+    return reader.csv(path, schema, lineSep=line_end)
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -39,7 +39,7 @@ def stream_csv_uploads(
     files = uploads.parse_files(stream_table(spark, data_dir, "upload_files", pace.files_per_batch))
     key = ["ledger_id", "category"]
     totals = sums_as_doubles(
-        distinct_transactions(uploads.records(files))
+        distinct_transactions(uploads.raw_records(files))
         .groupBy(*key)
         .agg(
             F.sum("amount").alias("total_spent"),

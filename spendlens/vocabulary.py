@@ -17,8 +17,10 @@ SPEND_TYPES = (NECESSARY, AVOIDABLE, UNCATEGORIZED)
 UNCLASSIFIED = "Unclassified"
 
 # The categories whose spend type is known without looking at the merchant.
-NECESSARY_CATEGORIES = ("Food", "Housing", "Transportation", "Healthcare", "Utilities")
-AVOIDABLE_CATEGORIES = ("Entertainment", "Shopping", "Dining Out", "Subscriptions", "Travel")
+DEFAULT_SPEND_TYPES = {
+    **dict.fromkeys(["Food", "Housing", "Transportation", "Healthcare", "Utilities"], NECESSARY),
+    **dict.fromkeys(["Entertainment", "Shopping", "Dining Out", "Subscriptions", "Travel"], AVOIDABLE),
+}
 
 # The fields of a bank export. Two rows of a ledger that agree in all of them are one transaction.
 EXPORT_FIELDS = (

@@ -1,6 +1,6 @@
 """Small input tables drawn from few values, so that ties, copies and nulls are everywhere.
 
-All merchants, references and damaged fields are made up for the tests.
+All merchants, accounts and damaged fields are made up for the tests.
 """
 
 import csv
@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 
 MISSING = [None, "", "NA", "N/A", "NULL", "null", "NaN", "None"]
-BLANK = [" ", "\t\n", "\xa0", "　 "]
+BLANK = [" ", "\t\n", "\xa0", "\u3000 "]
 
 BAD_DATES = ["2025-02-29", "31/01/2025", "1/31/2025", "2025-03-09 02:30:00", "2025-03", "soon"]
 BAD_AMOUNTS = ["$1,200.50", "(4.50)", "12,50", "12.00d", "inf", "1e30", ".", "١٢"]
@@ -88,7 +88,7 @@ def _export_row(draw, ledger_id):
     amount = _mostly(draw, draw.choice(AMOUNTS), [f"{draw.lognormvariate(4, 2):.2f}"], share=0.3)
     return {
         "ledger_id": ledger_id,
-        "txn_date": _mostly(draw, day, [f"　{day} ", *BAD_DATES, *MISSING]),
+        "txn_date": _mostly(draw, day, [f"\u3000{day} ", *BAD_DATES, *MISSING]),
         "description": _mostly(draw, draw.choice(DESCRIPTIONS), MISSING + BLANK),
         "amount": _mostly(draw, amount, [f"\xa0{amount}\t", *BAD_AMOUNTS, *MISSING]),
         "category": _mostly(draw, draw.choice(CATEGORIES), [" NA", *MISSING]),
@@ -131,7 +131,7 @@ def _statement_lines(draw, ledger):
 
 def _uploads(draw, ledger):
     header = "date,description,amount,category"
-    texts = [None, "", "﻿\r\n", header, "date,amount\n1,2", f'{header}\n"cut', f"{header}\n,,,,"]
+    texts = [None, "", "\ufeff\r\n", header, "date,amount\n1,2", f'{header}\n"cut', f"{header}\n,,,,"]
     texts += [f'{header}\n2025-1-1,5" nails,1,Food', f"{header},amount,note\n\n2025-1-1\n2025-1-1,,3,x,4\n"]
     files = [(1, text) for text in texts]
     for ledger_id in [0, 1, 99] * 4:
@@ -146,7 +146,7 @@ def _uploads(draw, ledger):
         )
         writer.writeheader()
         writer.writerows({**row, "date": row["txn_date"]} for row in draw.choices(pool, k=25))
-        files.append((ledger_id, draw.choice(["", "﻿"]) + text.getvalue()))
+        files.append((ledger_id, draw.choice(["", "\ufeff"]) + text.getvalue()))
     return [
         {"file_id": number, "ledger_id": ledger_id, "received_at": _moment(draw), "csv_text": text}
         for number, (ledger_id, text) in enumerate(files + files[-3:])

@@ -1,17 +1,21 @@
 """Building small inputs, and comparing results with what is expected."""
 
+import io
 import math
 import os
-from datetime import date, datetime
+from collections import defaultdict
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from spendlens.plans import sql
-from spendlens.sources.storage import small_table
+from spendlens.sources.storage import Folder, small_table
 from spendlens.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
@@ -52,6 +56,27 @@ class Book:
         return [dict(zip(columns, row)) for row in cursor.fetchall()]
 
 
+def histories(book):
+    """Each ledger's expected monthly history in time order, with the calendar month after each."""
+    by_ledger = defaultdict(list)
+    for row in sorted(book.expected("build_monthly_table"), key=lambda row: row["year_month"]):
+        following = (row["year_month"] + timedelta(days=31)).replace(day=1)
+        by_ledger[row["ledger_id"]].append(row | {"following_month": following})
+    return by_ledger
+
+
+def labelled_months(book):
+    """The expected training data, with the rest of each month's history and its label's month."""
+    dataset = {(r["ledger_id"], r["year_month"]): r for r in book.expected("build_forecast_dataset")}
+    return [
+        month
+        | dataset[ledger_id, month["year_month"]]
+        | {"label_month": after["year_month"], "target_is_outlier": after["is_outlier_month"]}
+        for ledger_id, months in histories(book).items()
+        for month, after in zip(months[1:], months[2:])
+    ]
+
+
 def write_tables(folder, **tables):
     """Write all input tables from lists of dicts; one that is not given is empty."""
     for name in SCHEMAS:
@@ -105,6 +130,40 @@ def column(frame, name, by="txn_id"):
     return [row[name] for row in sorted(rows_of(frame), key=lambda row: row[by])]
 
 
+def apply_to(spark, function, values, kind="string"):
+    """What a column function gives for each of ``values``."""
+    table = small_table(spark, enumerate(values), f"place int, value {kind}")
+    return column(table.withColumn("result", function(table.value)), "result", by="place")
+
+
+def final_plan(frame):
+    """The physical plan that a DataFrame really ran with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def files_in(folder):
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stopping_at(table):
+    """Expect the job inside to die just as it comes to write the given table."""
+    write = Folder.write
+
+    def write_or_stop(folder, name, *args, **options):
+        if (folder / name).path.endswith(table):
+            raise InterruptedError(table)
+        return write(folder, name, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write", write_or_stop)
+        yield
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same columns and the same rows in any order; only doubles may differ, very slightly."""
     actual, expected = (rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected))
