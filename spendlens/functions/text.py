@@ -20,7 +20,7 @@ _TIDY_LABEL = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 
 def is_given(text: Column) -> Column:
     """Whether a field is other than a missing mark. White space alone is a value, not a mark."""
-    return ~text.isin(*MISSING_MARKS)
+    return ~F.array_contains(F.expr(f"array{MISSING_MARKS}"), text)
 
 
 def null_if_missing(text: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.features import FEATURES, LABEL
-from spendlens.sources.batches import AppendTable
 from spendlens.sources.storage import Folder, small_table
 
 TREES = 100
@@ -22,6 +21,9 @@ SEED = 42
 MAX_DEPTH = 6
 MAX_BINS = 64
 
+# MLlib draws each row's copies on its own. With fewer rows, some trees would get none and predict 0.
+_MIN_BOOTSTRAP_ROWS = 10
+
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 _VECTOR = "feature_vector"
@@ -34,16 +36,19 @@ class ForestModel:
     name = "Random Forest"
 
     trees: RandomForestRegressionModel
-    features: tuple[str, ...]
+    features: Sequence[str]
     train_rows: int
+    label_range: Sequence[float]
     state: str = "trained"
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the unrounded ``prediction``; null for a row that lacks a feature."""
+        """Add the unrounded ``prediction``, within the train labels; null if a feature is null."""
         values = _feature_array(self.features)
         filled = F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))
         scored = self.trees.transform(rows.withColumn(_VECTOR, array_to_vector(filled)))
-        prediction = F.when(F.forall(values, F.isnotnull), F.col("prediction"))
+        lowest, highest = map(F.lit, self.label_range)
+        within_labels = F.least(F.greatest("prediction", lowest), highest)
+        prediction = F.when(F.forall(values, F.isnotnull), within_labels)
         return scored.withColumn("prediction", prediction).drop(_VECTOR)
 
     def importances(self) -> dict[str, float]:
@@ -63,12 +68,13 @@ def fit_forest(
     MLlib draws its samples per partition. The rows are therefore laid out by their content and
     number alone, so that the same rows give the same forest however they were stored.
     """
-    rows = train.count()
+    label = F.col(LABEL).cast("double")
+    rows, *label_range = train.agg(F.count("*"), F.min(label), F.max(label)).first()
     if rows == 0:
         raise ValueError("no train rows: a ledger needs four complete months to give one")
     partitions = max(_MIN_PARTITIONS, math.ceil(rows / _ROWS_PER_PARTITION))
     examples = (
-        train.select(_feature_array(features).alias("values"), F.col(LABEL).cast("double"))
+        train.select(_feature_array(features).alias("values"), label)
         .repartition(partitions, "values", LABEL)
         .sortWithinPartitions(LABEL, "values")
         .select(array_to_vector(F.col("values")).alias(_VECTOR), LABEL)
@@ -82,57 +88,55 @@ def fit_forest(
         featureSubsetStrategy="all",
         maxDepth=max_depth,
         maxBins=max_bins,
+        bootstrap=rows >= _MIN_BOOTSTRAP_ROWS,
     )
     try:
-        return ForestModel(learner.fit(examples), tuple(features), rows)
+        return ForestModel(learner.fit(examples), features, rows, label_range)
     finally:
         examples.unpersist()
 
 
 class ModelStore:
-    """The saved forecaster. A new version supersedes the last only once it is completely written.
-
-    A run that stops while saving thus leaves the earlier model in use.
-    """
+    """The saved forecaster. A new one takes the place of the last only once it is complete."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._versions = AppendTable(folder / "versions", "features array<string>, train_rows bigint")
 
     def exists(self) -> bool:
         """Whether a model has been saved."""
-        return bool(self._versions.batches())
+        return self._saved() is not None
 
     def save(self, model: ForestModel) -> None:
         """Make ``model`` the saved one."""
-        version = self._versions.next_batch()
-        model.trees.write().overwrite().save(self._trees_path(version))
-        facts = [(list(model.features), model.train_rows)]
-        self._versions.append(version, small_table(self.folder.spark, facts, self._versions.schema))
+        version = self.folder.next_version("forest")
+        model.trees.save((version / "trees").path)
+        facts = [(list(model.features), model.train_rows, list(model.label_range))]
+        schema = "features array<string>, train_rows bigint, label_range array<double>"
+        small_table(self.folder.spark, facts, schema).write.parquet((version / "facts").path)
 
     def load(self, features: Sequence[str] = FEATURES) -> ForestModel:
         """The saved model. One that was fitted on another feature list is refused."""
-        latest = self._versions.batches()[-1:]
-        if not latest:
+        version = self._saved()
+        if version is None:
             raise FileNotFoundError(f"no model is saved in {self.folder.path}")
-        facts = self._versions.read_batches(latest).first()
+        facts = self.folder.spark.read.parquet((version / "facts").path).first()
         if facts.features != list(features):
-            raise ValueError(f"the saved model uses {facts.features}, not {list(features)}; retrain it")
-        trees = RandomForestRegressionModel.load(self._trees_path(facts.batch))
-        return ForestModel(trees, tuple(features), facts.train_rows, "loaded")
+            raise ValueError(f"the saved model has other features, {facts.features}; retrain it")
+        trees = RandomForestRegressionModel.load((version / "trees").path)
+        return ForestModel(trees, features, facts.train_rows, facts.label_range, "loaded")
 
     def load_or_train(
         self, train: DataFrame, retrain: bool = False, features: Sequence[str] = FEATURES
     ) -> ForestModel:
-        """The saved model, however old; or a newly fitted and saved one if forced or there is none."""
+        """The saved model, however old. If forced or if there is none, one is fitted and saved."""
         if self.exists() and not retrain:
             return self.load(features)
         model = fit_forest(train, features)
         self.save(model)
         return model
 
-    def _trees_path(self, version: int) -> str:
-        return (self.folder / f"forest-{version}").path
+    def _saved(self) -> Folder | None:
+        return self.folder.current_version("forest", marker="facts/_SUCCESS")
 
 
 def _feature_array(features: Sequence[str]) -> Column:

@@ -11,7 +11,7 @@ import sys
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from spendlens.models import small_fits
 from spendlens.models.evaluation import with_range
 from spendlens.models.forest import SEED, TREES
 from spendlens.operators.features import FEATURES, LABEL, held_out_count
+from spendlens.operators.grouping import shuffle_partitions
 from spendlens.operators.monthly import in_time_order
 from spendlens.vocabulary import PER_LEDGER
 
@@ -28,6 +29,8 @@ from spendlens.vocabulary import PER_LEDGER
 cloudpickle.register_pickle_by_value(small_fits)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_COLUMNS = (*FEATURES, LABEL)
+
 # The features that are quotients, with their numerator and denominator.
 _QUOTIENTS = {
     "avg_transaction": ("total_spend", "num_transactions"),
@@ -47,22 +50,24 @@ def forest_forecasts(history: DataFrame) -> DataFrame:
 
 
 def _forecast_each(
-    history: DataFrame, encode: Callable[[str], Column], predict: Callable[[list, int], np.ndarray]
+    history: DataFrame,
+    encode: Callable[[str], list[Column]],
+    predict: Callable[[np.ndarray, int], np.ndarray],
 ) -> DataFrame:
     """Have ``predict`` learn from each ledger's train months and score the months after them.
 
-    It gets the months that have lags, each as its encoded features and label, and the number of
-    train months. The last month has no label yet; its prediction is the forecast.
+    It gets the encoded features and labels of the months that have lags, in a row, and the number
+    of train months. The last month has no label yet; its prediction is the forecast.
     """
     month = F.struct(
         "year_month",
         F.col(LABEL).cast("double").alias("label"),
-        F.array(*map(encode, (*FEATURES, LABEL))).alias("values"),
+        F.array(*[part for column in _COLUMNS for part in encode(column)]).alias("values"),
     )
     labelled = F.size("months") - 1
     train, test = F.col("train_rows"), F.col("test_rows")
     # Little data but much work: a fixed number keeps adaptive execution from merging the tasks.
-    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(history)
     ledgers = (
         history.withColumn(LABEL, F.lead("total_spend", default=0).over(in_time_order(PER_LEDGER)))
         .where(F.isnotnull("lag_total_spend"))
@@ -74,15 +79,14 @@ def _forecast_each(
         .repartition(tasks, F.xxhash64("ledger_id"))
     )
 
-    @F.arrow_udf("array<double>")
-    def predict_all(months: pa.Array, train_rows: pa.Array) -> pa.Array:
-        fits = map(predict, months.to_pylist(), train_rows.to_pylist())
-        return pa.array([fit.tolist() for fit in fits], pa.list_(pa.float64()))
+    @F.pandas_udf("array<double>")
+    def predict_all(values: pd.Series, train_rows: pd.Series) -> pd.Series:
+        return pd.Series([fit.tolist() for fit in map(predict, values, train_rows)])
 
     train_labels = F.slice("months.label", 1, train.cast("int"))
     test_labels = F.slice("months.label", (train + 1).cast("int"), test.cast("int"))
     misses = F.transform(test_labels, lambda label, i: F.abs(label - F.get("predictions", i)))
-    return ledgers.withColumn("predictions", predict_all("months.values", train)).select(
+    return ledgers.withColumn("predictions", predict_all(F.flatten("months.values"), train)).select(
         "ledger_id",
         "train_rows",
         "test_rows",
@@ -94,29 +98,31 @@ def _forecast_each(
     )
 
 
-def _as_double(column: str) -> Column:
-    return F.col(column).cast("double")
+def _as_double(column: str) -> list[Column]:
+    return [F.col(column).cast("double")]
 
 
-def _as_fraction(column: str) -> Column:
+def _as_fraction(column: str) -> list[Column]:
     """A column's exact value as a whole numerator and denominator."""
     numerator, denominator = _QUOTIENTS.get(column, (column, None))
     parts = [F.col(numerator), F.col(denominator) if denominator else F.lit(1)]
-    return F.array(*[(part * 100).cast("decimal(38,0)") for part in parts])
+    return [(part * 100).cast("decimal(38,0)") for part in parts]
 
 
-def _predict_linear(months: list, train_rows: int) -> np.ndarray:
-    fractions = np.frompyfunc(int, 1, 1)(np.array(months, dtype=object))
-    numerators, denominators = fractions[..., 0], fractions[..., 1]
+def _predict_linear(values: np.ndarray, train_rows: int) -> np.ndarray:
+    whole = np.frompyfunc(int, 1, 1)(values)
+    numerators, denominators = whole[0::2], whole[1::2]
     # One unit for all columns makes them whole and leaves the smallest solution the smallest.
-    unit = math.lcm(*set(denominators.flat))
-    table = numerators * (unit // denominators)
-    return small_fits.exact_least_squares(*_split(table, train_rows), unit)
+    unit = math.lcm(*set(denominators))
+    table = _split(numerators * (unit // denominators), train_rows)
+    return small_fits.exact_least_squares(*table, unit)
 
 
-def _predict_forest(months: list, train_rows: int) -> np.ndarray:
-    return small_fits.bagged_trees(*_split(np.array(months), train_rows), TREES, SEED)
+def _predict_forest(values: np.ndarray, train_rows: int) -> np.ndarray:
+    return small_fits.bagged_trees(*_split(values, train_rows), TREES, SEED)
 
 
-def _split(table: np.ndarray, train_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _split(values: np.ndarray, train_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The train features, the train labels and the features of the later months."""
+    table = values.reshape(-1, len(_COLUMNS))
     return table[:train_rows, :-1], table[:train_rows, -1], table[train_rows:, :-1]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.moments import moments_of, sample_std, z_score
 from spendlens.functions.numeric import average
-from spendlens.operators.grouping import join_on, with_rank
+from spendlens.operators.grouping import join_on, salted_join, with_rank
 from spendlens.sources.storage import materialize
 from spendlens.vocabulary import PER_LEDGER, Keys
 
@@ -34,7 +34,7 @@ def category_zscores(transactions: DataFrame, keys: Keys = PER_LEDGER) -> DataFr
         .withColumn("cat_mean", average(F.col("total"), F.col("n")))
     )
     return (
-        join_on(transactions, statistics, group)
+        salted_join(transactions, statistics, group, "txn_id")
         .withColumns({"cat_std": F.col("std"), "z_score": z_score(amount)})
         .drop("n", "total", "std")
     )
@@ -48,8 +48,9 @@ def find_anomalies(
     # From a plain comparison Spark would infer a null check on one side of the join only. The two
     # sides would then differ, and could no longer share the shuffles that produce ``transactions``.
     is_anomaly = (F.col("z_score") > threshold).eqNullSafe(True)
+    statistics = _groups_with_anomalies(transactions, group, threshold)
     flagged = (
-        join_on(transactions, _groups_with_anomalies(transactions, group, threshold), group)
+        salted_join(transactions, statistics, group, "txn_id")
         .withColumn("z_score", z_score(F.col("amount")))
         .where(is_anomaly)
         .drop("n", "total", "std", "highest")
@@ -89,7 +90,8 @@ def peel_anomalies(
         if scored.isEmpty():
             break
         remaining = scored.where(~is_removed).select(*group, "amount", "copies")
-    return join_on(transactions, reduce(DataFrame.unionByName, removals), [*group, "amount"])
+    removed = reduce(DataFrame.unionByName, removals)
+    return salted_join(transactions, removed, [*group, "amount"], "txn_id")
 
 
 def _groups_with_anomalies(

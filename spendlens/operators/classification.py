@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from spendlens.functions import patterns
-from spendlens.operators.grouping import join_on
+from spendlens.operators.grouping import join_on, salted_join
 from spendlens.vocabulary import PER_LEDGER, UNCATEGORIZED, UNCLASSIFIED, Keys
 
 # The size, as JSON text, up to which a shared list is collected and put into the plan.
@@ -52,14 +52,17 @@ class RuleList:
         self._bytes, self._anchor_count = self._validate_and_measure()
 
     def first_match(self, lines: DataFrame) -> DataFrame:
-        """Add ``rule``, a struct with the outcome of the deciding rule; null if none matches."""
+        """Add ``rule``, a struct with the outcome of the deciding rule; null if none matches.
+
+        The lines need a ``line_id`` and a ``description``.
+        """
         if not self.owner and self._bytes <= MAX_INLINE_BYTES:
             # A generator keeps later filters from being pushed down and matching over again.
             return lines.withColumn("rule", F.explode(F.array(self._inline_first_match)))
         key = [*self.owner, "description"]
         matched = self.all_matches(lines.select(*key).distinct())
         winners = matched.groupBy(*key).agg(F.min(F.struct(*self.outcome)).alias("rule"))
-        return join_on(lines, winners, key, "left")
+        return salted_join(lines, winners, key, "line_id", "left")
 
     def all_matches(self, texts: DataFrame) -> DataFrame:
         """Join rows that have a ``description`` to the outcome of every rule that matches it.

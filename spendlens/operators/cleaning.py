@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from spendlens.functions.numeric import MONEY, sum_or_zero, sum_where
 from spendlens.functions.parsing import parse_amount, parse_date
 from spendlens.functions.text import is_given, null_if_missing, strip, tidy_label
-from spendlens.operators.grouping import join_on
+from spendlens.operators.grouping import salted_join
+from spendlens.sources.storage import materialize
 
 # The fields that a transaction cannot do without, and what the lack of each is called.
 FAULTS = {"txn_date": "bad_date", "amount": "bad_amount", "category": "no_category"}
@@ -116,10 +117,10 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     A duplicate also names the row kept in its place as ``kept_txn_id``.
     """
     repeated = kept_rows(group_copies(raw).where("copies > 1"))
-    originals = repeated.withColumnRenamed("txn_id", "kept_txn_id")
+    originals = materialize(repeated.withColumnRenamed("txn_id", "kept_txn_id"))
     duplicate = F.when(F.col("txn_id") != F.col("kept_txn_id"), "duplicate")
     return (
-        join_on(with_faults(raw), originals, repeated.drop("txn_id").columns, "left")
+        salted_join(with_faults(raw), originals, repeated.drop("txn_id").columns, "txn_id", "left")
         .select("raw.*", F.coalesce("reason", duplicate).alias("reason"), "kept_txn_id")
         .where(F.isnotnull("reason"))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.text import null_if_blank, null_if_missing, tidy_label
-from spendlens.sources.batches import DELETED
+from spendlens.operators.grouping import salted_join
+from spendlens.vocabulary import DELETED
 
 FIX = "fix"
 REMOVE = "remove"
@@ -56,10 +57,9 @@ def unused_decisions(decisions: DataFrame, originals: DataFrame) -> DataFrame:
     is_valid = F.coalesce(F.col("decision").isin(FIX, REMOVE), F.lit(False))
     reason = F.when(~is_valid, "invalid_decision").when(F.isnull("is_known"), "no_such_row")
     return (
-        decisions.join(known, "txn_id", "left")
+        salted_join(decisions.distinct(), known, ["txn_id"], "decision_id", "left")
         .select(*decisions.columns, reason.alias("reason"))
         .where(F.isnotnull("reason"))
-        .distinct()
     )
 
 

@@ -17,21 +17,60 @@ from spendlens.vocabulary import Keys
 _SLICE = "_slice"
 _POSITION = "_position"
 
+# Hot keys are found by counting one row in this many, into at least this many buckets of keys.
+_SAMPLE_EVERY = 16
+_MIN_BUCKETS = 4096
+
 # Up to this many rows per group, Spark cuts a ranking down inside each task before the shuffle.
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with nulls equal, keeping the left side's key columns.
-
-    Such a join has a shuffle of its own on both sides, even straight after an aggregation. That is
-    the shape that adaptive execution needs to split a hot key over many tasks.
-    """
+    """Join on ``keys`` with nulls equal, keeping the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def salted_join(
+    rows: DataFrame, facts: DataFrame, keys: Keys, row_id: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left ``join_on`` that deals the ``rows`` of a hot key out by their ``row_id``.
+
+    Keys are hashed into a fixed number of buckets, which bounds what is broadcast. A bucket that
+    holds more than a task's share of the rows is cut into parts, each with a copy of its ``facts``.
+    Adaptive execution alone can miss such a key: it goes by bytes, and copies compress to little.
+    """
+    if _is_broadcast(facts):
+        return join_on(rows, facts, keys, how)
+    tasks = shuffle_partitions(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(max(_MIN_BUCKETS, 16 * tasks)))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    hot = (
+        rows.where(F.pmod(F.xxhash64(row_id), F.lit(_SAMPLE_EVERY)) == 0)
+        .groupBy(bucket.alias("_bucket"))
+        .count()
+        .select("_bucket", F.ceil(4 * tasks * share).alias("_parts"))
+        .where("_parts > 1")
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        matched = side.join(F.broadcast(hot), bucket == F.col("_bucket"), "left")
+        return matched.withColumn("_salt", salt).drop(*hot.columns)
+
+    dealt = salted(rows, F.pmod(F.hash(row_id), parts))
+    # Equal keys hash alike only if their types are the same.
+    facts = facts.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    copied = salted(facts, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_rank(
     rows: DataFrame, keys: Keys, order: Sequence[Column | str], name: str, size: str | None = None
 ) -> DataFrame:
@@ -83,6 +122,12 @@ def with_totals_before(
     return join_on(sliced, carried, [*keys, _SLICE]).withColumns(running).drop(_SLICE, _POSITION)
 
 
+def _is_broadcast(side: DataFrame) -> bool:
+    """Whether Spark judges this side of a join small enough to send to every task, shuffling none."""
+    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _sorted_slices(rows: DataFrame, keys: Keys, order: Sequence[Column | str]) -> DataFrame:
     """Sort all rows into slices of about equal size, so that a large group spans many of them.
 

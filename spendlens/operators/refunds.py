@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.operators.grouping import join_on
+from spendlens.operators.grouping import salted_join
 from spendlens.sources.storage import materialize
 from spendlens.vocabulary import PER_LEDGER, Keys
 
@@ -24,10 +24,11 @@ def match_refunds(transactions: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame
     amount = F.col("amount")
     refunds = materialize(transactions.where(amount < 0).withColumn("price", -amount))
     refund_days = refunds.where(F.isnotnull("description")).select(*item, "txn_date")
-    purchases = join_on(
+    purchases = salted_join(
         transactions.select(*keys, "description", amount.alias("price"), "txn_date", "txn_id"),
         refund_days.select(*item).distinct(),
         item,
+        "txn_id",
     )
     purchase = F.struct(
         F.col("txn_id").alias("purchase_txn_id"), F.col("txn_date").alias("purchase_date")
@@ -41,7 +42,7 @@ def match_refunds(transactions: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame
         .select(*item, "txn_date", "latest.*")
     )
     return (
-        join_on(refunds, days, [*item, "txn_date"], "left")
+        salted_join(refunds, days, [*item, "txn_date"], "txn_id", "left")
         .withColumn("days_between", F.datediff("txn_date", "purchase_date"))
         .drop("price")
     )

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.cleaning import mark_missing, parse_fields
-from spendlens.operators.grouping import join_on, with_rank
+from spendlens.operators.grouping import salted_join, with_rank
 from spendlens.operators.monthly import year_month
+from spendlens.sources.storage import materialize
 
 # A statement line and a ledger row that agree in these stand for the same purchase.
 PURCHASE = ("ledger_id", "account", "txn_date", "description", "amount")
@@ -47,21 +48,22 @@ def dedup_overlaps(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ``statement_count`` is the number of statements that hold such a line. The ``carry`` columns
     come along unchanged.
     """
-    alike = ["issuer", *PURCHASE]
-    parsed = parse_fields(lines, verbatim=["issuer", *carry])
-    readable = F.isnotnull("txn_date") & F.isnotnull("amount")
-    fullest = (
-        parsed.groupBy(*alike, "statement_id")
-        .agg(F.count_if(readable).alias("lines"))
-        .where("lines > 0")
+    alike = [*PURCHASE, "issuer"]
+    readable = parse_fields(lines, verbatim=["issuer", *carry]).dropna(subset=["txn_date", "amount"])
+    fullest = F.min_by("statement_id", F.struct(-F.col("count"), "statement_id"))
+    overlaps = materialize(
+        readable.groupBy(*alike, "statement_id")
+        .count()
         .groupBy(*alike)
-        .agg(
-            F.min_by("statement_id", F.struct(-F.col("lines"), "statement_id")).alias("statement_id"),
-            F.count("*").alias("statement_count"),
-        )
+        .agg(fullest.alias("fullest"), F.count("*").alias("statement_count"))
+        .where("statement_count > 1")
+    )
+    return (
+        salted_join(readable, overlaps, alike, "line_id", "left")
+        .where("fullest IS NULL OR statement_id = fullest")
+        .fillna(1, "statement_count")
+        .select("issuer", "line_id", "statement_id", *PURCHASE, "statement_count", *carry)
     )
-    kept = join_on(parsed, fullest, ["statement_id", *alike])
-    return kept.select("issuer", "line_id", "statement_id", *PURCHASE, "statement_count", *carry)
 
 
 def reconcile(lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -88,13 +90,14 @@ def lines_to_add(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     Where the ledger holds a purchase m times, the first m of its lines, by issuer and ``line_id``,
     are taken to be those. Lines that an earlier merge added come first, so none is added twice.
     """
-    lacking = _purchase_counts(lines, ledger).where("on_statements > in_ledger")
+    lacking = materialize(_purchase_counts(lines, ledger).where("on_statements > in_ledger"))
     merged_before = ledger.where("origin != 'ledger'").select(
         F.col("origin").alias("issuer"),
         F.col("source_id").alias("line_id"),
         F.lit(True).alias("is_merged"),
     )
-    candidates = join_on(lines, lacking, PURCHASE).join(merged_before, ["issuer", "line_id"], "left")
+    candidates = salted_join(lines, lacking, PURCHASE, "line_id")
+    candidates = candidates.join(merged_before, ["issuer", "line_id"], "left")
     order = [F.desc_nulls_last("is_merged"), "issuer", "line_id"]
     ranked = with_rank(candidates, PURCHASE, order, "place")
     return ranked.where("place > in_ledger").select(*lines.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import round_half_even
 from spendlens.functions.text import merchant_name, strip
-from spendlens.operators.grouping import join_on, with_rank
+from spendlens.operators.grouping import join_on, salted_join, with_rank
 from spendlens.sources.storage import materialize
 from spendlens.vocabulary import AVOIDABLE, NECESSARY, UNCATEGORIZED, WHOLE_BOOK
 
@@ -32,7 +32,7 @@ def labelled_rows(transactions: DataFrame) -> DataFrame:
     return transactions.where("description != '' AND category != ''")
 
 
-def suggest_categories(labelled: DataFrame, rows: DataFrame) -> DataFrame:
+def suggest_categories(labelled: DataFrame, rows: DataFrame, row_id: str = "txn_id") -> DataFrame:
     """Add ``suggested_category`` to ``rows``, learned from descriptions alone.
 
     A description seen before gets its commonest category. Any other gets that of its most telling
@@ -47,22 +47,19 @@ def suggest_categories(labelled: DataFrame, rows: DataFrame) -> DataFrame:
     by_text = _vote(counts, ["text"], "category").select("text", F.col("category").alias("by_text"))
 
     name = merchant_name(F.col("text")).alias("name")
-    rows = materialize(rows.select("*", text).select("*", name))
+    rows = materialize(rows.select("*", text))
+    texts = rows.select("text").distinct().select("text", name)
     by_name = counts.groupBy(name, "category").agg(F.sum("rows").alias("rows"))
+    clues = _vote(_with_clues(by_name), ["clue"], "category")
     by_clue = (
-        join_on(
-            _with_clues(rows.select("name").distinct()),
-            _vote(_with_clues(by_name), ["clue"], "category"),
-            ["clue"],
-        )
+        join_on(_with_clues(texts.select("name").distinct()), clues, ["clue"])
         .groupBy("name")
         .agg(F.min_by("category", F.struct(-F.col("confidence"), "category")).alias("by_clue"))
     )
-    return (
-        join_on(join_on(rows, by_text, ["text"], "left"), by_clue, ["name"], "left")
-        .withColumn("suggested_category", F.coalesce("by_text", "by_clue", F.lit(commonest)))
-        .drop("text", "name", "by_text", "by_clue")
+    answers = join_on(join_on(texts, by_text, ["text"], "left"), by_clue, ["name"], "left").select(
+        "text", F.coalesce("by_text", "by_clue", F.lit(commonest)).alias("suggested_category")
     )
+    return salted_join(rows, answers, ["text"], row_id).drop("text")
 
 
 def suggest_rules(unclassified: DataFrame, labelled: DataFrame, after_priority: int) -> DataFrame:

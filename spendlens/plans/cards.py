@@ -48,8 +48,8 @@ def union_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all statement lines as CSV, and give the rows that reading the export yields."""
-    folder = output_folder(spark, output_dir, "csv_sink") / "statements"
-    return write_csv(union_statements(spark, data_dir), folder.path)
+    output = output_folder(spark, output_dir, "csv_sink")
+    return write_csv(union_statements(spark, data_dir), output, "statements_csv")
 
 
 def classify_merchants(
@@ -81,8 +81,8 @@ def categorize_statements(
     """Classify all statement lines and export them as CSV, with a breakdown and review lists."""
     output = output_folder(spark, output_dir, "categorize_statements")
     columns = (*_EXPORT_COLUMNS, "category", "spend_type")
-    classified = output.write("classified_lines", classified_lines(spark, data_dir).select(*columns))
-    write_csv(classified, (output / "categorized_csv").path)
+    classified = output.write("categorized", classified_lines(spark, data_dir).select(*columns))
+    write_csv(classified, output, "categorized_csv")
     lists = output.write_all(
         {
             "classification_breakdown": sums_as_doubles(rule_reports.breakdown(classified)),
@@ -175,9 +175,8 @@ def suggest_categories(
         .withColumnsRenamed({"issuer": "origin", "line_id": "source_id"})
     )
     rows = later_rows.unionByName(open_lines, allowMissingColumns=True)
-    stored = output.write(
-        "suggestions", suggestions.suggest_categories(labelled.where(is_training), rows)
-    )
+    suggested = suggestions.suggest_categories(labelled.where(is_training), rows, "source_id")
+    stored = output.write("suggestions", suggested)
     hit = (F.col("suggested_category") == F.col("actual_category")).cast("int")
     accuracy = stored.agg(F.count(hit).alias("test_rows"), F.avg(hit).alias("accuracy"))
     output.report("accuracy", accuracy.first().asDict())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import sum_or_zero, sums_as_doubles
 from spendlens.operators import cleaning, corrections, enrichment, monthly, statements, uploads
+from spendlens.operators.classification import classify
 from spendlens.operators.grouping import join_on
 from spendlens.operators.summaries import spend_of_type
 from spendlens.plans import inputs
@@ -26,12 +28,18 @@ def merge_statements_into_ledger(
     Lines without a readable date or amount are set aside.
     """
     output = output_folder(spark, output_dir, "merge_statements_into_ledger")
-    originals = _with_origin(inputs.filled_ledger(spark, data_dir)).drop("bank_ref")
+    rules = inputs.rule_list(spark, data_dir)
+    originals = _opening_ledger(spark, data_dir)
     ledger = AppendTable(output / "merged_ledger", originals.schema)
     ledger.start_with(originals)
-    lines = materialize(inputs.classified_lines(spark, data_dir))
+    lines = inputs.statement_lines(spark, data_dir)
     output.write("unreadable_lines", statements.unreadable_lines(lines))
-    ledger.append(ledger.next_batch(), _missing_purchases(lines, ledger.read()))
+
+    # Most lines are in the ledger already, so only the rest are classified, by their untrimmed text.
+    lines = lines.withColumn("untrimmed", F.col("description"))
+    missing = _missing_purchases(lines, ledger.read(), carry=["untrimmed"])
+    swap = {"description": F.col("untrimmed"), "untrimmed": F.col("description")}
+    ledger.append(ledger.next_batch(), classify(missing.withColumns(swap), rules).withColumns(swap))
     return ledger.read()
 
 
@@ -95,7 +103,7 @@ def apply_review_decisions(
 def open_reviewed_ledger(output: Folder, transactions: DataFrame) -> tuple[KeyedTable, DataFrame]:
     """The stored ledger that corrections apply to, and the rows that it started with."""
     undecided = transactions.withColumn("decision_id", F.lit(None).cast("bigint"))
-    ledger = KeyedTable(output / "reviewed_ledger", undecided.schema, ["txn_id"])
+    ledger = KeyedTable(output / "reviewed_ledger", ["txn_id"], undecided.schema)
     return ledger, ledger.snapshots.start_with(undecided).drop("decision_id")
 
 
@@ -139,7 +147,7 @@ def update_monthly_table(output: Folder, raw: DataFrame, until: datetime | None
         until = newest + timedelta(microseconds=1) if newest else since
 
     loaded = cleaning.clean(unread.where(loaded_at < inputs.wall_clock(until)))
-    months = KeyedTable(output / "monthly_features", _by_month(loaded).schema, LEDGER_MONTH)
+    months = KeyedTable(output / "monthly_features", LEDGER_MONTH, _by_month(loaded).schema)
     if until > since:
         counted = AppendTable(output / "counted_rows", loaded.schema)
         unseen = join_on(loaded, counted.read(before=batch), TRANSACTION_CONTENT, "left_anti")
@@ -157,14 +165,12 @@ def month_end_close(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``output_dir``. The totals are published only after they are found to add up to the ledger.
     """
     output = output_folder(spark, output_dir, "month_end_close")
-    lines = output.write_once("classified_statements", lambda: inputs.classified_lines(spark, data_dir))
-    opening = output.write_once(
-        "opening_ledger", lambda: _with_origin(inputs.filled_ledger(spark, data_dir)).drop("bank_ref")
-    )
+    lines = output.write_once("classified_lines", lambda: inputs.classified_lines(spark, data_dir))
+    opening = output.write_once("opening_ledger", lambda: _opening_ledger(spark, data_dir))
 
     def merge_and_correct() -> DataFrame:
         # Statements meet the ledger as it was before the removals, so they bring no removed row back.
-        added = _missing_purchases(lines, opening)
+        added = _missing_purchases(lines, opening, ["category", "spend_type"]).select(opening.columns)
         winners = corrections.winning_decisions(read_table(spark, data_dir, "review_decisions"))
         by_id = opening.withColumn("txn_id", F.col("source_id"))
         corrected = corrections.apply_decisions(by_id, winners).drop("txn_id")
@@ -179,6 +185,10 @@ def _with_origin(transactions: DataFrame, *extra: Column) -> DataFrame:
     return transactions.select(*origin, *TRANSACTION_CONTENT)
 
 
+def _opening_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _with_origin(inputs.filled_ledger(spark, data_dir)).drop("bank_ref")
+
+
 def _filled(rows: DataFrame) -> DataFrame:
     return enrichment.fill_spend_type(rows.withColumn("given_spend_type", F.col("spend_type")))
 
@@ -187,11 +197,10 @@ def _by_month(transactions: DataFrame) -> DataFrame:
     return monthly.monthly_features(enrichment.fill_spend_type(transactions))
 
 
-def _missing_purchases(classified: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The classified lines that the ledger lacks, in the ledger's own columns."""
-    lines = materialize(statements.dedup_overlaps(classified, carry=["category", "spend_type"]))
-    added = statements.lines_to_add(lines, ledger)
-    return added.withColumnsRenamed({"issuer": "origin", "line_id": "source_id"}).select(ledger.columns)
+def _missing_purchases(lines: DataFrame, ledger: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The lines that the ledger lacks, with the ``origin`` and ``source_id`` they get there."""
+    added = statements.lines_to_add(materialize(statements.dedup_overlaps(lines, carry)), ledger)
+    return added.withColumns({"origin": F.col("issuer"), "source_id": F.col("line_id")})
 
 
 def _checked_totals(ledger: DataFrame) -> DataFrame:

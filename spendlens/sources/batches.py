@@ -1,4 +1,4 @@
-"""Tables that change over time, kept as one Parquet folder per numbered batch.
+"""Tables that change over time, kept as one Parquet table per numbered batch.
 
 This is the usual way to make ``foreachBatch`` and incremental jobs safe to repeat on plain files: a
 batch counts only once its write has finished, and writing a batch number again replaces that batch
@@ -11,77 +11,79 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendlens.operators.grouping import join_on
 from spendlens.sources.storage import Folder
-from spendlens.vocabulary import Keys
-
-DELETED = "is_deleted"
+from spendlens.vocabulary import DELETED, Keys
 
 # Streams number their batches from 0, so a table's starting rows come before that.
-INITIAL_BATCH = -1
+_INITIAL_BATCH = -1
 
 _PREFIX = "batch="
 
 
 class AppendTable:
-    """A table that grows by batches. ``spark.read.parquet`` reads it, with a ``batch`` column."""
+    """A table that grows by batches. Only for reading one that has rows, no schema is needed."""
 
-    def __init__(self, folder: Folder, schema: StructType | str):
+    def __init__(self, folder: Folder, schema: StructType | str | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def start_with(self, rows: DataFrame) -> DataFrame:
         """Store the table's starting rows unless an earlier run did, and return the stored ones."""
-        if INITIAL_BATCH in self.batches():
-            return self.read(before=INITIAL_BATCH + 1)
-        return self.append(INITIAL_BATCH, rows)
+        if _INITIAL_BATCH in self.batches():
+            return self.read(before=_INITIAL_BATCH + 1)
+        return self.append(_INITIAL_BATCH, rows)
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the given batch and read them back."""
+        """Store the table's columns of ``rows`` as the given batch, and read them back."""
         return self.folder.write(f"{_PREFIX}{batch}", rows.to(self.schema.toNullable()))
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        numbers = [
-            int(name.removeprefix(_PREFIX))
-            for name in self.folder.names()
-            if name.startswith(_PREFIX) and self.folder.is_complete(name)
+    def batches(self, after: int | None = None, before: int | None = None) -> list[int]:
+        """The numbers of the finished batches between the given ones, in order."""
+        return [
+            number
+            for number in self.folder.numbered(_PREFIX)
+            if (after is None or number > after)
+            and (before is None or number < before)
+            and self._location(number)
         ]
-        return sorted(number for number in numbers if before is None or number < before)
 
     def next_batch(self) -> int:
         """The number for the next batch. An unfinished batch gives its number to the retry."""
-        return max(self.batches(), default=INITIAL_BATCH) + 1
+        return max(self.batches(), default=_INITIAL_BATCH) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those numbered below ``before``."""
-        return self.read_batches(self.batches(before)).drop("batch")
+        return self.read_batches(self.batches(before=before)).drop("batch")
 
     def read_batches(self, batches: list[int]) -> DataFrame:
-        """The rows of the given batches, with their ``batch`` number."""
-        schema = StructType(list(self.schema)).add("batch", "long")
-        reader = self.folder.spark.read.schema(schema)
-        if batches:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*[(self.folder / f"{_PREFIX}{n}").path for n in batches])
+        """The rows of the given finished batches, with their ``batch`` number if there are any."""
+        options = {"basePath": self.folder.path} if batches else {}
+        paths = [self._location(number).path for number in batches]
+        return self.folder.spark.read.load(paths, "parquet", self.schema, **options)
+
+    def _location(self, batch: int) -> Folder | None:
+        return self.folder.current_version(f"{_PREFIX}{batch}")
 
 
 class KeyedTable:
-    """A table whose rows are inserted, updated and deleted by key.
+    """A table whose rows are inserted, updated and deleted by a key that is never null.
 
     It is the latest snapshot plus the batches of changes since. After ``snapshot_every`` batches a
-    new snapshot is written, so that reading stays cheap; older folders may then be expired.
+    new snapshot is written, so that reading stays cheap.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType | str, key: Keys, snapshot_every: int = 50
+        self,
+        folder: Folder,
+        key: Keys,
+        schema: StructType | str | None = None,
+        snapshot_every: int = 50,
     ):
         self.key = list(key)
         self.snapshot_every = snapshot_every
         self.snapshots = AppendTable(folder / "snapshots", schema)
-        self.changes = AppendTable(
-            folder / "changes", StructType(list(self.snapshots.schema)).add(DELETED, "boolean")
-        )
+        marked = schema and StructType(list(self.snapshots.schema)).add(DELETED, "boolean")
+        self.changes = AppendTable(folder / "changes", marked)
 
     def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, one per key, and delete those whose ``is_deleted`` is true.
@@ -90,7 +92,7 @@ class KeyedTable:
         """
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         stored = self.changes.append(batch, marked)
-        if (batch + 1) % self.snapshot_every == 0 and batch not in self.snapshots.batches():
+        if (batch + 1) % self.snapshot_every == 0:
             self.snapshots.append(batch, self.read(before=batch + 1))
         return stored.select(*rows.columns)
 
@@ -99,19 +101,23 @@ class KeyedTable:
 
         ``among`` holds distinct values of some key columns and limits the result to these.
         """
-        snapshot = self.snapshots.batches(before)[-1:]
-        later = [n for n in self.changes.batches(before) if not snapshot or n > snapshot[0]]
-        base = self.snapshots.read_batches(snapshot).drop("batch")
-        changes = self.changes.read_batches(later)
-        if among is not None:
-            base = join_on(base, among, among.columns, "left_semi")
-            changes = join_on(changes, among, among.columns, "left_semi")
+
+        def rows_of(table: AppendTable, batches: list[int]) -> DataFrame:
+            rows = table.read_batches(batches)
+            if among is None:
+                return rows
+            return rows.join(among, among.columns, "left_semi").select(*rows.columns)
+
+        snapshot = self.snapshots.batches(before=before)[-1:]
+        later = self.changes.batches(after=max(snapshot, default=None), before=before)
         if not later:
-            return base
+            return rows_of(self.snapshots, snapshot).drop("batch")
+        changes = rows_of(self.changes, later)
         if len(later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-            changes = changes.withColumn("age", age).where("age = 1")
-        changed = changes.where(~F.col(DELETED)).select(*base.columns)
+            changes = changes.withColumn("age", age).where("age = 1").drop("age")
+        changed = changes.where(~F.col(DELETED)).drop("batch", DELETED)
         if not snapshot:
             return changed
-        return join_on(base, changes.select(*self.key), self.key, "left_anti").unionByName(changed)
+        untouched = rows_of(self.snapshots, snapshot).join(changes, self.key, "left_anti")
+        return changed.unionByName(untouched.drop("batch"))

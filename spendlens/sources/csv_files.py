@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendlens.sources.storage import materialize
+from spendlens.sources.storage import Folder, materialize
 
 # The header names that a file of transactions must have.
 REQUIRED_HEADERS = ("date", "description", "amount", "category")
@@ -21,12 +21,13 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write a folder of CSV files, replacing earlier output, and read the same rows back.
+def write_csv(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
+    """Store ``rows`` as the CSV export ``name``, in place of an earlier one, and read them back.
 
     Commas, quotes, line breaks, padding and the difference of null and empty text all survive.
     """
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")
+    path = folder.next_version(name).path
+    rows.write.options(**_DIALECT).csv(path, lineSep="\n")
     return read_csv(rows.sparkSession, path, rows.schema, line_end="\n")
 
 

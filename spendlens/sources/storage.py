@@ -1,12 +1,16 @@
 """Where jobs put their tables, figures and intermediate results.
 
 Every path goes through Hadoop's file system layer, so it may name HDFS, an object store or a mount.
+A table is replaced by writing its next version, ``<name>/v1``, ``<name>/v2`` and so on, and readers
+take the newest complete one. So a run that dies halfway leaves the earlier table in use, and no job
+ever deletes what it finds in an output folder.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -22,6 +26,9 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The file that Spark adds to a folder once it has written all the others.
+_COMPLETE = "_SUCCESS"
+
 
 class Folder:
     """A folder of named Parquet tables on storage that every executor can reach."""
@@ -34,9 +41,8 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``rows`` as the table ``name``, replacing an earlier one, and read them back."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet((self / name).path)
-        return self.read(name, rows.schema)
+        """Store ``rows`` as the table ``name``, in place of an earlier one, and read them back."""
+        return _write_parquet(rows, self.next_version(name), partition_by)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store independent tables side by side, so that one's last tasks do not idle the rest."""
@@ -49,42 +55,51 @@ class Folder:
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A restartable stage: build and store the table unless an earlier run finished it."""
-        if self.is_complete(name):
-            log.info("%s is already complete", (self / name).path)
+        if finished := self.current_version(name):
+            log.info("%s is already complete", finished.path)
             return self.read(name)
         return self.write(name, build())
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The stored table ``name``. Giving its schema saves a look at the files."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet((self / name).path)
+    def read(self, name: str) -> DataFrame:
+        """The stored table ``name``."""
+        if version := self.current_version(name):
+            return self.spark.read.parquet(version.path)
+        raise FileNotFoundError(f"{self.path} holds no complete table {name}")
 
     def report(self, name: str, figures: Mapping[str, object]) -> None:
-        """Log a run's key figures and keep them beside its tables as ``<name>.json``."""
+        """Log a run's key figures and keep them beside its tables, as ``<name>/v1/figures.json``."""
         text = json.dumps(dict(figures), default=str)
         log.info("%s: %s", name, text)
-        file_system, path = (self / f"{name}.json")._locate()
-        stream = file_system.create(path, True)
+        file_system, path = (self.next_version(name) / "figures.json")._locate()
+        stream = file_system.create(path, False)
         try:
             stream.write(f"{text}\n".encode())
         finally:
             stream.close()
 
-    def is_complete(self, name: str) -> bool:
-        """Whether a write of the table ``name`` ran to its end."""
-        return (self / name / "_SUCCESS").is_file()
+    def current_version(self, name: str, marker: str = _COMPLETE) -> Folder | None:
+        """The newest version of ``name`` whose writing got as far as the ``marker`` file."""
+        versions = (self / name / f"v{number}" for number in reversed(self._versions(name)))
+        return next((version for version in versions if (version / marker).is_file()), None)
+
+    def next_version(self, name: str) -> Folder:
+        """The place for a new version of ``name``, where nothing is yet."""
+        return self / name / f"v{max(self._versions(name), default=0) + 1}"
 
     def is_file(self) -> bool:
         """Whether this path names an existing file and not a folder."""
         file_system, path = self._locate()
         return file_system.isFile(path)
 
-    def names(self) -> list[str]:
-        """What the folder holds; nothing if it does not exist yet."""
+    def numbered(self, prefix: str) -> list[int]:
+        """The numbers, in order, of the entries named ``prefix`` and a number."""
         file_system, path = self._locate()
-        if not file_system.exists(path):
-            return []
-        return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+        entries = file_system.listStatus(path) if file_system.exists(path) else []
+        matches = (re.fullmatch(rf"{prefix}(-?\d+)", e.getPath().getName()) for e in entries)
+        return sorted(int(match.group(1)) for match in matches if match)
+
+    def _versions(self, name: str) -> list[int]:
+        return (self / name).numbered("v")
 
     def _locate(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -120,11 +135,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     They go to a new scratch table in the shared folder, which is removed when the application ends.
     """
-    shared = shared_folder(rows.sparkSession)
-    name = f"scratch-{uuid.uuid4().hex}"
-    stored = shared.write(name, rows)
-    file_system, scratch = (shared / name)._locate()
-    file_system.deleteOnExit(scratch)
+    scratch = shared_folder(rows.sparkSession) / f"scratch-{uuid.uuid4().hex}"
+    stored = _write_parquet(rows, scratch)
+    file_system, path = scratch._locate()
+    file_system.deleteOnExit(path)
     return stored
 
 
@@ -135,3 +149,8 @@ def small_table(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _write_parquet(rows: DataFrame, place: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(place.path)
+    return place.spark.read.schema(rows.schema).parquet(place.path)

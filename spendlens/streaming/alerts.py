@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.moments import MOMENTS, moments_of, sample_std, z_score
 from spendlens.operators.anomalies import DEFAULT_THRESHOLD
-from spendlens.operators.grouping import join_on, top_rows, with_totals_before
+from spendlens.operators.grouping import salted_join, top_rows, with_totals_before
 from spendlens.sources.batches import AppendTable, KeyedTable
 from spendlens.sources.storage import output_folder
 from spendlens.sources.tables import stream_table
@@ -51,7 +51,7 @@ def stream_anomaly_alerts(
     raw = stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)
     arrivals = first_arrivals(raw).select(*LISTING_COLUMNS, "loaded_at")
     scored = AppendTable(output / "scored_rows", arrivals.schema)
-    histories = KeyedTable(output / "histories", _HISTORY_SCHEMA, _GROUP)
+    histories = KeyedTable(output / "histories", _GROUP, _HISTORY_SCHEMA)
     alerts = AppendTable(output / "alerts", _ALERT_SCHEMA)
 
     def store(batch: int, new_rows: DataFrame) -> None:
@@ -80,7 +80,7 @@ def _loads(rows: DataFrame, histories: DataFrame) -> DataFrame:
 def _alerts(rows: DataFrame, loads: DataFrame, threshold: float) -> DataFrame:
     baselines = _earlier_moments(loads).select(*_LOAD, "n", "total", sample_std().alias("std"))
     return (
-        join_on(rows, baselines, _LOAD)
+        salted_join(rows, baselines, _LOAD, "txn_id")
         .withColumns({"history_rows": F.col("n"), "z_score": z_score(F.col("amount"))})
         .where(F.col("z_score") > threshold)
     )

@@ -25,7 +25,7 @@ def stream_clean_transactions(
     raw = stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)
     tables = {"clean_rows": distinct_transactions(raw), "invalid_rows": cleaning.invalid_rows(raw)}
     run(output, pace, {name: append_to(rows, output / name) for name, rows in tables.items()})
-    return output.read("clean_rows", tables["clean_rows"].schema)
+    return spark.read.schema(tables["clean_rows"].schema).parquet((output / "clean_rows").path)
 
 
 def stream_csv_uploads(
@@ -47,7 +47,7 @@ def stream_csv_uploads(
             F.max("txn_date").alias("last_date"),
         )
     )
-    table = KeyedTable(output / "upload_totals", totals.schema, key)
+    table = KeyedTable(output / "upload_totals", key, totals.schema)
     writers = {
         "upload_totals": on_changes(totals, table.upsert),
         "refused_files": append_to(uploads.rejected_files(files), output / "refused_files"),

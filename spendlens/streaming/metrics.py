@@ -70,9 +70,9 @@ def stream_forecast_refresh(
         return sums_as_doubles(predicted.select(*_FORECAST_COLUMNS))
 
     changing_months = monthly.monthly_features(_transactions(spark, data_dir, pace))
-    stored_months = KeyedTable(output / "forecast_months", changing_months.schema, LEDGER_MONTH)
+    stored_months = KeyedTable(output / "forecast_months", LEDGER_MONTH, changing_months.schema)
     schema = forecast(changing_months).schema
-    forecasts = KeyedTable(output / "current_forecasts", schema, PER_LEDGER)
+    forecasts = KeyedTable(output / "current_forecasts", PER_LEDGER, schema)
 
     def store(batch: int, changed: DataFrame) -> None:
         ledgers = stored_months.upsert(batch, changed).select("ledger_id").distinct()
@@ -89,6 +89,6 @@ def _transactions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 def _keep_current(output: Folder, name: str, totals: DataFrame, key: Keys, pace: Pace) -> DataFrame:
     rows = sums_as_doubles(totals)
-    table = KeyedTable(output / name, rows.schema, key)
+    table = KeyedTable(output / name, key, rows.schema)
     run(output, pace, {name: on_changes(rows, table.upsert)})
     return table.read()

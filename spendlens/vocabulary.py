@@ -16,6 +16,9 @@ SPEND_TYPES = (NECESSARY, AVOIDABLE, UNCATEGORIZED)
 # The category of a statement line that no rule recognises.
 UNCLASSIFIED = "Unclassified"
 
+# The column that marks a changed row as one to delete.
+DELETED = "is_deleted"
+
 # The categories whose spend type is known without looking at the merchant.
 DEFAULT_SPEND_TYPES = {
     **dict.fromkeys(["Food", "Housing", "Transportation", "Healthcare", "Utilities"], NECESSARY),

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results with what is expected."""
 
 import io
+import json
 import math
 import os
 from collections import defaultdict
@@ -15,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendlens.plans import sql
+from spendlens.sources.batches import AppendTable
 from spendlens.sources.storage import Folder, small_table
 from spendlens.sources.tables import SCHEMAS
 
@@ -144,6 +146,18 @@ def final_plan(frame):
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def stored(spark, path):
+    """The table at a path that a job wrote, whole or in batches."""
+    if any(path.glob("batch=*")):
+        return AppendTable(Folder(spark, path)).read()
+    return Folder(spark, path.parent).read(path.name)
+
+
+def reported(path):
+    """The figures that a job last reported at a path."""
+    return json.loads(max(path.glob("v*/figures.json")).read_text())
+
+
 def files_in(folder):
     """Every file below a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

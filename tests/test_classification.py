@@ -1,6 +1,5 @@
 """Merchant rules against trying every rule on every line. The merchants are made up."""
 
-import json
 import random
 import re
 from collections import Counter, defaultdict
@@ -16,7 +15,16 @@ from spendlens.sources.csv_files import read_csv
 from spendlens.sources.starter_rules import starter_rules
 from spendlens.sources.storage import small_table
 from tests.odd_tables import MERCHANT_RULES, rule_rows
-from tests.support import apply_to, assert_same_rows, column, input_table, rows_of, write_tables
+from tests.support import (
+    apply_to,
+    assert_same_rows,
+    column,
+    input_table,
+    reported,
+    rows_of,
+    stored,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["inline", "join", "join without broadcast"])
@@ -137,10 +145,10 @@ def test_the_catalog_agrees_with_trying_every_rule(spark, sample_book):
 
 def test_categorizing_writes_the_export_the_lists_and_their_counts(spark, odd_book, tmp_path):
     classified = cards.categorize_statements(spark, odd_book.path, tmp_path)
-    assert_same_rows(read_csv(spark, str(tmp_path / "categorized_csv"), classified.schema), classified)
+    assert_same_rows(read_csv(spark, f"{tmp_path}/categorized_csv/v1", classified.schema), classified)
     for name in ("classification_breakdown", "unclassified_rows", "review_queue"):
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)), odd_book.expected(name))
-    assert json.loads((tmp_path / "line_counts.json").read_text()) == {
+        assert_same_rows(stored(spark, tmp_path / name), odd_book.expected(name))
+    assert reported(tmp_path / "line_counts") == {
         "total_rows": len(odd_book.expected("union_statements")),
         "unclassified_rows": len(odd_book.expected("unclassified_rows")),
         "review_queue": len(odd_book.expected("review_queue")),

@@ -1,6 +1,5 @@
 """Cleaning, enrichment and the tables they store. Damaged values are made up for the tests."""
 
-import json
 from datetime import date
 from decimal import Decimal
 
@@ -15,7 +14,9 @@ from tests.support import (
     column,
     input_table,
     raw_rows,
+    reported,
     rows_of,
+    stored,
     transactions,
     write_tables,
 )
@@ -55,14 +56,14 @@ def test_cleaning_replaces_its_table_and_reports_counts(spark, tmp_path):
     data, output = write_tables(tmp_path / "in", ledger_txns=DIRTY), tmp_path / "out"
     for _ in range(2):
         ledger.clean_transactions(spark, data, output)
-    assert spark.read.parquet(str(output / "clean_ledger")).count() == 4
-    counts = json.loads((output / "row_counts.json").read_text())
+    assert stored(spark, output / "clean_ledger").count() == 4
+    counts = reported(output / "row_counts")
     assert counts == {"raw_rows": 9, "invalid_rows": 4, "duplicate_rows": 1, "clean_rows": 4}
 
 
 def test_an_empty_ledger_is_reported_as_such(spark, tmp_path):
     assert ledger.clean_transactions(spark, write_tables(tmp_path), tmp_path / "out").isEmpty()
-    counts = json.loads((tmp_path / "out" / "row_counts.json").read_text())
+    counts = reported(tmp_path / "out" / "row_counts")
     assert counts == {"raw_rows": 0, "invalid_rows": 0, "duplicate_rows": 0, "clean_rows": 0}
 
 
@@ -104,10 +105,10 @@ def test_spend_types_are_filled_but_never_overwritten(spark):
 def test_one_hot_stores_a_column_per_category(spark, tmp_path):
     rows = raw_rows({"category": "a.b `c`"}, {"category": " "}, {"txn_date": "2025-01-05"})
     ledger.one_hot(spark, write_tables(tmp_path, ledger_txns=rows), tmp_path / "out")
-    stored = spark.read.parquet(str(tmp_path / "out" / "encoded_ledger"))
-    assert [c for c in stored.columns if c.startswith("cat_")] == ["cat_", "cat_A.B `C`", "cat_Food"]
-    assert column(stored, "cat_A.B `C`") == [1, 0, 0]
-    assert column(stored, "dow_6") == [0, 0, 1]
+    written = stored(spark, tmp_path / "out" / "encoded_ledger")
+    assert [c for c in written.columns if c.startswith("cat_")] == ["cat_", "cat_A.B `C`", "cat_Food"]
+    assert column(written, "cat_A.B `C`") == [1, 0, 0]
+    assert column(written, "dow_6") == [0, 0, 1]
 
 
 def test_too_many_categories_for_columns_fail_instead_of_being_dropped(spark, monkeypatch):

@@ -8,8 +8,8 @@ import pytest
 from spendlens.operators import cleaning, uploads
 from spendlens.plans import ingestion
 from spendlens.sources.csv_files import read_csv, read_ledger_csv, write_csv
-from spendlens.sources.storage import small_table
-from tests.support import assert_same_rows, column, rows_of
+from spendlens.sources.storage import Folder, small_table
+from tests.support import assert_same_rows, column, rows_of, stored
 
 HEADER = "date,description,amount,category"
 
@@ -89,9 +89,9 @@ def test_a_long_file_with_a_long_field_is_read_whole(spark):
 def test_ingestion_quarantines_refused_files_and_stores_counts(spark, odd_book, tmp_path):
     ingestion.ingest_csv_uploads(spark, odd_book.path, tmp_path)
     expected = odd_book.expected("validate_uploads")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "file_counts")).drop("received_at"), expected)
+    assert_same_rows(stored(spark, tmp_path / "file_counts").drop("received_at"), expected)
     texts = {file["file_id"]: file["csv_text"] for file in odd_book.expected("upload_files")}
-    refused = rows_of(spark.read.parquet(str(tmp_path / "rejected_files")))
+    refused = rows_of(stored(spark, tmp_path / "rejected_files"))
     assert {file["file_id"]: (file["reason"], file["csv_text"]) for file in refused} == {
         file["file_id"]: (file["status"], texts[file["file_id"]])
         for file in expected
@@ -105,7 +105,7 @@ def test_written_csv_reads_back_the_same(spark, tmp_path):
     texts = [None, *["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(1000)]]
     moment = datetime(2025, 3, 9, 2, 30, 0, 123456)
     rows = small_table(spark, [(t, moment, t) for t in texts], "a string, at timestamp_ntz, b string")
-    assert_same_rows(write_csv(rows, str(tmp_path / "export")), rows)
+    assert_same_rows(write_csv(rows, Folder(spark, tmp_path), "export"), rows)
 
 
 def test_an_export_without_ids_becomes_one_numbered_ledger(spark, tmp_path):

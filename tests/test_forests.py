@@ -19,7 +19,7 @@ from tests.support import (
     histories,
     labelled_months,
     rows_of,
-    stopping_at,
+    stored,
 )
 
 
@@ -64,8 +64,8 @@ def test_a_saved_model_predicts_the_same_and_loading_leaves_it_untouched(spark,
 def test_a_stop_while_saving_leaves_the_earlier_model_in_use(spark, tmp_path, dataset, model):
     store, newer = ModelStore(Folder(spark, tmp_path)), fit_forest(dataset.limit(1))
     store.save(model)
-    with stopping_at("versions/batch=1"):
-        store.save(newer)
+    store.save(newer)
+    (tmp_path / "forest" / "v2" / "facts" / "_SUCCESS").unlink()
     assert store.load().train_rows == model.train_rows
     store.save(newer)
     assert store.load().train_rows == 1
@@ -84,12 +84,12 @@ def test_runs_train_only_when_there_is_no_model_or_it_is_forced(spark, odd_book)
 def test_the_comparison_agrees_with_what_it_stores(spark, odd_book, tmp_path):
     compared = rows_of(forecasting.compare_models(spark, odd_book.path, tmp_path))
     assert [row["is_best"] for row in sorted(compared, key=lambda row: row["mae"])] == [True, False]
-    predictions = rows_of(spark.read.parquet(str(tmp_path / "predictions")))
+    predictions = rows_of(stored(spark, tmp_path / "predictions"))
     for row in compared:
         misses = [abs(scored["error"]) for scored in predictions if scored["model"] == row["model"]]
         assert (row["test_rows"], row["mae"]) == (len(misses), pytest.approx(np.mean(misses), abs=0.01))
-    stored = spark.read.parquet(str(tmp_path / "feature_correlation"))
-    assert_same_rows(stored, odd_book.expected("feature_correlation"))
+    written = stored(spark, tmp_path / "feature_correlation")
+    assert_same_rows(written, odd_book.expected("feature_correlation"))
 
 
 def test_importances_are_ranked_by_size_and_the_forests_add_up_to_one(spark, odd_book):

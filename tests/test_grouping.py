@@ -1,6 +1,7 @@
 """Ranks, running totals and joins when one group holds a third of the rows."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -8,18 +9,16 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import anomalies, classification, grouping, selection
 from spendlens.plans import exploration, inputs, months
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, column, final_plan
 
 ROWS = 30_000
 
-# What a cluster does with a table too large to broadcast, scaled down to these few rows.
+# As with tables too large to broadcast, and with no help from adaptive execution.
 LARGE_TABLES = {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
 }
 
 
@@ -35,6 +34,11 @@ def skewed(spark, settings):
     )
 
 
+def fullest_task(rows):
+    """The most rows that one task handles in the last stage."""
+    return max(Counter(column(rows.withColumn("task", F.spark_partition_id()), "task")).values())
+
+
 @pytest.mark.parametrize("keys", [["ledger_id"], []])
 def test_ranks_equal_those_of_a_window(skewed, keys):
     order, group = [F.desc("amount"), "txn_id"], Window.partitionBy(*keys)
@@ -46,8 +50,7 @@ def test_ranks_equal_those_of_a_window(skewed, keys):
 
 def test_no_task_ranks_the_whole_hot_group(skewed):
     ranked = grouping.with_rank(skewed, ["ledger_id"], ["amount", "txn_id"], "place")
-    per_task = ranked.withColumn("task", F.spark_partition_id()).where("ledger_id = 0").groupBy("task")
-    assert per_task.count().count() >= 4
+    assert fullest_task(ranked) < ROWS / 5
 
 
 def test_running_totals_equal_those_of_a_window(skewed):
@@ -67,8 +70,18 @@ def test_top_rows_are_cut_down_before_the_shuffle(skewed):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(selection.top_transactions(skewed)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("first_ledger", [0, 1])
+def test_a_salted_join_equals_a_plain_one(spark, skewed, how, first_ledger):
+    facts = spark.range(first_ledger, 500).selectExpr("int(nullif(id, 7)) AS ledger_id", "id AS fact")
+    salted = grouping.salted_join(skewed, facts, ["ledger_id"], "txn_id", how)
+    assert_same_rows(salted, grouping.join_on(skewed, facts, ["ledger_id"], how))
+    assert fullest_task(salted) < ROWS / 5
+
+
 def test_joining_statistics_back_splits_the_hot_group(skewed):
-    assert "skew=true" in final_plan(anomalies.category_zscores(skewed))
+    assert fullest_task(anomalies.category_zscores(skewed)) < ROWS / 5
+    assert fullest_task(anomalies.category_zscores(skewed, keys=())) < ROWS / 5
 
 
 def test_statistics_and_rows_share_one_cleaning(spark, odd_book, settings, monkeypatch):

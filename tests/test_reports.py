@@ -6,7 +6,7 @@ from spendlens import cli
 from spendlens.operators import briefs
 from spendlens.plans import exploration, months, reports
 from spendlens.sources.storage import small_table
-from tests.support import assert_same_rows, column, histories, labelled_months, rows_of
+from tests.support import assert_same_rows, column, histories, labelled_months, rows_of, stored
 
 
 @pytest.fixture(scope="module")
@@ -25,9 +25,9 @@ def test_the_report_agrees_with_its_sections(spark, odd_book, output):
     sections = {name: odd_book.expected(name) for name in names}
     top_ten = [row for row in odd_book.expected("avoidable_transactions") if row["spend_rank"] <= 10]
     for name, rows in (sections | {"avoidable_transactions": top_ten}).items():
-        assert_same_rows(spark.read.parquet(str(output / name)), rows)
+        assert_same_rows(stored(spark, output / name), rows)
 
-    forecasts = spark.read.parquet(str(output / "forecast_next_month")).drop("base_month", "test_rows")
+    forecasts = stored(spark, output / "forecast_next_month").drop("base_month", "test_rows")
     parts = [sections["inefficiency_score"], sections["monthly_trends"], rows_of(forecasts)]
     top = by_ledger(row for row in sections["category_summary"] if row["spend_rank"] == 1)
     assert report.keys() == top.keys()
@@ -93,23 +93,23 @@ def test_commands_run_in_a_fixed_order_and_write_their_own_folders(spark, odd_bo
     commands = ["report", "anomalies", "predict", "retrain"]
     steps = sorted(reports.run_commands(spark, odd_book.path, tmp_path, commands=commands).collect())
     assert [step.command for step in steps] == ["predict", "anomalies", *["report"] * 6]
-    stored = [rows_of(spark.read.parquet(str(tmp_path / s.command / s.output_name))) for s in steps]
-    assert [step.row_count for step in steps] == [len(rows) for rows in stored]
-    assert_same_rows(stored[0], stored[7], tolerance=0)
-    assert_same_rows(stored[1], [row for row in odd_book.expected("anomalies") if row["z_score"] > 3])
-    assert_same_rows(stored[5], odd_book.expected("anomalies"))
+    written = [rows_of(stored(spark, tmp_path / s.command / s.output_name)) for s in steps]
+    assert [step.row_count for step in steps] == [len(rows) for rows in written]
+    assert_same_rows(written[0], written[7], tolerance=0)
+    assert_same_rows(written[1], [row for row in odd_book.expected("anomalies") if row["z_score"] > 3])
+    assert_same_rows(written[5], odd_book.expected("anomalies"))
 
 
 def test_exploring_stores_its_side_outputs(spark, odd_book, tmp_path):
     exploration.explore_ledgers(spark, odd_book.path, tmp_path)
     for name in ("filter_category", "filter_amount", "flag_large", "category_totals", "describe_numeric"):
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)), odd_book.expected(name))
+        assert_same_rows(stored(spark, tmp_path / name), odd_book.expected(name))
 
 
 def test_the_monthly_table_reports_the_months_that_it_dropped(spark, odd_book, tmp_path):
     months.build_monthly_table(spark, odd_book.path, tmp_path)
     partial = [row for row in odd_book.expected("partial_month_check") if row["is_partial"]]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "dropped_months")), partial)
+    assert_same_rows(stored(spark, tmp_path / "dropped_months"), partial)
 
 
 def test_without_a_command_the_usage_is_shown_and_nothing_is_read(capsys):
@@ -126,7 +126,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_retraining_alone_only_saves_the_model(spark, odd_book, tmp_path):
     model, out = tmp_path / "model", tmp_path / "out"
     cli.main(["--data", odd_book.path, "--model", str(model), "--output", str(out), "--retrain"])
-    assert (model / "forest-0").exists()
+    assert (model / "forest" / "v1").exists()
     assert not list(out.rglob("*.parquet"))
 
 
@@ -135,11 +135,11 @@ def test_anomalies_of_a_single_csv_export_need_no_model(spark, tmp_path):
     export = tmp_path / "transactions.csv"
     export.write_text("\n".join(["date,description,amount,category", *rows]))
     cli.main(["--data", str(export), "--output", str(tmp_path), "--anomalies"])
-    assert column(spark.read.parquet(str(tmp_path / "anomalies" / "anomalies")), "z_score") == [2.04]
+    assert column(stored(spark, tmp_path / "anomalies" / "anomalies"), "z_score") == [2.04]
     assert not (tmp_path / "model").exists()
 
 
 def test_a_job_runs_by_name(spark, odd_book, tmp_path):
     cli.main(["--data", odd_book.path, "--output", str(tmp_path), "--job", "cleaning_audit"])
-    stored = spark.read.parquet(str(tmp_path / "results" / "cleaning_audit"))
-    assert_same_rows(stored, odd_book.expected("cleaning_audit"))
+    written = stored(spark, tmp_path / "results" / "cleaning_audit")
+    assert_same_rows(written, odd_book.expected("cleaning_audit"))

@@ -7,6 +7,7 @@ import pytest
 
 from spendlens.sources.batches import AppendTable, KeyedTable
 from spendlens.sources.storage import Folder, materialize, shared_folder, small_table
+from tests.support import files_in
 
 SCHEMA = "id long, label string"
 
@@ -26,24 +27,38 @@ def test_a_cluster_is_never_given_a_local_temporary_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_table_is_replaced_only_by_a_complete_one_and_nothing_is_deleted(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    folder.write("numbers", spark.range(1))
+    (tmp_path / "numbers" / "notes.txt").write_text("kept by someone else")
+    earlier = files_in(tmp_path)
+    with pytest.raises(Exception, match="cut off"):
+        folder.write("numbers", spark.range(9).where("assert_true(id < 5, 'cut off') IS NULL"))
+    assert folder.read("numbers").count() == 1
+    folder.write("numbers", spark.range(3))
+    assert folder.read("numbers").count() == 3
+    assert earlier.items() <= files_in(tmp_path).items()
+
+
 def test_an_unfinished_batch_is_not_read_and_is_replaced_by_its_retry(spark, tmp_path):
     table = AppendTable(Folder(spark, tmp_path), SCHEMA)
     assert contents(table.read()) == []
     table.append(0, small_table(spark, [(1, "a")], SCHEMA))
     table.append(1, small_table(spark, [(2, "cut off")], SCHEMA))
-    (tmp_path / "batch=1" / "_SUCCESS").unlink()
+    (tmp_path / "batch=1" / "v1" / "_SUCCESS").unlink()
     assert contents(table.read()) == [(1, "a")]
     table.append(table.next_batch(), small_table(spark, [(2, "b")], SCHEMA))
-    assert contents(spark.read.parquet(str(tmp_path))) == [(1, "a", 0), (2, "b", 1)]
+    assert contents(AppendTable(Folder(spark, tmp_path)).read()) == [(1, "a"), (2, "b")]
 
 
 @pytest.mark.parametrize("snapshot_every", [2, 50])
 def test_the_latest_change_of_a_key_counts(spark, tmp_path, snapshot_every):
-    table = KeyedTable(Folder(spark, tmp_path), SCHEMA, ["id"], snapshot_every)
+    table = KeyedTable(Folder(spark, tmp_path), ["id"], SCHEMA, snapshot_every)
     table.snapshots.start_with(small_table(spark, [(1, "a"), (2, "b"), (3, "c")], SCHEMA))
     batches = [[(1, "a1", False), (2, None, True)], [(4, "d", False), (3, None, True)], [(2, "b2", False)]]
     for batch in (0, 1, 1, 2):
         table.upsert(batch, small_table(spark, batches[batch], f"{SCHEMA}, is_deleted boolean"))
+    table = KeyedTable(Folder(spark, tmp_path), ["id"])
     assert contents(table.read()) == [(1, "a1"), (2, "b2"), (4, "d")]
     assert contents(table.read(before=1)) == [(1, "a1"), (3, "c")]
     assert contents(table.read(among=spark.range(2, 4))) == [(2, "b2")]

@@ -14,7 +14,7 @@ from spendlens.sources.storage import Folder
 from spendlens.streaming import alerts, intake, metrics
 from spendlens.streaming.runner import Pace
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, column, deliver, raw_rows, write_tables
+from tests.support import assert_same_rows, column, deliver, raw_rows, stored, write_tables
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -75,7 +75,7 @@ def test_lines_of_both_issuers_are_classified_and_queued(spark, odd_book, tmp_pa
     lines = feed(spark, tmp_path, intake.stream_categorize_statements, ["card_a_lines", "card_b_lines"])
     expected = odd_book.expected("stream_categorize_statements")
     assert_same_rows(lines, expected)
-    queue = spark.read.parquet(str(tmp_path / "out" / "lines_to_review")).drop("batch")
+    queue = stored(spark, tmp_path / "out" / "lines_to_review")
     assert_same_rows(queue, [line for line in expected if line["spend_type"] == "Uncategorized"])
 
 
@@ -97,7 +97,7 @@ def test_rows_of_one_load_are_not_each_others_history_across_batches(spark, tmp_
 
 def test_streamed_forecasts_equal_one_run_of_the_saved_model(spark, odd_book, tmp_path):
     streamed = feed(spark, tmp_path, metrics.stream_forecast_refresh, ["ledger_txns"])
-    assert len(list((tmp_path / "out" / "model").glob("forest-*"))) == 1
+    assert len(list((tmp_path / "out" / "model").glob("forest/v*"))) == 1
     model = ModelStore(Folder(spark, tmp_path / "out" / "model")).load()
     at_once = predict_next_month(model, ledger_history(spark, odd_book.path))
     assert_same_rows(streamed, sums_as_doubles(at_once.select(streamed.columns)))

@@ -1,6 +1,5 @@
 """Suggested categories and rules, judged on rows that they were not learned from."""
 
-import json
 import re
 from collections import Counter, defaultdict
 from datetime import date
@@ -9,7 +8,7 @@ import pytest
 
 from spendlens.operators import suggestions
 from spendlens.plans import cards
-from tests.support import column, rows_of, transactions
+from tests.support import column, reported, rows_of, transactions
 
 
 def commonest(counts):
@@ -36,8 +35,8 @@ def test_suggestions_beat_remembering_whole_descriptions(spark, sample_book, tmp
     hits = sum(row["suggested_category"] == row["actual_category"] for row in later)
     remembered = sum(commonest(seen.get(r["description"], overall)) == r["actual_category"] for r in later)
     assert hits > remembered
-    reported = json.loads((tmp_path / "accuracy.json").read_text())
-    assert reported == {"test_rows": len(later), "accuracy": pytest.approx(hits / len(later))}
+    figures = reported(tmp_path / "accuracy")
+    assert figures == {"test_rows": len(later), "accuracy": pytest.approx(hits / len(later))}
 
 
 def test_suggestions_fall_back_from_description_to_words_to_the_commonest(spark):

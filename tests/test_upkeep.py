@@ -12,6 +12,7 @@ from tests.support import (
     raw_rows,
     rows_of,
     stopping_at,
+    stored,
     write_tables,
 )
 
@@ -48,7 +49,7 @@ def test_uploads_appended_in_two_runs_give_the_same_ledger(spark, odd_book, tmp_
     assert len(odd_book.expected("clean_transactions")) < early.count() < len(expected)
     assert_same_rows(upkeep.append_uploaded_batches(spark, odd_book.path, tmp_path), expected)
     refused = [f["file_id"] for f in odd_book.expected("validate_uploads") if f["status"] != "accepted"]
-    quarantined = rows_of(spark.read.parquet(str(tmp_path / "rejected_uploads")))
+    quarantined = rows_of(stored(spark, tmp_path / "rejected_uploads"))
     assert sorted(file["file_id"] for file in quarantined) == sorted(refused)
 
 
@@ -67,7 +68,7 @@ def test_a_later_merge_adds_only_the_lines_that_are_new(spark, tmp_path):
     deliver(data, "card_a_lines", [line | {"line_id": 9}])
     merged = rows_of(upkeep.merge_statements_into_ledger(spark, data, output))
     assert sorted((row["origin"], row["source_id"]) for row in merged) == [("a", 9), ("b", 7)]
-    set_aside = rows_of(spark.read.parquet(str(output / "unreadable_lines")))
+    set_aside = rows_of(stored(spark, output / "unreadable_lines"))
     assert [(row["line_id"], row["amount"], row["reason"]) for row in set_aside] == [(8, "?", "bad_amount")]
 
 
@@ -79,7 +80,7 @@ def test_decisions_that_cannot_apply_are_listed_once(spark, tmp_path):
     ]
     data = write_tables(tmp_path, ledger_txns=raw_rows({}, {}), review_decisions=decisions * 2)
     assert upkeep.apply_review_decisions(spark, data, tmp_path / "out").first().decision_id == 0
-    unused = rows_of(spark.read.parquet(str(tmp_path / "out" / "unused_decisions")))
+    unused = rows_of(stored(spark, tmp_path / "out" / "unused_decisions"))
     assert sorted((row["decision_id"], row["reason"]) for row in unused) == [
         (1, "invalid_decision"),
         (2, "no_such_row"),
