@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs import all_jobs
 from spendlens.operators.anomalies import DEFAULT_THRESHOLD
+from spendlens.operators.cleaning import read_dates_as
 from spendlens.plans.analysis import COMMANDS, execute
 from spendlens.plans.inputs import raw_ledger
 from spendlens.session import build_session
@@ -46,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.commands:
         model_folder = Folder(spark, args.model) if args.model else output / "model"
         raw = _read_ledger(spark, args.data)
+        if args.date_format:
+            raw = read_dates_as(raw, args.date_format)
         execute(args.commands, raw, model_folder, output, args.threshold).show(truncate=False)
     return 0
 
@@ -68,6 +71,11 @@ def _parser() -> argparse.ArgumentParser:
         default=DEFAULT_THRESHOLD,
         help="the z-score that --anomalies must exceed (default: %(default)s)",
     )
+    commands.add_argument(
+        "--date-format",
+        action="append",
+        help="a way that dates are written, such as M/d/yyyy; may be repeated (default: yyyy-M-d)",
+    )
 
     jobs = parser.add_argument_group("jobs")
     jobs.add_argument("--job", help="run one job and store its result in OUTPUT/results/JOB")

@@ -47,8 +47,13 @@ def sample_std() -> Column:
     return F.when(n > 1, F.sqrt(scatter / n / (n - 1)))
 
 
-def z_score(amount: Column, places: int = 2) -> Column:
-    """An amount's rounded score against columns ``n``, ``total`` and ``std``; null if std is 0."""
-    n = F.col("n")
-    distance = (amount * n - F.col("total")).cast("double")
-    return round_half_even(F.try_divide(distance, n * F.col("std")), places)
+def spread(lone_std: float | None = None) -> Column:
+    """What ``z_score`` needs of the ``MOMENTS`` columns; a single row has deviation ``lone_std``."""
+    return F.struct("n", "total", F.coalesce(sample_std(), F.lit(lone_std)).alias("std"))
+
+
+def z_score(amount: Column, group: Column, places: int = 2) -> Column:
+    """An amount's rounded score against a group's ``spread``; null if its deviation is 0 or null."""
+    n = group["n"]
+    distance = (amount * n - group["total"]).cast("double")
+    return round_half_even(F.try_divide(distance, n * group["std"]), places)

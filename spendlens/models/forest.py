@@ -17,9 +17,13 @@ from spendlens.sources.storage import Folder, small_table
 TREES = 100
 SEED = 42
 
-# On pooled months, deeper trees and finer bins cost several times as much and forecast no better.
+# On pooled months, each further level costs half as much again and lowers the error by under 2%.
 MAX_DEPTH = 6
-MAX_BINS = 64
+MAX_BINS = 128
+
+# The trees see a feature in steps of about 13%, which near zero become steps of about 1.
+_STEPS_PER_FACTOR_E = 8
+_LINEAR_RANGE = 10
 
 # MLlib draws each row's copies on its own. With fewer rows, some trees would get none and predict 0.
 _MIN_BOOTSTRAP_ROWS = 10
@@ -140,4 +144,10 @@ class ModelStore:
 
 
 def _feature_array(features: Sequence[str]) -> Column:
-    return F.array(*features).cast("array<double>")
+    """The features as whole steps on a logarithmic scale, which keeps their order.
+
+    MLlib would otherwise bin them by quantile. A ledger a thousand times the usual size would share
+    the top bin with large ordinary ones, and no split could keep its totals out of their forecasts.
+    """
+    steps = [F.asinh(F.col(name).cast("double") / _LINEAR_RANGE) * _STEPS_PER_FACTOR_E for name in features]
+    return F.array(*map(F.rint, steps))

@@ -40,7 +40,8 @@ def _solve(matrix: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, int, lis
     for k in range(len(target)):
         if pivot := table[k, k]:
             rest = np.s_[k + 1 :]
-            table[rest, rest] = (pivot * table[rest, rest] - np.outer(table[rest, k], table[k, rest])) // divisor
+            eliminated = pivot * table[rest, rest] - np.outer(table[rest, k], table[k, rest])
+            table[rest, rest] = eliminated // divisor
             divisor = pivot
             basis.append(k)
     numerators = np.zeros(len(target), dtype=object)

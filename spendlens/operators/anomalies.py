@@ -5,38 +5,42 @@ Group statistics are aggregated and joined back. A window would put a whole cate
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.moments import moments_of, sample_std, z_score
+from spendlens.functions.moments import moments_of, spread, z_score
 from spendlens.functions.numeric import average
-from spendlens.operators.grouping import join_on, salted_join, with_rank
+from spendlens.operators.grouping import salted_join, with_rank
 from spendlens.sources.storage import materialize
 from spendlens.vocabulary import PER_LEDGER, Keys
 
 DEFAULT_THRESHOLD = 2.0
 PEELING_THRESHOLD = 3.0
 
+# A group with at most this many distinct amounts is small enough to be peeled inside one task.
+MAX_AMOUNTS_IN_TASK = 50_000
+
 
 def category_zscores(transactions: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame:
     """Add the mean and sample deviation of the row's category, and its ``z_score`` against them.
 
     A category of one row has deviation 1 and score 0. One of equal amounts has a null score.
     """
-    group, amount = [*keys, "category"], F.col("amount")
+    group = [*keys, "category"]
+    mean = average(F.col("total"), F.col("n"))
     statistics = (
         transactions.groupBy(*group)
-        .agg(*moments_of(amount))
-        .select(*group, "n", "total", F.coalesce(sample_std(), F.lit(1.0)).alias("std"))
-        .withColumn("cat_mean", average(F.col("total"), F.col("n")))
+        .agg(*moments_of(F.col("amount")))
+        .select(*group, mean.alias("cat_mean"), spread(lone_std=1.0).alias("spread"))
     )
     return (
         salted_join(transactions, statistics, group, "txn_id")
-        .withColumns({"cat_std": F.col("std"), "z_score": z_score(amount)})
-        .drop("n", "total", "std")
+        .withColumns({"cat_std": F.col("spread.std"), "z_score": _score("amount")})
+        .drop("spread")
     )
 
 
@@ -45,15 +49,11 @@ def find_anomalies(
 ) -> DataFrame:
     """The rows whose rounded ``z_score`` is strictly above ``threshold``, numbered by ``z_rank``."""
     group = [*keys, "category"]
-    # From a plain comparison Spark would infer a null check on one side of the join only. The two
-    # sides would then differ, and could no longer share the shuffles that produce ``transactions``.
-    is_anomaly = (F.col("z_score") > threshold).eqNullSafe(True)
     statistics = _groups_with_anomalies(transactions, group, threshold)
     flagged = (
         salted_join(transactions, statistics, group, "txn_id")
-        .withColumn("z_score", z_score(F.col("amount")))
-        .where(is_anomaly)
-        .drop("n", "total", "std", "highest")
+        .where(_is_above(_score("amount"), threshold))
+        .select(*transactions.columns, _score("amount").alias("z_score"))
     )
     return with_rank(flagged, keys, [F.desc("z_score"), "txn_id"], "z_rank")
 
@@ -67,40 +67,90 @@ def peel_anomalies(
     result holds the removed rows with the pass that removed them (``round_no``), their score then
     and the size of their group then (``group_rows``).
 
-    The passes work on counts per distinct amount, and a finished group leaves the working set.
+    A pass only ever removes the highest amounts, so it is known by the ``highest`` amount left and
+    the ``spread`` of the amounts up to that one. The passes are worked out on counts per distinct
+    amount, and the transactions meet them once, at the end.
     """
-    group, amount = [*keys, "category"], F.col("amount")
+    group = [*keys, "category"]
     transactions = materialize(transactions)
-    remaining = materialize(transactions.groupBy(*group, "amount").agg(F.count("*").alias("copies")))
-    score, is_removed = z_score(amount).alias("z_score"), F.col("z_score") > threshold
-    removals = []
+    counts = transactions.groupBy(*group, "amount").agg(F.count("*").alias("copies"))
+    unfinished = _counts_of_unfinished(counts, group, threshold)
+    is_small = F.col("entries") <= MAX_AMOUNTS_IN_TASK
+    passes = reduce(
+        DataFrame.unionByName,
+        _passes_of_large_groups(unfinished.where(~is_small), group, threshold),
+        _passes_of_small_groups(unfinished.where(is_small), group, threshold),
+    )
+    return (
+        salted_join(transactions, passes, group, "txn_id")
+        .where((F.col("amount") <= F.col("highest")) & _is_above(_score("amount"), threshold))
+        .withColumns({"z_score": _score("amount"), "group_rows": F.col("spread.n")})
+        .drop("highest", "spread")
+    )
+
+
+def _passes_of_small_groups(counts: DataFrame, group: Keys, threshold: float) -> DataFrame:
+    """Walk down a group's amounts once. The first amount that a pass leaves starts the next pass."""
+
+    def removes(start: Column, amount: Column) -> Column:
+        return _is_above(z_score(amount, start["spread"]), threshold)
+
+    def step(starts: Column, level: Column) -> Column:
+        current = F.element_at(starts, -1)
+        starts_next = removes(current, current["highest"]) & ~removes(current, level["highest"])
+        return F.when(starts_next, F.array_append(starts, level)).otherwise(starts)
+
+    up_to_here = Window.partitionBy(*group).orderBy("amount")
+    levels = F.collect_list(F.struct(F.col("amount").alias("highest"), spread().alias("spread")))
+    walk = F.aggregate("levels", F.slice("levels", 1, 1), step)
+    return (
+        counts.select(*group, "amount", *moments_of(F.col("amount"), F.col("copies"), up_to_here))
+        .groupBy(*group)
+        .agg(F.sort_array(levels, asc=False).alias("levels"))
+        .select(*group, F.posexplode(walk).alias("index", "start"))
+        .select(*group, "start.*", (F.col("index") + 1).alias("round_no"))
+        .where(_is_above(_score("highest"), threshold))
+    )
+
+
+def _passes_of_large_groups(counts: DataFrame, group: Keys, threshold: float) -> Iterator[DataFrame]:
+    """Make each pass a Spark job of its own. A finished group leaves the working set."""
     for number in count(1):
-        unfinished = _groups_with_anomalies(remaining, group, threshold, F.col("copies"))
-        scored = materialize(
-            join_on(remaining, unfinished, group).select(
-                *group,
-                "amount",
-                "copies",
-                F.lit(number).alias("round_no"),
-                score,
-                F.col("n").alias("group_rows"),
-            )
+        if counts.isEmpty():
+            return
+        yield counts.where("amount = highest").select(
+            *group, "highest", "spread", F.lit(number).alias("round_no")
         )
-        removals.append(scored.where(is_removed).drop("copies"))
-        if scored.isEmpty():
-            break
-        remaining = scored.where(~is_removed).select(*group, "amount", "copies")
-    removed = reduce(DataFrame.unionByName, removals)
-    return salted_join(transactions, removed, [*group, "amount"], "txn_id")
+        remaining = counts.where(~_is_above(_score("amount"), threshold))
+        counts = _counts_of_unfinished(remaining.select(*group, "amount", "copies"), group, threshold)
+
+
+def _counts_of_unfinished(counts: DataFrame, group: Keys, threshold: float) -> DataFrame:
+    statistics = _groups_with_anomalies(counts, group, threshold, F.col("copies"))
+    return materialize(salted_join(counts, statistics, group, "amount"))
 
 
 def _groups_with_anomalies(
     rows: DataFrame, group: Keys, threshold: float, copies: Column | None = None
 ) -> DataFrame:
-    """The statistics of only those groups whose highest amount scores above the threshold."""
+    """The ``spread`` and the ``entries`` of the groups whose ``highest`` amount is an anomaly."""
+    extent = [F.max("amount").alias("highest"), F.count("*").alias("entries")]
     return (
         rows.groupBy(*group)
-        .agg(*moments_of(F.col("amount"), copies), F.max("amount").alias("highest"))
-        .select(*group, "n", "total", sample_std().alias("std"), "highest")
-        .where(z_score(F.col("highest")) > threshold)
+        .agg(*moments_of(F.col("amount"), copies), *extent)
+        .select(*group, "highest", "entries", spread().alias("spread"))
+        .where(_is_above(_score("highest"), threshold))
     )
+
+
+def _score(amount: str) -> Column:
+    return z_score(F.col(amount), F.col("spread"))
+
+
+def _is_above(score: Column, threshold: float) -> Column:
+    """Whether a score exceeds the threshold; false, not null, for a null score.
+
+    From a plain comparison Spark would infer a null check on the rows but not on their statistics.
+    The two would then read different plans, and could not share the shuffle that cleans the rows.
+    """
+    return (score > threshold).eqNullSafe(True)

@@ -33,7 +33,7 @@ Forecast: one sentence on how far the forecast can be trusted.
 def write_briefs(categories: DataFrame, scores: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Turn each ledger's category summary, inefficiency score and forecast into a ``brief``."""
     line = F.format_string(
-        "- %s (%s): %s, %s of the total",
+        "- %s (%s): %s, share %s",
         "category",
         "spend_type",
         _money("total_spend"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import MONEY, sum_or_zero, sum_where
-from spendlens.functions.parsing import parse_amount, parse_date
+from spendlens.functions.parsing import parse_amount, parse_date, parse_timestamp
 from spendlens.functions.text import is_given, null_if_missing, strip, tidy_label
 from spendlens.operators.grouping import salted_join
 from spendlens.sources.storage import materialize
@@ -25,6 +25,11 @@ def mark_missing(raw: DataFrame) -> DataFrame:
     return raw.withColumns(_without_marks(raw))
 
 
+def read_dates_as(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Read ``txn_date`` by other formats than year-month-day, as a step before ``clean``."""
+    return raw.withColumn("txn_date", parse_timestamp(F.col("txn_date"), formats)["parsed_at"])
+
+
 def parse_fields(raw: DataFrame, verbatim: Sequence[str] = ()) -> DataFrame:
     """Read dates and amounts, strip descriptions and tidy categories. No row is dropped.
 

@@ -66,6 +66,18 @@ def salted_join(
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def not_yet_in(new: DataFrame, held: DataFrame, keys: Keys) -> DataFrame:
+    """The ``new`` rows that the stored table ``held`` lacks. Each has one row per key.
+
+    The new rows are stored to learn their size. If they are few, the table is only scanned for
+    them, where a plain anti-join would shuffle all of it.
+    """
+    new = materialize(new)
+    if _is_broadcast(new):
+        held = join_on(held, new, keys, "left_semi")
+    return join_on(new, held, keys, "left_anti")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendlens.functions.moments import MOMENTS, moments_of, sample_std, z_score
+from spendlens.functions.moments import MOMENTS, moments_of, spread, z_score
 from spendlens.functions.numeric import average, cents, percentage, rounded_ratio, sum_where
 from spendlens.operators.enrichment import is_weekend
 from spendlens.operators.grouping import join_on
@@ -89,18 +89,18 @@ def drop_partial_month(months: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame:
 def with_outlier_flags(months: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame:
     """Flag unusually high months: ``is_outlier_month_std`` by the mean, the other by the median."""
     total, ledger = F.col("total_spend"), Window.partitionBy(*keys)
-    by_mean = z_score(total, _SCORE_PLACES) > OUTLIER_DEVIATIONS
+    by_mean = z_score(total, F.col("spread"), _SCORE_PLACES) > OUTLIER_DEVIATIONS
     median = F.median(cents(total)).over(ledger).alias("median_cents")
     return (
         months.select("*", *moments_of(total, over=ledger), median)
-        .withColumn("std", sample_std())
+        .withColumn("spread", spread())
         .withColumns(
             {
                 "is_outlier_month_std": F.coalesce(by_mean, F.lit(False)),
                 "is_outlier_month": cents(total) > OUTLIER_MEDIANS * F.col("median_cents"),
             }
         )
-        .drop(*MOMENTS, "std", "median_cents")
+        .drop(*MOMENTS, "spread", "median_cents")
     )
 
 

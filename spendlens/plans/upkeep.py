@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.numeric import sum_or_zero, sums_as_doubles
 from spendlens.operators import cleaning, corrections, enrichment, monthly, statements, uploads
 from spendlens.operators.classification import classify
-from spendlens.operators.grouping import join_on
+from spendlens.operators.grouping import not_yet_in
 from spendlens.operators.summaries import spend_of_type
 from spendlens.plans import inputs
 from spendlens.sources.batches import AppendTable, KeyedTable
@@ -71,7 +71,7 @@ def append_uploaded_batches(
         .agg(F.min(F.struct("received_at", "file_id", "record_no")).alias("first"))
     )
     held = ledger.read(before=batch).withColumn("spend_type", F.col("given_spend_type"))
-    new_rows = join_on(first_copies, held, TRANSACTION_CONTENT, "left_anti").select(
+    new_rows = not_yet_in(first_copies, held, TRANSACTION_CONTENT).select(
         F.lit("upload").alias("origin"),
         F.col("first.file_id").alias("source_id"),
         "first.record_no",
@@ -150,7 +150,7 @@ def update_monthly_table(output: Folder, raw: DataFrame, until: datetime | None
     months = KeyedTable(output / "monthly_features", LEDGER_MONTH, _by_month(loaded).schema)
     if until > since:
         counted = AppendTable(output / "counted_rows", loaded.schema)
-        unseen = join_on(loaded, counted.read(before=batch), TRANSACTION_CONTENT, "left_anti")
+        unseen = not_yet_in(loaded, counted.read(before=batch), TRANSACTION_CONTENT) if batch else loaded
         additions = _by_month(counted.append(batch, unseen))
         current = months.read(before=batch, among=additions.select(*LEDGER_MONTH))
         months.upsert(batch, monthly.add_up_months(current.unionByName(additions)))

@@ -90,11 +90,11 @@ class KeyedTable:
 
         Returns the rows as stored.
         """
+        if batch and batch % self.snapshot_every == 0:
+            # Only the earlier batches are final; this one may yet be written again.
+            self.snapshots.append(batch - 1, self.read(before=batch))
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        stored = self.changes.append(batch, marked)
-        if (batch + 1) % self.snapshot_every == 0:
-            self.snapshots.append(batch, self.read(before=batch + 1))
-        return stored.select(*rows.columns)
+        return self.changes.append(batch, marked).drop(DELETED)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the batch ``before``.

@@ -13,8 +13,10 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendlens.session import is_local
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -29,6 +33,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The file that Spark adds to a folder once it has written all the others.
 _COMPLETE = "_SUCCESS"
 
+# The scratch tables made within the innermost ``scratch_scope``.
+_scoped_scratch: ContextVar[list[Folder]] = ContextVar("scoped_scratch")
+
 
 class Folder:
     """A folder of named Parquet tables on storage that every executor can reach."""
@@ -114,7 +121,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spendlens-"))
         path = context.getCheckpointDir()
@@ -133,15 +140,32 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 
-    They go to a new scratch table in the shared folder, which is removed when the application ends.
+    They go to a new scratch table in the shared folder. It is removed when the surrounding
+    ``scratch_scope`` ends, or else with the application.
     """
     scratch = shared_folder(rows.sparkSession) / f"scratch-{uuid.uuid4().hex}"
     stored = _write_parquet(rows, scratch)
     file_system, path = scratch._locate()
     file_system.deleteOnExit(path)
+    _scoped_scratch.get([]).append(scratch)
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside on leaving, so that a long run does not pile them up."""
+    made = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for scratch in made:
+            file_system, path = scratch._locate()
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

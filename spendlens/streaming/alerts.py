@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.moments import MOMENTS, moments_of, sample_std, z_score
+from spendlens.functions.moments import MOMENTS, moments_of, spread, z_score
 from spendlens.operators.anomalies import DEFAULT_THRESHOLD
 from spendlens.operators.grouping import salted_join, top_rows, with_totals_before
 from spendlens.sources.batches import AppendTable, KeyedTable
-from spendlens.sources.storage import output_folder
+from spendlens.sources.storage import materialize, output_folder
 from spendlens.sources.tables import stream_table
 from spendlens.streaming.dedup import first_arrivals
 from spendlens.streaming.runner import Pace, on_changes, run
@@ -50,12 +50,11 @@ def stream_anomaly_alerts(
     output = output_folder(spark, output_dir, "stream_anomaly_alerts")
     raw = stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)
     arrivals = first_arrivals(raw).select(*LISTING_COLUMNS, "loaded_at")
-    scored = AppendTable(output / "scored_rows", arrivals.schema)
     histories = KeyedTable(output / "histories", _GROUP, _HISTORY_SCHEMA)
     alerts = AppendTable(output / "alerts", _ALERT_SCHEMA)
 
     def store(batch: int, new_rows: DataFrame) -> None:
-        rows = scored.append(batch, new_rows)
+        rows = materialize(new_rows)
         loads = _loads(rows, histories.read(before=batch, among=rows.select(*_GROUP).distinct()))
         alerts.append(batch, _alerts(rows, loads, threshold))
         histories.upsert(batch, top_rows(loads, _GROUP, [F.desc("loaded_at")], 1, "age").drop("age"))
@@ -74,14 +73,15 @@ def _loads(rows: DataFrame, histories: DataFrame) -> DataFrame:
         .unionByName(_earlier_moments(histories).drop("loaded_at"), allowMissingColumns=True)
     )
     loads = parts.groupBy(*_LOAD).agg(*[F.try_sum(name).alias(name) for name in MOMENTS])
-    return with_totals_before(loads, _GROUP, ["loaded_at"], _EARLIER)
+    return materialize(with_totals_before(loads, _GROUP, ["loaded_at"], _EARLIER))
 
 
 def _alerts(rows: DataFrame, loads: DataFrame, threshold: float) -> DataFrame:
-    baselines = _earlier_moments(loads).select(*_LOAD, "n", "total", sample_std().alias("std"))
+    baselines = _earlier_moments(loads).select(*_LOAD, spread().alias("history"))
+    history = F.col("history")
     return (
         salted_join(rows, baselines, _LOAD, "txn_id")
-        .withColumns({"history_rows": F.col("n"), "z_score": z_score(F.col("amount"))})
+        .withColumns({"history_rows": history["n"], "z_score": z_score(F.col("amount"), history)})
         .where(F.col("z_score") > threshold)
     )
 

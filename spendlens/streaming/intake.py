@@ -11,7 +11,7 @@ from spendlens.plans.cards import LINE_COLUMNS
 from spendlens.plans.inputs import filled_ledger, rule_list
 from spendlens.plans.upkeep import open_reviewed_ledger
 from spendlens.sources.batches import AppendTable, KeyedTable
-from spendlens.sources.storage import output_folder
+from spendlens.sources.storage import materialize, output_folder
 from spendlens.sources.tables import ISSUER_TABLES, stream_table
 from spendlens.streaming.dedup import distinct_transactions
 from spendlens.streaming.runner import Pace, append_to, on_changes, run
@@ -67,7 +67,7 @@ def stream_categorize_statements(
         for issuer, name in ISSUER_TABLES.items()
     }
     lines = statements.union_statements(exports).select(*LINE_COLUMNS)
-    schema = classification.classify(lines, rules).drop("priority").schema
+    schema = f"{lines.schema.toDDL()}, category string, spend_type string"
     classified = AppendTable(output / "categorized_lines", schema)
     queue = AppendTable(output / "lines_to_review", schema)
 
@@ -92,7 +92,8 @@ def stream_review_decisions(
     decisions = stream_table(spark, data_dir, "review_decisions", pace.files_per_batch)
 
     def store(batch: int, winners: DataFrame) -> None:
-        ledger.upsert(batch, corrections.decided_rows(originals, winners))
+        # Stored, a batch has a known size, so a small one is joined without shuffling the ledger.
+        ledger.upsert(batch, corrections.decided_rows(originals, materialize(winners)))
 
     run(output, pace, {"reviewed_ledger": on_changes(corrections.winning_decisions(decisions), store)})
     return ledger.read()

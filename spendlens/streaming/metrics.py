@@ -18,14 +18,10 @@ from spendlens.streaming.dedup import distinct_transactions
 from spendlens.streaming.runner import Pace, on_changes, run
 from spendlens.vocabulary import LEDGER_MONTH, PER_LEDGER, Keys
 
-_FORECAST_COLUMNS = (
-    "ledger_id",
-    "base_month",
-    "forecast_month",
-    "total_spend",
-    "rolling_3m_spend",
-    "predicted",
-)
+_FORECAST_SCHEMA = """
+    ledger_id bigint, base_month date, forecast_month date, total_spend double,
+    rolling_3m_spend double, predicted double
+"""
 
 
 def stream_monthly_features(
@@ -65,18 +61,14 @@ def stream_forecast_refresh(
         models.save(fit_forest(materialize(features.train_rows(dataset))))
     model = models.load()
 
-    def forecast(months: DataFrame) -> DataFrame:
-        predicted = predict_next_month(model, monthly.monthly_history(months))
-        return sums_as_doubles(predicted.select(*_FORECAST_COLUMNS))
-
     changing_months = monthly.monthly_features(_transactions(spark, data_dir, pace))
     stored_months = KeyedTable(output / "forecast_months", LEDGER_MONTH, changing_months.schema)
-    schema = forecast(changing_months).schema
-    forecasts = KeyedTable(output / "current_forecasts", PER_LEDGER, schema)
+    forecasts = KeyedTable(output / "current_forecasts", PER_LEDGER, _FORECAST_SCHEMA)
 
     def store(batch: int, changed: DataFrame) -> None:
         ledgers = stored_months.upsert(batch, changed).select("ledger_id").distinct()
-        forecasts.upsert(batch, forecast(stored_months.read(before=batch + 1, among=ledgers)))
+        history = monthly.monthly_history(stored_months.read(before=batch + 1, among=ledgers))
+        forecasts.upsert(batch, predict_next_month(model, history))
 
     run(output, pace, {"current_forecasts": on_changes(changing_months, store)})
     return forecasts.read()

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spendlens.sources.storage import Folder
+from spendlens.session import is_local
+from spendlens.sources.storage import Folder, scratch_scope
 
 # A repeat may come at any time, so state is never expired. RocksDB keeps it off the heap.
 _STATE_DEFAULTS = {
@@ -44,7 +45,12 @@ def on_changes(rows: DataFrame, store: Callable[[int, DataFrame], object]) -> Da
     After a stop the last batch comes again under the same number, so ``store`` must key its writes
     by that number.
     """
-    return rows.writeStream.outputMode("update").foreachBatch(lambda new, batch: store(batch, new))
+
+    def handle(changed: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            store(batch, changed)
+
+    return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def run(output: Folder, pace: Pace, writers: Mapping[str, DataStreamWriter]) -> None:
@@ -66,9 +72,13 @@ def run(output: Folder, pace: Pace, writers: Mapping[str, DataStreamWriter]) ->
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the session itself is left as it was."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Stream shuffles are never merged, and Spark's default of 200 state stores swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -165,7 +165,8 @@ def test_coverage_estimates_are_exact_for_small_groups(spark, odd_book):
     groups = defaultdict(list)
     for line in odd_book.expected("categorize_statements"):
         groups[line["received_at"].date().replace(day=1), line["category"]].append(line)
-    assert Counter(tuple(row) for row in cards.approx_rule_coverage(spark, odd_book.path).collect()) == Counter(
+    coverage = cards.approx_rule_coverage(spark, odd_book.path).collect()
+    assert Counter(map(tuple, coverage)) == Counter(
         (
             *key,
             len(group),

@@ -50,6 +50,19 @@ def test_the_same_rows_give_the_same_forest_however_they_are_stored(dataset, mod
     assert_same_rows(again.predict(dataset), model.predict(dataset), tolerance=0)
 
 
+def test_a_forest_of_very_few_rows_predicts_their_labels(dataset):
+    few = materialize(dataset.where("ledger_id = 0").orderBy("year_month").limit(2))
+    scored = rows_of(fit_forest(few).predict(few))
+    assert [row["prediction"] for row in scored] == pytest.approx([float(row[LABEL]) for row in scored])
+
+
+def test_a_giant_ledger_does_not_inflate_the_forecasts_of_ordinary_ones(spark):
+    size = F.expr("CASE WHEN id < 10 THEN 1e7 ELSE 100 + id END")
+    months = spark.range(3000).withColumns(dict.fromkeys([*FEATURES, LABEL], size))
+    ordinary = fit_forest(months).predict(months.where("id >= 10"))
+    assert ordinary.where(f"abs(prediction - {LABEL}) > 0.1 * {LABEL} + 100").isEmpty()
+
+
 def test_a_saved_model_predicts_the_same_and_loading_leaves_it_untouched(spark, tmp_path, dataset, model):
     ModelStore(Folder(spark, tmp_path)).save(model)
     saved = files_in(tmp_path)
@@ -106,8 +119,8 @@ def test_each_ledgers_own_forest_stays_within_its_labels_and_ignores_the_others(
     assert sorted(row["ledger_id"] for row in forecasts) == sorted({row["ledger_id"] for row in train})
     for row in forecasts:
         labels = [month[LABEL] for month in train if month["ledger_id"] == row["ledger_id"]]
-        assert (row["train_rows"], row["min_label"], row["max_label"]) == (len(labels), min(labels), max(labels))
-        assert row["min_label"] <= row["predicted"] <= row["max_label"]
+        assert row["train_rows"] == len(labels)
+        assert min(labels) == row["min_label"] <= row["predicted"] <= row["max_label"] == max(labels)
         assert row["high"] - row["low"] == pytest.approx(2 * row["mae"])
         assert row["forecast_month"] == histories(odd_book)[row["ledger_id"]][-1]["following_month"]
     alone = per_ledger.forest_forecasts(inputs.ledger_history(spark, odd_book.path).where("ledger_id = 1"))

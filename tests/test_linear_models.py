@@ -55,7 +55,8 @@ def test_pooled_weights(spark, book):
 
 
 def test_dependent_and_constant_features_get_the_smallest_weights(spark):
-    rows = [(a, 2.0 * a, b, 0.1, 3.0 + 5 * a - b) for a, b in [(1.0, 4.0), (2.0, 0.0), (5.0, 1.0), (7.0, 9.0)]]
+    points = [(1.0, 4.0), (2.0, 0.0), (5.0, 1.0), (7.0, 9.0)]
+    rows = [(a, 2 * a, b, 0.1, 3 + 5 * a - b) for a, b in points]
     table = small_table(spark, rows, f"a double, twice double, b double, same double, {LABEL} double")
     model = linear.fit_linear(table.repartition(3), ["a", "twice", "b", "same"])
     assert model.weights == pytest.approx({"a": 1, "twice": 2, "b": -1, "same": 0})

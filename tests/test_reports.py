@@ -130,11 +130,14 @@ def test_retraining_alone_only_saves_the_model(spark, odd_book, tmp_path):
     assert not list(out.rglob("*.parquet"))
 
 
-def test_anomalies_of_a_single_csv_export_need_no_model(spark, tmp_path):
-    rows = [f"2025-01-{day},SHOP,{100 if day == 6 else 10},food" for day in range(1, 7)]
+@pytest.mark.parametrize(
+    ("dates", "options"), [("2025-01-%d", []), ("1/%d/2025", ["--date-format=M/d/yyyy"])]
+)
+def test_anomalies_of_a_single_csv_export_need_no_model(spark, tmp_path, dates, options):
+    rows = [f"{dates % day},SHOP,{100 if day == 6 else 10},food" for day in range(1, 7)]
     export = tmp_path / "transactions.csv"
     export.write_text("\n".join(["date,description,amount,category", *rows]))
-    cli.main(["--data", str(export), "--output", str(tmp_path), "--anomalies"])
+    cli.main(["--data", str(export), "--output", str(tmp_path), "--anomalies", *options])
     assert column(stored(spark, tmp_path / "anomalies" / "anomalies"), "z_score") == [2.04]
     assert not (tmp_path / "model").exists()
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from spendlens.sources.batches import AppendTable, KeyedTable
-from spendlens.sources.storage import Folder, materialize, shared_folder, small_table
+from spendlens.sources.storage import Folder, materialize, scratch_scope, shared_folder, small_table
 from tests.support import files_in
 
 SCHEMA = "id long, label string"
@@ -21,6 +21,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    outer = materialize(spark.range(5))
+    with scratch_scope():
+        inner = [Path(file.removeprefix("file://")) for file in materialize(outer).inputFiles()]
+        assert all(file.exists() for file in inner)
+    assert not any(file.exists() for file in inner)
+    assert outer.count() == 5
+
+
 def test_a_cluster_is_never_given_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -86,8 +86,8 @@ def test_alerts_do_not_depend_on_batch_boundaries(spark, odd_book, tmp_path):
 
 
 def test_rows_of_one_load_are_not_each_others_history_across_batches(spark, tmp_path):
-    later = {"loaded_at": datetime(2025, 3, 1)}
-    rows = raw_rows({"amount": "9"}, {"amount": "11"}, *[{"amount": a, **later} for a in ("900", "20", "900")])
+    later_load = [{"amount": amount, "loaded_at": datetime(2025, 3, 1)} for amount in ("900", "20", "900")]
+    rows = raw_rows({"amount": "9"}, {"amount": "11"}, *later_load)
     data = write_tables(tmp_path, ledger_txns=rows[:3])
     deliver(data, "ledger_txns", rows[3:])
     raised = alerts.stream_anomaly_alerts(spark, data, pace=FILE_BY_FILE)

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from spendlens.operators import anomalies, features, monthly, profiling, refunds, selection, summaries
-from spendlens.plans import exploration, inputs, spending
+from spendlens.plans import exploration, inputs, outliers, spending
 from spendlens.vocabulary import WHOLE_BOOK
 from tests.support import assert_same_rows, column, raw_rows, rows_of, transactions, write_tables
 
@@ -149,13 +149,20 @@ def test_z_scores_of_small_and_constant_groups(spark):
     assert column(anomalies.find_anomalies(rows, threshold=2.04), "z_score") == [7.88]
 
 
-def test_peeling_uncovers_one_hidden_anomaly_after_another(spark):
+@pytest.mark.parametrize("in_task_limit", [0, 100], ids=["large group", "small group"])
+def test_peeling_uncovers_one_hidden_anomaly_after_another(spark, monkeypatch, in_task_limit):
+    monkeypatch.setattr(anomalies, "MAX_AMOUNTS_IN_TASK", in_task_limit)
     rows = ledgers(spark, [1] * 30 + [10**power for power in range(2, 11, 2)] + [100])
     peeled = anomalies.peel_anomalies(rows)
     assert column(peeled, "round_no") == [5, 4, 3, 2, 1, 5]
     assert column(peeled, "group_rows") == [32, 33, 34, 35, 36, 32]
 
 
+def test_large_and_small_groups_are_peeled_alike(spark, odd_book, monkeypatch):
+    monkeypatch.setattr(anomalies, "MAX_AMOUNTS_IN_TASK", 15)
+    assert_same_rows(outliers.peel_anomalies(spark, odd_book.path), odd_book.expected("peel_anomalies"))
+
+
 def test_a_refund_takes_the_latest_earlier_purchase_with_the_lowest_id(spark):
     days = ["2025-01-01", "2025-01-04", "2025-01-04", "2025-01-09"]
     rows = transactions(
