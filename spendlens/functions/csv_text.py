@@ -30,6 +30,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'), 0)
 
 
+def field_count(record: Column) -> Column:
+    """The number of fields in one record: one more than its commas outside quotes."""
+    return F.length(F.regexp_replace(record, r'(?:[^",]++|"[^"]*+")++', "")) + 1
+
+
 def split_fields(record: Column) -> Column:
     """The values of one record, with their quoting removed."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))

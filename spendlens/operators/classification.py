@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from spendlens.functions import patterns
-from spendlens.operators.grouping import join_on, salted_join
+from spendlens.functions.barriers import computed_once
+from spendlens.operators.grouping import salted_join
 from spendlens.vocabulary import PER_LEDGER, UNCATEGORIZED, UNCLASSIFIED, Keys
 
 # The size, as JSON text, up to which a shared list is collected and put into the plan.
-MAX_INLINE_BYTES = 500_000
+MAX_INLINE_BYTES = 200_000
 
 # The number of distinct anchors, of four bytes each, up to which they are broadcast.
 MAX_BROADCAST_ANCHORS = 1_000_000
 
+# What a rule gives a line, with the columns that order the rules first.
+_OUTCOME = ("priority", "rule_id", "category", "spend_type")
+
 
 class RuleList:
     """A validated table of ``priority``, ``rule_pattern``, ``category`` and ``spend_type``.
@@ -39,11 +43,7 @@ class RuleList:
     def __init__(self, rules: DataFrame, owner: Keys = ()):
         self.rules = rules
         self.owner = list(owner)
-        self.outcome = [
-            name
-            for name in ("priority", "rule_id", "category", "spend_type")
-            if name in rules.columns
-        ]
+        self.outcome = [name for name in _OUTCOME if name in rules.columns]
         self._index = (
             rules.withColumn("alternative", F.explode(patterns.alternatives(F.col("rule_pattern"))))
             .withColumn("anchor", patterns.anchor(F.col("alternative")))
@@ -54,14 +54,16 @@ class RuleList:
     def first_match(self, lines: DataFrame) -> DataFrame:
         """Add ``rule``, a struct with the outcome of the deciding rule; null if none matches.
 
-        The lines need a ``line_id`` and a ``description``.
+        The lines need a ``description`` and, for a list that has to be joined, a ``line_id``.
         """
         if not self.owner and self._bytes <= MAX_INLINE_BYTES:
-            # A generator keeps later filters from being pushed down and matching over again.
-            return lines.withColumn("rule", F.explode(F.array(self._inline_first_match)))
+            return lines.withColumn("rule", computed_once(self._inline_first_match))
         key = [*self.owner, "description"]
-        matched = self.all_matches(lines.select(*key).distinct())
-        winners = matched.groupBy(*key).agg(F.min(F.struct(*self.outcome)).alias("rule"))
+        first = F.min(F.struct(*self.outcome)).alias("rule")
+        # Of rules with the same pattern only the first can win, so no description meets the others.
+        index = self._index.groupBy(*self.owner, "anchor", "alternative").agg(first)
+        matched = self._matches(lines.select(*key).distinct(), index)
+        winners = matched.groupBy(*key).agg(F.min("rule").alias("rule"))
         return salted_join(lines, winners, key, "line_id", "left")
 
     def all_matches(self, texts: DataFrame) -> DataFrame:
@@ -69,12 +71,15 @@ class RuleList:
 
         A rule that matches in several places may be listed several times.
         """
+        return self._matches(texts, self._index)
+
+    def _matches(self, texts: DataFrame, index: DataFrame) -> DataFrame:
         pieces = _with_pieces(texts.where(F.isnotnull("description")))
         if self._anchor_count <= MAX_BROADCAST_ANCHORS:
             anchors = F.broadcast(self._index.select("anchor").distinct())
             pieces = pieces.join(anchors, "anchor", "left_semi")
         return (
-            join_on(pieces, self._index, [*self.owner, "anchor"])
+            salted_join(pieces, index, [*self.owner, "anchor"], "description")
             .where(patterns.matches(F.col("description"), F.col("alternative")))
             .drop("anchor", "alternative")
         )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from spendlens.functions.barriers import where_computed
 from spendlens.functions.numeric import MONEY, sum_or_zero, sum_where
 from spendlens.functions.parsing import parse_amount, parse_date, parse_timestamp
 from spendlens.functions.text import is_given, null_if_missing, strip, tidy_label
@@ -46,14 +47,14 @@ def parse_fields(raw: DataFrame, verbatim: Sequence[str] = ()) -> DataFrame:
     return raw.withColumns(fields)
 
 
-def fault() -> Column:
-    """The first of ``FAULTS`` that a parsed row has; null for a valid row."""
-    return F.coalesce(*[F.when(F.isnull(field), reason) for field, reason in FAULTS.items()])
+def fault(required: Iterable[str] = FAULTS) -> Column:
+    """What the first ``required`` field that a parsed row lacks is called; null for a valid row."""
+    return F.coalesce(*[F.when(F.isnull(field), FAULTS[field]) for field in required])
 
 
-def drop_invalid(parsed: DataFrame) -> DataFrame:
+def drop_invalid(parsed: DataFrame, required: Iterable[str] = FAULTS) -> DataFrame:
     """Drop the rows that lack a date, an amount or a category."""
-    return parsed.dropna(subset=list(FAULTS))
+    return where_computed(parsed, F.isnull(fault(required)))
 
 
 def dedup_exact(rows: DataFrame, id_column: str = "txn_id") -> DataFrame:
@@ -106,14 +107,9 @@ def clean(raw: DataFrame, id_column: str = "txn_id", counts: Observation | None
     return kept_rows(groups, id_column)
 
 
-def with_faults(raw: DataFrame) -> DataFrame:
-    """Parsed rows with the ``reason`` they are invalid, if they are, and their ``raw`` struct."""
-    return parse_fields(raw.withColumn("raw", F.struct("*"))).withColumn("reason", fault())
-
-
-def invalid_rows(raw: DataFrame) -> DataFrame:
+def invalid_rows(raw: DataFrame, required: Iterable[str] = FAULTS) -> DataFrame:
     """The raw rows that lack a usable date, amount or category, verbatim, with the ``reason``."""
-    return with_faults(raw).where(F.isnotnull("reason")).select("raw.*", "reason")
+    return _with_faults(raw, required).where(F.isnotnull("reason")).select("raw.*", "reason")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -125,7 +121,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     originals = materialize(repeated.withColumnRenamed("txn_id", "kept_txn_id"))
     duplicate = F.when(F.col("txn_id") != F.col("kept_txn_id"), "duplicate")
     return (
-        salted_join(with_faults(raw), originals, repeated.drop("txn_id").columns, "txn_id", "left")
+        salted_join(_with_faults(raw), originals, repeated.drop("txn_id").columns, "txn_id", "left")
         .select("raw.*", F.coalesce("reason", duplicate).alias("reason"), "kept_txn_id")
         .where(F.isnotnull("reason"))
     )
@@ -155,6 +151,11 @@ def content_columns(rows: DataFrame, id_column: str = "txn_id") -> list[str]:
     return [_quoted(name) for name in rows.columns if name not in (id_column, _ARRIVAL)]
 
 
+def _with_faults(raw: DataFrame, required: Iterable[str] = FAULTS) -> DataFrame:
+    """Parsed rows with the ``reason`` they are invalid, if they are, and their ``raw`` struct."""
+    return parse_fields(raw.withColumn("raw", F.struct("*"))).withColumn("reason", fault(required))
+
+
 def _without_marks(raw: DataFrame) -> dict[str, Column]:
     text_columns = [name for name, kind in raw.dtypes if kind == "string"]
     return {name: null_if_missing(F.col(_quoted(name))) for name in text_columns}

@@ -17,7 +17,8 @@ from spendlens.vocabulary import Keys
 _SLICE = "_slice"
 _POSITION = "_position"
 
-# Hot keys are found by counting one row in this many, into at least this many buckets of keys.
+# Hot keys are found by counting one row in this many, into at least this many buckets of keys. The count
+# only decides which task a row goes to; every row is joined.
 _SAMPLE_EVERY = 16
 _MIN_BUCKETS = 4096
 

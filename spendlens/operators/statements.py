@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.cleaning import mark_missing, parse_fields
+from spendlens.operators.cleaning import drop_invalid, invalid_rows, mark_missing, parse_fields
 from spendlens.operators.grouping import salted_join, with_rank
 from spendlens.operators.monthly import year_month
 from spendlens.sources.storage import materialize
@@ -20,6 +20,8 @@ from spendlens.sources.storage import materialize
 # A statement line and a ledger row that agree in these stand for the same purchase.
 PURCHASE = ("ledger_id", "account", "txn_date", "description", "amount")
 
+_REQUIRED = ("txn_date", "amount")
+
 
 def union_statements(exports: Mapping[str, DataFrame]) -> DataFrame:
     """Append the issuers' exports by column name, with the ``issuer`` and missing marks as nulls.
@@ -35,9 +37,7 @@ def union_statements(exports: Mapping[str, DataFrame]) -> DataFrame:
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines without a readable date or amount, as they came, with the ``reason``."""
-    reason = F.when(F.isnull("txn_date"), "bad_date").when(F.isnull("amount"), "bad_amount")
-    parsed = parse_fields(lines.withColumn("raw", F.struct("*")))
-    return parsed.select("raw.*", reason.alias("reason")).where(F.isnotnull("reason"))
+    return invalid_rows(lines, _REQUIRED)
 
 
 def dedup_overlaps(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +49,7 @@ def dedup_overlaps(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     come along unchanged.
     """
     alike = [*PURCHASE, "issuer"]
-    readable = parse_fields(lines, verbatim=["issuer", *carry]).dropna(subset=["txn_date", "amount"])
+    readable = drop_invalid(parse_fields(lines, verbatim=["issuer", *carry]), _REQUIRED)
     fullest = F.min_by("statement_id", F.struct(-F.col("count"), "statement_id"))
     overlaps = materialize(
         readable.groupBy(*alike, "statement_id")

@@ -1,11 +1,11 @@
-"""Suggesting categories and new rules from the rows that households have already labelled.
+"""Suggesting categories, corrections and new rules from the rows that households have already labelled.
 
-Both learn by counting, so the model is a table that is joined and may be of any size.
+All learn by counting, so the model is a table that is joined and may be of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import round_half_even
@@ -14,6 +14,9 @@ from spendlens.operators.grouping import join_on, salted_join, with_rank
 from spendlens.sources.storage import materialize
 from spendlens.vocabulary import AVOIDABLE, NECESSARY, UNCATEGORIZED, WHOLE_BOOK
 
+# The share of a merchant's rows from which a category counts as its usual one.
+USUAL_SHARE = 0.9
+
 # Added to a clue's row count, so that one seen once or twice counts as less certain.
 _DOUBT = 2
 
@@ -52,12 +55,14 @@ def suggest_categories(labelled: DataFrame, rows: DataFrame, row_id: str = "txn_
     by_name = counts.groupBy(name, "category").agg(F.sum("rows").alias("rows"))
     clues = _vote(_with_clues(by_name), ["clue"], "category")
     by_clue = (
-        join_on(_with_clues(texts.select("name").distinct()), clues, ["clue"])
+        salted_join(_with_clues(texts.select("name").distinct()), clues, ["clue"], "name")
         .groupBy("name")
         .agg(F.min_by("category", F.struct(-F.col("confidence"), "category")).alias("by_clue"))
     )
-    answers = join_on(join_on(texts, by_text, ["text"], "left"), by_clue, ["name"], "left").select(
-        "text", F.coalesce("by_text", "by_clue", F.lit(commonest)).alias("suggested_category")
+    answers = (
+        join_on(salted_join(texts, by_clue, ["name"], "text", "left"), by_text, ["text"], "left")
+        .withColumn("suggested_category", F.coalesce("by_text", "by_clue", F.lit(commonest)))
+        .select("text", "suggested_category")
     )
     return salted_join(rows, answers, ["text"], row_id).drop("text")
 
@@ -111,6 +116,24 @@ def suggest_rules(unclassified: DataFrame, labelled: DataFrame, after_priority:
     )
 
 
+def miscategorized_rows(transactions: DataFrame, confidence: float = USUAL_SHARE) -> DataFrame:
+    """The rows whose category is not the ``usual_category`` of their merchant over all ledgers.
+
+    A merchant has a usual category if about ``confidence`` or more of its labelled rows carry it.
+    ``agreeing_ledgers`` counts the households behind those rows.
+    """
+    named = transactions.withColumn("merchant", merchant_name(F.col("description")))
+    named = materialize(named).where("merchant != ''")
+    labels = (
+        labelled_rows(named)
+        .groupBy("merchant", F.col("category").alias("usual_category"))
+        .agg(F.count("*").alias("rows"), F.count_distinct("ledger_id").alias("agreeing_ledgers"))
+    )
+    share = F.col("rows") / (F.sum("rows").over(Window.partitionBy("merchant")) + _DOUBT)
+    usual = labels.withColumn("share", share).where(F.col("share") >= confidence).drop("rows", "share")
+    return salted_join(named, usual, ["merchant"], "txn_id").where("category != usual_category")
+
+
 def _plain_text(description: Column) -> Column:
     return F.upper(F.lower(strip(description)))
 
@@ -153,7 +176,7 @@ def _with_naming_word(spellings: DataFrame) -> DataFrame:
     followers = starts.groupBy("first").agg(F.count_distinct("second").alias("followers"))
     after_prefix = F.when(F.col("followers") >= _PREFIX_FOLLOWERS, F.col("second"))
     return (
-        join_on(starts, followers, ["first"])
+        salted_join(starts, followers, ["first"], "spelling")
         .withColumn("written", F.coalesce(after_prefix, "first"))
         .where(F.isnotnull("written"))
     )

@@ -1,21 +1,25 @@
 """Reading uploaded CSV files, each by its own header.
 
 An upload is a row with a ``file_id`` and the file's ``csv_text``. Its other columns are passed on
-to its records.
+to its records. Only checking a file and finding where its records end needs the whole text. The
+records are then dealt out in chunks, so that one huge file does not hold up a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import csv_text
+from spendlens.functions.barriers import computed_once
 from spendlens.operators import cleaning
 from spendlens.sources.csv_files import REQUIRED_HEADERS
 from spendlens.vocabulary import EXPORT_FIELDS
 
 ACCEPTED = "accepted"
 
+_CHUNK_RECORDS = 5_000
+
 
 def parse_files(uploads: DataFrame) -> DataFrame:
     """Add each file's ``status``. An accepted file trades its text for ``header`` and ``records``.
@@ -24,27 +28,27 @@ def parse_files(uploads: DataFrame) -> DataFrame:
     accepted.
     """
     text = csv_text.without_byte_order_mark(F.coalesce("csv_text", F.lit("")))
-    split = F.transform(csv_text.split_records(text), csv_text.split_fields)
-    lines = F.col("lines")
-    header = F.get(lines, 0)
-    absent = F.array_except(F.lit(list(REQUIRED_HEADERS)), header)
+    split = computed_once(F.when(csv_text.is_well_quoted(text), csv_text.split_records(text)))
+    lines, header = F.col("lines"), F.col("header")
     status = (
         F.when(lines.isNull(), "bad_quoting")
         .when(header.isNull(), "empty")
-        .when(F.size(absent) > 0, "missing_column")
-        .when(F.exists(lines, lambda fields: F.size(fields) > F.size(header)), "too_many_fields")
+        .when(F.size(F.array_except(F.lit(list(REQUIRED_HEADERS)), header)) > 0, "missing_column")
+        .when(F.array_max(F.transform(lines, csv_text.field_count)) > F.size(header), "too_many_fields")
         .otherwise(ACCEPTED)
     )
     is_accepted = F.col("status") == ACCEPTED
     contents = {
         "csv_text": F.when(~is_accepted, F.col("csv_text")),
-        "header": F.when(is_accepted, header),
         "records": F.when(is_accepted, F.slice(lines, 2, F.size(lines))),
     }
-    # A generator keeps later filters from being pushed down and splitting the text over again.
-    once = F.explode(F.array(F.when(csv_text.is_well_quoted(text), split)))
-    checked = uploads.withColumn("lines", once).withColumn("status", status)
-    return checked.withColumns(contents).drop("lines")
+    return (
+        uploads.withColumn("lines", split)
+        .withColumn("header", csv_text.split_fields(F.get(lines, 0)))
+        .withColumn("status", status)
+        .withColumns(contents)
+        .drop("lines")
+    )
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -55,7 +59,20 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 def raw_records(files: DataFrame) -> DataFrame:
     """One row per record of the accepted files, numbered from 1, with its export fields as text."""
-    return _records(files, F.posexplode("records")).drop("status")
+    identity = _passed_on(files)
+    headers = F.lit(["date" if name == "txn_date" else name for name in EXPORT_FIELDS])
+    places = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
+    starts = F.sequence(F.lit(0), F.array_size("records"), F.lit(_CHUNK_RECORDS))
+    chunks = F.transform(starts, lambda start: F.slice("records", start + 1, _CHUNK_RECORDS))
+    record_no = F.col("chunk_no") * _CHUNK_RECORDS + F.col("index") + 1
+    values = [F.get("fields", F.get("places", n)).alias(name) for n, name in enumerate(EXPORT_FIELDS)]
+    return (
+        files.select(*identity, places.alias("places"), F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .repartition("file_id", "chunk_no")
+        .select("*", F.posexplode("chunk").alias("index", "record"))
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
+        .select(*identity, record_no.alias("record_no"), *values)
+    )
 
 
 def clean_records(files: DataFrame) -> DataFrame:
@@ -65,31 +82,14 @@ def clean_records(files: DataFrame) -> DataFrame:
 
 def validate(files: DataFrame) -> DataFrame:
     """One row per file with its status and, if accepted, its raw, invalid, duplicate and clean rows."""
-    identity = [*_passed_on(files), "status"]
-    rows = _records(files, F.posexplode_outer("records"))
-    groups = cleaning.group_copies(rows.withColumn("is_record", F.isnotnull("record_no")), "record_no")
-    counted = (
-        groups.withColumn("copies", F.when(F.col("is_record"), F.col("copies")))
-        .groupBy(*identity)
-        .agg(F.struct(*cleaning.row_counts("record_no")).alias("counts"))
-    )
-    counts = F.when(F.col("status") == ACCEPTED, F.col("counts"))
-    return counted.withColumn("counts", counts).select(*identity, "counts.*")
+    groups = cleaning.group_copies(raw_records(files), "record_no")
+    counts = groups.groupBy("file_id").agg(*cleaning.row_counts("record_no"))
+    shown = [
+        F.when(F.col("status") == ACCEPTED, F.coalesce(name, F.lit(0))).alias(name)
+        for name in counts.drop("file_id").columns
+    ]
+    return files.join(counts, "file_id", "left").select(*_passed_on(files), "status", *shown)
 
 
 def _passed_on(files: DataFrame) -> list[str]:
     return files.drop("csv_text", "status", "header", "records").columns
-
-
-def _records(files: DataFrame, generator: Column) -> DataFrame:
-    identity = [*_passed_on(files), "status"]
-    places = [
-        (F.array_position("header", "date" if name == "txn_date" else name) - 1).alias(name)
-        for name in EXPORT_FIELDS
-    ]
-    values = [F.get("fields", F.col(name).cast("int")).alias(name) for name in EXPORT_FIELDS]
-    return (
-        files.select(*identity, *places, "records")
-        .select(*identity, *EXPORT_FIELDS, generator.alias("index", "fields"))
-        .select(*identity, (F.col("index") + 1).alias("record_no"), *values)
-    )

@@ -20,6 +20,7 @@ from spendlens.plans.inputs import (
 from spendlens.sources.csv_files import write_csv
 from spendlens.sources.storage import materialize, output_folder
 from spendlens.sources.tables import read_table
+from spendlens.vocabulary import LISTING_COLUMNS
 
 LINE_COLUMNS = ("issuer", "line_id", "ledger_id", "txn_date", "description", "amount", "account")
 
@@ -193,6 +194,11 @@ def suggest_merchant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def miscategorized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List ledger rows labelled unlike nearly all others of their merchant, for a manual review."""
+    return suggestions.miscategorized_rows(clean_ledger(spark, data_dir).select(*LISTING_COLUMNS))
+
+
 def _store_list(lines: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     output = output_folder(lines.sparkSession, output_dir, name)
     stored = output.write(name, lines)

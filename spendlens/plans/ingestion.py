@@ -21,7 +21,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every uploaded file whether it was accepted and how many records were usable."""
-    return uploads.validate(uploaded_files(spark, data_dir).drop("received_at"))
+    return uploads.validate(materialize(uploaded_files(spark, data_dir).drop("received_at", "csv_text")))
 
 
 def ingest_csv_uploads(

@@ -11,9 +11,8 @@ from tests.support import Book, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "4",

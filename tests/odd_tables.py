@@ -111,6 +111,8 @@ def _ledger(draw):
     rows += [bill(10, "2025-01-01", "50"), bill(11, "never", "50"), bill(12, "2025-01-01", "-50")]
     rows += [bill(13, "2025-01-01", "50"), bill(13, "2025-02-01", "-50")]
     rows += [bill(14, f"2025-{m}-{d}", "10.10") for m in range(1, 13) for d in range(1, 3 + m % 3)]
+    rent = [bill(15 + day % 2, f"2025-01-{day}", "900") | {"description": "RENT"} for day in range(1, 32)]
+    rows += [*rent, rent[0] | {"category": "Travel"}]
     ids = draw.sample(range(-50, 5000), len(rows))
     return [{**row, "txn_id": number, "loaded_at": _moment(draw)} for number, row in zip(ids, rows)]
 

@@ -4,7 +4,9 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from spendlens.functions import csv_text
 from spendlens.operators import cleaning, uploads
 from spendlens.plans import ingestion
 from spendlens.sources.csv_files import read_csv, read_ledger_csv, write_csv
@@ -49,8 +51,8 @@ def test_any_text_is_split_as_a_strict_reader_splits_it(spark):
     draw = random.Random(3)
     pieces = ["a", " ", "é🎁", "\\", ",", ",", '"', '""', '"x,\n"', "\n", "\r\n", "\r"]
     texts = [f"{HEADER}\n" + "".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(3000)]
-    seen = set()
-    for file in rows_of(parse(spark, texts)):
+    seen, fields = set(), F.transform("records", csv_text.split_fields)
+    for file in rows_of(parse(spark, texts).withColumn("records", fields)):
         lines = read_strictly(texts[file["file_id"]])
         if lines is None:
             expected = ("bad_quoting", None)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendlens.operators import anomalies, classification, grouping, selection
-from spendlens.plans import exploration, inputs, months
+from spendlens.plans import exploration, inputs, ledger, months
 from tests.support import assert_same_rows, column, final_plan
 
 ROWS = 30_000
@@ -98,6 +98,10 @@ def test_cleaning_is_one_shuffle_after_one_parse_and_a_partial_aggregate(spark,
     assert "loaded_at" not in plan and "Python" not in plan
 
 
+def test_dropping_invalid_rows_does_not_parse_them_again(spark, odd_book):
+    assert final_plan(ledger.drop_invalid(spark, odd_book.path)).count("initcap") == 1
+
+
 def test_a_selection_is_applied_before_the_shuffle(spark, odd_book):
     plan = final_plan(exploration.filter_amount(spark, odd_book.path))
     assert "> 100" in plan.partition("Exchange")[2]

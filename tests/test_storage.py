@@ -16,9 +16,18 @@ def contents(rows):
     return sorted(tuple(row) for row in rows.collect())
 
 
+def session_on(master, conf):
+    """A stand-in for a session, with just what choosing the shared folder looks at."""
+    context = SimpleNamespace(master=master, folder=None)
+    context.getCheckpointDir = lambda: context.folder
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+    return SimpleNamespace(conf=conf, sparkContext=context)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(file.startswith(shared) for file in materialize(spark.range(5)).inputFiles())
+    assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///x"})).path == "hdfs:///x"
+    shared = shared_folder(spark).path.removeprefix("file:")
+    assert all(shared in file for file in materialize(spark.range(5)).inputFiles())
 
 
 def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
@@ -30,10 +39,10 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert outer.count() == 5
 
 
-def test_a_cluster_is_never_given_a_local_temporary_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_is_given_a_temporary_folder():
+    assert Path(shared_folder(session_on("local[2]", {})).path).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session_on("yarn", {}))
 
 
 def test_a_table_is_replaced_only_by_a_complete_one_and_nothing_is_deleted(spark, tmp_path):
