@@ -43,18 +43,24 @@ def main(argv: Sequence[str] | None = None) -> int:
         job = jobs[args.job]
         stores_tables = "output_dir" in inspect.signature(job).parameters
         result = job(spark, args.data, output.path) if stores_tables else job(spark, args.data)
-        (output / "results").write(args.job, result).show()
+        stored = (output / "results").write(args.job, result)
+        if args.show:
+            _show(args.job, stored, args.show)
     if args.commands:
         model_folder = Folder(spark, args.model) if args.model else output / "model"
         raw = _read_ledger(spark, args.data)
         if args.date_format:
             raw = read_dates_as(raw, args.date_format)
-        execute(args.commands, raw, model_folder, output, args.threshold).show(truncate=False)
+        steps = execute(args.commands, raw, model_folder, output, args.threshold)
+        steps.show(truncate=False)
+        for step in steps.collect() if args.show else []:
+            _show(step.output_name, (output / step.command).read(step.output_name), args.show)
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("spendlens", description="Spending analytics on Apache Spark.")
+    parser.add_argument("--show", type=int, metavar="N", help="print the first N rows of each result")
     places = parser.add_argument_group("locations")
     places.add_argument("--data", help="folder of input tables; commands also take *.csv exports")
     places.add_argument("--output", help="folder for results (default: under spark.checkpoint.dir)")
@@ -83,6 +89,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _show(name: str, table: DataFrame, rows: int) -> None:
+    order = [column for column in table.columns if column == "ledger_id" or column.endswith("_rank")]
+    print(name)
+    (table.orderBy(*order) if order else table).show(rows, truncate=60)
+
+
 def _read_ledger(spark: SparkSession, data: str) -> DataFrame:
     is_csv = data.lower().endswith((".csv", ".csv.gz"))
     return read_ledger_csv(spark, data) if is_csv else raw_ledger(spark, data)

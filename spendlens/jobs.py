@@ -4,32 +4,34 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from spendlens.plans import (
-    cards,
-    exploration,
-    forecasting,
-    ingestion,
-    ledger,
-    months,
-    outliers,
-    reports,
-    spending,
-    upkeep,
+_JOB_MODULES = (
+    "plans.ledger",
+    "plans.ingestion",
+    "plans.exploration",
+    "plans.spending",
+    "plans.outliers",
+    "plans.months",
+    "plans.cards",
+    "plans.labelling",
+    "plans.upkeep",
+    "plans.forecasting",
+    "plans.reports",
+    "streaming.intake",
+    "streaming.metrics",
+    "streaming.alerts",
 )
-from spendlens.streaming import alerts, intake, metrics
-
-_BATCH = (ledger, ingestion, exploration, spending, outliers, months, cards, upkeep, forecasting, reports)
-_STREAMING = (intake, metrics, alerts)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
+    modules = [import_module(f"{__package__}.{name}") for name in _JOB_MODULES]
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

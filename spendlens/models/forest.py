@@ -28,8 +28,10 @@ _LINEAR_RANGE = 10
 # MLlib draws each row's copies on its own. With fewer rows, some trees would get none and predict 0.
 _MIN_BOOTSTRAP_ROWS = 10
 
-_ROWS_PER_PARTITION = 250_000
-_MIN_PARTITIONS = 8
+# Every partition sends split statistics for all trees, so their number grows as the root of the rows.
+_ROOT_ROWS_PER_PARTITION = 25
+_MAX_ROWS_PER_PARTITION = 1_000_000
+
 _VECTOR = "feature_vector"
 
 
@@ -76,7 +78,7 @@ def fit_forest(
     rows, *label_range = train.agg(F.count("*"), F.min(label), F.max(label)).first()
     if rows == 0:
         raise ValueError("no train rows: a ledger needs four complete months to give one")
-    partitions = max(_MIN_PARTITIONS, math.ceil(rows / _ROWS_PER_PARTITION))
+    partitions = math.ceil(max(math.sqrt(rows) / _ROOT_ROWS_PER_PARTITION, rows / _MAX_ROWS_PER_PARTITION))
     examples = (
         train.select(_feature_array(features).alias("values"), label)
         .repartition(partitions, "values", LABEL)

@@ -60,16 +60,18 @@ def write_briefs(categories: DataFrame, scores: DataFrame, forecasts: DataFrame)
     )
 
 
-def request_advice(
-    briefs: DataFrame, ask: Callable[[str], str] | None, concurrency: int = 16
-) -> DataFrame:
-    """Put each brief to a language model; ``ask`` sends one prompt and returns the reply.
+def advice_prompts(briefs: DataFrame) -> DataFrame:
+    """Each ledger's brief as a ``prompt`` that asks a language model for advice."""
+    return briefs.select("ledger_id", F.concat(F.lit(_INSTRUCTIONS), "brief").alias("prompt"))
+
+
+def request_advice(prompts: DataFrame, ask: Callable[[str], str] | None, concurrency: int = 16) -> DataFrame:
+    """Add the ``advice`` that ``ask`` returns for each prompt.
 
     ``status`` is answered, or failed with the ``error``, so one bad call does not repeat the paid
     calls of its whole task. Without ``ask`` nothing leaves the cluster and the status is not_sent.
     At most ``concurrency`` calls run at once. Store the result: every action on it calls again.
     """
-    prompts = briefs.select("ledger_id", F.concat(F.lit(_INSTRUCTIONS), "brief").alias("prompt"))
     nothing = F.lit(None).cast("string")
     unsent = prompts.withColumns({"status": F.lit("not_sent"), "advice": nothing, "error": nothing})
     if ask is None:

@@ -1,26 +1,21 @@
-"""Classifying card statements, checking them against the ledger and improving the rules."""
+"""Classifying card statements, auditing the rules and checking statements against the ledger."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import sums_as_doubles
-from spendlens.operators import classification, rule_reports, statements, suggestions
+from spendlens.operators import classification, rule_reports, statements
 from spendlens.plans.inputs import (
     classified_lines,
     clean_ledger,
-    filled_ledger,
     lines_to_classify,
     rule_list,
     statement_lines,
 )
 from spendlens.sources.csv_files import write_csv
-from spendlens.sources.storage import materialize, output_folder
+from spendlens.sources.storage import output_folder
 from spendlens.sources.tables import read_table
-from spendlens.vocabulary import LISTING_COLUMNS
 
 LINE_COLUMNS = ("issuer", "line_id", "ledger_id", "txn_date", "description", "amount", "account")
 
@@ -149,56 +144,6 @@ def reconcile_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums_as_doubles(statements.reconcile(lines, clean_ledger(spark, data_dir)))
 
 
-def suggest_categories(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    learn_before: date = date(2026, 1, 1),
-) -> DataFrame:
-    """Suggest categories for unrecognised lines, learned from the ledger's earlier labelled rows.
-
-    The later ledger rows get a suggestion too, and the accuracy on them is reported.
-    """
-    output = output_folder(spark, output_dir, "suggest_categories")
-    labelled = materialize(suggestions.labelled_rows(clean_ledger(spark, data_dir)))
-    is_training = F.col("txn_date") < learn_before
-    later_rows = labelled.where(~is_training).select(
-        F.lit("ledger").alias("origin"),
-        F.col("txn_id").alias("source_id"),
-        "ledger_id",
-        "description",
-        F.col("category").alias("actual_category"),
-    )
-    open_lines = (
-        classification.unclassified(classified_lines(spark, data_dir))
-        .where(F.isnotnull("description"))
-        .select(*_LINE_NAME)
-        .withColumnsRenamed({"issuer": "origin", "line_id": "source_id"})
-    )
-    rows = later_rows.unionByName(open_lines, allowMissingColumns=True)
-    suggested = suggestions.suggest_categories(labelled.where(is_training), rows, "source_id")
-    stored = output.write("suggestions", suggested)
-    hit = (F.col("suggested_category") == F.col("actual_category")).cast("int")
-    accuracy = stored.agg(F.count(hit).alias("test_rows"), F.avg(hit).alias("accuracy"))
-    output.report("accuracy", accuracy.first().asDict())
-    return stored
-
-
-def suggest_merchant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of unrecognised merchants and propose rules to append to those in use."""
-    last_priority = read_table(spark, data_dir, "merchant_rules").agg(F.max("priority")).first()[0]
-    return suggestions.suggest_rules(
-        classification.unclassified(classified_lines(spark, data_dir)),
-        suggestions.labelled_rows(filled_ledger(spark, data_dir)),
-        after_priority=last_priority or 0,
-    )
-
-
-def miscategorized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List ledger rows labelled unlike nearly all others of their merchant, for a manual review."""
-    return suggestions.miscategorized_rows(clean_ledger(spark, data_dir).select(*LISTING_COLUMNS))
-
-
 def _store_list(lines: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     output = output_folder(lines.sparkSession, output_dir, name)
     stored = output.write(name, lines)

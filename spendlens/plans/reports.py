@@ -6,6 +6,7 @@ These jobs keep their forecaster in ``<output_dir>/model`` and train one only if
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from spendlens.functions.numeric import sums_as_doubles
 from spendlens.operators import briefs, summaries
 from spendlens.plans.analysis import COMMANDS, Analysis, execute
 from spendlens.plans.inputs import raw_ledger
-from spendlens.sources.storage import Folder, output_folder, small_table
+from spendlens.sources.chat import configured_model
+from spendlens.sources.storage import Folder, materialize, output_folder, small_table
 
 
 def prepare_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,11 +94,21 @@ def generate_advice(
     data_dir: str,
     output_dir: str | None = None,
     ask: Callable[[str], str] | None = None,
+    concurrency: int = 16,
 ) -> DataFrame:
-    """Store each ledger's request for advice and, given a language model to ``ask``, its reply."""
+    """Send each ledger's brief to a language model, and store the request with the reply.
+
+    The model is ``ask``, or else the one that the session names (see ``sources.chat``); without
+    either, requests are stored unsent. A brief that an earlier run had answered is not sent again.
+    """
     output = output_folder(spark, output_dir, "generate_advice")
-    requests = briefs.request_advice(insight_brief(spark, data_dir, output.path), ask)
-    return output.write("advice", requests)
+    prompts = materialize(briefs.advice_prompts(insight_brief(spark, data_dir, output.path)))
+    send = partial(briefs.request_advice, ask=ask or configured_model(spark), concurrency=concurrency)
+    if not output.current_version("advice"):
+        return output.write("advice", send(prompts))
+    answered = output.read("advice").where("status = 'answered'").join(prompts, prompts.columns)
+    open_prompts = prompts.join(answered, "ledger_id", "left_anti")
+    return output.write("advice", answered.unionByName(send(open_prompts)))
 
 
 def _analysis(data_dir: str, output: Folder) -> Analysis:

@@ -1,0 +1,51 @@
+"""A hosted language model behind an HTTP endpoint that speaks the common chat-completions JSON."""
+
+from __future__ import annotations
+
+import json
+import time
+import urllib.error
+import urllib.request
+from collections.abc import Callable
+from http import HTTPStatus
+
+from pyspark.sql import SparkSession
+
+# The session settings ``<prefix>.url`` and ``<prefix>.model``, and ``<prefix>.token`` if one is needed.
+SETTINGS_PREFIX = "spark.spendlens.advice"
+
+_TIMEOUT_SECONDS = 120
+_RETRY_PAUSES = (2, 10, 60)
+
+
+def configured_model(spark: SparkSession) -> Callable[[str], str] | None:
+    """The ``chat_model`` that the session's settings name, if they name one."""
+    url = spark.conf.get(f"{SETTINGS_PREFIX}.url", None)
+    if not url:
+        return None
+    model = spark.conf.get(f"{SETTINGS_PREFIX}.model")
+    return chat_model(url, model, spark.conf.get(f"{SETTINGS_PREFIX}.token", None))
+
+
+def chat_model(url: str, model: str, token: str | None = None) -> Callable[[str], str]:
+    """A function that sends one prompt and returns the reply, trying again while the host is busy."""
+    headers = {"Content-Type": "application/json"} | ({"Authorization": f"Bearer {token}"} if token else {})
+
+    def send(prompt: str) -> str:
+        body = json.dumps({"model": model, "messages": [{"role": "user", "content": prompt}]})
+        request = urllib.request.Request(url, body.encode(), headers)
+        with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
+            return json.load(response)["choices"][0]["message"]["content"]
+
+    def ask(prompt: str) -> str:
+        for pause in _RETRY_PAUSES:
+            try:
+                return send(prompt)
+            except urllib.error.HTTPError as error:
+                is_host_fault = error.code >= HTTPStatus.INTERNAL_SERVER_ERROR
+                if error.code != HTTPStatus.TOO_MANY_REQUESTS and not is_host_fault:
+                    raise
+            time.sleep(pause)
+        return send(prompt)
+
+    return ask

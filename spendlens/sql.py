@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the jobs return, written for clarity and not for scale.
 
-Each file is one ``SELECT`` over the input tables. A line ``-- uses: a, b`` names other files that it
-reads as if they were tables. The tests hold every job to the file of its name.
+The files lie in the ``sql`` folders beside the jobs. Each is one ``SELECT`` over the input tables,
+and a line ``-- uses: a, b`` names other files that it reads as if they were tables. The tests hold
+every job to the file of its name.
 """
 
 from __future__ import annotations
@@ -9,16 +10,22 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for package in ("plans", "streaming")
+    for file in files(__package__).joinpath(package, "sql").iterdir()
+    if file.name.endswith(".sql")
+}
+
 
 def names() -> list[str]:
     """The names of all statements."""
-    listed = (entry.name for entry in files(__name__).iterdir())
-    return sorted(name.removesuffix(".sql") for name in listed if name.endswith(".sql"))
+    return sorted(_FILES)
 
 
 def definitions(name: str) -> dict[str, str]:
     """The text of the named file and of all that it uses, each after those that it reads."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     found = {}
     if uses := re.search(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in uses.group(1).split(", "):

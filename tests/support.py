@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from spendlens.plans import sql
+from spendlens import sql
 from spendlens.sources.batches import AppendTable
 from spendlens.sources.storage import Folder, small_table
 from spendlens.sources.tables import SCHEMAS

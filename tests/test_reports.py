@@ -1,11 +1,15 @@
 """The full report, the briefs and the command line."""
 
+import io
+import json
+from collections import Counter
+from urllib.error import HTTPError
+
 import pytest
 
 from spendlens import cli
-from spendlens.operators import briefs
 from spendlens.plans import exploration, months, reports
-from spendlens.sources.storage import small_table
+from spendlens.sources import chat
 from tests.support import assert_same_rows, column, histories, labelled_months, rows_of, stored
 
 
@@ -70,23 +74,44 @@ def test_a_brief_lists_the_categories_by_rank_and_shows_what_is_unavailable(spar
     assert "Verdict: unavailable.\nForecast for next month: unavailable." in refund_only["brief"]
 
 
-def test_no_advice_is_requested_without_a_model_to_ask(spark, odd_book, output):
-    requests = rows_of(reports.generate_advice(spark, odd_book.path, output))
-    assert {(row["status"], row["advice"]) for row in requests} == {("not_sent", None)}
-    assert all("Spending by category" in row["prompt"] for row in requests)
+def test_advice_is_requested_only_from_a_given_model_and_only_until_it_answers(spark, odd_book, output):
+    # Stand-ins for a language model; their replies are made up for the test.
+    def flaky(prompt):
+        if "$-50.00 was spent" in prompt:
+            raise TimeoutError("no reply")
+        return "first"
 
+    def advice(ask):
+        rows = rows_of(reports.generate_advice(spark, odd_book.path, output, ask, concurrency=2))
+        assert all("Spending by category" in row["prompt"] for row in rows)
+        return Counter((row["status"], row["advice"]) for row in rows)
 
-def test_one_failed_request_for_advice_does_not_stop_the_others(spark):
-    # A stand-in for a language model; its replies are made up for the test.
-    def ask(prompt):
-        if prompt.endswith("second"):
-            raise TimeoutError("no reply")
-        return f"advice on the {prompt.split()[-1]}"
+    ledgers = len(odd_book.expected("inefficiency_score"))
+    assert advice(None) == {("not_sent", None): ledgers}
+    assert advice(flaky) == {("answered", "first"): ledgers - 1, ("failed", None): 1}
+    assert advice(lambda prompt: "second") == {("answered", "first"): ledgers - 1, ("answered", "second"): 1}
+
+
+def test_a_hosted_model_is_asked_again_while_busy_but_not_after_a_refusal(spark, settings, monkeypatch):
+    # The address, the token and the reply are made up for the test, and nothing is sent.
+    host = {"url": "https://model.example/chat", "model": "small", "token": "not-a-secret"}
+    statuses, requests = [429, 503, 200, 401], []
+
+    def respond(request, timeout):
+        requests.append(request)
+        if (status := statuses.pop(0)) != 200:
+            raise HTTPError(request.full_url, status, "no", {}, None)
+        return io.StringIO('{"choices": [{"message": {"content": "Spend less."}}]}')
 
-    texts = small_table(spark, enumerate(["first", "second", "third"]), "ledger_id long, brief string")
-    replies = briefs.request_advice(texts, ask, concurrency=1)
-    assert column(replies, "status", "ledger_id") == ["answered", "failed", "answered"]
-    assert column(replies, "advice", "ledger_id") == ["advice on the first", None, "advice on the third"]
+    monkeypatch.setattr("urllib.request.urlopen", respond)
+    monkeypatch.setattr(chat, "_RETRY_PAUSES", (0, 0, 0))
+    settings({f"{chat.SETTINGS_PREFIX}.{name}": value for name, value in host.items()})
+    ask = chat.configured_model(spark)
+    assert ask("brief") == "Spend less."
+    assert json.loads(requests[0].data)["messages"] == [{"role": "user", "content": "brief"}]
+    assert requests[0].get_header("Authorization") == "Bearer not-a-secret"
+    with pytest.raises(HTTPError, match="401"):
+        ask("brief")
 
 
 def test_commands_run_in_a_fixed_order_and_write_their_own_folders(spark, odd_book, tmp_path):
@@ -133,11 +158,12 @@ def test_retraining_alone_only_saves_the_model(spark, odd_book, tmp_path):
 @pytest.mark.parametrize(
     ("dates", "options"), [("2025-01-%d", []), ("1/%d/2025", ["--date-format=M/d/yyyy"])]
 )
-def test_anomalies_of_a_single_csv_export_need_no_model(spark, tmp_path, dates, options):
+def test_anomalies_of_a_single_csv_export_need_no_model(spark, tmp_path, capsys, dates, options):
     rows = [f"{dates % day},SHOP,{100 if day == 6 else 10},food" for day in range(1, 7)]
     export = tmp_path / "transactions.csv"
     export.write_text("\n".join(["date,description,amount,category", *rows]))
-    cli.main(["--data", str(export), "--output", str(tmp_path), "--anomalies", *options])
+    cli.main(["--data", str(export), "--output", str(tmp_path), "--anomalies", "--show=5", *options])
+    assert " 2.04|" in capsys.readouterr().out
     assert column(stored(spark, tmp_path / "anomalies" / "anomalies"), "z_score") == [2.04]
     assert not (tmp_path / "model").exists()
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from spendlens.operators import suggestions
-from spendlens.plans import cards
+from spendlens.plans import labelling
 from tests.support import column, reported, rows_of, transactions
 
 
@@ -26,7 +26,7 @@ def test_suggestions_beat_remembering_whole_descriptions(spark, sample_book, tmp
     for row in train:
         seen[row["description"]][row["category"]] += 1
 
-    rows = rows_of(cards.suggest_categories(spark, sample_book.path, tmp_path))
+    rows = rows_of(labelling.suggest_categories(spark, sample_book.path, tmp_path))
     later = [row for row in rows if row["origin"] == "ledger"]
     open_lines = [line for line in sample_book.expected("unclassified_rows") if line["description"]]
     assert (len(later), len(rows) - len(later)) == (len(labelled) - len(train), len(open_lines))
@@ -65,7 +65,7 @@ def test_spellings_of_a_merchant_share_one_rule(spark):
 
 
 def test_proposed_rules_recognise_nearly_all_open_lines_as_households_label_them(spark, sample_book):
-    proposed = sorted(cards.suggest_merchant_rules(spark, sample_book.path).collect())
+    proposed = sorted(labelling.suggest_merchant_rules(spark, sample_book.path).collect())
     assert proposed[0].priority > max(rule["priority"] for rule in sample_book.expected("merchant_rules"))
     rules = [(re.compile(rule.rule_pattern, re.IGNORECASE), rule.category) for rule in proposed]
     lines = Counter((line["description"] or "").strip() for line in sample_book.expected("unclassified_rows"))
