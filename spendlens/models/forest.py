@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.features import FEATURES, LABEL
 from spendlens.sources.storage import Folder, small_table
+from spendlens.vocabulary import LEDGER_MONTH
 
 TREES = 100
 SEED = 42
@@ -71,7 +72,7 @@ def fit_forest(
 ) -> ForestModel:
     """Fit next month's spending with all features open to every split. ``train`` is read twice.
 
-    MLlib draws its samples per partition. The rows are therefore laid out by their content and
+    MLlib draws its samples per partition. The rows are therefore laid out by their keys and
     number alone, so that the same rows give the same forest however they were stored.
     """
     label = F.col(LABEL).cast("double")
@@ -80,10 +81,9 @@ def fit_forest(
         raise ValueError("no train rows: a ledger needs four complete months to give one")
     partitions = math.ceil(max(math.sqrt(rows) / _ROOT_ROWS_PER_PARTITION, rows / _MAX_ROWS_PER_PARTITION))
     examples = (
-        train.select(_feature_array(features).alias("values"), label)
-        .repartition(partitions, "values", LABEL)
-        .sortWithinPartitions(LABEL, "values")
-        .select(array_to_vector(F.col("values")).alias(_VECTOR), LABEL)
+        train.repartition(partitions, F.xxhash64(*LEDGER_MONTH))
+        .sortWithinPartitions(*LEDGER_MONTH)
+        .select(array_to_vector(_feature_array(features)).alias(_VECTOR), label)
         .persist()
     )
     learner = RandomForestRegressor(
@@ -146,10 +146,13 @@ class ModelStore:
 
 
 def _feature_array(features: Sequence[str]) -> Column:
-    """The features as whole steps on a logarithmic scale, which keeps their order.
+    """The features, except the month, as whole steps on a logarithmic scale, which keeps their order.
 
     MLlib would otherwise bin them by quantile. A ledger a thousand times the usual size would share
     the top bin with large ordinary ones, and no split could keep its totals out of their forecasts.
     """
-    steps = [F.asinh(F.col(name).cast("double") / _LINEAR_RANGE) * _STEPS_PER_FACTOR_E for name in features]
-    return F.array(*map(F.rint, steps))
+
+    def steps(name: str) -> Column:
+        return F.rint(F.asinh(F.col(name).cast("double") / _LINEAR_RANGE) * _STEPS_PER_FACTOR_E)
+
+    return F.array(*[F.col(name).cast("double") if name == "month" else steps(name) for name in features])

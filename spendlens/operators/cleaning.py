@@ -27,8 +27,12 @@ def mark_missing(raw: DataFrame) -> DataFrame:
 
 
 def read_dates_as(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
-    """Read ``txn_date`` by other formats than year-month-day, as a step before ``clean``."""
-    return raw.withColumn("txn_date", parse_timestamp(F.col("txn_date"), formats)["parsed_at"])
+    """Read ``txn_date`` by other formats than year-month-day, as a step before ``clean``.
+
+    Any time of day stays in ``txn_time``, and so keeps equal purchases of one day apart.
+    """
+    timed = raw.withColumn("txn_time", parse_timestamp(F.col("txn_date"), formats)["parsed_at"])
+    return timed.withColumn("txn_date", F.col("txn_time").cast("date"))
 
 
 def parse_fields(raw: DataFrame, verbatim: Sequence[str] = ()) -> DataFrame:

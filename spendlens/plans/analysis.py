@@ -31,18 +31,22 @@ class Analysis:
     """A raw ledger and its forecaster. Each part is computed once, when it is first needed.
 
     So looking for anomalies trains no model, and a report after a forecast reads no raw row again.
+    Forecasting needs just the monthly totals; ``forecast_only`` saves storing the transactions.
     """
 
-    def __init__(self, raw: DataFrame, model_folder: Folder, retrain: bool = False):
+    def __init__(
+        self, raw: DataFrame, model_folder: Folder, retrain: bool = False, forecast_only: bool = False
+    ):
         self._raw = raw
         self._models = ModelStore(model_folder)
         self._retrain = retrain
+        self._forecast_only = forecast_only
 
     @cached_property
     def transactions(self) -> DataFrame:
         """The clean transactions with filled spend types."""
-        filled = enrichment.fill_spend_type(cleaning.clean(self._raw))
-        return materialize(filled.select(*TYPED_LISTING_COLUMNS))
+        filled = enrichment.fill_spend_type(cleaning.clean(self._raw)).select(*TYPED_LISTING_COLUMNS)
+        return filled if self._forecast_only else materialize(filled)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -98,7 +102,8 @@ def execute(
     """
     if unknown := sorted(set(commands) - set(COMMANDS)):
         raise ValueError(f"unknown commands {unknown}; choose from {', '.join(COMMANDS)}")
-    analysis = Analysis(raw, model_folder, retrain="retrain" in commands)
+    forecast_only = set(commands) <= {"retrain", "predict"}
+    analysis = Analysis(raw, model_folder, "retrain" in commands, forecast_only)
     if "retrain" in commands:
         output.report("errors", analysis.errors)
     outputs = {

@@ -36,7 +36,7 @@ def forecast_next_month(
 ) -> DataFrame:
     """Store every ledger's forecast for the next month, plus or minus the test error."""
     output = output_folder(spark, output_dir, "forecast_next_month")
-    return output.write("forecast_next_month", _analysis(data_dir, output).forecasts)
+    return output.write("forecast_next_month", _analysis(data_dir, output, forecast_only=True).forecasts)
 
 
 def spending_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,5 +111,5 @@ def generate_advice(
     return output.write("advice", answered.unionByName(send(open_prompts)))
 
 
-def _analysis(data_dir: str, output: Folder) -> Analysis:
-    return Analysis(raw_ledger(output.spark, data_dir), output / "model")
+def _analysis(data_dir: str, output: Folder, forecast_only: bool = False) -> Analysis:
+    return Analysis(raw_ledger(output.spark, data_dir), output / "model", forecast_only=forecast_only)

@@ -89,6 +89,14 @@ def test_typed_fields_and_extra_columns_pass_through(spark):
     assert column(enrichment.enrich(clean), "spend_type") == ["Necessary"] * 2
 
 
+def test_other_date_formats_are_read_and_a_time_of_day_keeps_purchases_apart(spark):
+    written = ["1/6/2025", "2025-1-6 00:00:00", "2025-1-6 09:30:00", "2025-1-6"]
+    raw = input_table(spark, "ledger_txns", raw_rows(*[{"txn_date": text} for text in written]))
+    clean = cleaning.clean(cleaning.read_dates_as(raw, ["M/d/yyyy", "yyyy-M-d HH:mm:ss"]))
+    assert column(clean, "txn_id") == [1, 3]
+    assert column(clean, "txn_date") == [date(2025, 1, 6)] * 2
+
+
 def test_spend_types_are_filled_but_never_overwritten(spark):
     rows = transactions(
         spark,

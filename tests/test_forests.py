@@ -33,6 +33,12 @@ def model(dataset):
     return fit_forest(features.train_rows(dataset))
 
 
+def made_up_months(spark, columns):
+    """One month each of 3,000 ledgers, numbered by ``id``, with 1 for the features not given."""
+    keys = {"ledger_id": F.col("id"), "year_month": F.expr("DATE '2025-01-01'")}
+    return spark.range(3000).withColumns(keys | dict.fromkeys(FEATURES, F.lit(1)) | columns)
+
+
 def test_the_forest_beats_the_mean_on_held_out_months(spark, sample_book):
     months = labelled_months(sample_book)
     labels = [row[LABEL] for row in months if row["split"] == "train"]
@@ -58,11 +64,17 @@ def test_a_forest_of_very_few_rows_predicts_their_labels(dataset):
 
 def test_a_giant_ledger_does_not_inflate_the_forecasts_of_ordinary_ones(spark):
     size = F.expr("CASE WHEN id < 10 THEN 1e7 ELSE 100 + id END")
-    months = spark.range(3000).withColumns(dict.fromkeys([*FEATURES, LABEL], size))
+    months = made_up_months(spark, dict.fromkeys([*FEATURES[1:], LABEL], size))
     ordinary = fit_forest(months).predict(months.where("id >= 10"))
     assert ordinary.where(f"abs(prediction - {LABEL}) > 0.1 * {LABEL} + 100").isEmpty()
 
 
+def test_the_forest_tells_december_from_november(spark):
+    season = {"month": F.expr("id % 12 + 1"), LABEL: F.expr("if(id % 12 = 11, 900, 100)")}
+    months = made_up_months(spark, season)
+    assert fit_forest(months).predict(months).where(f"abs(prediction - {LABEL}) > 0.01").isEmpty()
+
+
 def test_a_saved_model_predicts_the_same_and_loading_leaves_it_untouched(spark, tmp_path, dataset, model):
     ModelStore(Folder(spark, tmp_path)).save(model)
     saved = files_in(tmp_path)
