@@ -1,4 +1,4 @@
-"""Column expressions against plain Python, on boundary values and generated ones."""
+"""Column expressions against plain Python. All damaged values are made up for the tests."""
 
 import math
 import random
