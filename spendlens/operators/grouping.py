@@ -84,6 +84,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects of ``rows``; for a stored table, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def with_rank(
     rows: DataFrame, keys: Keys, order: Sequence[Column | str], name: str, size: str | None = None
 ) -> DataFrame:
@@ -137,8 +142,7 @@ def with_totals_before(
 
 def _is_broadcast(side: DataFrame) -> bool:
     """Whether Spark judges this side of a join small enough to send to every task, shuffling none."""
-    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(side) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _sorted_slices(rows: DataFrame, keys: Keys, order: Sequence[Column | str]) -> DataFrame:

@@ -98,6 +98,11 @@ class Folder:
         file_system, path = self._locate()
         return file_system.isFile(path)
 
+    def uri(self) -> str:
+        """This path in full, with the file system that the session takes it to be on."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toString()
+
     def numbered(self, prefix: str) -> list[int]:
         """The numbers, in order, of the entries named ``prefix`` and a number."""
         file_system, path = self._locate()
