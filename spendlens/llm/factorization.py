@@ -10,6 +10,9 @@ _BATCH = 128
 _MIN_STEPS = 600
 _RATE, _FACTOR_RATE = 1.0, 0.2
 
+# There are far more pairs than features for chance to make look telling, so factors cost more.
+_FACTOR_COST = 6
+
 
 @dataclass
 class FactorizationMachine:
@@ -29,10 +32,10 @@ class FactorizationMachine:
 def fit_machine(
     packed: np.ndarray, labels: np.ndarray, costs: np.ndarray, rank: int, epochs: int, seed: int
 ) -> FactorizationMachine:
-    """Minimise the log loss on rows of packed feature bits, by proximal AdaGrad.
+    """Minimise the log loss on rows of packed feature bits, in small random batches.
 
-    Each feature's weight and the length of its factors are penalised by its ``costs``, so a feature that
-    explains nothing ends at exactly zero, and thousands of them in one row add no noise.
+    Each feature pays its ``costs`` on its absolute weight and on its squared factors. One that explains
+    nothing so ends at zero, and thousands of them in one row add no noise.
     """
     random = np.random.default_rng(seed)
     features, examples = len(costs), len(labels)
@@ -45,27 +48,36 @@ def fit_machine(
     order = np.concatenate([random.permutation(examples) for _ in range(steps * _BATCH // examples + 1)])
     costs = (costs / examples).astype(np.float32)
     bias, weights = _Descent(model.bias[:, None], _RATE, 0), _Descent(model.weights[:, None], _RATE, costs)
-    pairs = _Descent(model.factors, _FACTOR_RATE, costs)
+    pairs = _Descent(model.factors, _FACTOR_RATE, 0)
     for batch in order[: steps * _BATCH].reshape(steps, _BATCH):
         present = np.unpackbits(packed[batch], axis=1, count=features).astype(np.float32)
         errors = ((model.probabilities(present) - labels[batch]) / _BATCH).astype(np.float32)[:, None]
         slopes = present.T @ errors
-        pairs.step(present.T @ (errors * (present @ factors)) - slopes * factors)
+        pairs.step(present.T @ (errors * (present @ factors)) + (_FACTOR_COST * costs[:, None] - slopes) * factors)
         weights.step(slopes)
         bias.step(errors.sum(keepdims=True))
     return model
 
 
 class _Descent:
-    """Steps on a matrix in place, with a step size and a penalty on the length for each row."""
+    """Follow-the-regularised-leader on a matrix, in place, with a step size and a penalty for each row.
+
+    A row is zero for as long as the sum of its gradients is shorter than the sum of its penalties.
+    """
 
     def __init__(self, values: np.ndarray, rate: float, costs: np.ndarray | float):
-        self._values, self._rate, self._costs = values, rate, costs
+        self._values, self._rate, self._costs, self._steps = values, rate, costs, 0
         self._squares = np.full(len(values), 1e-4, np.float32)
+        self._pull = values * self._stiffness()
 
     def step(self, gradient: np.ndarray) -> None:
+        before = self._stiffness()
         self._squares += (gradient**2).sum(axis=1)
-        sizes = self._rate / np.sqrt(self._squares)
-        self._values -= sizes[:, None] * gradient
-        lengths = np.sqrt((self._values**2).sum(axis=1)) + 1e-12
-        self._values *= np.maximum(1 - sizes * self._costs / lengths, 0)[:, None]
+        self._pull += (self._stiffness() - before) * self._values - gradient
+        self._steps += 1
+        lengths = np.sqrt((self._pull**2).sum(axis=1)) + 1e-12
+        unpenalised = np.maximum(1 - self._steps * self._costs / lengths, 0)
+        self._values[:] = self._pull * unpenalised[:, None] / self._stiffness()
+
+    def _stiffness(self) -> np.ndarray:
+        return np.sqrt(self._squares)[:, None] / self._rate

@@ -28,6 +28,9 @@ from spendlens.sources.storage import materialize
 _STEM_BYTES = (4, 6)
 _TERM_BITS = 40
 
+# The log-likelihood ratio that about one in ten thousand meaningless terms reaches.
+_CHANCE_EVIDENCE = 8
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -115,7 +118,10 @@ def _count_terms(piece: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to model and how dearly each pays for its parameters."""
+    """The terms to model, and what each pays for its parameters.
+
+    That is about the gradient that chance alone would give it, and less the more evidence speaks for it.
+    """
     texts, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     rate = (toxic + 1) / (texts + 2)
 
@@ -127,4 +133,5 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.n
     counts = materialize(counts.withColumn("evidence", evidence))
     telling, frequent = (counts.orderBy(F.desc(by), "key").limit(max_terms // 2) for by in ("evidence", "texts"))
     chosen = telling.union(frequent).distinct().toArrow().sort_by("key")
-    return chosen["key"].to_numpy(), np.sqrt(chosen["texts"].to_numpy() * rate * (1 - rate))
+    doubt = np.clip(_CHANCE_EVIDENCE**2 / (chosen["evidence"].to_numpy() ** 2 + 1), 0.1, 2)
+    return chosen["key"].to_numpy(), doubt * np.sqrt(chosen["texts"].to_numpy() * rate * (1 - rate))
