@@ -59,8 +59,8 @@ def masked(text: Column, tagger: SemiCRF, margin: float = 1.0) -> Column:
 
 def _all_spans(texts: pa.Array, tagger: SemiCRF, margin: float) -> list[list[dict]]:
     # Every pattern needs a digit or an at sign, and most texts have neither.
-    candidates = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, None).to_pylist()
-    matched = [pattern_spans(text) if text else [] for text in candidates]
+    may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+    matched = [pattern_spans(text.as_py()) if may else [] for text, may in zip(texts, may_match)]
     return list(map(_merged, matched, tagger.tag(texts, margin)))
 
 
