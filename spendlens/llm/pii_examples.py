@@ -61,6 +61,7 @@ _HARMLESS = [
     "{w} (password|token|secret|name|phone|call|street|road|at|is) ({w}|{w}. {W})",
     "https://({w}.|www.|){w}.(com|org|net|de|fr|es)(|/{w}|/{d4})",
     "{W} {W}(| {W}| {W} {W} {W})",
+    "({w}|{W})(.|.|:|!) {W} {W}(| {W})",
     "{d2} {d3} {d1} {d4} {d2}",
 ]
 

@@ -8,23 +8,30 @@ programming sums over all such cuts for training, and finds the best for tagging
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from spendlens.llm.arrays import offsets_of, owners, ranges
+from spendlens.llm.arrays import distinct, offsets_of, owners, ranges
 from spendlens.llm.pii_patterns import Span
 from spendlens.llm.span_features import FEATURES, MAX_WORDS, SPAN_TEMPLATES, Tokens
 
 Example = tuple[str, Sequence[Span]]
+Edges = tuple[np.ndarray, np.ndarray]
+
+# Scores are added up for this many rows at a time, which stay in the processor's cache.
+_CACHED_ROWS = 4096
 
 _BATCH = 24
 _RATE = 0.5
 _MIN_WORD_COUNT = 4
 
+# The log odds that every span starts from, and those of a span too long for its kind.
+_RARE, _IMPOSSIBLE = -12.0, -1e6
+
 
 @dataclass(frozen=True)
 class SemiCRF:
@@ -38,9 +45,9 @@ class SemiCRF:
     def tag(self, texts: pa.Array, margin: float = 0.0) -> list[list[Span]]:
         """The entities of each text's best cut, if every entity is charged ``margin``."""
         tokens = Tokens(texts)
-        features = tokens.token_features(self.vocabulary)
-        first, last = self._promising(tokens, features, margin)
-        scores = self.span_scores(tokens, features, first, last) - margin
+        edges = self.edge_scores(tokens.token_features(self.vocabulary))
+        first, last = self._promising(tokens, edges, margin)
+        scores = self.span_scores(tokens, edges, first, last) - margin
         chosen = _best_disjoint(first, last, scores.max(axis=1, initial=0))
         first, last = first[chosen], last[chosen]
         entities = [[] for _ in texts]
@@ -48,49 +55,62 @@ class SemiCRF:
             entities[text].append(Span(self.kinds[row.argmax()], int(start), int(end)))
         return entities
 
-    def span_scores(self, tokens: Tokens, features: list, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    def span_scores(self, tokens: Tokens, edges: Edges, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The score of each span from token ``first`` to token ``last``, for each kind."""
-        edges = np.bincount(first, minlength=len(tokens) + 1) - np.bincount(last + 1, minlength=len(tokens) + 1)
-        used = np.flatnonzero(np.cumsum(edges))
-        opening, closing, inside = (self._summed(role[:, used]) for role in features)
-        through = np.cumsum(inside, axis=0)
-        opened = (opening + inside - through)[np.searchsorted(used, first)]
-        closed = (closing + through)[np.searchsorted(used, last)]
-        return opened + closed + self._summed(tokens.span_features(first, last))
+        opened, closed = edges
+        return opened[first] + closed[last] + self._summed(tokens.span_features(first, last))
+
+    def edge_scores(self, features: list[np.ndarray]) -> Edges:
+        """Two numbers for each token and kind, so that a span's first and last add up to all its tokens' part."""
+        opened, closed, inside = map(self._summed, features)
+        opened += inside
+        through = np.cumsum(inside, axis=0, out=inside)
+        opened -= through
+        closed += through
+        return opened, closed
 
     def _summed(self, features: np.ndarray) -> np.ndarray:
-        return sum(self.weights.take(template, axis=0) for template in features)
+        total = np.zeros((features.shape[1], len(self.kinds)))
+        for start in range(0, len(total), _CACHED_ROWS):
+            rows = slice(start, start + _CACHED_ROWS)
+            for template in features:
+                total[rows] += self.weights.take(template[rows], axis=0)
+        return total
 
-    def _promising(self, tokens: Tokens, features: list, margin: float) -> tuple[np.ndarray, np.ndarray]:
-        """The spans that could score above ``margin`` if each feature counted for its best kind.
+    def _promising(self, tokens: Tokens, edges: Edges, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """The spans that could score above ``margin`` with the best of whole-span features for their length.
 
         No other span can be in the best cut, so this saves most of the work and changes nothing.
         """
-        best = self.weights.max(axis=1, initial=-1e9)
-        opening, closing, inside = (best.take(role).sum(axis=0) for role in features)
-        through = np.cumsum(inside)
-        needed = margin - sum(best[template].max() for template in SPAN_TEMPLATES) - opening - inside + through
-        closed = closing + through
-        lengths = range(min(self.max_tokens, len(tokens)))
-        firsts = [np.flatnonzero(closed[extra:] > needed[: len(tokens) - extra]) for extra in lengths]
-        first = np.concatenate([np.zeros(0, np.int64), *firsts])
-        last = first + owners(offsets_of([len(found) for found in firsts]))
-        in_one_text = tokens.text_of(first) == tokens.text_of(last)
-        return first[in_one_text], last[in_one_text]
+        by_length, *others = (self.weights[template] for template in SPAN_TEMPLATES)
+        needed = margin - by_length[: min(self.max_tokens, len(tokens))] - sum(rest.max(axis=0) for rest in others)
+        found = [np.zeros(0, np.int64)]
+        for kind in range(len(self.kinds)):
+            opened, closed = (edge[:, kind].copy() for edge in edges)
+            for extra in np.flatnonzero(needed[:, kind] < -_IMPOSSIBLE / 2):
+                is_promising = opened[: len(tokens) - extra] + closed[extra:] > needed[extra, kind]
+                found.append(np.flatnonzero(is_promising) * self.max_tokens + extra)
+        first, extra = np.divmod(distinct(np.concatenate(found)), self.max_tokens)
+        in_one_text = tokens.text_of(first) == tokens.text_of(first + extra)
+        return first[in_one_text], (first + extra)[in_one_text]
 
 
 def fit_semi_crf(examples: Sequence[Example], max_tokens: int = 14, epochs: int = 3, seed: int = 0) -> SemiCRF:
     """Maximise the likelihood of short annotated texts by AdaGrad.
 
     The entities of a text must not overlap. One that is longer than ``max_tokens`` tokens, or starts or
-    ends inside a token, cannot be learned and counts as plain text.
+    ends inside a token, cannot be learned and counts as plain text. Each kind is bounded by its
+    longest example, since nothing would teach the model what longer spans of it should score.
     """
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-    counts = pd.Series(Tokens(pa.array([text for text, _ in examples], pa.string())).hashes).value_counts()
+    tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
+    counts = pd.Series(tokens.hashes).value_counts()
     vocabulary = counts[counts >= _MIN_WORD_COUNT].index[:MAX_WORDS].to_numpy()
     model = SemiCRF(kinds, vocabulary, np.zeros((FEATURES, len(kinds))), max_tokens)
-    # Entities are rare. Starting from that keeps the first steps from using up the step sizes.
-    model.weights[SPAN_TEMPLATES[0]] = -np.log(20 * max_tokens * max(len(kinds), 1))
+    by_length = model.weights[SPAN_TEMPLATES[0]]
+    by_length[:] = _IMPOSSIBLE
+    for kind, first, last in _annotated(tokens, examples, max_tokens):
+        by_length[: last - first + 1, kinds.index(kind)] = _RARE
     squares, random = np.full_like(model.weights, 0.1), np.random.default_rng(seed)
     for _ in range(epochs if kinds else 0):
         for batch in np.array_split(random.permutation(len(examples)), len(examples) // _BATCH + 1):
@@ -109,15 +129,12 @@ def loss_gradient(model: SemiCRF, examples: Sequence[Example]) -> np.ndarray:
     room = np.minimum(tokens.offsets[text_of + 1] - every_token, model.max_tokens)
     first, last = np.repeat(every_token, room), ranges(every_token, room)
     place = first - tokens.offsets[text_of[first]]
-    excess = _marginals(model.span_scores(tokens, features, first, last), text_of[first], place, last - first + 1)
+    scores = model.span_scores(tokens, model.edge_scores(features), first, last)
+    excess = _marginals(scores, text_of[first], place, last - first + 1)
 
-    starts, ends = (dict(zip(zip(text_of, edge), every_token)) for edge in tokens.code_points(every_token, every_token))
     span_offsets = offsets_of(room)
-    for text, (_, spans) in enumerate(examples):
-        for kind, start, end in spans:
-            opens, closes = starts.get((text, start)), ends.get((text, end))
-            if opens is not None and closes is not None and 0 <= closes - opens < model.max_tokens:
-                excess[span_offsets[opens] + closes - opens, model.kinds.index(kind)] -= 1
+    for kind, opens, closes in _annotated(tokens, examples, model.max_tokens):
+        excess[span_offsets[opens] + closes - opens, model.kinds.index(kind)] -= 1
 
     opening, closing = (_add_rows(edge[None], excess, len(tokens)) for edge in (first, last))
     inside = np.cumsum(opening - closing, axis=0) + closing
@@ -127,6 +144,21 @@ def loss_gradient(model: SemiCRF, examples: Sequence[Example]) -> np.ndarray:
     return gradient
 
 
+def _annotated(tokens: Tokens, examples: Sequence[Example], max_tokens: int) -> Iterator[tuple[str, int, int]]:
+    """The kind and the first and last token of each entity that can be learned."""
+    every_token = np.arange(len(tokens))
+    text_of = tokens.text_of(every_token).tolist()
+    starts, ends = (
+        {place: token for token, place in enumerate(zip(text_of, edges.tolist()))}
+        for edges in tokens.code_points(every_token, every_token)
+    )
+    for text, (_, spans) in enumerate(examples):
+        for kind, start, end in spans:
+            first, last = starts.get((text, start)), ends.get((text, end))
+            if first is not None and last is not None and 0 <= last - first < max_tokens:
+                yield kind, first, last
+
+
 def _marginals(scores: np.ndarray, text: np.ndarray, place: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The probability that each span is an entity of each kind, by a forward and a backward pass."""
     width = (place + length).max(initial=0)
