@@ -8,7 +8,6 @@ task leaves at worst a file that nothing refers to.
 
 from __future__ import annotations
 
-import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -32,8 +31,8 @@ from spendlens.sources.storage import Folder
 
 _NAME = "tokens"
 
-# The encoder indexes its remembered words anew for each piece, so larger pieces are cheaper.
-_PIECE_BYTES = 8 << 20
+# The encoder looks up each distinct word of a piece, so larger pieces are cheaper.
+_PIECE_BYTES = 4 << 20
 _READ_IDS = 1 << 22
 
 
@@ -57,7 +56,6 @@ def write_tokens(docs: DataFrame, folder: Folder, tokenizer_file: str, end_id: i
         if (first := next(parts, None)) is None:
             return
         if "encoder" not in (state := per_worker.value):
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = Encoder(state["definition"])
         name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.ids"
         with TokenWriter(f"{files}/{name}", layout) as writer:

@@ -3,48 +3,47 @@
 from __future__ import annotations
 
 import json
-from itertools import chain
+import re
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from spendlens.llm.arrays import list_array, offsets_of
+from spendlens.llm.arrays import list_array, offsets_of, ranges
 
-# Normalizer steps that treat a word alike whatever stands beyond the white space around it.
-_WORD_LOCAL_NORMALIZERS = [
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
+# The steps of a word-level tokenizer. None of them looks across white space, and the split drops it.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
-
-# First pre-tokenizer steps that split at all white space and drop it.
-_SPACE_DROPPING_SPLITS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "BertPreTokenizer"},
+_WORD_SPLITS = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# The text that the library is given at once. Its encodings are about a hundred times as large.
-_LIBRARY_BYTES = 1 << 16
+# Those steps treat such a word one character at a time, and cut it only between letters and marks.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")
+
+_LONGEST_REMEMBERED = 40
 
 
-def splits_at_white_space(definition: str) -> bool:
+def is_word_level(definition: str) -> bool:
     """Whether a text's ids are known to be those of its words, end to end."""
     settings = json.loads(definition)
-    splits = _steps(settings["pre_tokenizer"], "pretokenizers")
+    added = [token["content"] for token in settings["added_tokens"]]
     return (
-        all(step in _WORD_LOCAL_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
-        and bool(splits)
-        and splits[0] in _SPACE_DROPPING_SPLITS
-        and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        settings["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITS}
+        and all(token.split() == [token] and not _PLAIN_WORD.fullmatch(token) for token in added)
         and not settings["model"].get("dropout")
     )
 
@@ -52,51 +51,64 @@ def splits_at_white_space(definition: str) -> bool:
 class Encoder:
     """Gives the ids that the library gives for whole texts, without special tokens, padding or cuts.
 
-    If the tokenizer ``splits_at_white_space``, the ids of about ``remembered_words`` words are kept, and
-    only new words go through the library, which is several times faster.
+    If the tokenizer ``is_word_level``, the ids of about ``remembered_words`` words are kept, and only new
+    words go through the library, which is several times faster.
     """
 
     def __init__(self, definition: str, remembered_words: int = 1 << 20):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word, self._limit = splits_at_white_space(definition), remembered_words
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-        self._uses = np.zeros(0, np.int64)
+        self._words = _WordIds(self._tokenizer) if is_word_level(definition) else None
+        self._remembered_words = remembered_words
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A list of ids for each text; null has none."""
-        texts = texts.fill_null("").cast(pa.string())
-        if not self._by_word:
-            return self._by_library(texts)
+        texts = texts.fill_null("")
+        if self._words is None:
+            return list_array(*_unpacked([_encoded(self._tokenizer, text) for text in texts.to_pylist()]))
         words = pc.ascii_split_whitespace(texts)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words, numbers = numbered.dictionary, numbered.indices[known:]
-        self._word_ids = pa.concat_arrays([self._word_ids, self._by_library(self._words[known:])])
-        by_word = self._word_ids.take(numbers)
-        self._keep_most_used(numbers.to_numpy())
-        return list_array(by_word.values, by_word.offsets.to_numpy()[words.offsets.to_numpy()])
-
-    def _keep_most_used(self, used: np.ndarray) -> None:
-        uses = np.bincount(used, minlength=len(self._words))
-        uses[: len(self._uses)] += self._uses
-        if len(uses) > self._limit:
-            kept = np.sort(np.argpartition(-uses, self._limit)[: self._limit])
-            self._words, self._word_ids, uses = self._words.take(kept), self._word_ids.take(kept), uses[kept]
-        self._uses = uses
-
-    def _by_library(self, texts: pa.Array) -> pa.ListArray:
-        starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-        cuts = np.flatnonzero(np.diff(starts // _LIBRARY_BYTES)) + 1
-        parts = []
-        for first, stop in zip([0, *cuts], [*cuts, len(texts)]):
-            strings = texts[first:stop].to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64)
-            parts.append(list_array(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(sizes)))
-        return pa.concat_arrays(parts)
-
-
-def _steps(stage: dict | None, name: str) -> list[dict]:
-    return stage.get(name, [stage]) if stage else []
+        numbered = words.flatten().dictionary_encode()
+        ids, offsets = _unpacked([self._words[word] for word in numbered.dictionary.to_numpy(zero_copy_only=False)])
+        # The later a word first turns up, the rarer it tends to be.
+        while len(self._words) > self._remembered_words:
+            self._words.popitem()
+        numbers = numbered.indices.to_numpy()
+        sizes = np.diff(offsets)[numbers]
+        return list_array(ids[ranges(offsets[numbers], sizes)], offsets_of(sizes)[words.offsets.to_numpy()])
+
+
+class _WordIds(dict):
+    """The packed ids of words, worked out when first asked for. Plain words go straight to the model."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {
+            code: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(chr(code)))[0][0]
+            for code in range(256)
+            if _PLAIN_WORD.fullmatch(chr(code))
+        }
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain or not word:
+            ids = _encoded(self._tokenizer, word)
+        elif word in (letters := plain[1].lower(), plain[2]):
+            ids = _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        else:
+            ids = self[letters] + self[plain[2]]
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
+def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
+def _unpacked(lists: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(lists), np.uint32), offsets_of(np.fromiter(map(len, lists), np.int64) // 4)
