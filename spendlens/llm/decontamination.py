@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.arrays import list_array, ranges
+from spendlens.llm.bit_filter import BitFilter
 from spendlens.llm.frames import document_key, keyed, map_texts
 from spendlens.llm.words import LETTER_OR_DIGIT, Words, gram_hashes, split_words
 from spendlens.sources.storage import materialize
 
-# The filter has this fixed size. A benchmark that crowds it only sends more runs on to the join.
-_FILTER_WORDS = 1 << 20
-
 _RUNS = "array<struct<fingerprint: bigint, start: bigint, length: bigint, passage: binary>>"
 
 
@@ -48,7 +46,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds nothing."""
     found = materialize(_contamination(docs, benchmark, window).where("contaminated").select("key").distinct())
-    return keyed(docs).join(found, "key", "left_anti").select("doc.*")
+    rows, is_suspect = keyed(docs), BitFilter(found.select(F.xxhash64("key"))).passing(F.xxhash64("key"))
+    return rows.where(~is_suspect).union(rows.where(is_suspect).join(found, "key", "left_anti")).select("doc.*")
 
 
 def winnow(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,11 +65,11 @@ def winnow(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _contamination(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     passages = materialize(_benchmark_runs(benchmark, window))
     lengths = [row.length for row in passages.select("length").distinct().collect()] or [window]
-    bit_filter = docs.sparkSession.sparkContext.broadcast(_bit_filter(passages))
+    bit_filter = BitFilter(passages.select("fingerprint"))
 
     def suspects(texts: pa.Array) -> list:
         words = split_words(texts, LETTER_OR_DIGIT)
-        found = _runs(words, lengths, bit_filter.value)
+        found = _runs(words, lengths, bit_filter)
         return [words.counts, _by_text(pa.concat_tables(found), len(texts))]
 
     scanned = map_texts(docs.select("doc_id", document_key(), "text"), suspects, f"n_words bigint, runs {_RUNS}")
@@ -98,24 +97,14 @@ def _benchmark_runs(benchmark: DataFrame, window: int) -> DataFrame:
     return items.select(F.col("doc_id").alias("item_id"), F.inline("runs")).drop("start").distinct()
 
 
-def _bit_filter(passages: DataFrame) -> np.ndarray:
-    """A bit for each fingerprint, set by Spark one 64-bit word at a time."""
-    word = F.pmod(F.shiftright("fingerprint", 6), F.lit(_FILTER_WORDS))
-    bits = F.bit_or(F.expr("shiftleft(1L, int(fingerprint & 63))"))
-    places, values = passages.groupBy(word).agg(bits).toArrow().columns
-    bit_filter = np.zeros(_FILTER_WORDS, np.int64)
-    bit_filter[places.to_numpy()] = values.to_numpy()
-    return bit_filter
-
-
-def _runs(words: Words, lengths: list[int], bit_filter: np.ndarray | None = None) -> Iterator[pa.Table]:
+def _runs(words: Words, lengths: list[int], bit_filter: BitFilter | None = None) -> Iterator[pa.Table]:
     """For each of ``lengths``, the runs within a text whose fingerprint passes the filter."""
     hashes = words.hashes()
     for length in lengths:
         fingerprints, offsets = winnow(hashes, length)
         sharing = np.diff(offsets)
         if bit_filter is not None:
-            sharing *= bit_filter[(fingerprints >> 6) % _FILTER_WORDS] >> (fingerprints & 63) & 1
+            sharing *= bit_filter.passes(fingerprints)
         first, fingerprints = ranges(offsets[:-1], sharing), np.repeat(fingerprints, sharing)
         text = np.searchsorted(words.offsets, first, side="right") - 1
         spelled = words.strings((first[:, None] + np.arange(length)).ravel()).cast(pa.binary())
