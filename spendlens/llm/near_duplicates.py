@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.arrays import list_array
+from spendlens.llm.bit_filter import BitFilter
 from spendlens.llm.components import connected_components, smallest_reachable
 from spendlens.llm.frames import document_key, keyed, map_texts
 from spendlens.llm.sketching import band_keys, fast_sketches, shingle_overlaps, shingle_sets
@@ -118,7 +119,8 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     # A node's home is its fullest bucket, which most of its copies choose as well.
     homes = members.groupBy("node").agg(F.max(F.struct("bucket_load", "bucket")).alias("home"))
     suspects = materialize(nodes.join(homes, "node").select("node", "first.key", "load", "home"))
-    texts = docs.select(document_key(), "text").join(suspects.select("key", "node"), "key")
+    is_suspect = BitFilter(suspects.select(F.xxhash64("key"))).passing(F.xxhash64("key"))
+    texts = docs.select(document_key(), "text").where(is_suspect).join(suspects.select("key", "node"), "key")
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
 
     def compare(visits: DataFrame) -> DataFrame:
