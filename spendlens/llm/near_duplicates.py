@@ -31,8 +31,8 @@ from spendlens.llm.words import split_words
 from spendlens.operators.grouping import top_rows
 from spendlens.sources.storage import materialize
 
-# The side of all nodes whose components are too small to have cells of their own.
-_MIXED = -1
+# Shares of a cell are multiples of this, so that their sums are exact in any order.
+_LOAD_STEP = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class Similarity:
         return [
             [len(shingles) for shingles in sets],
             [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-            np.maximum(words.counts / self.cell_words, 1 / self.cell_texts),
+            np.ceil(np.maximum(words.counts / self.cell_words, 1 / self.cell_texts) / _LOAD_STEP) * _LOAD_STEP,
             list_array(keys.ravel(), self.bands * np.arange(len(texts) + 1)),
         ]
 
@@ -128,24 +128,24 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         return tiles.applyInArrow(lambda tile: similarity.link(tile), "a bigint, b bigint")
 
     components = connected_components(compare(_visits_at_home(members, suspects, similarity.bands)))
-    visits = materialize(_visits_across(members, _labelled(suspects, components)))
-    if visits.isEmpty():
+    unsettled = materialize(_unsettled(members, _labelled(suspects, components)))
+    if unsettled.isEmpty():
         return components
-    return connected_components(compare(visits).union(components))
+    return connected_components(compare(_visits_across(unsettled)).union(components))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of all buckets with more than one, with each bucket's load and leader."""
     members = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.round(F.sum("load"), 6).alias("bucket_load"), F.min("node").alias("leader")
+        F.count("*").alias("size"), F.sum("load").alias("bucket_load"), F.min("node").alias("leader")
     )
     return members.drop("load").join(buckets.where("size > 1").drop("size"), "bucket")
 
 
 def _visits_at_home(members: DataFrame, suspects: DataFrame, most_leaders: int) -> DataFrame:
     """A ``tile`` for each cell of a home bucket, with its nodes and the leaders of their largest buckets."""
-    cells = suspects.select("node", _cell(F.col("home.bucket"), F.col("home.bucket_load")).alias("tile"))
+    cells = suspects.select("node", F.xxhash64("home.bucket", _block(F.ceil("home.bucket_load"))).alias("tile"))
     leaders = (
         members.where("bucket_load > 1")
         .join(cells, "node")
@@ -156,41 +156,54 @@ def _visits_at_home(members: DataFrame, suspects: DataFrame, most_leaders: int)
     return cells.union(invited.select("leader", "tile"))
 
 
-def _visits_across(members: DataFrame, suspects: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The members of buckets with several components. A bucket's ``region`` is their fullest home."""
+    members = members.select("bucket", "node").join(suspects, "node")
+    buckets = members.groupBy("bucket").agg(
+        (F.min("component") < F.max("component")).alias("is_split"), F.max("home").alias("region")
+    )
+    return members.join(buckets.where("is_split"), "bucket").select("bucket", "node", "load", "component", "region")
+
+
+def _visits_across(members: DataFrame) -> DataFrame:
     """A ``tile`` for each two cells, with the nodes that share a bucket but no component.
 
-    A large component is a side with cells of its own, and those are never paired with each other.
+    A bucket names the cells of each pool that hold its members, or just the pool if they are most of it.
+    The many buckets that a crowd shares so come down to one entry for each node.
     """
-    large = suspects.groupBy("component").agg(F.sum("load").alias("filled")).where("filled > 0.5")
-    side = F.when(F.col("filled").isNotNull(), F.col("component")).otherwise(_MIXED)
-    sided = materialize(
-        suspects.join(large, "component", "left").select(
-            "node", "component", "load", side.alias("side"), F.xxhash64("home.bucket", side).alias("pool")
-        )
-    )
-    pools = sided.groupBy("pool").agg(F.sum("load").alias("pool_load"))
-    cell = _cell(F.col("pool"), F.col("pool_load")).alias("cell")
-    placed = sided.join(pools, "pool").select("node", "component", "side", cell)
-    members = materialize(members.select("bucket", "node").join(placed, "node"))
-
-    hosts = members.groupBy("bucket", F.col("side").alias("host_side"), F.col("cell").alias("host")).agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    members = materialize(members.select("bucket", "node").join(_pooled(members), "node"))
+    held = F.collect_set("block")
+    hosts = members.groupBy("bucket", F.col("pool").alias("host_pool"), F.col("blocks").alias("host_blocks")).agg(
+        F.min("component").alias("lowest"),
+        F.max("component").alias("highest"),
+        F.when(2 * F.size(held) < F.col("blocks"), held).alias("only"),
     )
-    sides = hosts.groupBy("bucket", "host_side").agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-    has_stranger = "lowest != component OR highest != component"
+    own, host = F.xxhash64("pool", "block"), F.xxhash64("host_pool", "host_block")
     return (
-        members.join(sides, "bucket")
-        .where(has_stranger)
-        .drop("lowest", "highest")
-        .join(hosts, ["bucket", "host_side"])
-        .where(has_stranger)
-        .select("node", F.xxhash64(F.least("cell", "host"), F.greatest("cell", "host")).alias("tile"))
+        members.join(hosts, "bucket")
+        .where("lowest != component OR highest != component")
+        .select("node", "pool", "block", "host_pool", "host_blocks", "only")
         .distinct()
+        .withColumn("host_block", F.explode(F.coalesce("only", F.sequence(F.lit(0), F.col("host_blocks") - 1))))
+        .select("node", F.xxhash64(F.least(own, host), F.greatest(own, host)).alias("tile"))
     )
 
 
-def _cell(pool: Column, load: Column) -> Column:
-    return F.xxhash64(pool, F.pmod(F.xxhash64("node"), F.greatest(F.ceil(load), F.lit(1))))
+def _pooled(members: DataFrame) -> DataFrame:
+    """Deal each node into a ``block`` of a ``pool``: of its component if that is large, or else of its region.
+
+    The cells of a large component so hold nothing else, and are never paired with each other.
+    """
+    nodes = members.groupBy("node", "load", "component").agg(F.max("region").alias("region"))
+    large = nodes.groupBy("component").agg(F.sum("load").alias("filled")).where("filled > 0.5")
+    pool = F.when(F.col("filled").isNotNull(), F.xxhash64("component")).otherwise(F.col("region.bucket"))
+    nodes = materialize(nodes.join(large, "component", "left").select("node", "load", "component", pool.alias("pool")))
+    pools = nodes.groupBy("pool").agg(F.ceil(F.sum("load")).alias("blocks"))
+    return nodes.join(pools, "pool").withColumn("block", _block(F.col("blocks"))).drop("load")
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
