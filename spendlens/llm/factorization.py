@@ -11,7 +11,7 @@ _MIN_STEPS = 600
 _RATE, _FACTOR_RATE = 1.0, 0.2
 
 # There are far more pairs than features for chance to make look telling, so factors cost more.
-_FACTOR_COST = 6
+_FACTOR_COST = 2
 
 
 @dataclass
@@ -34,8 +34,9 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Minimise the log loss on rows of packed feature bits, in small random batches.
 
-    Each feature pays its ``costs`` on its absolute weight and on its squared factors. One that explains
-    nothing so ends at zero, and thousands of them in one row add no noise.
+    Each feature pays its ``costs`` on its absolute weight and on its squared factors, and once the real
+    pairs have had time to grow, on the length of its factors too. One that explains nothing so ends at
+    exactly zero, and thousands of them in one row add no noise.
     """
     random = np.random.default_rng(seed)
     features, examples = len(costs), len(labels)
@@ -47,14 +48,15 @@ def fit_machine(
     steps = max(epochs * examples // _BATCH, _MIN_STEPS)
     order = np.concatenate([random.permutation(examples) for _ in range(steps * _BATCH // examples + 1)])
     costs = (costs / examples).astype(np.float32)
-    bias, weights = _Descent(model.bias[:, None], _RATE, 0), _Descent(model.weights[:, None], _RATE, costs)
-    pairs = _Descent(model.factors, _FACTOR_RATE, 0)
-    for batch in order[: steps * _BATCH].reshape(steps, _BATCH):
+    bias, weights = _Descent(model.bias[:, None], _RATE), _Descent(model.weights[:, None], _RATE)
+    pairs = _Descent(model.factors, _FACTOR_RATE)
+    for step, batch in enumerate(order[: steps * _BATCH].reshape(steps, _BATCH)):
         present = np.unpackbits(packed[batch], axis=1, count=features).astype(np.float32)
         errors = ((model.probabilities(present) - labels[batch]) / _BATCH).astype(np.float32)[:, None]
         slopes = present.T @ errors
-        pairs.step(present.T @ (errors * (present @ factors)) + (_FACTOR_COST * costs[:, None] - slopes) * factors)
-        weights.step(slopes)
+        factor_slopes = present.T @ (errors * (present @ factors)) + (_FACTOR_COST * costs[:, None] - slopes) * factors
+        pairs.step(factor_slopes, costs * (step > steps // 3))
+        weights.step(slopes, costs)
         bias.step(errors.sum(keepdims=True))
     return model
 
@@ -65,18 +67,18 @@ class _Descent:
     A row is zero for as long as the sum of its gradients is shorter than the sum of its penalties.
     """
 
-    def __init__(self, values: np.ndarray, rate: float, costs: np.ndarray | float):
-        self._values, self._rate, self._costs, self._steps = values, rate, costs, 0
+    def __init__(self, values: np.ndarray, rate: float):
+        self._values, self._rate, self._penalties = values, rate, 0
         self._squares = np.full(len(values), 1e-4, np.float32)
         self._pull = values * self._stiffness()
 
-    def step(self, gradient: np.ndarray) -> None:
+    def step(self, gradient: np.ndarray, costs: np.ndarray | float = 0) -> None:
         before = self._stiffness()
         self._squares += (gradient**2).sum(axis=1)
         self._pull += (self._stiffness() - before) * self._values - gradient
-        self._steps += 1
+        self._penalties += costs
         lengths = np.sqrt((self._pull**2).sum(axis=1)) + 1e-12
-        unpenalised = np.maximum(1 - self._steps * self._costs / lengths, 0)
+        unpenalised = np.maximum(1 - self._penalties / lengths, 0)
         self._values[:] = self._pull * unpenalised[:, None] / self._stiffness()
 
     def _stiffness(self) -> np.ndarray:
