@@ -72,6 +72,7 @@ def planted_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list
     examples = []
     for number in range(count):
         excerpt = excerpts[number % len(excerpts)] if excerpts else _fill("{W} {w} {w}, {w} {w}. {W} {w}", random)
+        excerpt = _with_unknown_words(excerpt, random)
         spans = _disjoint(pattern_spans(excerpt))
         gaps = [gap.start() for gap in re.finditer(r"^|\s|$", excerpt)]
         at = random.choice([gap for gap in gaps if not any(span.start < gap < span.end for span in spans)])
@@ -96,6 +97,15 @@ def _fill(template: str, random: Random) -> str:
     return re.sub(r"\{(\w)(\d*)\}", value, chosen)
 
 
+def _with_unknown_words(excerpt: str, random: Random) -> str:
+    """Swap some words for random ones, lest the tagger learn that only entities hold unknown words."""
+
+    def swapped(word: re.Match) -> str:
+        return _fill("{W}" if word[0].istitle() else "{w}", random) if random.random() < 0.3 else word[0]
+
+    return re.sub(r"\b[^\W\d_]+\b", swapped, excerpt)
+
+
 def _with_check_digit(card: str) -> str:
     number, _, rest = card.partition("»")
     check_digit = -luhn_remainder(re.sub(r"\D", "", number[:-1]) + "0") % 10

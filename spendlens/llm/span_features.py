@@ -21,7 +21,7 @@ MAX_WORDS = 4096
 # Lengths in bytes are told apart at these steps.
 _TOKEN_STEPS = (2, 3, 4, 5, 6, 9, 12, 20)
 _SPAN_STEPS = (3, 5, 7, 9, 11, 13, 16, 20, 25, 33, 49)
-_MAX_COUNT = 31
+_FEW, _MAX_COUNT = 7, 31
 
 # A shape is a mark's ASCII code, or from 128 on a style and a length; doubled, plus 1 after white space.
 _LOWER, _CAPITALISED, _UPPER, _MIXED_CASE, _OCTET, _NUMBER, _CODE, _UPPER_CODE = range(8)
@@ -33,8 +33,8 @@ CLOSING = (("shape", 0), ("word", 0), ("shape", 1))
 INSIDE = (("shape", 0), ("word", 0))
 ROLES = (OPENING, CLOSING, INSIDE)
 
-# Of a whole span: its tokens, gaps, digits with their Luhn check, and bytes.
-_SPAN_SIZES = (_MAX_COUNT + 1, _MAX_COUNT + 1, 2 * _MAX_COUNT + 2, len(_SPAN_STEPS) + 1)
+# Of a whole span: its tokens, its gaps with its marks, its digits with their Luhn check, and its bytes.
+_SPAN_SIZES = (_MAX_COUNT + 1, (_FEW + 1) ** 2, 2 * _MAX_COUNT + 2, len(_SPAN_STEPS) + 1)
 
 _TOKEN_SIZES = [_SHAPES if what == "shape" else MAX_WORDS + 2 for role in ROLES for what, _ in role]
 *_BASES, FEATURES = accumulate([*_SPAN_SIZES, *_TOKEN_SIZES], initial=0)
@@ -59,6 +59,7 @@ class Tokens:
         follows_gap, digit_counts = ~visible[self._starts - 1], self._count(digits)
         self._shapes = 2 * self._shape(in_word[self._starts], self._count(capitals), digit_counts) + follows_gap
         self._gaps_before, self._digits_before = offsets_of(follows_gap), offsets_of(digit_counts)
+        self._marks_before = offsets_of(~in_word[self._starts])
         values, is_odd = self._data[digits] - ord("0"), np.arange(len(digits)) % 2
         doubled = np.take(LUHN_DOUBLED, values)
         self._luhn_sums = np.stack([offsets_of(np.where(is_odd == parity, doubled, values)) for parity in (0, 1)])
@@ -77,9 +78,10 @@ class Tokens:
         """A row of features for each whole-span template, and a column for each span."""
         before, through = self._digits_before[first], self._digits_before[last + 1]
         passes_luhn = (self._luhn_sums[through % 2, through] - self._luhn_sums[through % 2, before]) % 10 == 0
+        gaps = np.minimum(self._gaps_before[last + 1] - self._gaps_before[first + 1], _FEW)
         values = (
             np.minimum(last - first, _MAX_COUNT),
-            np.minimum(self._gaps_before[last + 1] - self._gaps_before[first + 1], _MAX_COUNT),
+            gaps * (_FEW + 1) + np.minimum(self._marks_before[last + 1] - self._marks_before[first], _FEW),
             2 * np.minimum(through - before, _MAX_COUNT) + passes_luhn,
             np.digitize(self._ends[last] - self._starts[first], _SPAN_STEPS),
         )
