@@ -70,15 +70,17 @@ def code_lengths(events: np.ndarray, counts: np.ndarray, shared: np.ndarray) ->
     taken out of its own counts, so the mixer sees what it will see in new text.
     """
     bits = event_bits(events)
-    tables = [_bit_counts(events, counts, bits, order, shared) for order in range(ORDER + 1)]
-    seen, ones = (np.stack(part, axis=-1) for part in zip(*tables))
+    seen, ones = np.empty((2, *bits.shape, ORDER + 1))
+    for order in range(ORDER + 1):
+        seen[..., order], ones[..., order] = _bit_counts(events, counts, bits, order, shared)
     mixer = Mixer()
     known = np.flatnonzero(counts)
     stream = known[np.argsort(scramble(events[known].view(np.uint64)))]
     for start in range(0, len(stream), _STEP_EVENTS):
         step = stream[start : start + _STEP_EVENTS]
         mixer.learn(seen[step] - 1, ones[step] - bits[step, :, None], bits[step], counts[step, None])
-    log_odds = mixer.predict(seen, ones)
+    steps = np.array_split(np.arange(len(events)), len(events) // _STEP_EVENTS + 1)
+    log_odds = np.concatenate([mixer.predict(seen[step], ones[step]) for step in steps])
     return np.logaddexp(0, np.where(bits, -log_odds, log_odds)).sum(axis=1) / np.log(2)
 
 

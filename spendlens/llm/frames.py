@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ PIECE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 # The keys that a task adds up by itself before it hands them to the shuffle.
-_HELD_KEYS = 1 << 21
+_HELD_KEYS = 1_250_000
 
 # With less than this for each core, a table tends to be a single Parquet row group.
 _SPREAD_BELOW_BYTES = 2 << 20
@@ -92,21 +93,23 @@ def sum_by_key(rows: DataFrame, emit: Callable[[pa.RecordBatch], Iterable[dict]]
     A task adds up its own pieces first, so a key reaches the shuffle about once per task.
     """
 
-    def merged(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by("key", use_threads=False)
-        totals = groups.aggregate([(name, "sum") for name in sums])
-        return pa.table({"key": totals["key"], **{name: totals[f"{name}_sum"] for name in sums}})
+    def merged(parts: list[dict]) -> dict:
+        numbers, keys = pd.factorize(np.concatenate([part["key"] for part in parts]))
+        totals = {name: np.zeros(len(keys), np.int64) for name in sums}
+        for name, total in totals.items():
+            np.add.at(total, numbers, np.concatenate([part[name] for part in parts]))
+        return {"key": keys, **totals}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for piece in pieces(batches):
-            held += map(pa.table, emit(piece))
-            if sum(map(len, held[1:])) > _HELD_KEYS // 2:
+            held += emit(piece)
+            if sum(len(part["key"]) for part in held[1:]) > _HELD_KEYS // 2:
                 held = [merged(held)]
-                if len(held[0]) > _HELD_KEYS:
-                    yield from held.pop().to_batches(1 << 16)
+                if len(held[0]["key"]) > _HELD_KEYS:
+                    yield from pa.table(held.pop()).to_batches(1 << 16)
         if held:
-            yield from merged(held).to_batches(1 << 16)
+            yield from pa.table(merged(held)).to_batches(1 << 16)
 
     partial = rows.mapInArrow(run, ", ".join(f"{name} bigint" for name in ("key", *sums)))
     return partial.groupBy("key").agg(*[F.sum(name).alias(name) for name in sums])
