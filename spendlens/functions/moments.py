@@ -11,39 +11,40 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import round_half_even
 
-# ``rough_squares`` is ``squares`` as a double. It stands in when amounts are so large (count times
-# amount near 1e17) that the exact figures outgrow 38 digits.
-MOMENTS = ("n", "total", "squares", "rough_squares")
+# The square of a large amount, times a count, outgrows 38 digits. So an amount in cents is taken as
+# ``high * _BASE + low``, and the three parts of its square are summed apart.
+MOMENTS = ("n", "total", "highs", "high_squares", "cross_products", "low_squares")
 
-_EXACT_LIMIT = 9e33
-_ROUGH_NOISE = 1e-13
+_BASE = 10**9
+_WHOLE = "decimal(38,0)"
 
 
 def moments_of(
     amount: Column, copies: Column | None = None, over: WindowSpec | None = None
 ) -> list[Column]:
     """Aggregates named ``MOMENTS``. A row counts ``copies`` times; ``over`` makes them windows."""
-    rough = amount.cast("double")
-    terms = [F.lit(1), amount, F.try_multiply(amount, amount), rough * rough]
-    if copies is not None:
-        terms = [F.try_multiply(term, copies) for term in terms]
-    sums = [F.sum(terms[0]), F.sum(terms[1]), F.try_sum(terms[2]), F.sum(terms[3])]
+    high = (amount.cast("double") / (_BASE // 100)).cast("bigint")
+    low = (amount * 100 - high.cast("decimal(19,0)") * _BASE).cast("bigint")
+    wide = high.cast(_WHOLE)
+    terms = [F.lit(1), amount, wide, wide * high, wide * low, (low * low).cast(_WHOLE)]
+    sums = [F.sum(term if copies is None else term * copies) for term in terms]
     if over is not None:
         sums = [total.over(over) for total in sums]
     return [total.alias(name) for total, name in zip(sums, MOMENTS)]
 
 
 def sample_std() -> Column:
-    """The sample standard deviation from the ``MOMENTS`` columns; null for a single row."""
-    n, total, squares, rough_squares = map(F.col, MOMENTS)
-    size = n * rough_squares
-    exact = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(total, total))
-    rough = size - F.pow(total, 2)
-    scatter = (
-        F.when(size < _EXACT_LIMIT, exact.cast("double"))
-        .when(rough > size * _ROUGH_NOISE, rough)
-        .otherwise(0.0)
-    )
+    """The sample standard deviation from the ``MOMENTS`` columns; null for a single row.
+
+    The scatter is worked out exactly, as three digits to ``_BASE``. After the carries none is negative,
+    so nothing cancels when they are put together as a double.
+    """
+    n, total, highs, high_squares, cross_products, low_squares = map(F.col, MOMENTS)
+    lows = (total * 100).cast(_WHOLE) - highs * _BASE
+    carry, last = _divided(n * low_squares - lows * lows)
+    carry, middle = _divided(2 * (n * cross_products - highs * lows) + carry)
+    first = (n * high_squares - highs * highs + carry).cast("double")
+    scatter = ((first * _BASE + middle) * _BASE + last) / 100**2
     return F.when(n > 1, F.sqrt(scatter / n / (n - 1)))
 
 
@@ -57,3 +58,8 @@ def z_score(amount: Column, group: Column, places: int = 2) -> Column:
     n = group["n"]
     distance = (amount * n - group["total"]).cast("double")
     return round_half_even(F.try_divide(distance, n * group["std"]), places)
+
+
+def _divided(number: Column) -> tuple[Column, Column]:
+    remainder = F.pmod(number, F.lit(_BASE))
+    return ((number - remainder) / _BASE).cast(_WHOLE), remainder

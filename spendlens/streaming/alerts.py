@@ -2,7 +2,8 @@
 
 The history of a ledger and category is two sets of moments: those of its latest load and those of
 everything earlier. The latest load is kept apart because the rest of it may come in the next batch,
-and rows of one load are not each other's history.
+and rows of one load are not each other's history. If rows older than that load are delivered late,
+their ledger and category is scored afresh from the stored rows.
 """
 
 from __future__ import annotations
@@ -18,18 +19,16 @@ from spendlens.sources.storage import materialize, output_folder
 from spendlens.sources.tables import stream_table
 from spendlens.streaming.dedup import first_arrivals
 from spendlens.streaming.runner import Pace, on_changes, run
-from spendlens.vocabulary import LISTING_COLUMNS
+from spendlens.vocabulary import DELETED, TRANSACTION_CONTENT
 
 _GROUP = ("ledger_id", "category")
 _LOAD = (*_GROUP, "loaded_at")
 _EARLIER = {name: f"earlier_{name}" for name in MOMENTS}
 
-_HISTORY_SCHEMA = """
-    ledger_id bigint, category string, loaded_at timestamp_ntz,
-    n bigint, total decimal(38,2), squares decimal(38,4), rough_squares double,
-    earlier_n bigint, earlier_total decimal(38,2), earlier_squares decimal(38,4),
-    earlier_rough_squares double
-"""
+_MOMENT_TYPES = dict.fromkeys(MOMENTS, "decimal(38,0)") | {"n": "bigint", "total": "decimal(38,2)"}
+_HISTORY_SCHEMA = "ledger_id bigint, category string, loaded_at timestamp_ntz, " + ", ".join(
+    f"{name} {kind}, {_EARLIER[name]} {kind}" for name, kind in _MOMENT_TYPES.items()
+)
 _ALERT_SCHEMA = """
     txn_id bigint, ledger_id bigint, txn_date date, description string, amount decimal(18,2),
     category string, loaded_at timestamp_ntz, history_rows bigint, z_score double
@@ -45,24 +44,49 @@ def stream_anomaly_alerts(
 ) -> DataFrame:
     """Alert on rows that score above ``threshold`` against earlier loads of their category.
 
-    Batches must follow ``loaded_at``; the order within a batch and where batches end do not matter.
+    Neither the order in which files arrive nor where batches end changes the final alerts.
     """
     output = output_folder(spark, output_dir, "stream_anomaly_alerts")
     raw = stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)
-    arrivals = first_arrivals(raw).select(*LISTING_COLUMNS, "loaded_at")
+    arrivals = first_arrivals(raw)
+    arrived = AppendTable(output / "arrived_rows", arrivals.schema)
     histories = KeyedTable(output / "histories", _GROUP, _HISTORY_SCHEMA)
-    alerts = AppendTable(output / "alerts", _ALERT_SCHEMA)
+    alerts = KeyedTable(output / "alerts", ["txn_id"], _ALERT_SCHEMA)
 
     def store(batch: int, new_rows: DataFrame) -> None:
-        rows = materialize(new_rows)
-        loads = _loads(rows, histories.read(before=batch, among=rows.select(*_GROUP).distinct()))
-        alerts.append(batch, _alerts(rows, loads, threshold))
+        rows = arrived.append(batch, new_rows)
+        known = histories.read(before=batch, among=rows.select(*_GROUP).distinct())
+        outdated = None
+        if batch and not (upset := materialize(_upset_groups(rows, known))).isEmpty():
+            earlier = arrived.read(before=batch).join(upset, list(_GROUP), "left_semi")
+            rows = materialize(_first_copies(rows.unionByName(earlier)))
+            known = known.join(upset, list(_GROUP), "left_anti")
+            outdated = alerts.read(before=batch).join(upset, list(_GROUP), "left_semi")
+        loads = _loads(rows, known)
+        raised = _alerts(rows, loads, threshold)
+        alerts.upsert(batch, raised if outdated is None else _in_place_of(raised, outdated))
         histories.upsert(batch, top_rows(loads, _GROUP, [F.desc("loaded_at")], 1, "age").drop("age"))
 
     run(output, pace, {"alerts": on_changes(arrivals, store)})
     return alerts.read()
 
 
+def _upset_groups(rows: DataFrame, histories: DataFrame) -> DataFrame:
+    """The groups in which one of ``rows`` belongs before something that was scored already."""
+    batch = rows.groupBy(*_GROUP).agg(F.min("loaded_at").alias("oldest"), F.bool_or("replaces").alias("replaces"))
+    return batch.join(histories, list(_GROUP)).where("oldest < loaded_at OR replaces").select(*_GROUP)
+
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("loaded_at", "txn_id")).alias("first")
+    return rows.groupBy(*TRANSACTION_CONTENT).agg(first).select("first.*", *TRANSACTION_CONTENT)
+
+
+def _in_place_of(raised: DataFrame, outdated: DataFrame) -> DataFrame:
+    withdrawn = outdated.join(raised, "txn_id", "left_anti").withColumn(DELETED, F.lit(True))
+    return raised.select(*outdated.columns, F.lit(False).alias(DELETED)).unionByName(withdrawn)
+
+
 def _loads(rows: DataFrame, histories: DataFrame) -> DataFrame:
     """Per group and load: its own moments and those of all earlier loads, stored ones included."""
     parts = (
@@ -72,7 +96,7 @@ def _loads(rows: DataFrame, histories: DataFrame) -> DataFrame:
         # What came before a group's latest load has no load time, and so sorts first.
         .unionByName(_earlier_moments(histories).drop("loaded_at"), allowMissingColumns=True)
     )
-    loads = parts.groupBy(*_LOAD).agg(*[F.try_sum(name).alias(name) for name in MOMENTS])
+    loads = parts.groupBy(*_LOAD).agg(*[F.sum(name).alias(name) for name in MOMENTS])
     return materialize(with_totals_before(loads, _GROUP, ["loaded_at"], _EARLIER))
 
 

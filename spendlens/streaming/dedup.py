@@ -32,16 +32,15 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
     """The valid, parsed rows of a stream, each as its copy with the earliest load, then lowest id.
 
     ``dropDuplicates`` would keep any one of a batch's copies, so this is an aggregation, for update
-    mode. A later repeat touches its group again; the batch time tells that from a first arrival.
+    mode. A later repeat touches its group again; the batch time tells that from a first arrival. If an
+    earlier copy is delivered late, it comes through too, and ``replaces`` the one before.
     """
+    first = F.min(F.struct("loaded_at", "txn_id", "batch_time"))
     return (
         cleaning.drop_invalid(cleaning.parse_fields(raw))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*TRANSACTION_CONTENT)
-        .agg(
-            F.min(F.struct("loaded_at", "txn_id")).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("first.*", *TRANSACTION_CONTENT)
+        .agg(first.alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("now"))
+        .where("first.batch_time = now")
+        .select("first.loaded_at", "first.txn_id", *TRANSACTION_CONTENT, F.expr("since < now").alias("replaces"))
     )

@@ -136,8 +136,11 @@ def test_money_text(spark):
         ["9999999999999999.99", "9999999999999999.98"],
         ["9999999999999999.99"] * 200,
         ["9999999999999999.99"] * 200 + ["-9999999999999999.99", "1.00"],
+        ["9999999999999999.99"] * 2000 + ["9999999999999999.98"],
+        ["9999999.99", "10000000.00", "10000000.00"],
+        ["-0.01", "0.02", "-10000000.00"],
     ],
-    ids=["equal", "nearly equal", "largest", "largest and equal", "beyond exact sums"],
+    ids=["equal", "nearly equal", "largest", "largest and equal", "widest", "one cent off", "carry", "signs"],
 )
 def test_deviation_is_accurate_for_any_amounts(spark, amounts):
     values = [Decimal(amount) for amount in amounts]

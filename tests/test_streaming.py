@@ -85,6 +85,11 @@ def test_alerts_do_not_depend_on_batch_boundaries(spark, odd_book, tmp_path):
     assert_same_rows(raised, odd_book.expected("stream_anomaly_alerts"))
 
 
+def test_alerts_do_not_depend_on_the_order_in_which_files_arrive(spark, odd_book, tmp_path):
+    raised = feed(spark, tmp_path, alerts.stream_anomaly_alerts, ["ledger_txns"])
+    assert_same_rows(raised, odd_book.expected("stream_anomaly_alerts"))
+
+
 def test_rows_of_one_load_are_not_each_others_history_across_batches(spark, tmp_path):
     later_load = [{"amount": amount, "loaded_at": datetime(2025, 3, 1)} for amount in ("900", "20", "900")]
     rows = raw_rows({"amount": "9"}, {"amount": "11"}, *later_load)
