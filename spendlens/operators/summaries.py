@@ -1,7 +1,7 @@
 """Where the money goes, and how much of it was avoidable.
 
 Every summary aggregates first. Shares and ranks are then windows over the few rows per ledger that
-remain, one for each label.
+remain, one for each label. Nothing bounds the labels of all ledgers together, so those are range-sorted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from spendlens.functions.numeric import average, percentage, sum_or_zero, sum_where
 from spendlens.functions.text import strip
 from spendlens.operators.enrichment import default_spend_type, is_weekend
+from spendlens.operators.grouping import with_rank
 from spendlens.operators.selection import HIGH_AMOUNT, LARGE_AMOUNT, is_above
+from spendlens.sources.storage import materialize
 from spendlens.vocabulary import (
     AVOIDABLE,
     NECESSARY,
@@ -61,7 +63,7 @@ def overall_category_summary(transactions: DataFrame) -> DataFrame:
 def spend_type_summary(transactions: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame:
     """Spending and its share per spend type, ranked largest first."""
     shares = _with_share(_spending(transactions, [*keys, "spend_type"]), keys)
-    return shares.withColumn("spend_rank", rank_by_total("total_spend", keys, ["spend_type"]))
+    return _with_spend_rank(shares, keys, ["spend_type"])
 
 
 def weekend_summary(transactions: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame:
@@ -129,11 +131,17 @@ def spend_of_type(spend_type: str) -> Column:
 
 
 def rank_by_total(total: str, keys: Keys, labels: Keys) -> Column:
-    """Number summary rows from 1, highest ``total`` first, ties by their labels."""
+    """Number a few summary rows from 1, highest ``total`` first, ties by their labels."""
     order = Window.partitionBy(*keys).orderBy(F.desc(total), *labels)
     return F.row_number().over(order).cast("bigint")
 
 
+def _with_spend_rank(totals: DataFrame, keys: Keys, labels: Keys) -> DataFrame:
+    if not keys:
+        return with_rank(totals, keys, [F.desc("total_spend"), *labels], "spend_rank")
+    return totals.withColumn("spend_rank", rank_by_total("total_spend", keys, labels))
+
+
 def _spending(transactions: DataFrame, groups: Keys) -> DataFrame:
     return transactions.groupBy(*groups).agg(
         F.sum("amount").alias("total_spend"), F.count("*").alias("num_transactions")
@@ -141,8 +149,13 @@ def _spending(transactions: DataFrame, groups: Keys) -> DataFrame:
 
 
 def _with_share(totals: DataFrame, keys: Keys) -> DataFrame:
+    if keys:
+        all_spend = F.sum("total_spend").over(Window.partitionBy(*keys))
+    else:
+        totals = materialize(totals)
+        all_spend = totals.agg(F.sum("total_spend")).scalar()
     return (
-        totals.withColumn("all_spend", F.sum("total_spend").over(Window.partitionBy(*keys)))
+        totals.withColumn("all_spend", all_spend)
         .withColumn("pct_of_total", percentage(F.col("total_spend"), F.col("all_spend")))
         .drop("all_spend")
     )
@@ -150,10 +163,10 @@ def _with_share(totals: DataFrame, keys: Keys) -> DataFrame:
 
 def _category_shares(totals: DataFrame, keys: Keys) -> DataFrame:
     leading = [*keys, *_LABELS, "total_spend"]
-    return _with_share(totals, keys).select(
+    shares = _with_share(totals, keys).select(
         *leading,
         average(F.col("total_spend"), F.col("num_transactions")).alias("avg_spend"),
         *totals.drop(*leading).columns,
         "pct_of_total",
-        rank_by_total("total_spend", keys, _LABELS).alias("spend_rank"),
     )
+    return _with_spend_rank(shares, keys, _LABELS)

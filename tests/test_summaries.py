@@ -9,7 +9,7 @@ import pytest
 from spendlens.operators import anomalies, features, monthly, profiling, refunds, selection, summaries
 from spendlens.plans import exploration, inputs, outliers, spending
 from spendlens.vocabulary import WHOLE_BOOK
-from tests.support import assert_same_rows, column, raw_rows, rows_of, transactions, write_tables
+from tests.support import assert_same_rows, column, final_plan, raw_rows, rows_of, transactions, write_tables
 
 
 def ledgers(spark, *amount_lists):
@@ -175,3 +175,10 @@ def test_a_refund_takes_the_latest_earlier_purchase_with_the_lowest_id(spark):
     matched = refunds.match_refunds(rows)
     assert column(matched, "purchase_txn_id") == [None, 2, 4, None]
     assert column(matched, "purchase_date") == [None, date(2025, 1, 4), date(2025, 1, 9), None]
+
+
+def test_the_summary_of_all_ledgers_gathers_its_labels_in_no_window(spark):
+    rows = transactions(spark, *[{"category": f"C{number}", "amount": number} for number in range(1, 5)])
+    summary = summaries.overall_category_summary(rows)
+    assert column(summary, "pct_of_total", by="spend_rank") == [40, 30, 20, 10]
+    assert not [line for line in final_plan(summary).splitlines() if "Window" in line and "total_spend" in line]
