@@ -2,8 +2,8 @@
 
 Trying every rule on every line costs lines times rules. Here a description is tried only against
 the rules whose anchor it contains (see ``functions.patterns``), which is one or two of them. A short
-shared list travels inside the plan, and classifying needs no shuffle. A list of any other size, and
-the households' own lists, are joined to the descriptions by anchor.
+shared list travels inside the plan, and classifying needs no shuffle. The households' own lists are
+joined to their lines whole. Lists too long for either are joined to the descriptions by anchor.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 from spendlens.functions import patterns
 from spendlens.functions.barriers import computed_once
 from spendlens.operators.grouping import salted_join
+from spendlens.sources.storage import materialize
 from spendlens.vocabulary import PER_LEDGER, UNCATEGORIZED, UNCLASSIFIED, Keys
 
 # The size, as JSON text, up to which a shared list is collected and put into the plan.
 MAX_INLINE_BYTES = 200_000
 
+# The size of one household's list up to which it is joined to each of its lines as one array.
+MAX_OWN_LIST_BYTES = 50_000
+
 # The number of distinct anchors, of four bytes each, up to which they are broadcast.
 MAX_BROADCAST_ANCHORS = 1_000_000
 
@@ -49,22 +53,24 @@ class RuleList:
             .withColumn("anchor", patterns.anchor(F.col("alternative")))
             .select(*self.owner, "anchor", *self.outcome, "alternative")
         )
-        self._bytes, self._anchor_count = self._validate_and_measure()
+        self._bytes = self._validate_and_measure()
 
-    def first_match(self, lines: DataFrame) -> DataFrame:
+    def first_match(self, lines: DataFrame, row_id: str = "line_id") -> DataFrame:
         """Add ``rule``, a struct with the outcome of the deciding rule; null if none matches.
 
-        The lines need a ``description`` and, for a list that has to be joined, a ``line_id``.
+        The lines need a ``description`` and, for a list that has to be joined, a ``row_id`` to salt by.
         """
         if not self.owner and self._bytes <= MAX_INLINE_BYTES:
             return lines.withColumn("rule", computed_once(self._inline_first_match))
+        if self.owner and self._bytes <= MAX_OWN_LIST_BYTES:
+            return self._first_own_match(lines, row_id)
         key = [*self.owner, "description"]
         first = F.min(F.struct(*self.outcome)).alias("rule")
         # Of rules with the same pattern only the first can win, so no description meets the others.
         index = self._index.groupBy(*self.owner, "anchor", "alternative").agg(first)
         matched = self._matches(lines.select(*key).distinct(), index)
         winners = matched.groupBy(*key).agg(F.min("rule").alias("rule"))
-        return salted_join(lines, winners, key, "line_id", "left")
+        return salted_join(lines, winners, key, row_id, "left")
 
     def all_matches(self, texts: DataFrame) -> DataFrame:
         """Join rows that have a ``description`` to the outcome of every rule that matches it.
@@ -73,31 +79,47 @@ class RuleList:
         """
         return self._matches(texts, self._index)
 
+    def _first_own_match(self, lines: DataFrame, row_id: str) -> DataFrame:
+        entry = F.struct(*self.outcome, "anchor", "alternative")
+        lists = materialize(self._index.groupBy(*self.owner).agg(F.collect_list(entry).alias("own_list")))
+        description = F.col("description")
+        matching = F.filter(
+            "own_list",
+            lambda rule: F.contains("folded", rule.anchor) & patterns.matches(description, rule.alternative),
+        )
+        return (
+            salted_join(lines, lists, self.owner, row_id, "left")
+            .withColumn("folded", computed_once(F.when(F.isnotnull("own_list"), patterns.fold(description))))
+            .withColumn("rule", computed_once(F.array_min(matching)))
+            .withColumn("rule", F.col("rule").dropFields("anchor", "alternative"))
+            .drop("own_list", "folded")
+        )
+
     def _matches(self, texts: DataFrame, index: DataFrame) -> DataFrame:
         pieces = _with_pieces(texts.where(F.isnotnull("description")))
-        if self._anchor_count <= MAX_BROADCAST_ANCHORS:
-            anchors = F.broadcast(self._index.select("anchor").distinct())
-            pieces = pieces.join(anchors, "anchor", "left_semi")
+        anchors = self._index.select("anchor").distinct()
+        if anchors.count() <= MAX_BROADCAST_ANCHORS:
+            pieces = pieces.join(F.broadcast(anchors), "anchor", "left_semi")
         return (
             salted_join(pieces, index, [*self.owner, "anchor"], "description")
             .where(patterns.matches(F.col("description"), F.col("alternative")))
             .drop("anchor", "alternative")
         )
 
-    def _validate_and_measure(self) -> tuple[int, int]:
-        """Compile every pattern, so that a bad one fails the job before anything is written."""
-        figures = self._index.agg(
-            F.sum(F.octet_length(F.to_json(F.struct("*")))),
-            F.count_distinct("anchor"),
-            F.count_if(patterns.matches(F.lit(""), F.col("alternative"))),
+    def _validate_and_measure(self) -> int:
+        """The size of the longest list. Every pattern is compiled, so a bad one fails before any write."""
+        figures = self._index.groupBy(*self.owner).agg(
+            F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("size"),
+            F.count_if(patterns.matches(F.lit(""), F.col("alternative"))).alias("compiled"),
         )
+        figures = figures.agg(F.max("size"), F.sum("compiled"))
         try:
-            size, anchor_count, _ = figures.first()
+            size, _ = figures.first()
         except Py4JJavaError as error:
             if fault := re.search(r"PatternSyntaxException: (.*\n.*)", str(error)):
                 raise ValueError(f"invalid rule pattern: {fault.group(1)}") from None
             raise
-        return size or 0, anchor_count
+        return size or 0
 
     @cached_property
     def _inline_first_match(self) -> Column:
@@ -114,12 +136,12 @@ class RuleList:
         return F.array_min(F.transform(matching, lambda rule: rule.dropFields("alternative")))
 
 
-def classify(lines: DataFrame, rules: RuleList) -> DataFrame:
+def classify(lines: DataFrame, rules: RuleList, row_id: str = "line_id") -> DataFrame:
     """Set ``priority``, ``category`` and ``spend_type`` from the first matching rule.
 
     A line that none matches gets null, Unclassified and Uncategorized.
     """
-    return _with_outcome(rules.first_match(lines))
+    return _with_outcome(rules.first_match(lines, row_id))
 
 
 def classify_with_own_rules(lines: DataFrame, own: DataFrame, shared: RuleList) -> DataFrame:
@@ -139,6 +161,25 @@ def classify_with_own_rules(lines: DataFrame, own: DataFrame, shared: RuleList)
     return _with_outcome(decided.drop("own"))
 
 
+def relabel(rows: DataFrame, old: RuleList, new: RuleList, is_fixed: Column, row_id: str) -> DataFrame:
+    """Give the labels of the ``new`` list to the rows that have theirs from the ``old`` one.
+
+    The earlier labels stay as ``old_category`` and ``old_spend_type``. ``status`` is the first that applies
+    of fixed, own for labels that the old list would not give, relabelled, and unchanged. A row that no
+    new rule matches keeps its labels.
+    """
+    names = ("category", "spend_type")
+
+    def differ(prefix: str) -> Column:
+        return F.expr(" OR ".join(f"old_{name} != {prefix}{name}" for name in names))
+
+    by_old = classify(rows.withColumnsRenamed({name: f"old_{name}" for name in names}), old, row_id)
+    status = F.when(is_fixed, "fixed").when(differ(""), "own").when(differ("rule."), "relabelled")
+    labels = {name: F.expr(f"if(status = 'relabelled', rule.{name}, old_{name})") for name in names}
+    decided = new.first_match(by_old, row_id).withColumn("status", status.otherwise("unchanged"))
+    return decided.withColumns(labels).drop("priority", "rule")
+
+
 def unclassified(classified: DataFrame) -> DataFrame:
     """The lines that no rule recognises."""
     return classified.where(F.col("category") == UNCLASSIFIED)

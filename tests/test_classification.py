@@ -19,6 +19,7 @@ from tests.support import (
     apply_to,
     assert_same_rows,
     column,
+    final_plan,
     input_table,
     reported,
     rows_of,
@@ -31,6 +32,7 @@ from tests.support import (
 def strategy(request, monkeypatch):
     if request.param != "inline":
         monkeypatch.setattr(classification, "MAX_INLINE_BYTES", -1)
+        monkeypatch.setattr(classification, "MAX_OWN_LIST_BYTES", -1)
     if request.param == "join without broadcast":
         monkeypatch.setattr(classification, "MAX_BROADCAST_ANCHORS", -1)
 
@@ -193,3 +195,7 @@ def test_starter_rules_know_common_trades(spark):
     cases = {"Corner Grocery #4": "Groceries", "CORNER GROCERY FUEL": "Gas", "ZED": "Unclassified"}
     classified = classify(lines(spark, cases), RuleList(starter_rules(spark)))
     assert column(classified, "category", by="line_id") == list(cases.values())
+
+
+def test_own_rules_of_the_usual_number_need_no_row_per_character(spark, odd_book):
+    assert "sequence(" not in final_plan(cards.classify_with_ledger_rules(spark, odd_book.path))
