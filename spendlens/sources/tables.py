@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from spendlens.sources.storage import Folder
 
@@ -37,31 +41,75 @@ SCHEMAS = {
 # The statement table of each card issuer.
 ISSUER_TABLES = {"a": "card_a_lines", "b": "card_b_lines"}
 
+# What a column reads as in a file that lacks it: values at the very end of each type's range.
+_ABSENT = {
+    "string": "'\U0010ffff\U0010ffff'",
+    "bigint": f"{-(2**63)}L",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999998'",
+}
+
+# The input of one batch of a stream, unless it is given in files. A failure repeats no more than this.
+BATCH_BYTES = 64 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 
     Parquet would fill an absent column with nulls, and cleaning would then drop every row without
-    complaint, so an absent column is an error.
+    complaint, so a column that any file lacks is an error.
     """
-    path = _location(spark, data_dir, name).path
+    location = _location(spark, data_dir, name)
     schema = StructType.fromDDL(SCHEMAS[name])
-    present = spark.read.parquet(path).columns
-    if absent := [column for column in schema.names if column not in present]:
-        raise ValueError(f"{path} lacks the required columns: {', '.join(absent)}")
-    return spark.read.schema(schema).parquet(path)
+    present = spark.read.parquet(location.path)
+    if absent := [column for column in schema.names if column not in present.columns]:
+        raise ValueError(f"{location.path} lacks the required columns: {', '.join(absent)}")
+    if len(present._jdf.inputFiles()) > 1:
+        _check_every_file(spark.read.schema(_with_absence_marks(schema)).parquet(location.path))
+    return spark.read.schema(schema).parquet(location.path)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream of its files, oldest first, with its declared schema."""
+    """Read an input table as a stream of its files, oldest first. One that lacks a column stops it."""
     location = _location(spark, data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    schema = StructType.fromDDL(SCHEMAS[name])
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(_with_absence_marks(schema)).options(**limit)
     # A file stream watches a folder or a glob, so a single file is named by a glob of one.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if location.is_file() else location.path)
+    rows = reader.parquet(f"{data_dir}/{{{name}}}.parquet" if location.is_file() else location.path)
+    checked = rows.where(F.when(_lacks_any(schema), F.raise_error(_complaint(schema))).isNull())
+    return checked.select(*[F.col(column).alias(column, metadata={"required": True}) for column in schema.names])
+
+
+def _check_every_file(marked: DataFrame) -> None:
+    """Have the executors look for a mark of absence.
+
+    Parquet's statistics rule the marks out, so of a sound file only the footer is read, and the
+    timestamps, for which Spark uses no statistics.
+    """
+    timestamps = [field for field in marked.schema if field.dataType.simpleString() == "timestamp_ntz"]
+    others = [field for field in marked.schema if field not in timestamps]
+    searches = [marked.where(_lacks_any(fields)).select(_complaint(fields)) for fields in (others, timestamps) if fields]
+    if complaint := reduce(DataFrame.union, searches).agg(F.min("complaint")).first()[0]:
+        raise ValueError(complaint)
+
+
+def _with_absence_marks(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _mark(f)}) for f in schema])
+
+
+def _mark(field: StructField) -> str:
+    return _ABSENT[field.dataType.simpleString()]
+
+
+def _lacks_any(fields: Iterable[StructField]) -> Column:
+    return F.expr(" OR ".join(f"{field.name} = {_mark(field)}" for field in fields))
+
+
+def _complaint(fields: Iterable[StructField]) -> Column:
+    names = F.concat_ws(", ", *[F.when(_lacks_any([field]), field.name) for field in fields])
+    return F.concat("_metadata.file_path", F.lit(" lacks the required columns: "), names).alias("complaint")
 
 
 def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:

@@ -26,8 +26,8 @@ _STATE_DEFAULTS = {
 class Pace:
     """How a stream takes its input.
 
-    By default it works off all files that have arrived in one batch and stops, which suits a
-    scheduler. With an ``interval`` such as ``"1 minute"`` it keeps running.
+    By default it works off all files that have arrived, in batches of bounded size, and stops, which
+    suits a scheduler. With an ``interval`` such as ``"1 minute"`` it keeps running.
     """
 
     files_per_batch: int | None = None
