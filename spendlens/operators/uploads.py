@@ -7,6 +7,8 @@ records are then dealt out in chunks, so that one huge file does not hold up a s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ ACCEPTED = "accepted"
 _CHUNK_RECORDS = 5_000
 
 
-def parse_files(uploads: DataFrame) -> DataFrame:
+def parse_files(uploads: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -> DataFrame:
     """Add each file's ``status``. An accepted file trades its text for ``header`` and ``records``.
 
     The status is the first that applies of empty, bad_quoting, missing_column, too_many_fields and
@@ -33,7 +35,7 @@ def parse_files(uploads: DataFrame) -> DataFrame:
     status = (
         F.when(lines.isNull(), "bad_quoting")
         .when(header.isNull(), "empty")
-        .when(F.size(F.array_except(F.lit(list(REQUIRED_HEADERS)), header)) > 0, "missing_column")
+        .when(F.size(F.array_except(F.lit(list(required)), header)) > 0, "missing_column")
         .when(F.array_max(F.transform(lines, csv_text.field_count)) > F.size(header), "too_many_fields")
         .otherwise(ACCEPTED)
     )
@@ -80,9 +82,17 @@ def clean_records(files: DataFrame) -> DataFrame:
     return cleaning.clean(raw_records(files), "record_no")
 
 
-def validate(files: DataFrame) -> DataFrame:
-    """One row per file with its status and, if accepted, its raw, invalid, duplicate and clean rows."""
-    groups = cleaning.group_copies(raw_records(files), "record_no")
+def record_groups(files: DataFrame) -> DataFrame:
+    """The ``cleaning.group_copies`` of each accepted file's records."""
+    return cleaning.group_copies(raw_records(files), "record_no")
+
+
+def validate(files: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """One row per file with its status and, if accepted, its raw, invalid, duplicate and clean rows.
+
+    Pass the files' ``record_groups`` if they are at hand, so that no record is parsed twice.
+    """
+    groups = record_groups(files) if groups is None else groups
     counts = groups.groupBy("file_id").agg(*cleaning.row_counts("record_no"))
     shown = [
         F.when(F.col("status") == ACCEPTED, F.coalesce(name, F.lit(0))).alias(name)

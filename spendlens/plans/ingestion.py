@@ -29,12 +29,13 @@ def ingest_csv_uploads(
 ) -> DataFrame:
     """Store the uploads' clean records with calendar columns, the refused files and row counts."""
     files = materialize(uploaded_files(spark, data_dir))
-    clean = uploads.clean_records(files).select(*_RECORD_COLUMNS)
+    groups = materialize(uploads.record_groups(files))
+    clean = cleaning.kept_rows(groups, "record_no").select(*_RECORD_COLUMNS)
     stored = output_folder(spark, output_dir, "ingest_csv_uploads").write_all(
         {
             "clean_uploads": enrichment.with_calendar(clean, names=False),
             "rejected_files": uploads.rejected_files(files),
-            "file_counts": uploads.validate(files),
+            "file_counts": uploads.validate(files, groups),
         }
     )["clean_uploads"]
     if not stored.where(F.isnotnull(cleaning.fault())).isEmpty():

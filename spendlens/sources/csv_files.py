@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.sources.storage import Folder, materialize
 
-# The header names that a file of transactions must have.
-REQUIRED_HEADERS = ("date", "description", "amount", "category")
+# The header names that a card statement must have, and those that a file of transactions must.
+STATEMENT_HEADERS = ("date", "description", "amount")
+REQUIRED_HEADERS = (*STATEMENT_HEADERS, "category")
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and padding is part of the value.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -42,8 +46,8 @@ def read_csv(
     A file with another header fails the job, where Spark would by default mix its columns up;
     ``operators.uploads`` reads files of differing layouts. Without ``line_end`` it is detected.
     """
-    # With a null marker other than the empty text, only an unquoted empty field is read as null.
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue="\0")
+    # With a null marker that no field holds, only an unquoted empty field is read as null.
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
     return reader.csv(path, schema, lineSep=line_end)
 
 
@@ -62,3 +66,17 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
         for name, default in defaults.items()
     }
     return materialize(rows.withColumnRenamed("date", "txn_date").withColumns(ids))
+
+
+def read_as_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Read each ``*.csv`` file of a folder whole, as an upload with its ``path`` and a hash of that as id.
+
+    Files in a subfolder such as ``ledger_id=7`` belong to that ledger; without those, all are of ledger 0.
+    """
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.[cC][sS][vV]")
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        (F.col("ledger_id") if "ledger_id" in files.columns else F.lit(0)).cast("bigint").alias("ledger_id"),
+        "path",
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )

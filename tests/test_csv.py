@@ -103,8 +103,8 @@ def test_ingestion_quarantines_refused_files_and_stores_counts(spark, odd_book,
 
 def test_written_csv_reads_back_the_same(spark, tmp_path):
     draw = random.Random(5)
-    pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "🎁", "\ufeff"]
-    texts = [None, *["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(1000)]]
+    pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "🎁", "\ufeff", "\0"]
+    texts = [None, "\0", *["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(1000)]]
     moment = datetime(2025, 3, 9, 2, 30, 0, 123456)
     rows = small_table(spark, [(t, moment, t) for t in texts], "a string, at timestamp_ntz, b string")
     assert_same_rows(write_csv(rows, Folder(spark, tmp_path), "export"), rows)
