@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.text import null_if_blank
-from spendlens.vocabulary import DEFAULT_SPEND_TYPES, UNCATEGORIZED
+from spendlens.operators.grouping import salted_join, with_rank
+from spendlens.vocabulary import DEFAULT_SPEND_TYPES, UNCATEGORIZED, WHOLE_BOOK
 
-# Each category becomes a column, and a table cannot usefully have more columns than this.
-MAX_INDICATOR_COLUMNS = 10_000
+# The most indicator columns of one table. Further categories go to further tables.
+TABLE_WIDTH = 1_000
 
 _SATURDAY = 5
 
@@ -58,27 +59,37 @@ def enrich(transactions: DataFrame) -> DataFrame:
     return with_calendar(fill_spend_type(transactions))
 
 
-def category_vocabulary(transactions: DataFrame) -> list[str]:
-    """The distinct categories in code point order. Too many to be columns is an error."""
-    found = transactions.select("category").distinct().limit(MAX_INDICATOR_COLUMNS + 1).collect()
-    if len(found) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"over {MAX_INDICATOR_COLUMNS} categories cannot each become a column")
-    return sorted(row.category for row in found)
+def category_vocabulary(transactions: DataFrame) -> DataFrame:
+    """Each distinct ``category``, its ``place`` from 1 in code point order, and the number of ``places``."""
+    return with_rank(transactions.select("category").distinct(), WHOLE_BOOK, ["category"], "place", size="places")
 
 
-def one_hot(transactions: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add a 0/1 column ``cat_<category>`` per category of ``vocabulary`` and ``dow_<n>`` per weekday."""
+def column_groups(vocabulary: DataFrame) -> Iterator[list[str]]:
+    """The categories in order, cut into at least one group, each of which fits in one table.
+
+    Spark takes names that differ only in case for one column, so those go to different groups.
+    """
+    group = {}
+    for row in vocabulary.orderBy("place").toLocalIterator():
+        folded = row.category.upper().casefold()
+        if len(group) == TABLE_WIDTH or folded in group:
+            yield list(group.values())
+            group = {}
+        group[folded] = row.category
+    yield list(group.values())
+
+
+def category_columns(categories: Sequence[str]) -> list[Column]:
+    """A 0/1 column ``cat_<category>`` for each of ``categories``."""
     category = F.col("category")
-    flags = [(category == value).cast("int").alias(f"cat_{value}") for value in vocabulary]
-    return transactions.select("*", *flags, *weekday_flags())
+    return [(category == value).cast("int").alias(f"cat_{value}") for value in categories]
 
 
-def category_flags(vocabulary: Sequence[str]) -> Column:
-    """The category columns of ``one_hot`` as one array."""
-    place = F.array_position(F.lit(list(vocabulary)).cast("array<string>"), F.col("category"))
-    others = F.array_repeat(F.lit(0), len(vocabulary) - 1)
-    known = F.when(place > 0, F.array_insert(others, place.cast("int"), 1))
-    return known.otherwise(F.array_repeat(F.lit(0), len(vocabulary)))
+def with_category_flags(transactions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``cat_flags``, an array with a 0 or 1 for each category of the ``vocabulary``."""
+    zeros = F.array_repeat(F.lit(0), (F.col("places") - 1).cast("int"))
+    placed = salted_join(transactions, vocabulary, ["category"], "txn_id")
+    return placed.withColumn("cat_flags", F.array_insert(zeros, F.col("place").cast("int"), 1)).drop("place", "places")
 
 
 def weekday_flags() -> list[Column]:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import cleaning, enrichment, monthly, statements, uploads
 from spendlens.operators.classification import RuleList, classify
+from spendlens.sources.csv_files import REQUIRED_HEADERS, read_as_uploads
+from spendlens.sources.storage import Folder, materialize
 from spendlens.sources.tables import ISSUER_TABLES, read_table
+from spendlens.vocabulary import TYPED_LISTING_COLUMNS
+
+log = logging.getLogger(__name__)
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -28,6 +35,26 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(raw_ledger(spark, data_dir))
 
 
+def report_row_counts(output: Folder, counts: Mapping[str, int]) -> None:
+    """Keep the ``cleaning.row_counts`` of a run beside its tables, and warn if any row was dropped."""
+    output.report("row_counts", counts)
+    if counts.get("invalid_rows") or counts.get("duplicate_rows"):
+        log.warning(
+            "Warning: of %(raw_rows)d rows, %(invalid_rows)d were dropped for an unreadable date or amount "
+            "or a missing category, and %(duplicate_rows)d as duplicates",
+            counts,
+        )
+
+
+def audited(raw: DataFrame, output: Folder) -> tuple[DataFrame, DataFrame]:
+    """From one pass, each ledger's invalid, duplicate and clean row counts, and the filled transactions."""
+    counts = Observation()
+    groups = materialize(cleaning.group_copies(raw).observe(counts, *cleaning.row_counts()))
+    report_row_counts(output, counts.get)
+    transactions = enrichment.fill_spend_type(cleaning.kept_rows(groups)).select(*TYPED_LISTING_COLUMNS)
+    return groups.groupBy("ledger_id").agg(*cleaning.row_counts()).drop("raw_rows"), transactions
+
+
 def filled_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean transactions with their spend types filled."""
     return enrichment.fill_spend_type(clean_ledger(spark, data_dir))
@@ -69,6 +96,9 @@ def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(lines_to_classify(spark, data_dir), rule_list(spark, data_dir))
 
 
-def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded CSV files, checked and split into records."""
-    return uploads.parse_files(read_table(spark, data_dir, "upload_files"))
+def uploaded_files(
+    spark: SparkSession, data_dir: str | None, csv_dir: str | None = None, required: Sequence[str] = REQUIRED_HEADERS
+) -> DataFrame:
+    """The uploaded CSV files, or else those in ``csv_dir``, checked and split into records."""
+    files = read_as_uploads(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "upload_files")
+    return uploads.parse_files(files, required)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import parse_amount, parse_timestamp
 from spendlens.operators import cleaning, enrichment, profiling
-from spendlens.plans.inputs import clean_ledger, filled_ledger, raw_ledger
+from spendlens.plans.inputs import clean_ledger, filled_ledger, raw_ledger, report_row_counts
 from spendlens.sources.storage import materialize, output_folder
 
 DATE_FORMATS = ("yyyy-M-d", "yyyy-M-d HH:mm:ss", "M/d/yyyy")
@@ -22,7 +22,7 @@ def clean_transactions(
     """Store the ledger typed, validated and without repeated rows, and report the row counts."""
     output, counts = output_folder(spark, output_dir, "clean_transactions"), Observation()
     stored = output.write("clean_ledger", cleaning.clean(raw_ledger(spark, data_dir), counts=counts))
-    output.report("row_counts", counts.get)
+    report_row_counts(output, counts.get)
     return stored
 
 
@@ -107,18 +107,25 @@ def backfill_spend_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode each transaction's category and weekday as 0/1 indicators, keeping every level.
 
-    The stored table has a column per category. The result has them as one array, so that its schema
-    does not depend on the data.
+    The stored table has a column per category. If they do not fit in one, ``encoded_ledger_2`` and so on
+    hold the others by ``txn_id``. The result has them as one array, so its schema does not depend on the data.
     """
+    output = output_folder(spark, output_dir, "one_hot")
     transactions = materialize(clean_ledger(spark, data_dir))
-    vocabulary = enrichment.category_vocabulary(transactions)
-    encoded = enrichment.one_hot(enrichment.enrich(transactions), vocabulary)
-    output_folder(spark, output_dir, "one_hot").write("encoded_ledger", encoded)
-    return transactions.select(
+    vocabulary = materialize(enrichment.category_vocabulary(transactions))
+    for number, categories in enumerate(enrichment.column_groups(vocabulary), start=1):
+        flags = enrichment.category_columns(categories)
+        if number == 1:
+            encoded = enrichment.enrich(transactions).select("*", *flags, *enrichment.weekday_flags())
+            output.write("encoded_ledger", encoded)
+        else:
+            output.write(f"encoded_ledger_{number}", transactions.select("txn_id", *flags))
+    output.report("encoded_tables", {"tables": number})
+    return enrichment.with_category_flags(transactions, vocabulary).select(
         "txn_id",
         "ledger_id",
         "category",
         F.concat(F.lit("cat_"), "category").alias("cat_column"),
-        enrichment.category_flags(vocabulary).alias("cat_flags"),
+        "cat_flags",
         *enrichment.weekday_flags(),
     )

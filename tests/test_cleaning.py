@@ -3,12 +3,15 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spendlens.operators import cleaning, enrichment
 from spendlens.plans import inputs, ledger
 from spendlens.sources.storage import small_table
+from spendlens.streaming import metrics
 from tests.support import (
     assert_same_rows,
     column,
@@ -119,7 +122,30 @@ def test_one_hot_stores_a_column_per_category(spark, tmp_path):
     assert column(written, "dow_6") == [0, 0, 1]
 
 
-def test_too_many_categories_for_columns_fail_instead_of_being_dropped(spark, monkeypatch):
-    monkeypatch.setattr(enrichment, "MAX_INDICATOR_COLUMNS", 1)
-    with pytest.raises(ValueError, match="categories"):
-        enrichment.category_vocabulary(transactions(spark, {}, {"category": "Gas"}))
+def test_categories_that_do_not_fit_one_table_go_to_further_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(enrichment, "TABLE_WIDTH", 3)
+    labels = ["A", "B", "C", "Kids", "\N{KELVIN SIGN}ids"]
+    data = write_tables(tmp_path, ledger_txns=raw_rows(*[{"category": label} for label in labels]))
+    encoded = ledger.one_hot(spark, data, tmp_path / "out")
+    assert column(encoded, "cat_flags") == [[int(row == place) for place in range(5)] for row in range(5)]
+    assert reported(tmp_path / "out" / "encoded_tables") == {"tables": 3}
+    assert column(stored(spark, tmp_path / "out" / "encoded_ledger_2"), "cat_Kids") == [0, 0, 0, 1, 0]
+    assert column(stored(spark, tmp_path / "out" / "encoded_ledger_3"), f"cat_{labels[4]}") == [0, 0, 0, 0, 1]
+
+
+def test_the_number_of_categories_has_no_limit(spark):
+    rows = spark.range(10_001).select(F.col("id").alias("txn_id"), F.format_string("C%05d", "id").alias("category"))
+    vocabulary = enrichment.category_vocabulary(rows)
+    assert [len(group) for group in enrichment.column_groups(vocabulary)] == [1000] * 10 + [1]
+    flagged = enrichment.with_category_flags(rows, vocabulary)
+    assert flagged.where("size(cat_flags) = 10001 AND array_position(cat_flags, 1) = txn_id + 1").count() == 10_001
+
+
+@pytest.mark.parametrize("absent", ["amount", "ledger_id", "loaded_at"])
+def test_a_column_that_only_a_later_file_lacks_fails_a_job_and_a_stream(spark, tmp_path, absent):
+    data, table = write_tables(tmp_path, ledger_txns=DIRTY), tmp_path / "ledger_txns.parquet"
+    pq.write_table(pq.read_table(table).drop_columns(absent), table / "part-1.parquet")
+    with pytest.raises(ValueError, match=f"part-1.parquet lacks the required columns: {absent}"):
+        ledger.clean_transactions(spark, data)
+    with pytest.raises(StreamingQueryException, match=f"lacks the required columns: {absent}"):
+        metrics.stream_monthly_features(spark, data)
