@@ -66,32 +66,40 @@ def dedup_overlaps(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def reconcile(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per ledger, account and month: the purchases that both sides hold, or only one of them."""
+def reconcile(lines: DataFrame, ledger: DataFrame, issuers: Sequence[str]) -> DataFrame:
+    """Per ledger, account and month: the purchases that both sides hold, or only one of them.
+
+    ``lines`` are the unparsed lines of the ``issuers``. Of a purchase, ``dedup_overlaps`` would keep as
+    many lines as an issuer's fullest statement holds, so that number is taken without listing them.
+    """
+    readable = drop_invalid(parse_fields(lines, verbatim=["issuer"]), _REQUIRED)
+    by_statement = readable.groupBy(*PURCHASE, "issuer", "statement_id").count()
+    fullest = [F.max(F.when(F.col("issuer") == issuer, F.col("count")).otherwise(0)) for issuer in issuers]
+    purchases = (
+        by_statement.unionByName(ledger.select(*PURCHASE), allowMissingColumns=True)
+        .groupBy(*PURCHASE)
+        .agg(sum(fullest).alias("on_statements"), F.count_if(F.isnull("issuer")).alias("in_ledger"))
+    )
     matched = F.least("on_statements", "in_ledger")
     kinds = {
         "matched": matched,
         "statement_only": F.col("on_statements") - matched,
         "ledger_only": F.col("in_ledger") - matched,
     }
-    return (
-        _purchase_counts(lines, ledger)
-        .groupBy("ledger_id", "account", year_month())
-        .agg(
-            *[F.sum(rows).alias(f"{kind}_rows") for kind, rows in kinds.items()],
-            *[F.sum(rows * F.col("amount")).alias(f"{kind}_amount") for kind, rows in kinds.items()],
-        )
+    return purchases.groupBy("ledger_id", "account", year_month()).agg(
+        *[F.sum(rows).alias(f"{kind}_rows") for kind, rows in kinds.items()],
+        *[F.sum(rows * F.col("amount")).alias(f"{kind}_amount") for kind, rows in kinds.items()],
     )
 
 
-def lines_to_add(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The statement lines that a ledger with ``origin`` and ``source_id`` columns still lacks.
+def lines_to_add(lines: DataFrame, ledger: DataFrame, issuers: Sequence[str]) -> DataFrame:
+    """The lines of the ``issuers`` that a ledger with ``origin`` and ``source_id`` columns still lacks.
 
     Where the ledger holds a purchase m times, the first m of its lines, by issuer and ``line_id``,
     are taken to be those. Lines that an earlier merge added come first, so none is added twice.
     """
     lacking = materialize(_purchase_counts(lines, ledger).where("on_statements > in_ledger"))
-    merged_before = ledger.where("origin != 'ledger'").select(
+    merged_before = ledger.where(F.col("origin").isin(*issuers)).select(
         F.col("origin").alias("issuer"),
         F.col("source_id").alias("line_id"),
         F.lit(True).alias("is_merged"),

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import sums_as_doubles
-from spendlens.operators import classification, rule_reports, statements
+from spendlens.operators import classification, cleaning, rule_reports, statements, uploads
 from spendlens.plans.inputs import (
     classified_lines,
     clean_ledger,
     lines_to_classify,
     rule_list,
     statement_lines,
+    uploaded_files,
 )
-from spendlens.sources.csv_files import write_csv
-from spendlens.sources.storage import output_folder
-from spendlens.sources.tables import read_table
+from spendlens.sources.csv_files import STATEMENT_HEADERS, write_csv
+from spendlens.sources.starter_rules import starter_rules
+from spendlens.sources.storage import Folder, materialize, output_folder, side_by_side
+from spendlens.sources.tables import ISSUER_TABLES, read_table
+from spendlens.vocabulary import UNCATEGORIZED, UNCLASSIFIED
 
 LINE_COLUMNS = ("issuer", "line_id", "ledger_id", "txn_date", "description", "amount", "account")
 
@@ -77,18 +83,27 @@ def categorize_statements(
     """Classify all statement lines and export them as CSV, with a breakdown and review lists."""
     output = output_folder(spark, output_dir, "categorize_statements")
     columns = (*_EXPORT_COLUMNS, "category", "spend_type")
-    classified = output.write("categorized", classified_lines(spark, data_dir).select(*columns))
-    write_csv(classified, output, "categorized_csv")
-    lists = output.write_all(
-        {
-            "classification_breakdown": sums_as_doubles(rule_reports.breakdown(classified)),
-            "unclassified_rows": classification.unclassified(classified).select(*LINE_COLUMNS),
-            "review_queue": classification.needing_review(classified).select(*_REVIEW_COLUMNS),
-        }
-    )
-    counts = {name: lists[name].count() for name in ("unclassified_rows", "review_queue")}
-    output.report("line_counts", {"total_rows": classified.count(), **counts})
-    return classified
+    return _export(classified_lines(spark, data_dir).select(*columns), LINE_COLUMNS, output)
+
+
+def classify_statement_files(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Classify statement CSV files, each read by its own header, and export them with review lists.
+
+    The files are the uploads, or those in ``csv_dir``, and need no category column; labels that they do
+    have are kept as ``given_category`` and ``given_spend_type``. Refused files are quarantined. Without a
+    ``data_dir`` the starter rules apply.
+    """
+    output = output_folder(spark, output_dir, "classify_statement_files")
+    rules = rule_list(spark, data_dir) if data_dir else classification.RuleList(starter_rules(spark))
+    files = materialize(uploaded_files(spark, data_dir, csv_dir, STATEMENT_HEADERS))
+    output.write("rejected_files", uploads.rejected_files(files))
+    given = [F.col(name).alias(f"given_{name}") for name in ("category", "spend_type")]
+    listed = ("file_id", "record_no", *LINE_COLUMNS[2:])
+    records = cleaning.mark_missing(uploads.raw_records(files))
+    records = records.select(*listed, "bank_ref", *given, *(["path"] if csv_dir else []))
+    return _export(classification.classify(records, rules, "record_no").drop("priority"), listed, output)
 
 
 def unclassified_rows(
@@ -140,8 +155,28 @@ def dedup_statement_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare card statements with the ledger per account and month, showing what either lacks."""
-    lines = dedup_statement_overlaps(spark, data_dir)
-    return sums_as_doubles(statements.reconcile(lines, clean_ledger(spark, data_dir)))
+    lines, ledger = statement_lines(spark, data_dir), clean_ledger(spark, data_dir)
+    return sums_as_doubles(statements.reconcile(lines, ledger, list(ISSUER_TABLES)))
+
+
+def _export(classified: DataFrame, listed: Sequence[str], output: Folder) -> DataFrame:
+    """Store classified lines as Parquet and CSV, with their counts, their breakdown and the review lists."""
+    counts = Observation()
+    counted = classified.observe(
+        counts,
+        F.count("*").alias("total_rows"),
+        F.count_if(F.col("category") == UNCLASSIFIED).alias("unclassified_rows"),
+        F.count_if(F.col("spend_type") == UNCATEGORIZED).alias("review_queue"),
+    )
+    stored = output.write("categorized", counted)
+    lists = {
+        "classification_breakdown": sums_as_doubles(rule_reports.breakdown(stored)),
+        "unclassified_rows": classification.unclassified(stored).select(*listed),
+        "review_queue": classification.needing_review(stored).select(*listed[:-1], "category", listed[-1]),
+    }
+    side_by_side(output.spark, lambda: write_csv(stored, output, "categorized_csv"), lambda: output.write_all(lists))
+    output.report("line_counts", counts.get)
+    return stored
 
 
 def _store_list(lines: DataFrame, output_dir: str | None, name: str) -> DataFrame:

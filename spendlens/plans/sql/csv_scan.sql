@@ -1,21 +1,3 @@
--- uses: parsed_uploads
-WITH records AS (
-    SELECT file_id, ledger_id, lines[1] AS names,
-        unnest(lines[2:]) AS written, unnest(range(1, len(lines)))::INT AS record_no
-    FROM parsed_uploads WHERE status = 'accepted'
-), present AS (
-    SELECT *, [
-        if(field IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None'), NULL, field)
-        FOR field IN written
-    ] AS fields
-    FROM records
-)
-SELECT file_id, record_no, ledger_id,
-    fields[list_position(names, 'date')] AS txn_date,
-    fields[list_position(names, 'description')] AS description,
-    fields[list_position(names, 'amount')] AS amount,
-    fields[list_position(names, 'category')] AS category,
-    fields[list_position(names, 'spend_type')] AS spend_type,
-    fields[list_position(names, 'account')] AS account,
-    fields[list_position(names, 'bank_ref')] AS bank_ref
-FROM present
+-- uses: parsed_uploads, statement_records
+SELECT * FROM statement_records
+WHERE file_id IN (SELECT file_id FROM parsed_uploads WHERE status = 'accepted')

@@ -1,6 +1,6 @@
 -- Every description with every rule pattern that matches it. DuckDB has neither lookahead nor a
 -- Unicode \b or \w, so these are spelt out, for alternatives that have them only at their ends.
--- uses: union_statements
+-- uses: union_statements, parsed_statements, statement_records, clean_transactions
 WITH alternatives AS (
     SELECT rule_pattern, unnest(string_split(rule_pattern, '|')) AS alternative
     FROM (
@@ -16,8 +16,13 @@ WITH alternatives AS (
             '^\\b', '(?:^|[^\\pL\\pN_])'), '\\b$', '(?:$|[^\\pL\\pN_])') AS pattern,
         split_part(pattern, '(?!', 1) AS wanted
     FROM alternatives
+), descriptions AS (
+    SELECT description FROM union_statements
+    UNION SELECT description FROM parsed_statements
+    UNION SELECT description FROM statement_records
+    UNION SELECT description FROM clean_transactions
 ), candidates AS MATERIALIZED (
-    SELECT * FROM (SELECT DISTINCT description, lower(description) AS lowered FROM union_statements)
+    SELECT * FROM (SELECT description, lower(description) AS lowered FROM descriptions)
     JOIN spelt_out ON contains(lowered, needed)
 )
 SELECT DISTINCT description, rule_pattern FROM candidates

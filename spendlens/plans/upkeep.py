@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import sum_or_zero, sums_as_doubles
 from spendlens.operators import cleaning, corrections, enrichment, monthly, statements, uploads
-from spendlens.operators.classification import classify
+from spendlens.operators.classification import classify, relabel
 from spendlens.operators.grouping import not_yet_in
 from spendlens.operators.summaries import spend_of_type
 from spendlens.plans import inputs
 from spendlens.sources.batches import AppendTable, KeyedTable
+from spendlens.sources.loads import LoadLog
 from spendlens.sources.storage import Folder, materialize, output_folder, small_table
-from spendlens.sources.tables import read_table
+from spendlens.sources.tables import ISSUER_TABLES, read_table
 from spendlens.vocabulary import AVOIDABLE, LEDGER_MONTH, NECESSARY, TRANSACTION_CONTENT
 
+_LEDGER_ROW = ("origin", "source_id")
+
 
 def merge_statements_into_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge classified card statements into the stored ledger, adding only purchases that it lacks.
 
-    Lines without a readable date or amount are set aside.
+    Lines without a readable date or amount are set aside. Ledger rows loaded since an earlier run are
+    merged in first, except those for whose purchase a statement line already stands.
     """
     output = output_folder(spark, output_dir, "merge_statements_into_ledger")
     rules = inputs.rule_list(spark, data_dir)
     originals = _opening_ledger(spark, data_dir)
     ledger = AppendTable(output / "merged_ledger", originals.schema)
-    ledger.start_with(originals)
+
+    def merge_new_rows() -> None:
+        as_lines = materialize(originals.withColumns({"issuer": F.col("origin"), "line_id": F.col("source_id")}))
+        ledger.append(ledger.next_batch(), statements.lines_to_add(as_lines, ledger.read(), ["ledger"]))
+
+    _follow_ledger(output / "merged_loads", data_dir, ledger, originals, merge_new_rows)
     lines = inputs.statement_lines(spark, data_dir)
     output.write("unreadable_lines", statements.unreadable_lines(lines))
 
@@ -52,13 +61,23 @@ def append_uploaded_batches(
     """Append the uploads that are not yet done to the stored ledger, skipping rows that it holds.
 
     Files count as done only after their rows are stored, so a stopped run is simply repeated. Rows
-    are compared by the spend type they came with, which is stored as ``given_spend_type``.
+    are compared by the spend type they came with, which is stored as ``given_spend_type``. Ledger
+    rows loaded since an earlier run are appended first, in the same way.
     """
     output = output_folder(spark, output_dir, "append_uploaded_batches")
     originals = _with_origin(inputs.clean_ledger(spark, data_dir), F.lit(0).alias("record_no"))
     ledger = AppendTable(output / "appended_ledger", _filled(originals).schema)
-    ledger.start_with(_filled(originals))
     done = AppendTable(output / "done_files", "file_id bigint, status string")
+
+    def append_new_rows() -> None:
+        batch = done.next_batch()
+        ledger.append(batch, _filled(not_yet_in(originals, held_before(batch), TRANSACTION_CONTENT)))
+        done.append(batch, small_table(spark, [], done.schema))
+
+    def held_before(batch: int) -> DataFrame:
+        return ledger.read(before=batch).withColumn("spend_type", F.col("given_spend_type"))
+
+    _follow_ledger(output / "appended_loads", data_dir, ledger, _filled(originals), append_new_rows)
     batch = done.next_batch()
 
     pending = read_table(spark, data_dir, "upload_files").join(done.read(), "file_id", "left_anti")
@@ -70,8 +89,7 @@ def append_uploaded_batches(
         .groupBy(*TRANSACTION_CONTENT)
         .agg(F.min(F.struct("received_at", "file_id", "record_no")).alias("first"))
     )
-    held = ledger.read(before=batch).withColumn("spend_type", F.col("given_spend_type"))
-    new_rows = not_yet_in(first_copies, held, TRANSACTION_CONTENT).select(
+    new_rows = not_yet_in(first_copies, held_before(batch), TRANSACTION_CONTENT).select(
         F.lit("upload").alias("origin"),
         F.col("first.file_id").alias("source_id"),
         "first.record_no",
@@ -92,7 +110,7 @@ def apply_review_decisions(
     A decision always applies to the row's original values, so applying it again changes nothing.
     """
     output = output_folder(spark, output_dir, "apply_review_decisions")
-    ledger, originals = open_reviewed_ledger(output, inputs.filled_ledger(spark, data_dir))
+    ledger, originals = open_reviewed_ledger(output, data_dir)
     decisions = read_table(spark, data_dir, "review_decisions")
     changes = corrections.decided_rows(originals, corrections.winning_decisions(decisions))
     ledger.upsert(ledger.changes.next_batch(), changes)
@@ -100,11 +118,23 @@ def apply_review_decisions(
     return ledger.read()
 
 
-def open_reviewed_ledger(output: Folder, transactions: DataFrame) -> tuple[KeyedTable, DataFrame]:
-    """The stored ledger that corrections apply to, and the rows that it started with."""
+def open_reviewed_ledger(output: Folder, data_dir: str) -> tuple[KeyedTable, DataFrame]:
+    """The stored ledger that corrections apply to, and its rows as they were before any.
+
+    If rows were loaded since an earlier run, it gets a new snapshot with all decisions so far applied.
+    """
+    transactions = inputs.filled_ledger(output.spark, data_dir)
     undecided = transactions.withColumn("decision_id", F.lit(None).cast("bigint"))
     ledger = KeyedTable(output / "reviewed_ledger", ["txn_id"], undecided.schema)
-    return ledger, ledger.snapshots.start_with(undecided).drop("decision_id")
+
+    def take_new_rows() -> None:
+        winners = corrections.winning_decisions(read_table(output.spark, data_dir, "review_decisions"))
+        ledger.replace(corrections.apply_decisions(output.write("undecided_ledger", transactions), winners))
+
+    _follow_ledger(output / "reviewed_loads", data_dir, ledger.snapshots, undecided, take_new_rows)
+    if output.current_version("undecided_ledger"):
+        return ledger, output.read("undecided_ledger")
+    return ledger, ledger.snapshots.read(before=0).drop("decision_id")
 
 
 def refresh_monthly_features(
@@ -132,29 +162,23 @@ def refresh_monthly_features(
 
 
 def update_monthly_table(output: Folder, raw: DataFrame, until: datetime | None = None) -> KeyedTable:
-    """Add the rows loaded since the last run, and before ``until``, to the stored monthly features.
+    """Add the rows that no run has read, if loaded before ``until``, to the stored monthly features.
 
-    Only those rows are parsed and only the months they change are written. The clean rows are kept,
-    so that a repeat is recognised in any later run. How far the ledger has been read is recorded
-    last, so a stopped run is simply repeated.
+    Only their load days are parsed and only the months they change are written. The clean rows are
+    kept, so that a repeat, or a row that is read again, is recognised in any later run.
     """
-    progress = AppendTable(output / "progress", "read_until timestamp_ntz")
-    batch, loaded_at = progress.next_batch(), F.col("loaded_at")
-    since = progress.read_batches([batch - 1]).first().read_until if batch else datetime.min
-    unread = raw.where(loaded_at >= inputs.wall_clock(since)) if batch else raw
-    if until is None:
-        newest = unread.agg(F.max(loaded_at)).first()[0]
-        until = newest + timedelta(microseconds=1) if newest else since
-
-    loaded = cleaning.clean(unread.where(loaded_at < inputs.wall_clock(until)))
+    if until is not None:
+        raw = raw.where(F.col("loaded_at") < inputs.wall_clock(until))
+    progress = LoadLog(output / "progress", raw)
+    batch, loaded = progress.batch, cleaning.clean(progress.unread())
     months = KeyedTable(output / "monthly_features", LEDGER_MONTH, _by_month(loaded).schema)
-    if until > since:
+    if progress.grown_days or not batch:
         counted = AppendTable(output / "counted_rows", loaded.schema)
         unseen = not_yet_in(loaded, counted.read(before=batch), TRANSACTION_CONTENT) if batch else loaded
         additions = _by_month(counted.append(batch, unseen))
         current = months.read(before=batch, among=additions.select(*LEDGER_MONTH))
         months.upsert(batch, monthly.add_up_months(current.unionByName(additions)))
-        progress.append(batch, small_table(output.spark, [(until,)], progress.schema))
+        progress.record()
     return months
 
 
@@ -165,19 +189,66 @@ def month_end_close(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``output_dir``. The totals are published only after they are found to add up to the ledger.
     """
     output = output_folder(spark, output_dir, "month_end_close")
-    lines = output.write_once("classified_lines", lambda: inputs.classified_lines(spark, data_dir))
-    opening = output.write_once("opening_ledger", lambda: _opening_ledger(spark, data_dir))
+    closed = output.write_once("closed_ledger", lambda: _closed_ledger(output, data_dir))
+    return output.write_once("monthly_totals", lambda: sums_as_doubles(_checked_totals(closed)))
 
-    def merge_and_correct() -> DataFrame:
-        # Statements meet the ledger as it was before the removals, so they bring no removed row back.
-        added = _missing_purchases(lines, opening, ["category", "spend_type"]).select(opening.columns)
-        winners = corrections.winning_decisions(read_table(spark, data_dir, "review_decisions"))
-        by_id = opening.withColumn("txn_id", F.col("source_id"))
-        corrected = corrections.apply_decisions(by_id, winners).drop("txn_id")
-        return corrected.unionByName(added, allowMissingColumns=True)
 
-    closed = output.write_once("closed_ledger", merge_and_correct)
-    return output.write_once("monthly_totals", lambda: sums_as_doubles(_checked_totals(closed)))
+def apply_rule_change(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: str = "catalog_rules"
+) -> DataFrame:
+    """Roll a new rule list out over the stored ledger, and restate the months whose labels change.
+
+    The ledger is that of ``month_end_close``, so each change takes a new ``output_dir``. Manual fixes and
+    households' own labels are spared. Rows are always relabelled from the ledger as it was first stored,
+    so a repeated or resumed run leaves the same ``relabelled_ledger`` and ``restated_totals``.
+    """
+    output = output_folder(spark, output_dir, "apply_rule_change")
+    old, new = inputs.rule_list(spark, data_dir), inputs.rule_list(spark, data_dir, rules)
+    ledger = _started(output / "relabelled_ledger", _LEDGER_ROW, lambda: _closed_ledger(output, data_dir))
+    before = ledger.read(before=0)
+    totals = _started(output / "restated_totals", LEDGER_MONTH, lambda: sums_as_doubles(_checked_totals(before)))
+
+    decided = output.write("label_changes", relabel(before, old, new, F.isnotnull("decision_id"), "source_id"))
+    changed = ledger.upsert(0, decided.where("status = 'relabelled'"))
+    months = changed.select("ledger_id", monthly.year_month()).distinct()
+    affected = decided.select("*", monthly.year_month()).join(months, list(LEDGER_MONTH), "left_semi")
+    totals.upsert(0, sums_as_doubles(_monthly_totals(affected)))
+    labels = ("old_category", "old_spend_type", "category", "spend_type")
+    return decided.select(*_LEDGER_ROW, "ledger_id", "txn_date", "description", "amount", *labels, "status")
+
+
+def _started(folder: Folder, key: Sequence[str], build: Callable[[], DataFrame]) -> KeyedTable:
+    """The keyed table in ``folder``, begun with the rows that ``build`` gives unless an earlier run began it."""
+    stored = KeyedTable(folder, key).snapshots
+    rows = stored.read(before=0) if stored.batches() else build()
+    table = KeyedTable(folder, key, rows.schema)
+    table.snapshots.start_with(rows)
+    return table
+
+
+def _follow_ledger(
+    log: Folder, data_dir: str, table: AppendTable, rows: DataFrame, take_new_rows: Callable[[], None]
+) -> None:
+    """Start ``table`` with ``rows``, or on a later run ``take_new_rows`` if the raw ledger has any."""
+    loads = LoadLog(log, inputs.raw_ledger(log.spark, data_dir))
+    if not table.batches():
+        table.start_with(rows)
+    elif loads.grown_days:
+        take_new_rows()
+    if loads.grown_days:
+        loads.record()
+
+
+def _closed_ledger(output: Folder, data_dir: str) -> DataFrame:
+    spark = output.spark
+    lines = output.write_once("classified_lines", lambda: inputs.classified_lines(spark, data_dir))
+    opening = output.write_once("opening_ledger", lambda: _opening_ledger(spark, data_dir))
+    # Statements meet the ledger as it was before the removals, so they bring no removed row back.
+    added = _missing_purchases(lines, opening, ["category", "spend_type"]).select(opening.columns)
+    winners = corrections.winning_decisions(read_table(spark, data_dir, "review_decisions"))
+    by_id = opening.withColumn("txn_id", F.col("source_id"))
+    corrected = corrections.apply_decisions(by_id, winners).drop("txn_id")
+    return corrected.unionByName(added, allowMissingColumns=True)
 
 
 def _with_origin(transactions: DataFrame, *extra: Column) -> DataFrame:
@@ -199,21 +270,23 @@ def _by_month(transactions: DataFrame) -> DataFrame:
 
 def _missing_purchases(lines: DataFrame, ledger: DataFrame, carry: Sequence[str]) -> DataFrame:
     """The lines that the ledger lacks, with the ``origin`` and ``source_id`` they get there."""
-    added = statements.lines_to_add(materialize(statements.dedup_overlaps(lines, carry)), ledger)
+    added = statements.lines_to_add(materialize(statements.dedup_overlaps(lines, carry)), ledger, list(ISSUER_TABLES))
     return added.withColumns({"origin": F.col("issuer"), "source_id": F.col("line_id")})
 
 
-def _checked_totals(ledger: DataFrame) -> DataFrame:
-    totals = materialize(
-        ledger.groupBy("ledger_id", monthly.year_month()).agg(
-            F.sum("amount").alias("total_spend"),
-            F.count("*").alias("num_transactions"),
-            spend_of_type(AVOIDABLE).alias("avoidable_spend"),
-            spend_of_type(NECESSARY).alias("necessary_spend"),
-            F.count_if(F.col("origin") != "ledger").alias("added_rows"),
-            F.count("decision_id").alias("fixed_rows"),
-        )
+def _monthly_totals(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("ledger_id", monthly.year_month()).agg(
+        F.sum("amount").alias("total_spend"),
+        F.count("*").alias("num_transactions"),
+        spend_of_type(AVOIDABLE).alias("avoidable_spend"),
+        spend_of_type(NECESSARY).alias("necessary_spend"),
+        F.count_if(F.col("origin") != "ledger").alias("added_rows"),
+        F.count("decision_id").alias("fixed_rows"),
     )
+
+
+def _checked_totals(ledger: DataFrame) -> DataFrame:
+    totals = materialize(_monthly_totals(ledger))
     published = tuple(totals.agg(sum_or_zero("total_spend"), sum_or_zero("num_transactions")).first())
     expected = tuple(ledger.agg(sum_or_zero("amount"), F.count("*")).first())
     if published != expected:

@@ -96,6 +96,10 @@ class KeyedTable:
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         return self.changes.append(batch, marked).drop(DELETED)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's content as of its latest batch. Later batches apply on top."""
+        self.snapshots.append(self.changes.next_batch() - 1, rows)
+
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the batch ``before``.
 

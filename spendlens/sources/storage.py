@@ -16,7 +16,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -52,13 +53,9 @@ class Folder:
         return _write_parquet(rows, self.next_version(name), partition_by)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store independent tables side by side, so that one's last tasks do not idle the rest."""
-        with ThreadPoolExecutor(max_workers=max(len(tables), 1)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.write), name, rows)
-                for name, rows in tables.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
+        """Store independent tables ``side_by_side``."""
+        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self.spark, *writes)))
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A restartable stage: build and store the table unless an earlier run finished it."""
@@ -142,6 +139,13 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return folder
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's last tasks do not idle the rest, and give their results."""
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
 

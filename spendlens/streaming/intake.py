@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.numeric import sums_as_doubles
 from spendlens.operators import classification, cleaning, corrections, statements, uploads
 from spendlens.plans.cards import LINE_COLUMNS
-from spendlens.plans.inputs import filled_ledger, rule_list
+from spendlens.plans.inputs import rule_list
 from spendlens.plans.upkeep import open_reviewed_ledger
 from spendlens.sources.batches import AppendTable, KeyedTable
 from spendlens.sources.storage import materialize, output_folder
@@ -88,7 +88,7 @@ def stream_review_decisions(
     newer fix brings a removed row back and an older decision changes nothing.
     """
     output = output_folder(spark, output_dir, "stream_review_decisions")
-    ledger, originals = open_reviewed_ledger(output, filled_ledger(spark, data_dir))
+    ledger, originals = open_reviewed_ledger(output, data_dir)
     decisions = stream_table(spark, data_dir, "review_decisions", pace.files_per_batch)
 
     def store(batch: int, winners: DataFrame) -> None:

@@ -4,9 +4,13 @@ from datetime import datetime
 
 import pytest
 
-from spendlens.plans import upkeep
+from spendlens.plans import inputs, upkeep
+from spendlens.sources.batches import KeyedTable
+from spendlens.sources.storage import Folder
+from tests.odd_tables import rule_rows
 from tests.support import (
     assert_same_rows,
+    column,
     deliver,
     files_in,
     raw_rows,
@@ -86,3 +90,60 @@ def test_decisions_that_cannot_apply_are_listed_once(spark, tmp_path):
         (2, "no_such_row"),
         (3, "no_such_row"),
     ]
+
+
+def test_the_rest_of_a_load_and_a_delayed_older_one_are_read_by_the_next_run(spark, tmp_path):
+    rows = raw_rows({"amount": "3"}, {"amount": "4"}, {"amount": "3"}, {"loaded_at": datetime(2025, 1, 9)})
+    data, output = write_tables(tmp_path / "in"), Folder(spark, tmp_path / "out")
+    for delivered, total in (rows[:1], 3), (rows[1:3], 7), (rows[3:], 17), ([], 17):
+        deliver(data, "ledger_txns", delivered)
+        months = upkeep.update_monthly_table(output, inputs.raw_ledger(spark, data))
+        assert months.read().first().total_spend == total
+    assert months.changes.batches() == [0, 1, 2]
+
+
+def test_ledger_rows_loaded_between_two_merges_are_added_unless_a_line_stands_for_them(spark, tmp_path):
+    rows = raw_rows({"amount": "1"}, {"amount": "2"}, {"amount": "3"})
+    line = rows[1] | {"line_id": 7, "statement_id": 1, "received_at": datetime(2025, 2, 1)}
+    data, output = write_tables(tmp_path / "in", ledger_txns=rows[:1], card_a_lines=[line]), tmp_path / "out"
+    upkeep.merge_statements_into_ledger(spark, data, output)
+    deliver(data, "ledger_txns", rows[1:])
+    merged = rows_of(upkeep.merge_statements_into_ledger(spark, data, output))
+    assert sorted((row["amount"], row["origin"]) for row in merged) == [(1, "ledger"), (2, "a"), (3, "ledger")]
+
+
+def test_ledger_rows_loaded_between_two_runs_are_appended_and_corrected(spark, tmp_path):
+    rows = raw_rows(*[{"amount": str(number)} for number in range(4)])
+    moments = dict.fromkeys(["decided_at", "received_at"], datetime(2025, 3, 1))
+    decisions = [
+        {"decision_id": 1, "txn_id": 1, "decision": "remove", **moments},
+        {"decision_id": 2, "txn_id": 4, "decision": "fix", "category": "gas", **moments},
+    ]
+    data = write_tables(tmp_path / "in", review_decisions=decisions)
+    for delivered in rows[:2], rows[2:]:
+        deliver(data, "ledger_txns", delivered)
+        reviewed = upkeep.apply_review_decisions(spark, data, tmp_path / "out")
+        appended = upkeep.append_uploaded_batches(spark, data, tmp_path / "out")
+    assert column(reviewed, "txn_id") == [2, 3, 4] and column(reviewed, "category") == ["Food", "Food", "Gas"]
+    assert column(appended, "amount", by="source_id") == [0, 1, 2, 3]
+
+
+def test_a_rule_change_restates_the_stored_ledger_and_totals_also_after_a_stop(spark, tmp_path):
+    ruled = {"description": "ACME", "category": "Groceries"}
+    rows = raw_rows(ruled, ruled | {"amount": "20"}, {"description": "ACME"}, ruled | {"description": "OLD ACME"})
+    fix = {"decision_id": 1, "txn_id": 2, "decision": "fix", "decided_at": datetime(2025, 3, 1)}
+    data = write_tables(
+        tmp_path / "in",
+        ledger_txns=rows,
+        review_decisions=[fix],
+        merchant_rules=rule_rows([("ACME", "Groceries", "Necessary")]),
+        catalog_rules=rule_rows([("^ACME", "Shopping", "Avoidable")]),
+    )
+    with stopping_at("restated_totals/changes/batch=0"):
+        upkeep.apply_rule_change(spark, data, tmp_path)
+    changes = upkeep.apply_rule_change(spark, data, tmp_path)
+    assert column(changes, "status", by="source_id") == ["relabelled", "fixed", "own", "unchanged"]
+    ledger = KeyedTable(Folder(spark, tmp_path / "relabelled_ledger"), ["origin", "source_id"]).read()
+    assert column(ledger, "category", by="source_id") == ["Shopping", "Groceries", "Food", "Groceries"]
+    totals = KeyedTable(Folder(spark, tmp_path / "restated_totals"), ["ledger_id", "year_month"]).read()
+    assert totals.select("total_spend", "avoidable_spend", "necessary_spend").collect() == [(50, 10, 40)]
