@@ -5,18 +5,32 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs import all_jobs
 from spendlens.operators.anomalies import DEFAULT_THRESHOLD
 from spendlens.operators.cleaning import read_dates_as
-from spendlens.plans.analysis import COMMANDS, execute
+from spendlens.plans.analysis import COMMANDS, Options, execute
 from spendlens.plans.inputs import raw_ledger
 from spendlens.session import build_session
 from spendlens.sources.csv_files import read_ledger_csv
-from spendlens.sources.storage import Folder, output_folder
+from spendlens.sources.storage import output_folder
+
+# The flag of each setting, by the name that the jobs' parameters give it.
+_FLAGS = {
+    "threshold": "--threshold",
+    "formats": "--date-format",
+    "model_dir": "--model",
+    "max_depth": "--max-depth",
+    "drop_partial": "--keep-last-month",
+    "csv_dir": "--csv",
+    "rules": "--rules",
+}
+_OPTIONS = {field.name for field in fields(Options)}
+_COMMAND_SETTINGS = {"threshold", "formats", *_OPTIONS}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -30,58 +44,67 @@ def main(argv: Sequence[str] | None = None) -> int:
     if not args.commands and not args.job:
         parser.print_help()
         return 0
-    if not args.data:
-        parser.error("--data is required")
     if args.job and args.job not in jobs:
         parser.error(f"there is no job {args.job}; see --list-jobs")
+    if not args.data and (args.commands or not args.csv_dir):
+        parser.error("--data is required")
+    given = {name: value for name in _FLAGS if (value := getattr(args, name)) is not None}
+    for_job = _settings_of(jobs[args.job]) if args.job else set()
+    if unused := given.keys() - for_job - (_COMMAND_SETTINGS if args.commands else set()):
+        parser.error(f"{', '.join(_FLAGS[name] for name in sorted(unused))} would have no effect here")
+    options = Options(**{name: given[name] for name in given.keys() & _OPTIONS})
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     output = output_folder(spark, args.output, args.job or "commands")
     if args.job:
-        job = jobs[args.job]
-        stores_tables = "output_dir" in inspect.signature(job).parameters
-        result = job(spark, args.data, output.path) if stores_tables else job(spark, args.data)
-        stored = (output / "results").write(args.job, result)
+        job, offered = jobs[args.job], {**given, "output_dir": output.path, "options": options}
+        wanted = offered.keys() & inspect.signature(job).parameters.keys()
+        stored = (output / "results").write(args.job, job(spark, args.data, **{name: offered[name] for name in wanted}))
         if args.show:
             _show(args.job, stored, args.show)
     if args.commands:
-        model_folder = Folder(spark, args.model) if args.model else output / "model"
         raw = _read_ledger(spark, args.data)
-        if args.date_format:
-            raw = read_dates_as(raw, args.date_format)
-        steps = execute(args.commands, raw, model_folder, output, args.threshold)
+        if args.formats:
+            raw = read_dates_as(raw, args.formats)
+        steps = execute(args.commands, raw, output, options, given.get("threshold", DEFAULT_THRESHOLD))
         steps.show(truncate=False)
         for step in steps.collect() if args.show else []:
             _show(step.output_name, (output / step.command).read(step.output_name), args.show)
     return 0
 
 
+def _settings_of(job: Callable) -> set[str]:
+    parameters = set(inspect.signature(job).parameters)
+    return parameters | _OPTIONS if "options" in parameters else parameters
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("spendlens", description="Spending analytics on Apache Spark.")
     parser.add_argument("--show", type=int, metavar="N", help="print the first N rows of each result")
     places = parser.add_argument_group("locations")
     places.add_argument("--data", help="folder of input tables; commands also take *.csv exports")
     places.add_argument("--output", help="folder for results (default: under spark.checkpoint.dir)")
-    places.add_argument("--model", help="folder of the saved forecaster (default: OUTPUT/model)")
 
     commands = parser.add_argument_group("commands", "any mix of them, run in the order listed")
     for name, purpose in COMMANDS.items():
         commands.add_argument(
             f"--{name}", dest="commands", action="append_const", const=name, help=purpose
         )
-    commands.add_argument(
-        "--threshold",
-        type=float,
-        default=DEFAULT_THRESHOLD,
-        help="the z-score that --anomalies must exceed (default: %(default)s)",
-    )
-    commands.add_argument(
-        "--date-format",
-        action="append",
-        help="a way that dates are written, such as M/d/yyyy; may be repeated (default: yyyy-M-d)",
-    )
+
+    settings = parser.add_argument_group("settings", "for commands and jobs; one that would be ignored is refused")
+
+    def add_setting(name: str, purpose: str, **how) -> None:
+        settings.add_argument(_FLAGS[name], dest=name, help=purpose, **how)
+
+    add_setting("threshold", f"the z-score that an anomaly must exceed (default: {DEFAULT_THRESHOLD})", type=float)
+    add_setting("formats", "how dates are written, such as M/d/yyyy; repeatable (default: yyyy-M-d)", action="append")
+    add_setting("model_dir", "folder of the saved forecaster (default: OUTPUT/model)")
+    add_setting("max_depth", "depth of the forest's trees (default: 10, or 30 for one ledger)", type=int)
+    add_setting("drop_partial", "count a latest month that looks cut off", action="store_const", const=False)
+    add_setting("csv_dir", "folder of CSV files for classify_statement_files or analyze_csv_exports")
+    add_setting("rules", "name of the rule table for classify_merchants or apply_rule_change")
 
     jobs = parser.add_argument_group("jobs")
     jobs.add_argument("--job", help="run one job and store its result in OUTPUT/results/JOB")

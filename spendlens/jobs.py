@@ -20,6 +20,7 @@ _JOB_MODULES = (
     "plans.upkeep",
     "plans.forecasting",
     "plans.reports",
+    "plans.exports",
     "streaming.intake",
     "streaming.metrics",
     "streaming.alerts",

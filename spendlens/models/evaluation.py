@@ -9,7 +9,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendlens.functions.numeric import round_half_even
+from spendlens.functions.numeric import round_half_even, sum_or_zero
+from spendlens.models.forest import fit_forest
+from spendlens.models.linear import fit_linear
 from spendlens.operators.features import LABEL
 from spendlens.operators.monthly import latest_month
 from spendlens.sources.storage import small_table
@@ -26,6 +28,11 @@ class Forecaster(Protocol):
     def importances(self) -> dict[str, float]: ...
 
 
+def fit_both(train: DataFrame, max_depth: int | None = None) -> list[Forecaster]:
+    """The linear and the forest model of the same rows."""
+    return [fit_linear(train), fit_forest(train, max_depth=max_depth)]
+
+
 def residual() -> Column:
     """Actual minus predicted, unrounded: positive when the forecast was too low."""
     return F.col(LABEL) - F.col("prediction")
@@ -68,9 +75,9 @@ def score_with_each(models: Sequence[Forecaster], rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, scored)
 
 
-def compare(models: Sequence[Forecaster], test: DataFrame) -> DataFrame:
-    """Each model's errors, and which ``is_best``; a tie goes to the one listed first."""
-    metrics = score_with_each(models, test).groupBy("model", "train_rows").agg(*error_metrics())
+def compare(models: Sequence[Forecaster], scored: DataFrame) -> DataFrame:
+    """Each model's errors in ``score_with_each``, and which ``is_best``; a tie goes to the one listed first."""
+    metrics = scored.groupBy("model", "train_rows").agg(*error_metrics())
     listed = F.array_position(F.lit([model.name for model in models]), F.col("model"))
     return with_best(metrics, listed)
 
@@ -118,24 +125,42 @@ def predict_next_month(model: Forecaster, history: DataFrame) -> DataFrame:
     )
 
 
+def errors_by_ledger(scored: DataFrame) -> DataFrame:
+    """Each ledger's unrounded ``error_metrics``."""
+    return scored.groupBy("ledger_id").agg(*error_metrics(rounded=False))
+
+
+def pooled_errors(by_ledger: DataFrame) -> dict[str, float]:
+    """What ``errors_of`` gives, from ``errors_by_ledger`` and so without scoring again."""
+    rows = F.col("test_rows")
+    return (
+        by_ledger.agg(
+            sum_or_zero(rows).alias("test_rows"),
+            round_half_even(F.sum(rows * F.col("mae")) / F.sum(rows)).alias("mae"),
+            round_half_even(F.sqrt(F.sum(rows * F.col("rmse") ** 2) / F.sum(rows))).alias("rmse"),
+        )
+        .first()
+        .asDict()
+    )
+
+
 def forecast_with_range(
-    model: Forecaster, history: DataFrame, test: DataFrame, pooled_mae: float | None
+    model: Forecaster, history: DataFrame, by_ledger: DataFrame, pooled_mae: float | None
 ) -> DataFrame:
-    """Next month's forecast per ledger, plus or minus the model's mean error on its ``test`` rows.
+    """Next month's forecast per ledger, plus or minus its mean error in ``errors_by_ledger``.
 
     A ledger without test rows takes ``pooled_mae``, the error over all ledgers.
     """
-    scored = model.predict(test)
     forecasts = (
         predict_next_month(model, history)
-        .join(scored.groupBy("ledger_id").agg(*error_metrics()), "ledger_id", "left")
+        .join(by_ledger, "ledger_id", "left")
         .select(
             "ledger_id",
             "base_month",
             "forecast_month",
             F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
             "predicted",
-            F.coalesce("mae", F.lit(pooled_mae)).alias("mae"),
+            F.coalesce(round_half_even(F.col("mae")), F.lit(pooled_mae)).alias("mae"),
         )
     )
     return with_range(forecasts)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -18,16 +20,16 @@ from spendlens.vocabulary import LEDGER_MONTH
 TREES = 100
 SEED = 42
 
-# On pooled months, each further level costs half as much again and lowers the error by under 2%.
-MAX_DEPTH = 6
-MAX_BINS = 128
+# The default depths of the trees. MLlib allows no more than the second, and on pooled months each level
+# beyond the first nearly doubles the work.
+POOLED_DEPTH = 10
+LONE_LEDGER_DEPTH = 30
 
-# The trees see a feature in steps of about 13%, which near zero become steps of about 1.
-_STEPS_PER_FACTOR_E = 8
-_LINEAR_RANGE = 10
+MAX_BINS = 128
 
-# MLlib draws each row's copies on its own. With fewer rows, some trees would get none and predict 0.
-_MIN_BOOTSTRAP_ROWS = 10
+# Months count as oversized in about this many of the top bins, found on a scale of so many steps a doubling.
+_OVERSIZED_BINS = 4
+_SIZE_STEPS = 16
 
 # Every partition sends split statistics for all trees, so their number grows as the root of the rows.
 _ROOT_ROWS_PER_PARTITION = 25
@@ -38,7 +40,12 @@ _VECTOR = "feature_vector"
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A fitted forest with the features it expects. ``state`` says if it was trained or loaded."""
+    """A fitted forest with the features it expects. ``state`` says if it was trained or loaded.
+
+    MLlib splits between quantiles, so a ledger a thousand times the usual size shares the top bin with
+    large ordinary ones. Beyond ``usual_size``, the trees therefore learn and predict a month's label in
+    proportion to the month's own size, which keeps a giant's totals out of the others' forecasts.
+    """
 
     name = "Random Forest"
 
@@ -46,16 +53,23 @@ class ForestModel:
     features: Sequence[str]
     train_rows: int
     label_range: Sequence[float]
+    usual_size: float
     state: str = "trained"
 
+    @cached_property
+    def grown_trees(self) -> int:
+        """The trees that drew any row. MLlib draws each row's copies on its own, so some may draw none."""
+        return sum(tree.rootNode().impurityStats().count() > 0 for tree in self.trees._java_obj.trees())
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded ``prediction``, within the train labels; null if a feature is null."""
         values = _feature_array(self.features)
         filled = F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))
         scored = self.trees.transform(rows.withColumn(_VECTOR, array_to_vector(filled)))
+        # A tree without rows adds 0 to MLlib's mean over all trees.
+        mean = F.col("prediction") * (TREES / self.grown_trees) * _oversize(self.usual_size)
         lowest, highest = map(F.lit, self.label_range)
-        within_labels = F.least(F.greatest("prediction", lowest), highest)
-        prediction = F.when(F.forall(values, F.isnotnull), within_labels)
+        prediction = F.when(F.forall(values, F.isnotnull), F.least(F.greatest(mean, lowest), highest))
         return scored.withColumn("prediction", prediction).drop(_VECTOR)
 
     def importances(self) -> dict[str, float]:
@@ -67,23 +81,24 @@ class ForestModel:
 def fit_forest(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
-    max_depth: int = MAX_DEPTH,
+    max_depth: int | None = None,
     max_bins: int = MAX_BINS,
 ) -> ForestModel:
     """Fit next month's spending with all features open to every split. ``train`` is read twice.
 
+    ``max_depth`` is by default ``POOLED_DEPTH``, or ``LONE_LEDGER_DEPTH`` if all rows are of one ledger.
     MLlib draws its samples per partition. The rows are therefore laid out by their keys and
     number alone, so that the same rows give the same forest however they were stored.
     """
     label = F.col(LABEL).cast("double")
-    rows, *label_range = train.agg(F.count("*"), F.min(label), F.max(label)).first()
-    if rows == 0:
-        raise ValueError("no train rows: a ledger needs four complete months to give one")
+    rows, label_range, usual_size, is_pooled = _outline(train)
+    if max_depth is None:
+        max_depth = POOLED_DEPTH if is_pooled else LONE_LEDGER_DEPTH
     partitions = math.ceil(max(math.sqrt(rows) / _ROOT_ROWS_PER_PARTITION, rows / _MAX_ROWS_PER_PARTITION))
     examples = (
         train.repartition(partitions, F.xxhash64(*LEDGER_MONTH))
         .sortWithinPartitions(*LEDGER_MONTH)
-        .select(array_to_vector(_feature_array(features)).alias(_VECTOR), label)
+        .select(array_to_vector(_feature_array(features)).alias(_VECTOR), (label / _oversize(usual_size)).alias(LABEL))
         .persist()
     )
     learner = RandomForestRegressor(
@@ -94,10 +109,9 @@ def fit_forest(
         featureSubsetStrategy="all",
         maxDepth=max_depth,
         maxBins=max_bins,
-        bootstrap=rows >= _MIN_BOOTSTRAP_ROWS,
     )
     try:
-        return ForestModel(learner.fit(examples), features, rows, label_range)
+        return ForestModel(learner.fit(examples), features, rows, label_range, usual_size)
     finally:
         examples.unpersist()
 
@@ -116,8 +130,8 @@ class ModelStore:
         """Make ``model`` the saved one."""
         version = self.folder.next_version("forest")
         model.trees.save((version / "trees").path)
-        facts = [(list(model.features), model.train_rows, list(model.label_range))]
-        schema = "features array<string>, train_rows bigint, label_range array<double>"
+        facts = [(list(model.features), model.train_rows, list(model.label_range), model.usual_size)]
+        schema = "features array<string>, train_rows bigint, label_range array<double>, usual_size double"
         small_table(self.folder.spark, facts, schema).write.parquet((version / "facts").path)
 
     def load(self, features: Sequence[str] = FEATURES) -> ForestModel:
@@ -126,18 +140,20 @@ class ModelStore:
         if version is None:
             raise FileNotFoundError(f"no model is saved in {self.folder.path}")
         facts = self.folder.spark.read.parquet((version / "facts").path).first()
+        if "usual_size" not in facts:
+            raise ValueError("the saved model was fitted on rounded features; retrain it")
         if facts.features != list(features):
             raise ValueError(f"the saved model has other features, {facts.features}; retrain it")
         trees = RandomForestRegressionModel.load((version / "trees").path)
-        return ForestModel(trees, features, facts.train_rows, facts.label_range, "loaded")
+        return ForestModel(trees, features, facts.train_rows, facts.label_range, facts.usual_size, "loaded")
 
     def load_or_train(
-        self, train: DataFrame, retrain: bool = False, features: Sequence[str] = FEATURES
+        self, train: DataFrame, retrain: bool = False, features: Sequence[str] = FEATURES, max_depth: int | None = None
     ) -> ForestModel:
         """The saved model, however old. If forced or if there is none, one is fitted and saved."""
         if self.exists() and not retrain:
             return self.load(features)
-        model = fit_forest(train, features)
+        model = fit_forest(train, features, max_depth)
         self.save(model)
         return model
 
@@ -146,13 +162,24 @@ class ModelStore:
 
 
 def _feature_array(features: Sequence[str]) -> Column:
-    """The features, except the month, as whole steps on a logarithmic scale, which keeps their order.
+    return F.array(*[F.col(name).cast("double") for name in features])
+
+
+def _size() -> Column:
+    return F.greatest(F.abs("rolling_3m_spend").cast("double"), F.lit(1.0))
 
-    MLlib would otherwise bin them by quantile. A ledger a thousand times the usual size would share
-    the top bin with large ordinary ones, and no split could keep its totals out of their forecasts.
-    """
 
-    def steps(name: str) -> Column:
-        return F.rint(F.asinh(F.col(name).cast("double") / _LINEAR_RANGE) * _STEPS_PER_FACTOR_E)
+def _oversize(usual_size: float) -> Column:
+    return F.greatest(_size() / usual_size, F.lit(1.0))
 
-    return F.array(*[F.col(name).cast("double") if name == "month" else steps(name) for name in features])
+
+def _outline(train: DataFrame) -> tuple[int, list[float], float, bool]:
+    """The number of rows, their label range, their usual size and whether they are of several ledgers."""
+    extremes = [pick(column) for column in (F.col(LABEL).cast("double"), "ledger_id") for pick in (F.min, F.max)]
+    histogram = sorted(train.groupBy(F.ceil(F.log2(_size()) * _SIZE_STEPS)).agg(F.count("*"), *extremes).collect())
+    if not histogram:
+        raise ValueError("no train rows: a ledger needs four complete months to give one")
+    steps, counts, lowest, highest, first_ledgers, last_ledgers = zip(*histogram)
+    usual_rows = sum(counts) * (1 - _OVERSIZED_BINS / MAX_BINS)
+    step = next(step for step, rows in zip(steps, accumulate(counts)) if rows >= usual_rows)
+    return sum(counts), [min(lowest), max(highest)], 2 ** (step / _SIZE_STEPS), min(first_ledgers) != max(last_ledgers)

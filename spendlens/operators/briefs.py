@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +16,6 @@ In all %s was spent: %s necessary and %s avoidable.
 Avoidable share: %s. Verdict: %s.
 Forecast for next month: %s. Typical error: %s. Range: %s to %s."""
 
-_INSTRUCTIONS = """\
-Below is one household's spending summary. Reply briefly under four headings, and rest every
-statement on the figures given.
-Insights: three things this household can act on.
-Risk: its biggest financial risk.
-Recommendation: one step that would lower its avoidable share.
-Forecast: one sentence on how far the forecast can be trusted.
-
-"""
-
 
 def write_briefs(categories: DataFrame, scores: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Turn each ledger's category summary, inefficiency score and forecast into a ``brief``."""
@@ -60,37 +47,6 @@ def write_briefs(categories: DataFrame, scores: DataFrame, forecasts: DataFrame)
     )
 
 
-def advice_prompts(briefs: DataFrame) -> DataFrame:
-    """Each ledger's brief as a ``prompt`` that asks a language model for advice."""
-    return briefs.select("ledger_id", F.concat(F.lit(_INSTRUCTIONS), "brief").alias("prompt"))
-
-
-def request_advice(prompts: DataFrame, ask: Callable[[str], str] | None, concurrency: int = 16) -> DataFrame:
-    """Add the ``advice`` that ``ask`` returns for each prompt.
-
-    ``status`` is answered, or failed with the ``error``, so one bad call does not repeat the paid
-    calls of its whole task. Without ``ask`` nothing leaves the cluster and the status is not_sent.
-    At most ``concurrency`` calls run at once. Store the result: every action on it calls again.
-    """
-    nothing = F.lit(None).cast("string")
-    unsent = prompts.withColumns({"status": F.lit("not_sent"), "advice": nothing, "error": nothing})
-    if ask is None:
-        return unsent
-
-    def attempt(prompt: str) -> tuple[str, str | None, str | None]:
-        try:
-            return "answered", ask(prompt), None
-        except Exception as error:
-            return "failed", None, repr(error)
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            replies = pd.DataFrame(map(attempt, batch.prompt), columns=["status", "advice", "error"])
-            yield batch.join(replies)
-
-    return prompts.repartition(concurrency, "ledger_id").mapInPandas(send, unsent.schema)
-
-
 def _shown(text: Column) -> Column:
     return F.coalesce(text, F.lit(UNAVAILABLE))
 

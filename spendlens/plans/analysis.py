@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import cached_property
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from spendlens.functions.numeric import sums_as_doubles
 from spendlens.models import evaluation
 from spendlens.models.forest import ForestModel, ModelStore
 from spendlens.operators import cleaning, enrichment, features, monthly, selection, summaries
 from spendlens.operators.anomalies import DEFAULT_THRESHOLD, find_anomalies
-from spendlens.sources.storage import Folder, materialize, small_table
+from spendlens.plans.inputs import report_row_counts
+from spendlens.sources.storage import Folder, materialize, side_by_side, small_table
 from spendlens.vocabulary import TYPED_LISTING_COLUMNS
 
 # In the order in which they run, whatever order they are asked for in.
@@ -21,37 +23,54 @@ COMMANDS = {
     "predict": "forecast every ledger's spending for the next month",
     "anomalies": "list transactions that are unusually high for their category",
     "report": "write the six sections of the full report",
+    "summary": "write the short report with its weekend section, without a forecaster",
 }
 
+STEP_SCHEMA = "step_no int, command string, output_name string, row_count bigint"
+
 # The number of avoidable purchases that a report lists per ledger.
 TOP_AVOIDABLE = 10
 
 
+@dataclass(frozen=True)
+class Options:
+    """How to forecast: where the model is kept, if not in the output's ``model`` folder, how deep new trees
+    may grow, and whether a latest month that looks cut off is left out."""
+
+    model_dir: str | None = None
+    max_depth: int | None = None
+    drop_partial: bool = True
+
+
 class Analysis:
     """A raw ledger and its forecaster. Each part is computed once, when it is first needed.
 
     So looking for anomalies trains no model, and a report after a forecast reads no raw row again.
-    Forecasting needs just the monthly totals; ``forecast_only`` saves storing the transactions.
+    Forecasting needs just the monthly totals; ``forecast_only`` saves storing the transactions. The
+    rows that cleaning drops are counted on the way and reported to ``output``.
     """
 
     def __init__(
-        self, raw: DataFrame, model_folder: Folder, retrain: bool = False, forecast_only: bool = False
+        self, raw: DataFrame, output: Folder, options: Options, retrain: bool = False, forecast_only: bool = False
     ):
-        self._raw = raw
-        self._models = ModelStore(model_folder)
+        self._raw, self._output, self._options = raw, output, options
         self._retrain = retrain
         self._forecast_only = forecast_only
 
     @cached_property
     def transactions(self) -> DataFrame:
         """The clean transactions with filled spend types."""
-        filled = enrichment.fill_spend_type(cleaning.clean(self._raw)).select(*TYPED_LISTING_COLUMNS)
-        return filled if self._forecast_only else materialize(filled)
+        return self._cleaned_into(lambda transactions: transactions)
 
     @cached_property
     def history(self) -> DataFrame:
         """Each ledger's complete months with outlier flags, lags and the rolling mean."""
-        return materialize(monthly.monthly_history(monthly.monthly_features(self.transactions)))
+
+        def roll_up(transactions: DataFrame) -> DataFrame:
+            months = monthly.monthly_features(transactions)
+            return monthly.monthly_history(months, drop_partial=self._options.drop_partial)
+
+        return self._cleaned_into(roll_up) if self._forecast_only else materialize(roll_up(self.transactions))
 
     @cached_property
     def dataset(self) -> DataFrame:
@@ -61,18 +80,19 @@ class Analysis:
     @cached_property
     def model(self) -> ForestModel:
         """The saved forest, or a newly trained and saved one."""
-        return self._models.load_or_train(features.train_rows(self.dataset), self._retrain)
+        model_dir, train = self._options.model_dir, features.train_rows(self.dataset)
+        store = ModelStore(Folder(self._output.spark, model_dir) if model_dir else self._output / "model")
+        return store.load_or_train(train, self._retrain, max_depth=self._options.max_depth)
 
     @cached_property
     def errors(self) -> dict[str, float]:
         """The model's ``test_rows``, ``mae`` and ``rmse`` over all ledgers."""
-        return evaluation.errors_of(self.model.predict(features.held_out_rows(self.dataset)))
+        return evaluation.pooled_errors(self._errors_by_ledger)
 
     @cached_property
     def forecasts(self) -> DataFrame:
         """Each ledger's forecast for the next month, with its range."""
-        test = features.held_out_rows(self.dataset)
-        return evaluation.forecast_with_range(self.model, self.history, test, self.errors["mae"])
+        return evaluation.forecast_with_range(self.model, self.history, self._errors_by_ledger, self.errors["mae"])
 
     def report_sections(self) -> dict[str, DataFrame]:
         """The six tables of the full report, by name."""
@@ -88,12 +108,38 @@ class Analysis:
         }
         return {name: sums_as_doubles(section) for name, section in sections.items()}
 
+    @cached_property
+    def _errors_by_ledger(self) -> DataFrame:
+        return materialize(evaluation.errors_by_ledger(self.model.predict(features.held_out_rows(self.dataset))))
+
+    def _cleaned_into(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        counts = Observation()
+        filled = enrichment.fill_spend_type(cleaning.clean(self._raw, counts=counts))
+        stored = materialize(step(filled.select(*TYPED_LISTING_COLUMNS)))
+        report_row_counts(self._output, counts.get)
+        return stored
+
+
+def summary_sections(transactions: DataFrame) -> dict[str, DataFrame]:
+    """The seven tables of the short report, which needs no forecaster."""
+    sections = (
+        summaries.category_summary,
+        summaries.spend_type_summary,
+        summaries.weekend_summary,
+        summaries.inefficiency_score,
+        selection.top_transactions,
+        selection.avoidable_transactions,
+        selection.savings_opportunities,
+    )
+    built = side_by_side(transactions.sparkSession, *[partial(section, transactions) for section in sections])
+    return {section.__name__: sums_as_doubles(rows) for section, rows in zip(sections, built)}
+
 
 def execute(
     commands: Collection[str],
     raw: DataFrame,
-    model_folder: Folder,
     output: Folder,
+    options: Options = Options(),
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Run any mix of ``COMMANDS`` and list the tables written to ``<output>/<command>/<name>``.
@@ -103,18 +149,18 @@ def execute(
     if unknown := sorted(set(commands) - set(COMMANDS)):
         raise ValueError(f"unknown commands {unknown}; choose from {', '.join(COMMANDS)}")
     forecast_only = set(commands) <= {"retrain", "predict"}
-    analysis = Analysis(raw, model_folder, "retrain" in commands, forecast_only)
+    analysis = Analysis(raw, output, options, "retrain" in commands, forecast_only)
     if "retrain" in commands:
         output.report("errors", analysis.errors)
     outputs = {
         "predict": lambda: {"forecast_next_month": analysis.forecasts},
         "anomalies": lambda: {"anomalies": find_anomalies(analysis.transactions, threshold)},
         "report": analysis.report_sections,
+        "summary": lambda: summary_sections(analysis.transactions),
     }
     steps = []
     for command, tables in outputs.items():
         if command in commands:
             for name, stored in (output / command).write_all(tables()).items():
                 steps.append((len(steps) + 1, command, name, stored.count()))
-    schema = "step_no int, command string, output_name string, row_count bigint"
-    return small_table(output.spark, steps, schema)
+    return small_table(output.spark, steps, STEP_SCHEMA)

@@ -1,4 +1,7 @@
-"""Building the training data, and training, testing and comparing the forecasters."""
+"""Building the training data, and training, testing and comparing the forecasters.
+
+``max_depth`` limits the forest's trees; ``models.forest`` has the defaults.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from spendlens.models import evaluation, experiments, forest, linear, per_ledger
 from spendlens.operators import features
 from spendlens.operators.features import FEATURES, LABEL, held_out_rows, train_rows
 from spendlens.plans.inputs import ledger_history
-from spendlens.sources.storage import materialize, output_folder, small_table
+from spendlens.sources.storage import Folder, materialize, output_folder, small_table
 from spendlens.vocabulary import LEDGER_MONTH
 
 
@@ -61,10 +64,10 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "term string, coefficient double, train_rows bigint")
 
 
-def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_forest(spark: SparkSession, data_dir: str, max_depth: int | None = None) -> DataFrame:
     """Fit one forest on all ledgers and give its train and test errors, whose gap is overfitting."""
     dataset = materialize(_dataset(spark, data_dir))
-    scored = forest.fit_forest(train_rows(dataset)).predict(dataset)
+    scored = forest.fit_forest(train_rows(dataset), max_depth=max_depth).predict(dataset)
     metrics = scored.groupBy("split").agg(*evaluation.error_metrics())
     return metrics.withColumnRenamed("test_rows", "months")
 
@@ -82,16 +85,19 @@ def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, max_depth: int | None = None) -> DataFrame:
     """Show which features weigh most in the linear and in the forest forecaster."""
-    return evaluation.feature_importance(spark, _fit_both(materialize(_dataset(spark, data_dir))))
+    train = materialize(train_rows(_dataset(spark, data_dir)))
+    return evaluation.feature_importance(spark, evaluation.fit_both(train, max_depth))
 
 
-def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_depth: int | None = None
+) -> DataFrame:
     """Train both forecasters and name the better; store correlations, predictions and weights."""
     dataset = materialize(_dataset(spark, data_dir))
-    models, test = _fit_both(dataset), held_out_rows(dataset)
-    scored = evaluation.score_with_each(models, test)
+    models = evaluation.fit_both(train_rows(dataset), max_depth)
+    scored = materialize(evaluation.score_with_each(models, held_out_rows(dataset)))
     output_folder(spark, output_dir, "compare_models").write_all(
         {
             "feature_correlation": features.correlation_matrix(dataset),
@@ -99,22 +105,28 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
             "feature_importance": evaluation.feature_importance(spark, models),
         }
     )
-    return evaluation.compare(models, test)
+    return evaluation.compare(models, scored)
 
 
-def forecast_error_by_outlier_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_by_outlier_month(spark: SparkSession, data_dir: str, max_depth: int | None = None) -> DataFrame:
     """Measure how much worse both forecasters do when the month to predict is an outlier."""
     dataset = materialize(_dataset(spark, data_dir))
-    return evaluation.errors_by_outlier_month(_fit_both(dataset), held_out_rows(dataset))
+    models = evaluation.fit_both(train_rows(dataset), max_depth)
+    return evaluation.errors_by_outlier_month(models, held_out_rows(dataset))
 
 
 def retrain_forecaster(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Train and save the forest whether or not one is saved, and give its held-out predictions."""
     output = output_folder(spark, output_dir, "retrain_forecaster")
     dataset = materialize(_dataset(spark, data_dir))
-    model = forest.ModelStore(output / "model").load_or_train(train_rows(dataset), retrain=True)
+    store = forest.ModelStore(Folder(spark, model_dir) if model_dir else output / "model")
+    model = store.load_or_train(train_rows(dataset), retrain=True, max_depth=max_depth)
     scored = model.predict(held_out_rows(dataset))
     output.report("errors", evaluation.errors_of(scored))
     return scored.select(*LEDGER_MONTH, *evaluation.outcome_columns())
@@ -125,6 +137,7 @@ def load_or_train(
     data_dir: str,
     output_dir: str | None = None,
     first_run_at: datetime = datetime(2026, 1, 1),
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Show what a stale model costs, over four runs that share one model location.
 
@@ -137,7 +150,7 @@ def load_or_train(
     runs = [(early, False), (current, False), (current, True), (current, False)]
     results = []
     for number, (dataset, retrain) in enumerate(runs, start=1):
-        model = forest.ModelStore(location).load_or_train(train_rows(dataset), retrain)
+        model = forest.ModelStore(location).load_or_train(train_rows(dataset), retrain, max_depth=max_depth)
         errors = evaluation.errors_of(model.predict(held_out_rows(dataset)))
         results.append((number, model.state, model.train_rows, *errors.values()))
     return small_table(
@@ -175,8 +188,3 @@ def per_ledger_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dataset(spark: SparkSession, data_dir: str, before: datetime | None = None) -> DataFrame:
     return features.forecast_dataset(ledger_history(spark, data_dir, before))
-
-
-def _fit_both(dataset: DataFrame) -> list[evaluation.Forecaster]:
-    train = train_rows(dataset)
-    return [linear.fit_linear(train), forest.fit_forest(train)]

@@ -1,27 +1,34 @@
-"""What a household or its adviser gets: forecasts, the full report and a written brief.
+"""What a household or its adviser gets: forecasts, the full and the short report and a written brief.
 
-These jobs keep their forecaster in ``<output_dir>/model`` and train one only if none is there.
+The jobs that forecast keep their model in ``<output_dir>/model``, unless their ``options`` name another
+place, and train one only if none is there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from functools import partial
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.numeric import sums_as_doubles
+from spendlens.functions.numeric import percentage, sum_where, sums_as_doubles
 from spendlens.operators import briefs, summaries
-from spendlens.plans.analysis import COMMANDS, Analysis, execute
-from spendlens.plans.inputs import raw_ledger
-from spendlens.sources.chat import configured_model
-from spendlens.sources.storage import Folder, materialize, output_folder, small_table
+from spendlens.operators.anomalies import DEFAULT_THRESHOLD
+from spendlens.operators.enrichment import is_weekend
+from spendlens.plans.analysis import COMMANDS, STEP_SCHEMA, Analysis, Options, execute, summary_sections
+from spendlens.plans.inputs import audited, raw_ledger
+from spendlens.sources.storage import output_folder, small_table
+from spendlens.vocabulary import AVOIDABLE
 
+log = logging.getLogger(__name__)
 
-def prepare_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def prepare_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = Options()
+) -> DataFrame:
     """Go from raw rows to a saved, tested forecaster, and give the size of each stage."""
-    analysis = _analysis(data_dir, output_folder(spark, output_dir, "prepare_analysis"))
+    analysis = Analysis(raw_ledger(spark, data_dir), output_folder(spark, output_dir, "prepare_analysis"), options)
     sizes = (analysis.transactions.count(), analysis.history.count(), analysis.model.train_rows)
     return small_table(
         spark,
@@ -32,17 +39,20 @@ def prepare_analysis(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def forecast_next_month(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = Options()
 ) -> DataFrame:
     """Store every ledger's forecast for the next month, plus or minus the test error."""
     output = output_folder(spark, output_dir, "forecast_next_month")
-    return output.write("forecast_next_month", _analysis(data_dir, output, forecast_only=True).forecasts)
+    analysis = Analysis(raw_ledger(spark, data_dir), output, options, forecast_only=True)
+    return output.write("forecast_next_month", analysis.forecasts)
 
 
-def spending_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spending_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = Options()
+) -> DataFrame:
     """Store the six sections of the full report, and give its headline figures per ledger."""
     output = output_folder(spark, output_dir, "spending_report")
-    sections = output.write_all(_analysis(data_dir, output).report_sections())
+    sections = output.write_all(Analysis(raw_ledger(spark, data_dir), output, options).report_sections())
     report = (
         sections["category_summary"]
         .where("spend_rank = 1")
@@ -60,56 +70,71 @@ def spending_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return sums_as_doubles(report).fillna(0, ["anomaly_count", "top_avoidable_spend"])
 
 
+def analytics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the seven sections of the short report, and give each ledger's headlines and dropped rows.
+
+    It needs no forecaster. A ledger none of whose rows survives cleaning has only its row counts.
+    """
+    output = output_folder(spark, output_dir, "analytics_report")
+    report, transactions = audited(raw_ledger(spark, data_dir), output)
+    sections = output.write_all(summary_sections(transactions))
+
+    def top(section: str, column: str) -> DataFrame:
+        return sections[section].where("spend_rank = 1").select("ledger_id", F.col(column).alias(f"top_{column}"))
+
+    on_weekend = is_weekend("txn_date")
+    for part in (
+        sections["inefficiency_score"].drop("necessary_spend"),
+        top("category_summary", "category"),
+        top("spend_type_summary", "spend_type"),
+        top("top_transactions", "txn_id"),
+        transactions.groupBy("ledger_id").agg(
+            sum_where(on_weekend).alias("weekend_spend"),
+            sum_where(on_weekend & (F.col("spend_type") == AVOIDABLE)).alias("weekend_avoidable_spend"),
+            percentage(sum_where(on_weekend), F.sum("amount")).alias("weekend_pct"),
+        ),
+    ):
+        report = report.join(part, "ledger_id", "left")
+    return sums_as_doubles(report)
+
+
 def run_commands(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model_dir: str | None = None,
-    commands: Collection[str] = tuple(COMMANDS),
-    threshold: float = 3.0,
+    commands: Collection[str] = (),
+    threshold: float = DEFAULT_THRESHOLD,
+    options: Options = Options(),
 ) -> DataFrame:
-    """Run retrain, predict, anomalies and report over one preparation, and list what was written.
+    """Run any mix of commands over one preparation of the ledger, and list what was written.
 
-    The report already lists anomalies at the usual threshold, so here the default is a stricter one.
+    Without a command it shows which there are, and reads nothing.
     """
     if not commands:
-        raise ValueError(f"name at least one of the commands {', '.join(COMMANDS)}")
+        log.warning("usage: name any of these commands%s", "".join(f"\n  {n}: {does}" for n, does in COMMANDS.items()))
+        return small_table(spark, [], STEP_SCHEMA)
     output = output_folder(spark, output_dir, "run_commands")
-    model_folder = Folder(spark, model_dir) if model_dir else output / "model"
-    return execute(commands, raw_ledger(spark, data_dir), model_folder, output, threshold)
+    return execute(commands, raw_ledger(spark, data_dir), output, options, threshold)
 
 
-def insight_brief(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retrain_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = 3.0,
+    options: Options = Options(),
+) -> DataFrame:
+    """Retrain, forecast, list the starkest anomalies and write the full report, which has the milder ones."""
+    return run_commands(spark, data_dir, output_dir, ["report", "anomalies", "predict", "retrain"], threshold, options)
+
+
+def insight_brief(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = Options()
+) -> DataFrame:
     """Write one short text per ledger with its category shares, score and forecast range."""
-    analysis = _analysis(data_dir, output_folder(spark, output_dir, "insight_brief"))
+    analysis = Analysis(raw_ledger(spark, data_dir), output_folder(spark, output_dir, "insight_brief"), options)
     return briefs.write_briefs(
         summaries.category_summary(analysis.transactions),
         summaries.inefficiency_score(analysis.transactions),
         analysis.forecasts,
     )
-
-
-def generate_advice(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    ask: Callable[[str], str] | None = None,
-    concurrency: int = 16,
-) -> DataFrame:
-    """Send each ledger's brief to a language model, and store the request with the reply.
-
-    The model is ``ask``, or else the one that the session names (see ``sources.chat``); without
-    either, requests are stored unsent. A brief that an earlier run had answered is not sent again.
-    """
-    output = output_folder(spark, output_dir, "generate_advice")
-    prompts = materialize(briefs.advice_prompts(insight_brief(spark, data_dir, output.path)))
-    send = partial(briefs.request_advice, ask=ask or configured_model(spark), concurrency=concurrency)
-    if not output.current_version("advice"):
-        return output.write("advice", send(prompts))
-    answered = output.read("advice").where("status = 'answered'").join(prompts, prompts.columns)
-    open_prompts = prompts.join(answered, "ledger_id", "left_anti")
-    return output.write("advice", answered.unionByName(send(open_prompts)))
-
-
-def _analysis(data_dir: str, output: Folder, forecast_only: bool = False) -> Analysis:
-    return Analysis(raw_ledger(output.spark, data_dir), output / "model", forecast_only=forecast_only)

@@ -48,6 +48,8 @@ def stream_forecast_refresh(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     train_before: datetime = datetime(2026, 1, 1),
+    model_dir: str | None = None,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Keep every ledger's next-month forecast current with a saved model, without retraining.
 
@@ -55,10 +57,10 @@ def stream_forecast_refresh(
     batch forecasts only the ledgers that it brought new rows for.
     """
     output = output_folder(spark, output_dir, "stream_forecast_refresh")
-    models = ModelStore(output / "model")
+    models = ModelStore(Folder(spark, model_dir) if model_dir else output / "model")
     if not models.exists():
         dataset = features.forecast_dataset(ledger_history(spark, data_dir, train_before))
-        models.save(fit_forest(materialize(features.train_rows(dataset))))
+        models.save(fit_forest(materialize(features.train_rows(dataset)), max_depth=max_depth))
     model = models.load()
 
     changing_months = monthly.monthly_features(_transactions(spark, data_dir, pace))

@@ -4,6 +4,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from spendlens.models import per_ledger, small_fits
@@ -48,7 +49,7 @@ def test_the_forest_beats_the_mean_on_held_out_months(spark, sample_book):
     )
     assert all(min(labels) <= row["predicted"] <= max(labels) for row in scored)
     by_the_mean = statistics.median(abs(row["actual"] - statistics.mean(labels)) for row in scored)
-    assert statistics.median(abs(row["error"]) for row in scored) < by_the_mean
+    assert statistics.median(abs(row["error"]) for row in scored) < by_the_mean / 2
 
 
 def test_the_same_rows_give_the_same_forest_however_they_are_stored(dataset, model):
@@ -56,10 +57,41 @@ def test_the_same_rows_give_the_same_forest_however_they_are_stored(dataset, mod
     assert_same_rows(again.predict(dataset), model.predict(dataset), tolerance=0)
 
 
-def test_a_forest_of_very_few_rows_predicts_their_labels(dataset):
-    few = materialize(dataset.where("ledger_id = 0").orderBy("year_month").limit(2))
-    scored = rows_of(fit_forest(few).predict(few))
-    assert [row["prediction"] for row in scored] == pytest.approx([float(row[LABEL]) for row in scored])
+def test_trees_differ_however_few_the_rows_and_those_without_any_do_not_count(spark):
+    nine = made_up_months(spark, {"month": F.col("id"), LABEL: F.expr("if(id = 8, 1000, 100)")}).where("id < 9")
+    assert 500 < fit_forest(nine).predict(nine.where("id = 8")).first().prediction < 900
+
+    two = made_up_months(spark, {LABEL: F.expr("1000 + 100 * id")}).where("id < 2")
+    model = fit_forest(two)
+    votes = [tree.predict(Vectors.dense([1.0] * 9)) for tree in model.trees.trees]
+    assert 0 < votes.count(0) == 100 - model.grown_trees
+    assert model.predict(two).first().prediction == pytest.approx(statistics.mean(filter(None, votes)))
+
+
+def test_features_are_not_rounded(spark):
+    spend = F.expr("if(id % 2 = 0, 7600, 8400)")
+    months = made_up_months(spark, {"rolling_3m_spend": spend, LABEL: spend})
+    model = fit_forest(months)
+    assert model.predict(months).where(f"abs(prediction - {LABEL}) > 0.01").isEmpty()
+    assert model.importances()["rolling_3m_spend"] == 1
+
+
+def test_depth_is_a_parameter_and_by_default_greatest_for_one_ledger(dataset, model):
+    train = features.train_rows(dataset)
+    assert model.trees.getMaxDepth() == 10
+    assert fit_forest(train.where("ledger_id = 0")).trees.getMaxDepth() == 30
+    assert fit_forest(train, max_depth=1).trees.totalNumNodes == 300
+
+
+def test_the_train_and_test_errors_are_those_of_the_models_predictions(spark, odd_book, dataset, model):
+    scored, expected = rows_of(model.predict(dataset)), []
+    for split in "train", "test":
+        misses = np.array([float(row[LABEL]) - row["prediction"] for row in scored if row["split"] == split])
+        errors = {"mae": round(float(abs(misses).mean()), 2), "rmse": round(float((misses**2).mean() ** 0.5), 2)}
+        expected.append({"split": split, "months": len(misses), **errors})
+    assert_same_rows(forecasting.fit_forest(spark, odd_book.path), expected)
+    labels = [float(row[LABEL]) for row in scored if row["split"] == "train"]
+    assert expected[0]["rmse"] < 0.7 * statistics.pstdev(labels)
 
 
 def test_a_giant_ledger_does_not_inflate_the_forecasts_of_ordinary_ones(spark):
@@ -123,6 +155,9 @@ def test_importances_are_ranked_by_size_and_the_forests_add_up_to_one(spark, odd
         weights = column(table.where(F.col("model") == name), "weight", by="weight_rank")
         assert len(weights) == 9 and weights == sorted(weights, key=abs, reverse=True)
     assert min(weights) >= 0 and sum(weights) == pytest.approx(1, abs=0.001)
+    fitted = {row.term: round(row.coefficient, 2) for row in forecasting.fit_linear(spark, odd_book.path).collect()}
+    linear = {row.feature: row.weight for row in table.where("model = 'Linear Regression'").collect()}
+    assert linear == {feature: fitted[feature] for feature in FEATURES}
 
 
 def test_each_ledgers_own_forest_stays_within_its_labels_and_ignores_the_others(spark, odd_book):
@@ -134,7 +169,12 @@ def test_each_ledgers_own_forest_stays_within_its_labels_and_ignores_the_others(
         assert row["train_rows"] == len(labels)
         assert min(labels) == row["min_label"] <= row["predicted"] <= row["max_label"] == max(labels)
         assert row["high"] - row["low"] == pytest.approx(2 * row["mae"])
-        assert row["forecast_month"] == histories(odd_book)[row["ledger_id"]][-1]["following_month"]
+        history = histories(odd_book)[row["ledger_id"]]
+        assert row["forecast_month"] == history[-1]["following_month"]
+        months = np.array([[month[name] for name in FEATURES] for month in history[1:]], float)
+        predicted = small_fits.bagged_trees(months[: len(labels)], np.array(labels), months[len(labels) :], 100, 42)
+        actual = [month["total_spend"] for month in history[len(labels) + 2 :]]
+        assert row["mae"] == pytest.approx(abs(predicted[:-1] - actual).mean(), abs=0.01)
     alone = per_ledger.forest_forecasts(inputs.ledger_history(spark, odd_book.path).where("ledger_id = 1"))
     assert rows_of(alone) == [row for row in forecasts if row["ledger_id"] == 1]
 

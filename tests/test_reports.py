@@ -1,16 +1,15 @@
 """The full report, the briefs and the command line."""
 
-import io
-import json
-from collections import Counter
-from urllib.error import HTTPError
+import statistics
 
 import pytest
 
 from spendlens import cli
-from spendlens.plans import exploration, months, reports
-from spendlens.sources import chat
-from tests.support import assert_same_rows, column, histories, labelled_months, rows_of, stored
+from spendlens.models.forest import ModelStore
+from spendlens.operators import features
+from spendlens.plans import exploration, inputs, months, reports
+from spendlens.sources.storage import Folder
+from tests.support import assert_same_rows, column, histories, labelled_months, reported, rows_of, stored
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +62,18 @@ def test_every_ledger_with_two_months_gets_a_forecast_and_a_range(spark, odd_boo
             assert margins == pytest.approx((row["mae"], row["mae"]))
 
 
+def test_a_ledgers_range_is_its_own_mean_error(spark, odd_book, output):
+    forecasts = by_ledger(rows_of(reports.forecast_next_month(spark, odd_book.path, output)))
+    test = features.held_out_rows(features.forecast_dataset(inputs.ledger_history(spark, odd_book.path)))
+    scored = rows_of(ModelStore(Folder(spark, output / "model")).load().predict(test))
+    misses = [(row["ledger_id"], abs(float(row[features.LABEL]) - row["prediction"])) for row in scored]
+    for ledger_id in dict(misses):
+        own = statistics.mean(miss for owner, miss in misses if owner == ledger_id)
+        assert forecasts[ledger_id]["mae"] == pytest.approx(own, abs=0.006)
+    assert forecasts[12]["mae"] == pytest.approx(statistics.mean(miss for _, miss in misses), abs=0.006)
+    assert reported(output / "row_counts")["clean_rows"] == len(odd_book.expected("clean_transactions"))
+
+
 def test_a_brief_lists_the_categories_by_rank_and_shows_what_is_unavailable(spark, odd_book, output):
     written = by_ledger(rows_of(reports.insight_brief(spark, odd_book.path, output)))
     assert written.keys() == by_ledger(odd_book.expected("inefficiency_score")).keys()
@@ -74,49 +85,8 @@ def test_a_brief_lists_the_categories_by_rank_and_shows_what_is_unavailable(spar
     assert "Verdict: unavailable.\nForecast for next month: unavailable." in refund_only["brief"]
 
 
-def test_advice_is_requested_only_from_a_given_model_and_only_until_it_answers(spark, odd_book, output):
-    # Stand-ins for a language model; their replies are made up for the test.
-    def flaky(prompt):
-        if "$-50.00 was spent" in prompt:
-            raise TimeoutError("no reply")
-        return "first"
-
-    def advice(ask):
-        rows = rows_of(reports.generate_advice(spark, odd_book.path, output, ask, concurrency=2))
-        assert all("Spending by category" in row["prompt"] for row in rows)
-        return Counter((row["status"], row["advice"]) for row in rows)
-
-    ledgers = len(odd_book.expected("inefficiency_score"))
-    assert advice(None) == {("not_sent", None): ledgers}
-    assert advice(flaky) == {("answered", "first"): ledgers - 1, ("failed", None): 1}
-    assert advice(lambda prompt: "second") == {("answered", "first"): ledgers - 1, ("answered", "second"): 1}
-
-
-def test_a_hosted_model_is_asked_again_while_busy_but_not_after_a_refusal(spark, settings, monkeypatch):
-    # The address, the token and the reply are made up for the test, and nothing is sent.
-    host = {"url": "https://model.example/chat", "model": "small", "token": "not-a-secret"}
-    statuses, requests = [429, 503, 200, 401], []
-
-    def respond(request, timeout):
-        requests.append(request)
-        if (status := statuses.pop(0)) != 200:
-            raise HTTPError(request.full_url, status, "no", {}, None)
-        return io.StringIO('{"choices": [{"message": {"content": "Spend less."}}]}')
-
-    monkeypatch.setattr("urllib.request.urlopen", respond)
-    monkeypatch.setattr(chat, "_RETRY_PAUSES", (0, 0, 0))
-    settings({f"{chat.SETTINGS_PREFIX}.{name}": value for name, value in host.items()})
-    ask = chat.configured_model(spark)
-    assert ask("brief") == "Spend less."
-    assert json.loads(requests[0].data)["messages"] == [{"role": "user", "content": "brief"}]
-    assert requests[0].get_header("Authorization") == "Bearer not-a-secret"
-    with pytest.raises(HTTPError, match="401"):
-        ask("brief")
-
-
 def test_commands_run_in_a_fixed_order_and_write_their_own_folders(spark, odd_book, tmp_path):
-    commands = ["report", "anomalies", "predict", "retrain"]
-    steps = sorted(reports.run_commands(spark, odd_book.path, tmp_path, commands=commands).collect())
+    steps = sorted(reports.retrain_and_report(spark, odd_book.path, tmp_path).collect())
     assert [step.command for step in steps] == ["predict", "anomalies", *["report"] * 6]
     written = [rows_of(stored(spark, tmp_path / s.command / s.output_name)) for s in steps]
     assert [step.row_count for step in steps] == [len(rows) for rows in written]
@@ -172,3 +142,43 @@ def test_a_job_runs_by_name(spark, odd_book, tmp_path):
     cli.main(["--data", odd_book.path, "--output", str(tmp_path), "--job", "cleaning_audit"])
     written = stored(spark, tmp_path / "results" / "cleaning_audit")
     assert_same_rows(written, odd_book.expected("cleaning_audit"))
+
+
+def test_without_a_command_the_entry_point_names_them_and_reads_nothing(spark, caplog):
+    assert reports.run_commands(spark, "/no/such/folder").isEmpty()
+    assert "usage" in caplog.text and "predict" in caplog.text
+
+
+def test_the_short_report_writes_its_sections_and_warns_of_dropped_rows(spark, odd_book, tmp_path, caplog):
+    cli.main(["--data", odd_book.path, "--output", str(tmp_path), "--summary"])
+    sections = list((tmp_path / "summary").iterdir())
+    assert len(sections) == 7 and not (tmp_path / "model").exists()
+    for path in sections:
+        assert_same_rows(stored(spark, path), odd_book.expected(path.name))
+    assert f"{sum(row['invalid_rows'] for row in odd_book.expected('cleaning_audit'))} were dropped" in caplog.text
+
+
+def test_an_export_whose_dates_cannot_be_read_is_not_lost_in_silence(spark, tmp_path, caplog):
+    export = tmp_path / "transactions.csv"
+    export.write_text("date,description,amount,category\n1/6/2025,SHOP,10,food\n1/7/2025,SHOP,10,food")
+    cli.main(["--data", str(export), "--output", str(tmp_path), "--anomalies"])
+    assert "of 2 rows, 2 were dropped" in caplog.text
+
+
+def test_a_job_takes_the_settings_that_it_has_and_refuses_others(spark, odd_book, tmp_path, capsys):
+    arguments = ["--data", odd_book.path, "--output", str(tmp_path), "--job", "anomalies", "--threshold", "3"]
+    cli.main(arguments)
+    starkest = [row for row in odd_book.expected("anomalies") if row["z_score"] > 3]
+    assert_same_rows(stored(spark, tmp_path / "results" / "anomalies"), starkest)
+    with pytest.raises(SystemExit):
+        cli.main([*arguments, "--model", "somewhere", "--date-format", "M/d/yyyy"])
+    assert "--date-format, --model would have no effect" in capsys.readouterr().err
+
+
+def test_a_forecast_can_start_from_a_thin_last_month(spark, odd_book, tmp_path):
+    cli.main(["--data", odd_book.path, "--output", str(tmp_path), "--predict", "--keep-last-month", "--max-depth=2"])
+    forecasts = by_ledger(rows_of(stored(spark, tmp_path / "predict" / "forecast_next_month")))
+    checks = odd_book.expected("partial_month_check")
+    assert any(row["is_partial"] for row in checks)
+    assert all(forecasts[row["ledger_id"]]["base_month"] == row["last_month"] for row in checks)
+    assert ModelStore(Folder(spark, tmp_path / "model")).load().trees.getMaxDepth() == 2
