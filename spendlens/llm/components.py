@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.grouping import salted_join
 from spendlens.sources.storage import materialize
 
 
@@ -24,14 +25,14 @@ def connected_components(links: DataFrame, task_links: int = 1 << 19) -> DataFra
     while links.count() > task_links:
         parents = materialize(_first_neighbours(links, seed=len(contractions)))
         contractions.append(parents)
-        for end in "a", "b":
-            moved = links.join(parents.withColumnRenamed("node", end), end)
-            links = moved.withColumn(end, F.col("parent")).select("a", "b")
-        ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = materialize(ordered.distinct())
+        for end, other in "ab", "ba":
+            moved = salted_join(links, parents.withColumnRenamed("node", end), [end], other)
+            links = moved.withColumnRenamed("parent", f"new_{end}")
+        ordered = links.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        links = materialize(ordered.where("a != b").distinct())
     labels = materialize(links.repartition(1).mapInArrow(_finish, "node bigint, component bigint"))
     for parents in reversed(contractions):
-        passed = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
+        passed = salted_join(parents, labels.withColumnRenamed("node", "parent"), ["parent"], "node", "left")
         labels = materialize(passed.select("node", F.coalesce("component", "parent").alias("component")))
     return labels
 

@@ -24,6 +24,7 @@ from spendlens.llm.arrays import list_array, ranges
 from spendlens.llm.bit_filter import BitFilter
 from spendlens.llm.frames import document_key, keyed, map_texts
 from spendlens.llm.words import LETTER_OR_DIGIT, Words, gram_hashes, split_words
+from spendlens.operators.grouping import salted_join
 from spendlens.sources.storage import materialize
 
 _RUNS = "array<struct<fingerprint: bigint, start: bigint, length: bigint, passage: binary>>"
@@ -74,7 +75,8 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFr
 
     scanned = map_texts(docs.select("doc_id", document_key(), "text"), suspects, f"n_words bigint, runs {_RUNS}")
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-    hits = scanned.select("row", F.inline("runs")).join(passages.drop("length"), ["fingerprint", "passage"])
+    runs = scanned.select("row", F.inline("runs"))
+    hits = salted_join(runs, passages.drop("length"), ["fingerprint", "passage"], "row")
     return scanned.join(_merge_hits(hits), "row", "left").select(
         "doc_id",
         "key",

@@ -28,7 +28,7 @@ from spendlens.llm.components import connected_components, smallest_reachable
 from spendlens.llm.frames import document_key, keyed, map_texts
 from spendlens.llm.sketching import band_keys, fast_sketches, shingle_overlaps, shingle_sets
 from spendlens.llm.words import split_words
-from spendlens.operators.grouping import top_rows
+from spendlens.operators.grouping import salted_join, top_rows
 from spendlens.sources.storage import materialize
 
 # Shares of a cell are multiples of this, so that their sums are exact in any order.
@@ -106,12 +106,15 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
     itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     first = F.min(F.struct(itself.alias("first"), "node", "load", "buckets")).alias("set")
-    nodes = materialize(sketched.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "set.*"))
+    sets = sketched.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
+    nodes = materialize(sets.select("digest", "copies", "set.*"))
 
-    labelled = _labelled(nodes.select("digest", "node", "first"), _components(docs, nodes, similarity))
-    keepers = labelled.groupBy("component").agg(F.min("first").alias("keeper"))
-    by_digest = labelled.join(keepers, "component").select("digest", "keeper")
-    return sketched.join(by_digest, "digest", "left").withColumn("keeper", F.coalesce("keeper", itself))
+    linked = nodes.select("digest", "node", "first").join(_components(docs, nodes, similarity), "node")
+    keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
+    of_groups = _with_facts(linked, keepers, "component").select("digest", "keeper")
+    of_copies = nodes.where("copies > 1").select("digest", F.col("first").alias("keeper"))
+    by_digest = of_groups.union(of_copies).groupBy("digest").agg(F.min("keeper").alias("keeper"))
+    return _with_facts(sketched, by_digest, "digest", "left").withColumn("keeper", F.coalesce("keeper", itself))
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,7 +131,8 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         return tiles.applyInArrow(lambda tile: similarity.link(tile), "a bigint, b bigint")
 
     components = connected_components(compare(_visits_at_home(members, suspects, similarity.bands)))
-    unsettled = materialize(_unsettled(members, _labelled(suspects, components)))
+    labelled = suspects.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    unsettled = materialize(_unsettled(members, labelled))
     if unsettled.isEmpty():
         return components
     return connected_components(compare(_visits_across(unsettled)).union(components))
@@ -140,7 +144,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"), F.sum("load").alias("bucket_load"), F.min("node").alias("leader")
     )
-    return members.drop("load").join(buckets.where("size > 1").drop("size"), "bucket")
+    return _with_facts(members.drop("load"), buckets.where("size > 1").drop("size"), "bucket")
 
 
 def _visits_at_home(members: DataFrame, suspects: DataFrame, most_leaders: int) -> DataFrame:
@@ -162,7 +166,8 @@ def _unsettled(members: DataFrame, suspects: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         (F.min("component") < F.max("component")).alias("is_split"), F.max("home").alias("region")
     )
-    return members.join(buckets.where("is_split"), "bucket").select("bucket", "node", "load", "component", "region")
+    split = _with_facts(members, buckets.where("is_split"), "bucket")
+    return split.select("bucket", "node", "load", "component", "region")
 
 
 def _visits_across(members: DataFrame) -> DataFrame:
@@ -180,7 +185,7 @@ def _visits_across(members: DataFrame) -> DataFrame:
     )
     own, host = F.xxhash64("pool", "block"), F.xxhash64("host_pool", "host_block")
     return (
-        members.join(hosts, "bucket")
+        _with_facts(members, hosts, "bucket")
         .where("lowest != component OR highest != component")
         .select("node", "pool", "block", "host_pool", "host_blocks", "only")
         .distinct()
@@ -194,17 +199,18 @@ def _pooled(members: DataFrame) -> DataFrame:
 
     The cells of a large component so hold nothing else, and are never paired with each other.
     """
-    nodes = members.groupBy("node", "load", "component").agg(F.max("region").alias("region"))
+    nodes = materialize(members.groupBy("node", "load", "component").agg(F.max("region").alias("region")))
     large = nodes.groupBy("component").agg(F.sum("load").alias("filled")).where("filled > 0.5")
     pool = F.when(F.col("filled").isNotNull(), F.xxhash64("component")).otherwise(F.col("region.bucket"))
-    nodes = materialize(nodes.join(large, "component", "left").select("node", "load", "component", pool.alias("pool")))
+    nodes = _with_facts(nodes, large, "component", "left").select("node", "load", "component", pool.alias("pool"))
     pools = nodes.groupBy("pool").agg(F.ceil(F.sum("load")).alias("blocks"))
-    return nodes.join(pools, "pool").withColumn("block", _block(F.col("blocks"))).drop("load")
+    return _with_facts(nodes, pools, "pool").withColumn("block", _block(F.col("blocks"))).drop("load")
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _with_facts(nodes: DataFrame, facts: DataFrame, group: str, how: str = "inner") -> DataFrame:
+    """Join figures of groups back to their nodes, of which one group may hold any share."""
+    return salted_join(nodes, materialize(facts), [group], "node", how)

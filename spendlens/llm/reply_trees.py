@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.operators.grouping import join_on, top_rows
+from spendlens.operators.grouping import join_on, salted_join, top_rows
 from spendlens.sources.storage import materialize
 
 MESSAGE = ["conv_id", "message_id"]
@@ -78,7 +78,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             "conv_id", F.col("message_id").alias("above"), F.struct("above", "total", "length").alias("next")
         )
         longer = {name: F.col(name) + F.coalesce(f"next.{name}", F.lit(0)) for name in ("total", "length")}
-        joined = join_on(climbing, stretches, ["conv_id", "above"], "left")
+        joined = salted_join(climbing, stretches, ["conv_id", "above"], "message_id", "left")
         stepped = materialize(joined.withColumns({"above": F.col("next.above"), **longer}).drop("next"))
         rooted, climbing = rooted.union(stepped.where("above IS NULL")), stepped.where("above IS NOT NULL")
     return rooted, jumps
