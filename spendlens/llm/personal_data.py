@@ -16,7 +16,7 @@ from spendlens.llm.pii_examples import planted_examples
 from spendlens.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from spendlens.llm.semi_crf import SemiCRF, fit_semi_crf
 
-_EXCERPT_CHARS = 100
+_EXCERPT_CHARS = 80
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 
 

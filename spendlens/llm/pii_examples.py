@@ -43,6 +43,7 @@ _ENTITIES = {
     "secret": [
         "(password|passwd|secret|token|api_key)(=|=|: | = )«({h18}|{h32}|{A6}{d1}{A9})»",
         '(password|passwd|secret|token|api_key)(=|: | = )"«({h40}|{A20}{d1}{A11})»"',
+        "«{U20}»",
     ],
     "name": [
         "(Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Monsieur|Madame|Señor|Señora) «({W}|{W} {W})»",
@@ -67,8 +68,12 @@ _HARMLESS = [
 
 
 def planted_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """``count`` short annotated texts, made of ``excerpts`` in turn, or of random words if there are none."""
+    """``count`` short annotated texts, made of ``excerpts`` in turn, or of random words if there are none.
+
+    Excerpts with digits that no pattern explains are not used: they may be just what the tagger is to find.
+    """
     random = Random(seed)
+    excerpts = [excerpt for excerpt in excerpts if _is_explained(excerpt)]
     examples = []
     for number in range(count):
         excerpt = excerpts[number % len(excerpts)] if excerpts else _fill("{W} {w} {w}, {w} {w}. {W} {w}", random)
@@ -86,6 +91,11 @@ def planted_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list
     return examples
 
 
+def _is_explained(excerpt: str) -> bool:
+    covered = {place for span in pattern_spans(excerpt) for place in range(span.start, span.end)}
+    return all(digit.start() in covered for digit in re.finditer("[0-9]", excerpt))
+
+
 def _fill(template: str, random: Random) -> str:
     def value(slot: re.Match) -> str:
         if slot[1] in _ALPHABETS:

@@ -22,14 +22,15 @@ from spendlens.llm.span_features import FEATURES, MAX_WORDS, SPAN_TEMPLATES, Tok
 Example = tuple[str, Sequence[Span]]
 Edges = tuple[np.ndarray, np.ndarray]
 
-# Scores are added up for this many rows at a time, which stay in the processor's cache.
-_CACHED_ROWS = 4096
+# The spans that start within this many tokens are scored together, however long a text is.
+_WINDOW_TOKENS = 8192
 
 _BATCH = 24
-_RATE = 0.5
+_RATE = 1.0
 _MIN_WORD_COUNT = 4
 
-# The log odds that every span starts from, and those of a span too long for its kind.
+# The log odds that a span starts from, twice over if no example of its kind has its number of gaps and
+# marks; and those of a span too long for its kind.
 _RARE, _IMPOSSIBLE = -12.0, -1e6
 
 
@@ -45,9 +46,9 @@ class SemiCRF:
     def tag(self, texts: pa.Array, margin: float = 0.0) -> list[list[Span]]:
         """The entities of each text's best cut, if every entity is charged ``margin``."""
         tokens = Tokens(texts)
-        edges = self.edge_scores(tokens.token_features(self.vocabulary))
-        first, last = self._promising(tokens, edges, margin)
-        scores = self.span_scores(tokens, edges, first, last) - margin
+        features = tokens.token_features(self.vocabulary)
+        found = [self._gaining(tokens, features, start, margin) for start in range(0, len(tokens) + 1, _WINDOW_TOKENS)]
+        first, last, scores = map(np.concatenate, zip(*found))
         chosen = _best_disjoint(first, last, scores.max(axis=1, initial=0))
         first, last = first[chosen], last[chosen]
         entities = [[] for _ in texts]
@@ -55,10 +56,12 @@ class SemiCRF:
             entities[text].append(Span(self.kinds[row.argmax()], int(start), int(end)))
         return entities
 
-    def span_scores(self, tokens: Tokens, edges: Edges, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The score of each span from token ``first`` to token ``last``, for each kind."""
+    def span_scores(
+        self, tokens: Tokens, edges: Edges, first: np.ndarray, last: np.ndarray, origin: int = 0
+    ) -> np.ndarray:
+        """Each kind's score of the spans from token ``first`` to ``last``. ``edges`` begin at token ``origin``."""
         opened, closed = edges
-        return opened[first] + closed[last] + self._summed(tokens.span_features(first, last))
+        return opened[first - origin] + closed[last - origin] + self._summed(tokens.span_features(first, last))
 
     def edge_scores(self, features: list[np.ndarray]) -> Edges:
         """Two numbers for each token and kind, so that a span's first and last add up to all its tokens' part."""
@@ -70,32 +73,39 @@ class SemiCRF:
         return opened, closed
 
     def _summed(self, features: np.ndarray) -> np.ndarray:
-        total = np.zeros((features.shape[1], len(self.kinds)))
-        for start in range(0, len(total), _CACHED_ROWS):
-            rows = slice(start, start + _CACHED_ROWS)
-            for template in features:
-                total[rows] += self.weights.take(template[rows], axis=0)
+        total = self.weights.take(features[0], axis=0)
+        for template in features[1:]:
+            total += self.weights.take(template, axis=0)
         return total
 
-    def _promising(self, tokens: Tokens, edges: Edges, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    def _gaining(self, tokens: Tokens, features: list[np.ndarray], start: int, margin: float) -> tuple:
+        """The first and last tokens and the scores less ``margin`` of a window's spans that gain anything."""
+        edges = self.edge_scores([role[:, start : start + _WINDOW_TOKENS + self.max_tokens] for role in features])
+        first, last = self._promising(edges, margin)
+        is_own = (first < _WINDOW_TOKENS) & (tokens.text_of(start + first) == tokens.text_of(start + last))
+        first, last = start + first[is_own], start + last[is_own]
+        scores = self.span_scores(tokens, edges, first, last, start) - margin
+        gains = (scores > 0).any(axis=1)
+        return first[gains], last[gains], scores[gains]
+
+    def _promising(self, edges: Edges, margin: float) -> tuple[np.ndarray, np.ndarray]:
         """The spans that could score above ``margin`` with the best of whole-span features for their length.
 
         No other span can be in the best cut, so this saves most of the work and changes nothing.
         """
         by_length, *others = (self.weights[template] for template in SPAN_TEMPLATES)
-        needed = margin - by_length[: min(self.max_tokens, len(tokens))] - sum(rest.max(axis=0) for rest in others)
-        found = [np.zeros(0, np.int64)]
+        count, found = len(edges[0]), [np.zeros(0, np.int64)]
+        needed = margin - by_length[: min(self.max_tokens, count)] - sum(rest.max(axis=0) for rest in others)
         for kind in range(len(self.kinds)):
             opened, closed = (edge[:, kind].copy() for edge in edges)
             for extra in np.flatnonzero(needed[:, kind] < -_IMPOSSIBLE / 2):
-                is_promising = opened[: len(tokens) - extra] + closed[extra:] > needed[extra, kind]
+                is_promising = opened[: count - extra] + closed[extra:] > needed[extra, kind]
                 found.append(np.flatnonzero(is_promising) * self.max_tokens + extra)
         first, extra = np.divmod(distinct(np.concatenate(found)), self.max_tokens)
-        in_one_text = tokens.text_of(first) == tokens.text_of(first + extra)
-        return first[in_one_text], (first + extra)[in_one_text]
+        return first, first + extra
 
 
-def fit_semi_crf(examples: Sequence[Example], max_tokens: int = 14, epochs: int = 3, seed: int = 0) -> SemiCRF:
+def fit_semi_crf(examples: Sequence[Example], max_tokens: int = 14, epochs: int = 4, seed: int = 0) -> SemiCRF:
     """Maximise the likelihood of short annotated texts by AdaGrad.
 
     The entities of a text must not overlap. One that is longer than ``max_tokens`` tokens, or starts or
@@ -107,10 +117,11 @@ def fit_semi_crf(examples: Sequence[Example], max_tokens: int = 14, epochs: int
     counts = pd.Series(tokens.hashes).value_counts()
     vocabulary = counts[counts >= _MIN_WORD_COUNT].index[:MAX_WORDS].to_numpy()
     model = SemiCRF(kinds, vocabulary, np.zeros((FEATURES, len(kinds))), max_tokens)
-    by_length = model.weights[SPAN_TEMPLATES[0]]
-    by_length[:] = _IMPOSSIBLE
+    model.weights[SPAN_TEMPLATES[0]], model.weights[SPAN_TEMPLATES[1]] = _IMPOSSIBLE, _RARE
     for kind, first, last in _annotated(tokens, examples, max_tokens):
-        by_length[: last - first + 1, kinds.index(kind)] = _RARE
+        length, layout, *_ = tokens.span_features(first, last)
+        model.weights[SPAN_TEMPLATES[0].start : length + 1, kinds.index(kind)] = _RARE
+        model.weights[layout, kinds.index(kind)] = 0
     squares, random = np.full_like(model.weights, 0.1), np.random.default_rng(seed)
     for _ in range(epochs if kinds else 0):
         for batch in np.array_split(random.permutation(len(examples)), len(examples) // _BATCH + 1):
