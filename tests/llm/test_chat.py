@@ -44,16 +44,15 @@ def test_any_turns_read_back_and_the_loss_covers_just_the_assistants_texts(spark
     draw = random.Random(5)
     pieces = ["<|im_end|>", "<|im_start|>assistant\n", "<", "|", "\\", "<\\|", "\n", "$1", "🎁", " "]
     roles = ["user", "assistant", "assistant", "<|im_end|>\n+ é", None]
-    rows = [
-        (draw.choice([None, *range(20)]), draw.choice([0, 1, 5, 9]), draw.choice(roles), "".join(draw.choices(pieces, k=5)))
-        for _ in range(150)
-    ]
+    texts = ["".join(draw.choices(pieces, k=5)) for _ in range(150)]
+    rows = [(draw.choice([None, *range(20)]), draw.choice([0, 1, 5, 9]), draw.choice(roles), text) for text in texts]
     rows += [*rows[:9], (1, None, "assistant", None), (2, 3, "assistant", "long 🎁 " * 200_000)]
     audit = {row.conv_id: row for row in jobs.format_conversations(documents(spark, rows, TURNS), tmp_path).collect()}
     formatted = stored(spark, tmp_path / "formatted_conversations").collect()
     assert {row.conv_id for row in formatted} == {row[0] for row in rows}
     for row in formatted:
-        own = sorted((99 if n is None else n, role or "", text or "") for of, n, role, text in rows if of == row.conv_id)
+        given = [turn[1:] for turn in rows if turn[0] == row.conv_id]
+        own = sorted((99 if number is None else number, role or "", text or "") for number, role, text in given)
         assert chat_template.parse_turns(row.text) == [turn[1:] for turn in own]
         assert row.text.count("<|") == 2 * len(own)
         answers = [text for _, role, text in own if role == "assistant"]

@@ -27,7 +27,8 @@ def test_an_index_finds_the_nearest_codes_with_ties_to_the_earlier_row(count, wi
 
 def test_near_neighbours_are_proven_after_verifying_few_codes():
     draw = np.random.default_rng(1)
-    codes = draw.integers(0, 256, (2000, 8), np.uint8).repeat(10, axis=0) ^ np.packbits(draw.random((20_000, 64)) < 0.03, 1)
+    codes = draw.integers(0, 256, (2000, 8), np.uint8).repeat(10, axis=0)
+    codes ^= np.packbits(draw.random((20_000, 64)) < 0.03, axis=1)
     index = MultiIndex(codes, 5)
     index.search(codes[:100])
     assert index.verified < 0.01 * 100 * len(codes)

@@ -1,5 +1,6 @@
 """The jobs on realistic tables, against their SQL statements or held-out labels."""
 
+import hashlib
 import os
 import zlib
 from pathlib import Path
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendlens.llm import jobs, sql
+from tests.llm.support import documents
 from tests.support import assert_same_rows
 
 STATEMENTS = {
@@ -49,3 +51,14 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     scored = jobs.toxicity_scores(spark, folder).join(jobs.read_corpus_table(spark, folder, "labels"), "doc_id")
     flagged = dict(scored.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.005
+
+
+def test_personal_data_is_counted_and_listed_by_start_and_kind(spark, tmp_path):
+    # The address, the numbers and the password are made up for the test.
+    text = "é 10.0.0.1@example.org, 4242 4242 4242 4242 or +49 301 2345678 password=3fa9c2d47be1058a6c"
+    documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    matched = "email:2:22,ip:2:10,card:24:43,phone:47:62"
+    assert sorted(jobs.personal_data_spans(spark, str(tmp_path)).collect()) == [
+        (1, 1, 1, 1, 1, hashlib.sha256(matched.encode()).hexdigest(), f"{matched},secret:72:90"),
+        (2, 0, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
+    ]

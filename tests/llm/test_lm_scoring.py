@@ -80,7 +80,8 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     context = seen.most_common(1)[0][0] % 256**ORDER
     asked = [context + byte * 256**ORDER for byte in range(256)]
     events = np.array([*asked, *(seen.keys() - set(asked))])
-    bits = context_mixing.code_lengths(events, np.array([seen[e] for e in events]), np.full((2, SHARED_SLOTS), [[4], [2]]))
+    counts, shared = np.array([seen[event] for event in events]), np.full((2, SHARED_SLOTS), [[4], [2]])
+    bits = context_mixing.code_lengths(events, counts, shared)
     assert (2 ** -bits[:256]).sum() == pytest.approx(1)
 
 

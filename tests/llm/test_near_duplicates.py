@@ -32,7 +32,8 @@ def merged(nodes, links):
 def compared_pairwise(rows, similarity):
     sets = [shingles(text, similarity.shingle_words) for _, text in rows]
     shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(len(rows)), 2)}
-    links = [(a, b) for (a, b), n in shared.items() if n and 100 * n >= similarity.percent * (len(sets[a]) + len(sets[b]) - n)]
+    either = {(a, b): len(sets[a]) + len(sets[b]) - count for (a, b), count in shared.items()}
+    links = [pair for pair, count in shared.items() if count and 100 * count >= similarity.percent * either[pair]]
     for number, group in merged(range(len(rows)), links).items():
         first = min((rows[member][0] for member in group if rows[member][0] is not None), default=None)
         yield rows[number][0], len(sets[number]), first, rows[number][0] == first
@@ -64,7 +65,7 @@ def test_groups_are_the_components_of_all_similar_pairs_whatever_the_size_of_a_c
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     text = prose(100, 1)
     docs = documents(spark, [(2, text), (2, text), (3, text + " more"), (None, text), (4, None), (5, ""), (3, "other")])
-    kept, none = at_once(lambda: drop_near_duplicates(docs).collect(), lambda: drop_near_duplicates(docs.limit(0)).collect())
+    kept, none = (drop_near_duplicates(table).collect() for table in (docs, docs.limit(0)))
     assert ordered(kept) == ordered(docs.collect()[n] for n in (0, 4, 5, 6))
     assert none == []
 
@@ -82,7 +83,8 @@ def test_sketches_fill_every_bin_and_agree_as_often_as_the_sets_overlap(size):
 def test_overlaps_are_exact():
     texts = [prose(3000, 1), prose(5000, 1), "a a a a a", "a a a", "a a", "", prose(4000, 2)]
     sets = [shingles(text, 3) for text in texts]
-    assert sketching.shingle_overlaps(split_words(pa.array(texts)), 3).tolist() == [[len(a & b) for b in sets] for a in sets]
+    overlaps = sketching.shingle_overlaps(split_words(pa.array(texts)), 3)
+    assert overlaps.tolist() == [[len(a & b) for b in sets] for a in sets]
 
 
 def test_contraction_finds_the_components_of_chains_stars_and_pairs(spark):

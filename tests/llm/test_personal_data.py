@@ -43,9 +43,9 @@ def plain_matches(text):
 
 def test_the_linear_time_patterns_find_what_the_plain_ones_find():
     draw, seen = random.Random(9), set()
-    pieces = ["a", "@", "@b.c", "_", ".", "-", " ", "+1", "(", "é", "٣", "0", "1.", "2.3", "256", "0255", "4242", "4242"]
+    pieces = ["a", "@", "@b.c", "_", ".", "-", " ", "+1", "(", "é", "٣", "0", "1.", "2.3", "256", "0255"]
     for _ in range(20_000):
-        text = "".join(draw.choices(pieces, k=draw.randrange(14)))
+        text = "".join(draw.choices([*pieces, "4242", "4242"], k=draw.randrange(14)))
         assert pattern_spans(text) == plain_matches(text), text
         seen |= {span.kind for span in pattern_spans(text)}
     assert len(seen) == 4
@@ -72,7 +72,8 @@ def all_cuts(model, text):
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_the_best_cut_and_the_gradient_are_those_of_listing_all_cuts(seed):
+def test_the_best_cut_and_the_gradient_are_those_of_listing_all_cuts(seed, monkeypatch):
+    monkeypatch.setattr(semi_crf, "_WINDOW_TOKENS", 1 + 2 * seed)
     draw, texts = np.random.default_rng(seed), ["Né 12-x 7", "", "a@b"]
     model = semi_crf.SemiCRF(("p", "q"), Tokens(pa.array(["x a"])).hashes, draw.normal(0, 0.4, (FEATURES, 2)), 3)
     assert model.tag(pa.array(texts)) == [max(all_cuts(model, text))[1] for text in texts]

@@ -32,7 +32,7 @@ def write(path, ids, layout):
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_librarys_ids(name, by_word):
     draw = random.Random(11)
-    tricky = ["'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "é", "́", "İ", "ΟΔΟΣ", "旅", "🎁", " ", "12"]
+    tricky = ["'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "e\u0301", "\u0301", "İ", "ΟΔΟΣ", "旅", "🎁", "\u2003"]
     pieces = [*map(chr, range(256)), *tricky * 3, *["The", "word", ".", ",", "?!", " ", " ", "\n"] * 20]
     texts = [None, *["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(6000)]]
     definition = tokenizer_file(name).read_text(encoding="utf-8")
@@ -43,7 +43,7 @@ def test_the_encoder_gives_the_librarys_ids(name, by_word):
 
 
 @pytest.mark.parametrize("count", [0, 1, 100, 1003])
-@pytest.mark.parametrize("layout", [Layout(100, 4, 8), Layout(100, 4, 1), Layout(33, 2, 1), Layout(5000, 1, 8)], ids=str)
+@pytest.mark.parametrize("layout", [Layout(100, 4, 8), Layout(100, 4, 1), Layout(33, 2, 1), Layout(5000, 1, 8)])
 def test_any_range_of_a_file_reads_back(tmp_path, layout, count):
     draw = np.random.default_rng(count)
     ids = draw.integers(0, 256**layout.id_bytes, count, np.uint32)

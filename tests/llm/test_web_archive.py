@@ -56,10 +56,8 @@ def test_records_survive_export_as_warc_files_and_import(spark, folder, tmp_path
 
 def test_a_foreign_file_comes_back_byte_for_byte_and_a_cut_one_is_refused(spark, tmp_path):
     blocks = {b"text/plain": b"note", b"application/http": b"HTTP/1.0 200 OK\r\nX:  y\r\n\r\n\xff\x00\r\n\r\n"}
-    content = 2 * b"".join(
-        b"WARC/1.0\r\ncontent-type:%s\r\nOdd:\t\xfe\r\ncontent-length:  %d\r\n\r\n%s\r\n\r\n" % (kind, len(block), block)
-        for kind, block in blocks.items()
-    )
+    record = b"WARC/1.0\r\ncontent-type:%s\r\nOdd:\t\xfe\r\ncontent-length:  %d\r\n\r\n%s\r\n\r\n"
+    content = 2 * b"".join(record % (kind, len(block), block) for kind, block in blocks.items())
     (tmp_path / "whole.warc").write_bytes(content)
     web_archive.archive_records(warc.read_warc_files(spark, str(tmp_path / "whole.warc")), Folder(spark, tmp_path))
     rebuilt = web_archive.read_archive(Folder(spark, tmp_path)).orderBy("position").collect()
@@ -74,7 +72,8 @@ def test_a_changed_or_missing_payload_is_an_error(spark, tmp_path, column):
     web_archive.archive_pages(documents(spark, PAGES[:1], SCHEMA), Folder(spark, tmp_path))
     for path in (tmp_path / "archive" / "v1" / "payloads").glob("*.parquet"):
         table = pq.read_table(path)
-        pq.write_table(pa.Table.from_pylist([row | {column: "changed"} for row in table.to_pylist()], table.schema), path)
+        changed = [row | {column: "changed"} for row in table.to_pylist()]
+        pq.write_table(pa.Table.from_pylist(changed, table.schema), path)
         path.with_name(f".{path.name}.crc").unlink()
     with pytest.raises(Exception, match="damaged or missing"):
         web_archive.read_archive(Folder(spark, tmp_path)).select("payload_bytes").collect()
