@@ -82,6 +82,12 @@ def inefficiency_score(transactions: DataFrame, keys: Keys = PER_LEDGER) -> Data
     return with_score(totals)
 
 
+def add_up_scores(scores: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame:
+    """Combine rows of ``inefficiency_score`` that cover different transactions of the same ledger."""
+    sums = [F.sum(name).alias(name) for name in ("total_spend", "necessary_spend", "avoidable_spend")]
+    return with_score(scores.groupBy(*keys).agg(*sums))
+
+
 def with_score(totals: DataFrame) -> DataFrame:
     """Add ``inefficiency_pct``, the avoidable share, and the ``verdict`` on its rounded value.
 

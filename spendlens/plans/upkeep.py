@@ -175,9 +175,7 @@ def update_monthly_table(output: Folder, raw: DataFrame, until: datetime | None
     if progress.grown_days or not batch:
         counted = AppendTable(output / "counted_rows", loaded.schema)
         unseen = not_yet_in(loaded, counted.read(before=batch), TRANSACTION_CONTENT) if batch else loaded
-        additions = _by_month(counted.append(batch, unseen))
-        current = months.read(before=batch, among=additions.select(*LEDGER_MONTH))
-        months.upsert(batch, monthly.add_up_months(current.unionByName(additions)))
+        months.accumulate(batch, _by_month(counted.append(batch, unseen)), monthly.add_up_months)
         progress.record()
     return months
 

@@ -7,11 +7,13 @@ alone. A change costs as much as the rows it touches, however large the table is
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendlens.sources.storage import Folder
+from spendlens.sources.storage import Folder, materialize
 from spendlens.vocabulary import DELETED, Keys
 
 # Streams number their batches from 0, so a table's starting rows come before that.
@@ -96,6 +98,13 @@ class KeyedTable:
         marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         return self.changes.append(batch, marked).drop(DELETED)
 
+    def accumulate(self, batch: int, additions: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``upsert`` what ``add_up`` makes of the ``additions``, one per key, and the earlier rows of their keys."""
+        if batch or self.snapshots.batches():
+            additions = materialize(additions)
+            additions = add_up(additions.unionByName(self.read(before=batch, among=additions.select(*self.key))))
+        return self.upsert(batch, additions)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content as of its latest batch. Later batches apply on top."""
         self.snapshots.append(self.changes.next_batch() - 1, rows)

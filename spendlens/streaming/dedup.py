@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spendlens.operators import cleaning
@@ -15,32 +12,29 @@ from spendlens.vocabulary import TRANSACTION_CONTENT
 def distinct_transactions(raw: DataFrame) -> DataFrame:
     """The valid, parsed rows of a stream without their ids, each once.
 
-    On a stream, Spark shuffles every copy of a row to the task that holds its state. So each task
-    first drops the copies that it sees itself, and a much-repeated row cannot swamp that one task.
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to the task that holds its state. An
+    aggregation merges a task's own copies first, so a much-repeated row cannot swamp that one task. It
+    is for update mode: a later repeat touches its group again, and the batch time tells that from a
+    first arrival.
     """
-
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    parsed = cleaning.parse_fields(raw).select(*TRANSACTION_CONTENT)
-    return cleaning.drop_invalid(parsed.mapInArrow(drop_local_copies, parsed.schema)).dropDuplicates()
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return _by_content(raw).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
 def first_arrivals(raw: DataFrame) -> DataFrame:
     """The valid, parsed rows of a stream, each as its copy with the earliest load, then lowest id.
 
-    ``dropDuplicates`` would keep any one of a batch's copies, so this is an aggregation, for update
-    mode. A later repeat touches its group again; the batch time tells that from a first arrival. If an
-    earlier copy is delivered late, it comes through too, and ``replaces`` the one before.
+    If an earlier copy is delivered late, it comes through too, and ``replaces`` the one before.
     """
     first = F.min(F.struct("loaded_at", "txn_id", "batch_time"))
     return (
-        cleaning.drop_invalid(cleaning.parse_fields(raw))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRANSACTION_CONTENT)
+        _by_content(raw)
         .agg(first.alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("now"))
         .where("first.batch_time = now")
         .select("first.loaded_at", "first.txn_id", *TRANSACTION_CONTENT, F.expr("since < now").alias("replaces"))
     )
+
+
+def _by_content(raw: DataFrame) -> GroupedData:
+    valid = cleaning.drop_invalid(cleaning.parse_fields(raw))
+    return valid.withColumn("batch_time", F.current_timestamp()).groupBy(*TRANSACTION_CONTENT)

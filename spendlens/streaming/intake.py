@@ -23,9 +23,14 @@ def stream_clean_transactions(
     """Append each distinct valid ledger row once, and quarantine invalid rows with the reason."""
     output = output_folder(spark, output_dir, "stream_clean_transactions")
     raw = stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)
-    tables = {"clean_rows": distinct_transactions(raw), "invalid_rows": cleaning.invalid_rows(raw)}
-    run(output, pace, {name: append_to(rows, output / name) for name, rows in tables.items()})
-    return spark.read.schema(tables["clean_rows"].schema).parquet((output / "clean_rows").path)
+    arrivals = distinct_transactions(raw)
+    clean = AppendTable(output / "clean_rows", arrivals.schema)
+    writers = {
+        "clean_rows": on_changes(arrivals, clean.append),
+        "invalid_rows": append_to(cleaning.invalid_rows(raw), output / "invalid_rows"),
+    }
+    run(output, pace, writers)
+    return clean.read()
 
 
 def stream_csv_uploads(
@@ -38,22 +43,21 @@ def stream_csv_uploads(
     output = output_folder(spark, output_dir, "stream_csv_uploads")
     files = uploads.parse_files(stream_table(spark, data_dir, "upload_files", pace.files_per_batch))
     key = ["ledger_id", "category"]
-    totals = sums_as_doubles(
-        distinct_transactions(uploads.raw_records(files))
-        .groupBy(*key)
-        .agg(
-            F.sum("amount").alias("total_spent"),
-            F.count("*").alias("transaction_count"),
-            F.max("txn_date").alias("last_date"),
-        )
+    arrivals = distinct_transactions(uploads.raw_records(files)).withColumns(
+        {"total_spent": F.col("amount"), "transaction_count": F.lit(1), "last_date": F.col("txn_date")}
     )
-    table = KeyedTable(output / "upload_totals", key, totals.schema)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("total_spent", "transaction_count")]
+        return rows.groupBy(*key).agg(*sums, F.max("last_date").alias("last_date"))
+
+    table = KeyedTable(output / "upload_totals", key, add_up(arrivals).schema)
     writers = {
-        "upload_totals": on_changes(totals, table.upsert),
+        "upload_totals": on_changes(arrivals, lambda batch, rows: table.accumulate(batch, add_up(rows), add_up)),
         "refused_files": append_to(uploads.rejected_files(files), output / "refused_files"),
     }
     run(output, pace, writers)
-    return table.read()
+    return sums_as_doubles(table.read())
 
 
 def stream_categorize_statements(

@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.functions.numeric import sums_as_doubles
 from spendlens.models.evaluation import predict_next_month
 from spendlens.models.forest import ModelStore, fit_forest
 from spendlens.operators import enrichment, features, monthly, summaries
@@ -16,7 +15,8 @@ from spendlens.sources.storage import Folder, materialize, output_folder
 from spendlens.sources.tables import stream_table
 from spendlens.streaming.dedup import distinct_transactions
 from spendlens.streaming.runner import Pace, on_changes, run
-from spendlens.vocabulary import LEDGER_MONTH, PER_LEDGER, Keys
+from spendlens.streaming.totals import RunningTotals
+from spendlens.vocabulary import LEDGER_MONTH, PER_LEDGER
 
 _FORECAST_SCHEMA = """
     ledger_id bigint, base_month date, forecast_month date, total_spend double,
@@ -29,8 +29,8 @@ def stream_monthly_features(
 ) -> DataFrame:
     """Keep every ledger's monthly totals current, correcting old months for late rows."""
     output = output_folder(spark, output_dir, "stream_monthly_features")
-    months = monthly.monthly_features(_transactions(spark, data_dir, pace))
-    return _keep_current(output, "current_months", months, LEDGER_MONTH, pace)
+    months = RunningTotals("current_months", LEDGER_MONTH, monthly.monthly_features, monthly.add_up_months)
+    return months.keep_current(_transactions(spark, data_dir, pace), output, pace)
 
 
 def stream_inefficiency_score(
@@ -38,8 +38,8 @@ def stream_inefficiency_score(
 ) -> DataFrame:
     """Keep every ledger's inefficiency score and verdict current."""
     output = output_folder(spark, output_dir, "stream_inefficiency_score")
-    scores = summaries.inefficiency_score(_transactions(spark, data_dir, pace))
-    return _keep_current(output, "current_scores", scores, PER_LEDGER, pace)
+    scores = RunningTotals("current_scores", PER_LEDGER, summaries.inefficiency_score, summaries.add_up_scores)
+    return scores.keep_current(_transactions(spark, data_dir, pace), output, pace)
 
 
 def stream_forecast_refresh(
@@ -63,26 +63,20 @@ def stream_forecast_refresh(
         models.save(fit_forest(materialize(features.train_rows(dataset)), max_depth=max_depth))
     model = models.load()
 
-    changing_months = monthly.monthly_features(_transactions(spark, data_dir, pace))
-    stored_months = KeyedTable(output / "forecast_months", LEDGER_MONTH, changing_months.schema)
+    arrivals = _transactions(spark, data_dir, pace)
+    stored_months = KeyedTable(output / "forecast_months", LEDGER_MONTH, monthly.monthly_features(arrivals).schema)
     forecasts = KeyedTable(output / "current_forecasts", PER_LEDGER, _FORECAST_SCHEMA)
 
-    def store(batch: int, changed: DataFrame) -> None:
-        ledgers = stored_months.upsert(batch, changed).select("ledger_id").distinct()
+    def store(batch: int, new_rows: DataFrame) -> None:
+        changed = stored_months.accumulate(batch, monthly.monthly_features(new_rows), monthly.add_up_months)
+        ledgers = changed.select("ledger_id").distinct()
         history = monthly.monthly_history(stored_months.read(before=batch + 1, among=ledgers))
         forecasts.upsert(batch, predict_next_month(model, history))
 
-    run(output, pace, {"current_forecasts": on_changes(changing_months, store)})
+    run(output, pace, {"current_forecasts": on_changes(arrivals, store)})
     return forecasts.read()
 
 
 def _transactions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     raw = stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)
     return enrichment.fill_spend_type(distinct_transactions(raw))
-
-
-def _keep_current(output: Folder, name: str, totals: DataFrame, key: Keys, pace: Pace) -> DataFrame:
-    rows = sums_as_doubles(totals)
-    table = KeyedTable(output / name, key, rows.schema)
-    run(output, pace, {name: on_changes(rows, table.upsert)})
-    return table.read()
