@@ -116,7 +116,12 @@ class Analysis:
         counts = Observation()
         filled = enrichment.fill_spend_type(cleaning.clean(self._raw, counts=counts))
         stored = materialize(step(filled.select(*TYPED_LISTING_COLUMNS)))
-        report_row_counts(self._output, counts.get)
+        if stored.isEmpty():
+            # Spark forgets what it observed in a part of the plan that turned out to give no rows.
+            figures = cleaning.group_copies(self._raw).agg(*cleaning.row_counts()).first().asDict()
+        else:
+            figures = counts.get
+        report_row_counts(self._output, figures)
         return stored
 
 

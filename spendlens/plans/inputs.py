@@ -38,7 +38,7 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_row_counts(output: Folder, counts: Mapping[str, int]) -> None:
     """Keep the ``cleaning.row_counts`` of a run beside its tables, and warn if any row was dropped."""
     output.report("row_counts", counts)
-    if counts.get("invalid_rows") or counts.get("duplicate_rows"):
+    if counts["clean_rows"] < counts["raw_rows"]:
         log.warning(
             "Warning: of %(raw_rows)d rows, %(invalid_rows)d were dropped for an unreadable date or amount "
             "or a missing category, and %(duplicate_rows)d as duplicates",

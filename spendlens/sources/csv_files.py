@@ -40,14 +40,16 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     line_end: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV files of one layout, as text unless a schema is given.
 
     A file with another header fails the job, where Spark would by default mix its columns up;
     ``operators.uploads`` reads files of differing layouts. Without ``line_end`` it is detected.
+    If fields may hold ``line_breaks``, a file cannot be split and is read by one task.
     """
     # With a null marker that no field holds, only an unquoted empty field is read as null.
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, nullValue=uuid.uuid4().hex)
     return reader.csv(path, schema, lineSep=line_end)
 
 
@@ -55,9 +57,11 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read transaction exports headed date, description, amount, category as a raw ledger.
 
     Further columns pass through. Without a ``ledger_id`` all rows belong to ledger 0. Without a
-    ``txn_id`` the rows are numbered in file order, and stored so that the numbers hold.
+    ``txn_id`` the rows are numbered in file order, and stored so that the numbers hold. A large
+    export is read in parallel, unless a line with an odd number of quotes shows that a field spans lines.
     """
-    rows = read_csv(spark, path)
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    rows = read_csv(spark, path, line_breaks=not open_quotes.isEmpty())
     if absent := [name for name in REQUIRED_HEADERS if name not in rows.columns]:
         raise ValueError(f"{path} lacks the required columns: {', '.join(absent)}")
     defaults = {"txn_id": F.monotonically_increasing_id(), "ledger_id": F.lit(0)}

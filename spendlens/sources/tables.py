@@ -90,7 +90,7 @@ def _check_every_file(marked: DataFrame) -> None:
     """
     timestamps = [field for field in marked.schema if field.dataType.simpleString() == "timestamp_ntz"]
     others = [field for field in marked.schema if field not in timestamps]
-    searches = [marked.where(_lacks_any(fields)).select(_complaint(fields)) for fields in (others, timestamps) if fields]
+    searches = [marked.where(_lacks_any(part)).select(_complaint(part)) for part in (others, timestamps) if part]
     if complaint := reduce(DataFrame.union, searches).agg(F.min("complaint")).first()[0]:
         raise ValueError(complaint)
 

@@ -110,11 +110,13 @@ def test_written_csv_reads_back_the_same(spark, tmp_path):
     assert_same_rows(write_csv(rows, Folder(spark, tmp_path), "export"), rows)
 
 
-def test_an_export_without_ids_becomes_one_numbered_ledger(spark, tmp_path):
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_an_export_without_ids_becomes_one_numbered_ledger(spark, tmp_path, settings, gap):
+    settings({"spark.sql.files.maxPartitionBytes": "40"})
     export = tmp_path / "transactions.csv"
-    export.write_text(f'{HEADER}\n2025-1-2,"A, ""B""",3,food\n2025-1-2,C,4,NA\n2025-1-3,D,5,gas\n')
+    export.write_text(f'{HEADER}\n2025-1-2,"A,{gap}""B""",3,food\n2025-1-2,C,4,NA\n2025-1-3,D,5,gas\n')
     clean = cleaning.clean(read_ledger_csv(spark, str(export)))
-    assert column(clean, "description") == ['A, "B"', "D"]
+    assert column(clean, "description") == [f'A,{gap}"B"', "D"]
     assert column(clean, "ledger_id") == [0, 0]
 
 

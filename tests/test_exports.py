@@ -8,7 +8,7 @@ import pytest
 
 from spendlens import cli
 from spendlens.operators.features import FEATURES
-from spendlens.plans import exports
+from spendlens.plans import cards, exports, reports
 from spendlens.sources.csv_files import read_csv
 from tests.support import Book, assert_same_rows, reported, rows_of, stored, write_tables
 
@@ -41,10 +41,11 @@ def test_a_folder_of_statements_is_classified_by_the_starter_rules(spark, tmp_pa
 def test_exports_too_short_for_a_model_are_still_summarised(spark, tmp_path, options, months):
     days = ["2025-01-04", "2025-01-06", "2025-01-07", "2025-02-03", "never"]
     text = "\n".join(["date,description,amount,category", *[f"{day},SHOP,10,food" for day in days]])
-    folder = write_files(tmp_path / "in", {"ledger_id=7/a.csv": text, "ledger_id=7/b.csv": text, "ledger_id=8/c.csv": "x"})
+    files = {"ledger_id=7/a.csv": text, "ledger_id=7/b.csv": text, "ledger_id=8/c.csv": "x"}
+    folder = write_files(tmp_path / "in", files)
     cli.main(["--job=analyze_csv_exports", "--csv", folder, f"--output={tmp_path}", *options])
     result = stored(spark, tmp_path / "results" / "analyze_csv_exports").drop("last_month", "rolling_3m_spend")
-    assert sorted(result.collect()) == [(7, 2, 4, 4, months, 0, 10, 0, None, None), (8, 0, 0, 0, 0, 0, 0, 0, None, None)]
+    assert sorted(result.collect()) == [(7, 2, 4, 4, months, 0, 10, 0, None, None), (8, *[0] * 7, None, None)]
     assert reported(tmp_path / "model_comparison") == {"best": None}
 
 
@@ -75,3 +76,8 @@ def test_uploads_are_analysed_as_a_ledger_of_their_records_would_be(spark, sampl
         row, forest_errors = result[ledger_id], by_forest.error[by_forest.ledger_id == ledger_id]
         assert (row["test_rows"], row["linear_mae"]) == (len(errors), pytest.approx(errors.mean()))
         assert row["forest_mae"] == pytest.approx(forest_errors.abs().mean(), abs=0.006)
+
+
+@pytest.mark.parametrize("job", [cards.classify_statement_files, exports.analyze_csv_exports, reports.analytics_report])
+def test_no_input_gives_no_rows(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path)).isEmpty()

@@ -162,7 +162,9 @@ def test_an_export_whose_dates_cannot_be_read_is_not_lost_in_silence(spark, tmp_
     export = tmp_path / "transactions.csv"
     export.write_text("date,description,amount,category\n1/6/2025,SHOP,10,food\n1/7/2025,SHOP,10,food")
     cli.main(["--data", str(export), "--output", str(tmp_path), "--anomalies"])
-    assert "of 2 rows, 2 were dropped" in caplog.text
+    with pytest.raises(ValueError, match="no train rows"):
+        cli.main(["--data", str(export), "--output", str(tmp_path), "--predict"])
+    assert caplog.text.count("of 2 rows, 2 were dropped") == 2
 
 
 def test_a_job_takes_the_settings_that_it_has_and_refuses_others(spark, odd_book, tmp_path, capsys):
