@@ -1,14 +1,17 @@
 """Grouping near-duplicate documents: fast similarity sketches, banding and exact verification.
 
 Documents with equal shingle sets become one node. Nodes that agree on a band of their sketches share
-a bucket, and every two nodes of a bucket are either compared on their full sets or already known to
-be connected. Pairs are never listed. Nodes are dealt into cells of bounded size, a task compares the
-texts of one or two cells by a matrix product, and it returns one link for each node at most.
+a bucket, and every two nodes of a bucket are compared on their full sets, unless they are known to be
+connected or to be too far apart. Pairs are never listed. Nodes are dealt into cells of bounded size,
+a task compares the texts of one or two cells by a matrix product, and it returns one link for each
+node at most.
 
 1. Each cell is compared within itself and with the leaders of its large buckets. That connects a
    group of copies of any size with work in proportion to it.
-2. In the buckets that still hold several components, cells meet pairwise, with only those nodes that
-   have a node of another component to meet. No bucket is capped or sampled.
+2. In the large buckets that still hold several components, each node's private shingles are counted.
+   They bound what it can share with anyone, which rules out texts that only have a template in common.
+3. Cells meet pairwise, with only those nodes that have a possible partner in another component. No
+   bucket is capped or sampled.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.arrays import list_array
 from spendlens.llm.bit_filter import BitFilter
 from spendlens.llm.components import connected_components, smallest_reachable
-from spendlens.llm.frames import document_key, keyed, map_texts
+from spendlens.llm.frames import document_key, keyed, map_pieces, map_texts
 from spendlens.llm.sketching import band_keys, fast_sketches, shingle_overlaps, shingle_sets
 from spendlens.llm.words import split_words
 from spendlens.operators.grouping import salted_join, top_rows
@@ -105,7 +108,7 @@ def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = map_texts(docs.select("doc_id", document_key(), "text"), similarity.sketch, schema)
     sketched = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
     itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
-    first = F.min(F.struct(itself.alias("first"), "node", "load", "buckets")).alias("set")
+    first = F.min(F.struct(itself.alias("first"), "node", "n_shingles", "load", "buckets")).alias("set")
     sets = sketched.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
     nodes = materialize(sets.select("digest", "copies", "set.*"))
 
@@ -121,7 +124,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     members = materialize(_shared_buckets(nodes))
     # A node's home is its fullest bucket, which most of its copies choose as well.
     homes = members.groupBy("node").agg(F.max(F.struct("bucket_load", "bucket")).alias("home"))
-    suspects = materialize(nodes.join(homes, "node").select("node", "first.key", "load", "home"))
+    suspects = materialize(nodes.join(homes, "node").select("node", "first.key", "n_shingles", "load", "home"))
     is_suspect = BitFilter(suspects.select(F.xxhash64("key"))).passing(F.xxhash64("key"))
     texts = docs.select(document_key(), "text").where(is_suspect).join(suspects.select("key", "node"), "key")
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
@@ -135,7 +138,8 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     unsettled = materialize(_unsettled(members, labelled))
     if unsettled.isEmpty():
         return components
-    return connected_components(compare(_visits_across(unsettled)).union(components))
+    hopeful = materialize(_with_reach(unsettled, texts, similarity))
+    return connected_components(compare(_visits_across(hopeful)).union(components))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -162,12 +166,38 @@ def _visits_at_home(members: DataFrame, suspects: DataFrame, most_leaders: int)
 
 def _unsettled(members: DataFrame, suspects: DataFrame) -> DataFrame:
     """The members of buckets with several components. A bucket's ``region`` is their fullest home."""
-    members = members.select("bucket", "node").join(suspects, "node")
+    members = members.drop("leader").join(suspects, "node")
     buckets = members.groupBy("bucket").agg(
         (F.min("component") < F.max("component")).alias("is_split"), F.max("home").alias("region")
     )
     split = _with_facts(members, buckets.where("is_split"), "bucket")
-    return split.select("bucket", "node", "load", "component", "region")
+    return split.select("bucket", "bucket_load", "node", "n_shingles", "load", "component", "region")
+
+
+def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that can still be linked, with the size of their largest possible partner as ``reach``."""
+
+    def hashed(piece: pa.RecordBatch) -> list[dict]:
+        sets = shingle_sets(split_words(piece["text"]), similarity.shingle_words)
+        holders = np.repeat(piece["node"].to_numpy(), [len(shingles) for shingles in sets])
+        return [{"node": holders, "shingle": np.concatenate(sets).view(np.int64)}]
+
+    is_crowded, percent, size = F.col("bucket_load") > 1, similarity.percent, F.col("n_shingles")
+    crowd = texts.join(members.where(is_crowded).select("node").distinct(), "node")
+    private = (
+        map_pieces(crowd, hashed, "node bigint, shingle bigint")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+    shareable = size - F.coalesce(F.when(is_crowded, F.col("private")), F.lit(0))
+    return (
+        members.join(private, "node", "left")
+        .where(100 * shareable >= percent * size)
+        .withColumn("reach", shareable * (100 + percent) / percent - size)
+    )
 
 
 def _visits_across(members: DataFrame) -> DataFrame:
@@ -176,17 +206,20 @@ def _visits_across(members: DataFrame) -> DataFrame:
     A bucket names the cells of each pool that hold its members, or just the pool if they are most of it.
     The many buckets that a crowd shares so come down to one entry for each node.
     """
-    members = materialize(members.select("bucket", "node").join(_pooled(members), "node"))
+    members = materialize(members.select("bucket", "node", "n_shingles", "reach").join(_pooled(members), "node"))
     held = F.collect_set("block")
     hosts = members.groupBy("bucket", F.col("pool").alias("host_pool"), F.col("blocks").alias("host_blocks")).agg(
         F.min("component").alias("lowest"),
         F.max("component").alias("highest"),
+        F.min("n_shingles").alias("smallest"),
+        F.max("reach").alias("widest"),
         F.when(2 * F.size(held) < F.col("blocks"), held).alias("only"),
     )
     own, host = F.xxhash64("pool", "block"), F.xxhash64("host_pool", "host_block")
     return (
         _with_facts(members, hosts, "bucket")
         .where("lowest != component OR highest != component")
+        .where("smallest <= reach AND n_shingles <= widest")
         .select("node", "pool", "block", "host_pool", "host_blocks", "only")
         .distinct()
         .withColumn("host_block", F.explode(F.coalesce("only", F.sequence(F.lit(0), F.col("host_blocks") - 1))))
@@ -197,11 +230,13 @@ def _visits_across(members: DataFrame) -> DataFrame:
 def _pooled(members: DataFrame) -> DataFrame:
     """Deal each node into a ``block`` of a ``pool``: of its component if that is large, or else of its region.
 
-    The cells of a large component so hold nothing else, and are never paired with each other.
+    The cells of a large component so hold nothing else, and are never paired with each other. Nor are
+    those of a ``fringe``: nodes that can only be linked with smaller ones.
     """
-    nodes = materialize(members.groupBy("node", "load", "component").agg(F.max("region").alias("region")))
+    traits = F.max("region").alias("region"), F.bool_or(F.col("reach") < F.col("n_shingles")).alias("fringe")
+    nodes = materialize(members.groupBy("node", "load", "component").agg(*traits))
     large = nodes.groupBy("component").agg(F.sum("load").alias("filled")).where("filled > 0.5")
-    pool = F.when(F.col("filled").isNotNull(), F.xxhash64("component")).otherwise(F.col("region.bucket"))
+    pool = F.xxhash64(F.nvl2("filled", "component", "region.bucket"), "fringe")
     nodes = _with_facts(nodes, large, "component", "left").select("node", "load", "component", pool.alias("pool"))
     pools = nodes.groupBy("pool").agg(F.ceil(F.sum("load")).alias("blocks"))
     return _with_facts(nodes, pools, "pool").withColumn("block", _block(F.col("blocks"))).drop("load")

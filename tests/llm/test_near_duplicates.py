@@ -50,6 +50,7 @@ def copies_of_all_kinds():
     texts, drifting = [edited(invented_words(60, 1), draw.randint(2, 3)) for _ in range(150)], invented_words(80, 2)
     texts += [drifting := edited(drifting, 1) for _ in range(40)]
     texts += [invented_words(30, 3)] * 60 + [invented_words(40, 4) + invented_words(15, n) for n in range(5, 35)]
+    texts += [invented_words(60, 99) + [f"y{n}-{k}" for k in range(n % 14)] for n in range(70)]
     texts += [list(map(str, range(length))) for length in (22, 19, 15)] + [["a", "b"], ["A", "\n", "b"], ["b", "a"]]
     return [*zip(draw.sample(range(-400, 400), len(texts)), map(" ".join, texts)), *odd_rows(), (None, "a b")]
 
@@ -62,6 +63,24 @@ def test_groups_are_the_components_of_all_similar_pairs_whatever_the_size_of_a_c
         assert ordered(groups) == ordered(compared_pairwise(rows, similarity))
 
 
+def test_crowds_of_near_copies_and_of_mere_templates_take_work_in_proportion_to_their_size(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def link(self, tile):
+            compared.add(len(tile))
+            return Similarity.link(self, tile)
+
+    def filled(template, number, blanks):
+        return " ".join([prose(100, template), *[f"own{number}-{blank}" for blank in range(blanks)]])
+
+    blanks = {0: 2, 1: 12, 2: 30}
+    rows = [(number, filled(number % 3, number, blanks[number % 3])) for number in range(1800)]
+    groups = group_near_duplicates(documents(spark, rows), Counting(3, 85, cell_texts=30)).collect()
+    assert all(row.component_id == (row.doc_id if row.doc_id % 3 else 0) for row in groups)
+    assert compared.value < 2 * len(rows)
+
+
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     text = prose(100, 1)
     docs = documents(spark, [(2, text), (2, text), (3, text + " more"), (None, text), (4, None), (5, ""), (3, "other")])
