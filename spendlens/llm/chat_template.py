@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.frames import map_pieces
 from spendlens.llm.reply_trees import MESSAGE
-from spendlens.operators.grouping import join_on
+from spendlens.operators.grouping import salted_join
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -36,18 +36,16 @@ def format_paths(paths: DataFrame, messages: DataFrame, loss_role: str = "assist
     """
     parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     opening = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    turns = (
-        join_on(paths, messages.select(*MESSAGE, *parts), MESSAGE)
-        .withColumn("body", _escape(F.col("text")))
-        .drop("text")
-    )
-    so_far = Window.partitionBy(*_BRANCH).orderBy("position", "role", _unescaped(F.col("body")))
-    size = F.length(opening) + F.length("body") + len(TURN_END)
+    body = F.regexp_replace("text", r"<(\\*\|)", r"<\\$1")
+    so_far = Window.partitionBy(*_BRANCH).orderBy("position", "role", "text")
+    size = F.length(opening) + F.length(body) + len(TURN_END)
     end = F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - len(TURN_END)
     formatted = F.struct("end", F.concat(opening, "body", F.lit(TURN_END)).alias("turn"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return (
-        turns.withColumn("end", end)
+        salted_join(paths, messages.select(*MESSAGE, *parts), MESSAGE, "branch")
+        .withColumn("end", end)
+        .withColumn("body", body)
         .groupBy(*_BRANCH, "branch_score")
         .agg(
             F.array_join(F.sort_array(F.collect_list(formatted))["turn"], "").alias("text"),
@@ -92,13 +90,5 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     return map_pieces(formatted.select(*_BRANCH, "text", "loss_spans"), audit, schema)
 
 
-def _escape(text: Column) -> Column:
-    return F.regexp_replace(text, r"<(\\*\|)", r"<\\$1")
-
-
-def _unescaped(body: Column) -> Column:
-    return F.regexp_replace(body, r"<\\(\\*\|)", "<$1")
-
-
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
