@@ -7,6 +7,7 @@ rows. Each stage's result is stored before the next one reads it, so a run that
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from spendlens.llm.jobs import read_corpus_table, store_tokens
 from spendlens.llm.near_duplicates import Similarity, drop_near_duplicates
 from spendlens.llm.source_mixing import cycling_weights, plan_mix
 from spendlens.llm.toxicity import drop_toxic, fit_toxicity
-from spendlens.sources.storage import output_folder
+from spendlens.session import build_session
+from spendlens.sources.storage import output_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode every row, repeats included, and return its place and checksum in the token files."""
+    """Encode every row, repeats included, and return its place and checksum in the token files.
+
+    The files are in id order, so a training loop should draw documents at random from their index.
+    """
     return store_tokens(docs, output_dir)
 
 
@@ -62,5 +67,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         options = {"output_dir": folder.path} if stage is write_token_files else {}
-        docs = folder.write_once(name, partial(stage, spark, docs, sf_dir, **options))
+        with scratch_scope():
+            docs = folder.write_once(name, partial(stage, spark, docs, sf_dir, **options))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to token files.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for each stage's documents and for the token files")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
