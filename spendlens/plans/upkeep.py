@@ -97,7 +97,8 @@ def append_uploaded_batches(
     )
     ledger.append(batch, _filled(new_rows))
     refused = uploads.rejected_files(files)
-    AppendTable(output / "rejected_uploads", refused.schema).append(batch, refused)
+    quarantine = AppendTable(output / "rejected_uploads", refused.schema)
+    quarantine.append(batch, refused.join(quarantine.read(before=batch), "file_id", "left_anti"))
     done.append(batch, files)
     return ledger.read().drop("given_spend_type")
 
