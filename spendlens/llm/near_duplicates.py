@@ -166,7 +166,7 @@ def _visits_at_home(members: DataFrame, suspects: DataFrame, most_leaders: int)
 
 def _unsettled(members: DataFrame, suspects: DataFrame) -> DataFrame:
     """The members of buckets with several components. A bucket's ``region`` is their fullest home."""
-    members = members.drop("leader").join(suspects, "node")
+    members = materialize(members.drop("leader").join(suspects.drop("key"), "node"))
     buckets = members.groupBy("bucket").agg(
         (F.min("component") < F.max("component")).alias("is_split"), F.max("home").alias("region")
     )
