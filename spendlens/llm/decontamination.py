@@ -41,12 +41,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     counts once however often it is listed, and an item without an id hits words but is not named.
     Other columns are ignored. Against an empty benchmark all documents are clean.
     """
-    return _contamination(docs, benchmark, window).drop("key")
+    scanned, hits = _scan(docs, benchmark, window)
+    return scanned.join(_merge_hits(hits), "row", "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.col("n_hit").isNotNull().alias("contaminated"),
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds nothing."""
-    found = materialize(_contamination(docs, benchmark, window).where("contaminated").select("key").distinct())
+    _, hits = _scan(docs, benchmark, window)
+    found = materialize(hits.select("key").distinct())
     rows, is_suspect = keyed(docs), BitFilter(found.select(F.xxhash64("key"))).passing(F.xxhash64("key"))
     return rows.where(~is_suspect).union(rows.where(is_suspect).join(found, "key", "left_anti")).select("doc.*")
 
@@ -63,7 +72,8 @@ def winnow(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return minima[changes].view(np.int64), np.append(changes, count)
 
 
-def _contamination(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _scan(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Every document with a ``row`` number and its ``n_words``, and every match of a run with an item."""
     passages = materialize(_benchmark_runs(benchmark, window))
     lengths = [row.length for row in passages.select("length").distinct().collect()] or [window]
     bit_filter = BitFilter(passages.select("fingerprint"))
@@ -75,17 +85,8 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFr
 
     scanned = map_texts(docs.select("doc_id", document_key(), "text"), suspects, f"n_words bigint, runs {_RUNS}")
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-    runs = scanned.select("row", F.inline("runs"))
-    hits = salted_join(runs, passages.drop("length"), ["fingerprint", "passage"], "row")
-    return scanned.join(_merge_hits(hits), "row", "left").select(
-        "doc_id",
-        "key",
-        "n_words",
-        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.coalesce("spans", F.array()).alias("spans"),
-        F.col("n_hit").isNotNull().alias("contaminated"),
-    )
+    runs = scanned.select("row", "key", F.inline("runs"))
+    return scanned, salted_join(runs, passages.drop("length"), ["fingerprint", "passage"], "row")
 
 
 def _benchmark_runs(benchmark: DataFrame, window: int) -> DataFrame:

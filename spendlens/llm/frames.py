@@ -28,6 +28,7 @@ _HELD_KEYS = 1_250_000
 
 # With less than this for each core, a table tends to be a single Parquet row group.
 _SPREAD_BELOW_BYTES = 2 << 20
+_SPREAD_FROM_BYTES = 1 << 18
 
 
 def document_key(*more: str) -> Column:
@@ -42,10 +43,10 @@ def keyed(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal a small table of documents out to all cores. A large one is read in parallel anyway."""
+    """Deal a small table in a few files out to all cores. Any other is read in parallel or is too little work."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(docs) < cores * _SPREAD_BELOW_BYTES
-    return docs.repartition(cores, "doc_id") if is_small else docs
+    is_small = _SPREAD_FROM_BYTES < estimated_bytes(docs) < cores * _SPREAD_BELOW_BYTES
+    return docs.repartition(cores, "doc_id") if is_small and len(docs.inputFiles()) < cores else docs
 
 
 def bounded_sample(rows: DataFrame, by: str, size: int) -> DataFrame:

@@ -29,19 +29,22 @@ Weights = DataFrame | Callable[[DataFrame], DataFrame]
 class Mix:
     """A planned mix of ``docs``.
 
-    ``sources`` has each source's ``weight``, ``source_size`` and ``target`` in words. ``schedule`` has
-    a row for each time that a document is taken, with its ``epoch`` and its ``position`` from 0.
+    ``sources`` has each source's ``weight`` and its ``source_size`` in words. ``schedule`` has a row
+    for each time that a document is taken, with its ``epoch`` and its ``position`` from 0.
     """
 
     docs: DataFrame
     sizes: DataFrame
     sources: DataFrame
     schedule: DataFrame
+    budget: int
+    max_epochs: int
 
     def usage(self) -> DataFrame:
-        """For each input row its ``size``, its source's figures, and the words and ``copies`` taken."""
+        """For each input row its ``size``, its source's size and ``target``, and the words and ``copies`` taken."""
         copies = self.schedule.groupBy("row").agg(F.count("*").alias("copies"))
-        rows = salted_join(self.sizes, self.sources, ["source"], "row").join(copies, "row", "left")
+        sources = _with_targets(self.sources, self.budget, self.max_epochs)
+        rows = salted_join(self.sizes, sources, ["source"], "row").join(copies, "row", "left")
         taken = (F.col("size") * F.col("copies")).alias("taken")
         return rows.fillna({"copies": 0}).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -82,7 +85,7 @@ def plan_mix(
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
     schedule = _fair_queue(sizes, sources, max_epochs, seed).where(F.col("start") + F.col("size") <= budget)
-    return Mix(docs, sizes, _with_targets(sources, budget, max_epochs), schedule)
+    return Mix(docs, sizes, sources, schedule, budget, max_epochs)
 
 
 def _weighed_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
