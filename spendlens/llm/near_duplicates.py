@@ -8,8 +8,8 @@ node at most.
 
 1. Each cell is compared within itself and with the leaders of its large buckets. That connects a
    group of copies of any size with work in proportion to it.
-2. In the large buckets that still hold several components, each node's private shingles are counted.
-   They bound what it can share with anyone, which rules out texts that only have a template in common.
+2. In buckets larger than a cell, each node's private shingles are counted. They bound what it can
+   share with anyone, which rules out texts that only have a template in common.
 3. Cells meet pairwise, with only those nodes that have a possible partner in another component. No
    bucket is capped or sampled.
 """
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.arrays import list_array
@@ -37,6 +37,9 @@ from spendlens.sources.storage import materialize
 # Shares of a cell are multiples of this, so that their sums are exact in any order.
 _LOAD_STEP = 2.0**-16
 
+# A bucket's load is the number of cells that its nodes would fill.
+_IS_CROWDED = "bucket_load > 1"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -89,157 +92,175 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     share only an id are separate documents, and a null id ranks after all others. Other columns are
     ignored, and no rows give no rows.
     """
-    component_id = F.col("keeper.doc_id")
-    kept = F.col("doc_id").eqNullSafe(component_id)
-    return _with_keepers(docs, similarity).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept")
-    )
+    sketched, nodes = _labelled_sets(docs, similarity)
+    grouped = nodes.where("copies > 1 OR is_linked")
+    by_digest = _with_facts(grouped, _keepers(grouped), "component").select("digest", "keeper")
+    component_id = F.nvl2("keeper", "keeper.doc_id", "doc_id")
+    rows = _with_facts(sketched, by_digest, "digest", "left").withColumn("component_id", component_id)
+    return rows.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, with all its columns, of each group that ``group_near_duplicates`` finds."""
-    keepers = _with_keepers(docs, similarity).where("key = keeper.key").select("key")
-    return keyed(docs).dropDuplicates(["key"]).join(keepers.distinct(), "key", "left_semi").select("doc.*")
+    sketched, nodes = _labelled_sets(docs, similarity)
+    kept = _keepers(nodes).select("keeper.key").union(sketched.where("n_shingles = 0").select("key")).distinct()
+    return keyed(docs).dropDuplicates(["key"]).join(kept, "key").select("doc.*")
 
 
-def _with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row with the ``doc_id`` and ``key`` of the first row of its group, as ``keeper``."""
+def _labelled_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row with the ``digest`` of its set, and a node for each set with its ``first`` row and ``component``."""
     schema = "n_shingles bigint, digest binary, load double, buckets array<bigint>"
     sketched = map_texts(docs.select("doc_id", document_key(), "text"), similarity.sketch, schema)
     sketched = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
-    itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
-    first = F.min(F.struct(itself.alias("first"), "node", "n_shingles", "load", "buckets")).alias("set")
+    itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key").alias("first")
+    first = F.min(F.struct(itself, "node", "n_shingles", "load", "buckets")).alias("set")
     sets = sketched.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
     nodes = materialize(sets.select("digest", "copies", "set.*"))
+    labels = {"is_linked": F.isnotnull("component"), "component": F.coalesce("component", "node")}
+    return sketched, nodes.join(_components(docs, nodes, similarity), "node", "left").withColumns(labels)
+
 
-    linked = nodes.select("digest", "node", "first").join(_components(docs, nodes, similarity), "node")
-    keepers = linked.groupBy("component").agg(F.min("first").alias("keeper"))
-    of_groups = _with_facts(linked, keepers, "component").select("digest", "keeper")
-    of_copies = nodes.where("copies > 1").select("digest", F.col("first").alias("keeper"))
-    by_digest = of_groups.union(of_copies).groupBy("digest").agg(F.min("keeper").alias("keeper"))
-    return _with_facts(sketched, by_digest, "digest", "left").withColumn("keeper", F.coalesce("keeper", itself))
+def _keepers(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("component").agg(F.min("first").alias("keeper"))
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    members = materialize(_shared_buckets(nodes))
-    # A node's home is its fullest bucket, which most of its copies choose as well.
-    homes = members.groupBy("node").agg(F.max(F.struct("bucket_load", "bucket")).alias("home"))
-    suspects = materialize(nodes.join(homes, "node").select("node", "first.key", "n_shingles", "load", "home"))
+    suspects = materialize(_suspects(nodes))
     is_suspect = BitFilter(suspects.select(F.xxhash64("key"))).passing(F.xxhash64("key"))
-    texts = docs.select(document_key(), "text").where(is_suspect).join(suspects.select("key", "node"), "key")
-    texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
+    texts = docs.select(document_key(), "text").where(is_suspect).dropDuplicates(["key"])
+    texts = materialize(texts.join(suspects, "key").select("node", "text"))
 
     def compare(visits: DataFrame) -> DataFrame:
         tiles = visits.distinct().join(texts, "node").groupBy("tile")
         return tiles.applyInArrow(lambda tile: similarity.link(tile), "a bigint, b bigint")
 
-    components = connected_components(compare(_visits_at_home(members, suspects, similarity.bands)))
+    components = connected_components(compare(_visits_at_home(suspects, similarity.bands)))
     labelled = suspects.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    unsettled = materialize(_unsettled(members, labelled))
+    unsettled = materialize(_unsettled(labelled))
     if unsettled.isEmpty():
         return components
-    hopeful = materialize(_with_reach(unsettled, texts, similarity))
-    return connected_components(compare(_visits_across(hopeful)).union(components))
+    pooled = _pooled(unsettled.join(_private_shingles(unsettled, texts, similarity), "node", "left"), similarity)
+    return connected_components(compare(_visits_across(pooled, similarity)).union(components))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets with more than one, with each bucket's load and leader."""
+def _suspects(nodes: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with the load and the leader of each of those ``buckets``."""
     members = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"), F.sum("load").alias("bucket_load"), F.min("node").alias("leader")
     )
-    return _with_facts(members.drop("load"), buckets.where("size > 1").drop("size"), "bucket")
+    shared = _with_facts(members.drop("load"), buckets.where("size > 1").drop("size"), "bucket")
+    listed = shared.groupBy("node").agg(F.collect_list(F.struct("bucket_load", "bucket", "leader")).alias("buckets"))
+    return nodes.select("node", "first.key", "n_shingles", "load").join(listed, "node")
 
 
-def _visits_at_home(members: DataFrame, suspects: DataFrame, most_leaders: int) -> DataFrame:
-    """A ``tile`` for each cell of a home bucket, with its nodes and the leaders of their largest buckets."""
-    cells = suspects.select("node", F.xxhash64("home.bucket", _block(F.ceil("home.bucket_load"))).alias("tile"))
-    leaders = (
-        members.where("bucket_load > 1")
-        .join(cells, "node")
-        .groupBy("tile", "leader")
-        .agg(F.max("bucket_load").alias("led"))
-    )
+def _visits_at_home(suspects: DataFrame, most_leaders: int) -> DataFrame:
+    """A ``tile`` for each cell of a home, with its nodes and the leaders of their largest buckets.
+
+    A node's home is its fullest bucket, which most of its copies choose as well.
+    """
+    home = F.array_max("buckets")
+    cells = suspects.withColumn("tile", F.xxhash64(home["bucket"], _block(F.ceil(home["bucket_load"]))))
+    crowded = cells.select("tile", F.inline("buckets")).where(_IS_CROWDED)
+    leaders = crowded.groupBy("tile", "leader").agg(F.max("bucket_load").alias("led"))
     invited = top_rows(leaders, ["tile"], [F.desc("led"), "leader"], most_leaders, "place")
-    return cells.union(invited.select("leader", "tile"))
+    return cells.select("node", "tile").union(invited.select("leader", "tile")).repartition("node")
 
 
-def _unsettled(members: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The members of buckets with several components. A bucket's ``region`` is their fullest home."""
-    members = materialize(members.drop("leader").join(suspects.drop("key"), "node"))
-    buckets = members.groupBy("bucket").agg(
-        (F.min("component") < F.max("component")).alias("is_split"), F.max("home").alias("region")
+def _unsettled(suspects: DataFrame) -> DataFrame:
+    """The nodes in ``buckets`` that are crowded or hold several components.
+
+    A bucket is looked at one cell's worth at a time. That is enough to give a node a ``region``, the
+    fullest home near it, and to tell whether its component ``is_large``. Both only steer the pooling.
+    """
+    members = suspects.select("*", F.array_max("buckets").alias("home"), F.inline("buckets"))
+    part = Window.partitionBy("bucket", "part")
+    figures = {
+        "is_split": F.min("component").over(part) < F.max("component").over(part),
+        "region": F.max("home").over(part),
+        "is_large": F.sum("load").over(Window.partitionBy("bucket", "part", "component")) > 0.1,
+    }
+    return (
+        members.withColumn("part", _block(F.ceil("bucket_load")))
+        .withColumns(figures)
+        .where(f"is_split OR {_IS_CROWDED}")
+        .groupBy("node", "n_shingles", "load", "component")
+        .agg(
+            F.collect_list(F.struct("bucket", "bucket_load")).alias("buckets"),
+            F.max("region").alias("region"),
+            F.bool_or("is_large").alias("is_large"),
+            F.bool_or(F.expr(_IS_CROWDED)).alias("in_crowd"),
+        )
     )
-    split = _with_facts(members, buckets.where("is_split"), "bucket")
-    return split.select("bucket", "bucket_load", "node", "n_shingles", "load", "component", "region")
 
 
-def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that can still be linked, with the size of their largest possible partner as ``reach``."""
+def _private_shingles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For the nodes of crowded buckets, how many of their shingles no other such node has."""
 
     def hashed(piece: pa.RecordBatch) -> list[dict]:
         sets = shingle_sets(split_words(piece["text"]), similarity.shingle_words)
         holders = np.repeat(piece["node"].to_numpy(), [len(shingles) for shingles in sets])
         return [{"node": holders, "shingle": np.concatenate(sets).view(np.int64)}]
 
-    is_crowded, percent, size = F.col("bucket_load") > 1, similarity.percent, F.col("n_shingles")
-    crowd = texts.join(members.where(is_crowded).select("node").distinct(), "node")
-    private = (
-        map_pieces(crowd, hashed, "node bigint, shingle bigint")
+    return (
+        map_pieces(texts.join(nodes.where("in_crowd"), "node", "left_semi"), hashed, "node bigint, shingle bigint")
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
         .where("holders = 1")
         .groupBy("node")
         .agg(F.count("*").alias("private"))
     )
-    shareable = size - F.coalesce(F.when(is_crowded, F.col("private")), F.lit(0))
-    return (
-        members.join(private, "node", "left")
-        .where(100 * shareable >= percent * size)
-        .withColumn("reach", shareable * (100 + percent) / percent - size)
-    )
 
 
-def _visits_across(members: DataFrame) -> DataFrame:
+def _pooled(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal each node into a ``block`` of a ``pool``: of its component if that is large, or else of its region.
+
+    The cells of a large component so hold nothing else, and are never paired with each other. Nor are
+    those of a fringe: nodes that can only be linked with smaller ones.
+    """
+    is_fringe = _reach(F.col("private"), similarity) < F.col("n_shingles")
+    pool = F.xxhash64(F.expr("if(is_large, component, region.bucket)"), is_fringe)
+    nodes = materialize(nodes.withColumn("pool", pool))
+    large = nodes.groupBy("pool").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 1")
+    return _with_facts(nodes, large, "pool", "left").fillna({"blocks": 1}).withColumn("block", _block(F.col("blocks")))
+
+
+def _visits_across(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``tile`` for each two cells, with the nodes that share a bucket but no component.
 
     A bucket names the cells of each pool that hold its members, or just the pool if they are most of it.
     The many buckets that a crowd shares so come down to one entry for each node.
     """
-    members = materialize(members.select("bucket", "node", "n_shingles", "reach").join(_pooled(members), "node"))
-    held = F.collect_set("block")
+    members = (
+        nodes.select("*", F.inline("buckets"))
+        .withColumn("reach", _reach(F.when(F.expr(_IS_CROWDED), F.col("private")), similarity))
+        .where(100 * F.ceil("reach") >= similarity.percent * F.col("n_shingles"))
+    )
     hosts = members.groupBy("bucket", F.col("pool").alias("host_pool"), F.col("blocks").alias("host_blocks")).agg(
         F.min("component").alias("lowest"),
         F.max("component").alias("highest"),
         F.min("n_shingles").alias("smallest"),
         F.max("reach").alias("widest"),
-        F.when(2 * F.size(held) < F.col("blocks"), held).alias("only"),
+        F.when(2 * F.size(F.collect_set("block")) < F.col("blocks"), F.collect_set("block")).alias("only"),
+        F.sequence(F.lit(0), F.ceil(F.max("bucket_load")) - 1).alias("parts"),
     )
     own, host = F.xxhash64("pool", "block"), F.xxhash64("host_pool", "host_block")
     return (
-        _with_facts(members, hosts, "bucket")
-        .where("lowest != component OR highest != component")
-        .where("smallest <= reach AND n_shingles <= widest")
+        members.withColumn("part", _block(F.ceil("bucket_load")))
+        .join(hosts.withColumn("part", F.explode("parts")), ["bucket", "part"])
+        .where("(lowest != component OR highest != component) AND smallest <= reach AND n_shingles <= widest")
         .select("node", "pool", "block", "host_pool", "host_blocks", "only")
+        .repartition("node")
         .distinct()
         .withColumn("host_block", F.explode(F.coalesce("only", F.sequence(F.lit(0), F.col("host_blocks") - 1))))
         .select("node", F.xxhash64(F.least(own, host), F.greatest(own, host)).alias("tile"))
     )
 
 
-def _pooled(members: DataFrame) -> DataFrame:
-    """Deal each node into a ``block`` of a ``pool``: of its component if that is large, or else of its region.
-
-    The cells of a large component so hold nothing else, and are never paired with each other. Nor are
-    those of a ``fringe``: nodes that can only be linked with smaller ones.
-    """
-    traits = F.max("region").alias("region"), F.bool_or(F.col("reach") < F.col("n_shingles")).alias("fringe")
-    nodes = materialize(members.groupBy("node", "load", "component").agg(*traits))
-    large = nodes.groupBy("component").agg(F.sum("load").alias("filled")).where("filled > 0.5")
-    pool = F.xxhash64(F.nvl2("filled", "component", "region.bucket"), "fringe")
-    nodes = _with_facts(nodes, large, "component", "left").select("node", "load", "component", pool.alias("pool"))
-    pools = nodes.groupBy("pool").agg(F.ceil(F.sum("load")).alias("blocks"))
-    return _with_facts(nodes, pools, "pool").withColumn("block", _block(F.col("blocks"))).drop("load")
+def _reach(private: Column, similarity: Similarity) -> Column:
+    """The size of the largest set that a node can be linked with, if ``private`` shingles are its alone."""
+    size = F.col("n_shingles")
+    return (size - F.coalesce(private, F.lit(0))) * (100 + similarity.percent) / similarity.percent - size
 
 
 def _block(blocks: Column) -> Column:
