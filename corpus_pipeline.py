@@ -49,7 +49,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output_
 
     The files are in id order, so a training loop should draw documents at random from their index.
     """
-    return store_tokens(docs, output_dir)
+    # The stages before have grown the executors' heaps, which leaves less room for remembered words.
+    return store_tokens(docs, output_dir, remembered_words=1 << 17)
 
 
 STAGES = [

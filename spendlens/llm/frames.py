@@ -59,6 +59,8 @@ def bounded_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
 def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of ``text``."""
     for batch in batches:
+        # Arrow keeps freed memory for itself, where NumPy and Python cannot reuse it.
+        pa.default_memory_pool().release_unused()
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):

@@ -124,11 +124,16 @@ def token_planes(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store_tokens(read_corpus_table(spark, data_dir, "documents"), output_dir)
 
 
-def store_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
-    """``token_planes`` for any documents. The default tokenizer lies in the folder ``TOKENIZER_DIR``."""
+def store_tokens(
+    docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None, **options
+) -> DataFrame:
+    """``token_planes`` for any documents, with the ``options`` of ``write_tokens``.
+
+    The default tokenizer lies in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
     folder = output_folder(docs.sparkSession, output_dir, "token_planes")
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    token_store.write_tokens(docs, folder, tokenizer_file, END_ID)
+    token_store.write_tokens(docs, folder, tokenizer_file, END_ID, **options)
     return token_store.read_checksums(token_store.document_index(folder))
 
 

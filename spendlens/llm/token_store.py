@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from spendlens.llm.arrays import list_array, offsets_of
 from spendlens.llm.frames import pieces
 from spendlens.llm.token_format import Layout, TokenReader, TokenWriter
-from spendlens.llm.tokenizing import Encoder
+from spendlens.llm.tokenizing import REMEMBERED_WORDS, Encoder
 from spendlens.sources.storage import Folder
 
 _NAME = "tokens"
@@ -36,12 +36,20 @@ _PIECE_BYTES = 4 << 20
 _READ_IDS = 1 << 22
 
 
-def write_tokens(docs: DataFrame, folder: Folder, tokenizer_file: str, end_id: int, layout: Layout = Layout()) -> None:
+def write_tokens(
+    docs: DataFrame,
+    folder: Folder,
+    tokenizer_file: str,
+    end_id: int,
+    layout: Layout = Layout(),
+    remembered_words: int = REMEMBERED_WORDS,
+) -> None:
     """Encode each row's whole ``text``, add ``end_id``, and store all ids in ``folder``.
 
     Ids take two bytes if the vocabulary allows it. Null text is empty, so it is only the end id. Every
     row is written, repeated ones too; rows with one ``doc_id`` go in the order of a hash of their
     texts, and null ids go last. Other columns are ignored, and no rows give an empty store.
+    ``remembered_words`` trades memory for speed and changes no id.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16:
@@ -56,7 +64,7 @@ def write_tokens(docs: DataFrame, folder: Folder, tokenizer_file: str, end_id: i
         if (first := next(parts, None)) is None:
             return
         if "encoder" not in (state := per_worker.value):
-            state["encoder"] = Encoder(state["definition"])
+            state["encoder"] = Encoder(state["definition"], remembered_words)
         name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.ids"
         with TokenWriter(f"{files}/{name}", layout) as writer:
             for piece in chain([first], parts):

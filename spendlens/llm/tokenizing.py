@@ -33,6 +33,8 @@ _WORD_SPLITS = [
 # Those steps treat such a word one character at a time, and cut it only between letters and marks.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")
 
+# Each remembered word takes about 150 bytes in every Python worker.
+REMEMBERED_WORDS = 1 << 20
 _LONGEST_REMEMBERED = 40
 
 
@@ -55,7 +57,7 @@ class Encoder:
     words go through the library, which is several times faster.
     """
 
-    def __init__(self, definition: str, remembered_words: int = 1 << 20):
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
