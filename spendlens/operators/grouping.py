@@ -140,6 +140,17 @@ def with_totals_before(
     return join_on(sliced, carried, [*keys, _SLICE]).withColumns(running).drop(_SLICE, _POSITION)
 
 
+def with_previous(rows: DataFrame, keys: Keys, column: str, name: str) -> DataFrame:
+    """Add as ``name`` the group's next smaller value of ``column``, which is never null or repeated in it."""
+    sliced = _sorted_slices(rows, keys, [column])
+    lasts = sliced.groupBy(*keys, _SLICE).agg(F.max(column).alias(column))
+    earlier_slice = F.lag(column).over(Window.partitionBy(*keys).orderBy(_SLICE))
+    carried = lasts.select(*keys, _SLICE, earlier_slice.alias(name)).where(F.isnotnull(name))
+    in_slice = F.lag(column).over(Window.partitionBy(*keys, _SLICE).orderBy(column))
+    joined = join_on(sliced, carried, [*keys, _SLICE], "left")
+    return joined.select(*rows.columns, F.coalesce(in_slice, name).alias(name))
+
+
 def _is_broadcast(side: DataFrame) -> bool:
     """Whether Spark judges this side of a join small enough to send to every task, shuffling none."""
     return estimated_bytes(side) <= side.sparkSession._jconf.autoBroadcastJoinThreshold()

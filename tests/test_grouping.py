@@ -59,6 +59,13 @@ def test_running_totals_equal_those_of_a_window(skewed):
     assert_same_rows(totals, skewed.withColumn("spent", F.sum("amount").over(before)))
 
 
+def test_previous_values_equal_those_of_a_window_and_no_task_has_the_hot_group(skewed):
+    previous = F.lag("txn_id").over(Window.partitionBy("ledger_id").orderBy("txn_id"))
+    linked = grouping.with_previous(skewed, ["ledger_id"], "txn_id", "previous")
+    assert_same_rows(linked, skewed.withColumn("previous", previous))
+    assert fullest_task(linked) < ROWS / 4
+
+
 @pytest.mark.parametrize("limit", [3, 2000])
 def test_top_rows_are_exact_for_any_limit(skewed, limit):
     order = Window.partitionBy("ledger_id").orderBy(F.desc("amount"), "txn_id")
