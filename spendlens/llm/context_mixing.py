@@ -2,8 +2,9 @@
 
 An event is a byte with the ``ORDER`` bytes before it, packed into one number with the oldest byte
 lowest. Its eight bits are predicted one by one. For each order of context, a hashed table of bit
-counts gives a prediction; a weight set that is picked by how much is known about the context mixes
-their log odds; and an adaptive map refines the result. Weights and map learn online.
+counts gives a prediction. Their log odds are mixed by weights that two gates pick: one by how much is
+known about the longest context, one by the byte's place in its word. An adaptive map refines the
+result. Weights and map learn online.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from spendlens.llm.arrays import offsets_of, ranges, scramble
 from spendlens.llm.words import Words, eight_byte_windows
 
 ORDER = 5
+_ORDERS = np.arange(ORDER + 1)
 
 # Contexts of this many bytes or more are counted by shard. Shorter ones share one table of fixed size.
 SHARD_ORDER = 3
@@ -27,10 +29,11 @@ _ALL_ENDS = int.from_bytes(bytes([_END] * ORDER))
 _PRIOR = 0.3
 # How much a context has been seen is told in this many steps, each four times the one before.
 _SUPPORT_LEVELS = 6
+_STATES = 2 * _SUPPORT_LEVELS
 # The log odds at which the adaptive map keeps a correction.
 _KNOTS = np.arange(-16.0, 17.0)
 _STEP_EVENTS = 128
-_WEIGHT_RATE, _MAP_RATE = 0.06, 0.02
+_WEIGHT_RATE, _MAP_RATE = 0.03, 0.02
 
 
 def byte_events(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +58,12 @@ def event_bits(events: np.ndarray) -> np.ndarray:
     return np.unpackbits((events >> 8 * ORDER).astype(np.uint8)[:, None], axis=1)
 
 
+def word_places(events: np.ndarray) -> np.ndarray:
+    """How many bytes of its word come before each event's byte, ``ORDER`` at most."""
+    before = events[:, None] >> 8 * np.arange(ORDER - 1, -1, -1) & 255
+    return np.logical_and.accumulate((before != _SPACE) & (before != _END), axis=1).sum(axis=1)
+
+
 def context_hashes(events: np.ndarray, order: int) -> np.ndarray:
     """For each bit, a hash of the ``order`` bytes before its byte and of the byte's earlier bits."""
     context = (events % 256**ORDER) >> 8 * (ORDER - order)
@@ -69,7 +78,7 @@ def code_lengths(events: np.ndarray, counts: np.ndarray, shared: np.ndarray) ->
     contexts, how many bits were seen and how many of them were ones. While learning, an event is
     taken out of its own counts, so the mixer sees what it will see in new text.
     """
-    bits = event_bits(events)
+    bits, places = event_bits(events), word_places(events)
     seen, ones = np.empty((2, *bits.shape, ORDER + 1))
     for order in range(ORDER + 1):
         seen[..., order], ones[..., order] = _bit_counts(events, counts, bits, order, shared)
@@ -78,9 +87,9 @@ def code_lengths(events: np.ndarray, counts: np.ndarray, shared: np.ndarray) ->
     stream = known[np.argsort(scramble(events[known].view(np.uint64)))]
     for start in range(0, len(stream), _STEP_EVENTS):
         step = stream[start : start + _STEP_EVENTS]
-        mixer.learn(seen[step] - 1, ones[step] - bits[step, :, None], bits[step], counts[step, None])
+        mixer.learn(seen[step] - 1, ones[step] - bits[step, :, None], places[step], bits[step], counts[step, None])
     steps = np.array_split(np.arange(len(events)), len(events) // _STEP_EVENTS + 1)
-    log_odds = np.concatenate([mixer.predict(seen[step], ones[step]) for step in steps])
+    log_odds = np.concatenate([mixer.predict(seen[step], ones[step], places[step]) for step in steps])
     return np.logaddexp(0, np.where(bits, -log_odds, log_odds)).sum(axis=1) / np.log(2)
 
 
@@ -100,35 +109,36 @@ def _bit_counts(
 class Mixer:
     """Gated weights and an adaptive probability map, both learned by AdaGrad on the coding cost.
 
-    Its inputs are the counts of all bits and of ones, with the context order as the last axis.
+    Its inputs are the counts of all bits and of ones, by event, bit and context order, and the
+    ``word_places`` of the events. An order's weight is the sum of the two that the gates pick.
     """
 
     def __init__(self):
-        below_longest = np.arange(ORDER + 1)[:, None] - np.arange(ORDER + 1)
+        below_longest = _ORDERS[:, None] - _ORDERS
         backing_off = np.where(below_longest >= 0, 0.6 * 0.4 ** np.abs(below_longest), 0.0)
-        self._weights = _Learned(np.repeat(backing_off, 2 * _SUPPORT_LEVELS, axis=0), _WEIGHT_RATE)
+        self._by_longest = _Learned(np.repeat(backing_off, _STATES, axis=0).ravel(), _WEIGHT_RATE)
+        self._by_place = _Learned(np.zeros_like(self._by_longest.values), _WEIGHT_RATE)
         self._map = _Learned(np.zeros(len(_KNOTS)), _MAP_RATE)
 
-    def predict(self, seen: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    def predict(self, seen: np.ndarray, ones: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log odds that each bit is one."""
-        return self._refined(self._mixed(seen, ones)[0])
+        return self._refined(self._mixed(_log_odds(seen, ones), *_gates(seen, ones, places)))
 
-    def learn(self, seen: np.ndarray, ones: np.ndarray, bits: np.ndarray, times: np.ndarray) -> None:
+    def learn(
+        self, seen: np.ndarray, ones: np.ndarray, places: np.ndarray, bits: np.ndarray, times: np.ndarray
+    ) -> None:
         """Predict ``bits``, which occurred ``times`` each, and take one step against the error."""
-        mixed, inputs, gates = self._mixed(seen, ones)
+        inputs, gates = _log_odds(seen, ones), _gates(seen, ones, places)
+        mixed = self._mixed(inputs, *gates)
         error, refined_error = (times * (_squash(x) - bits) for x in (mixed, self._refined(mixed)))
-        self._weights.step(gates[..., None] * (ORDER + 1) + np.arange(ORDER + 1), error[..., None] * inputs)
+        slopes = error[..., None] * inputs
+        for weights, picked in zip((self._by_longest, self._by_place), gates):
+            weights.step(picked, slopes)
         above, knot = np.modf(np.clip(mixed - _KNOTS[0], 0, len(_KNOTS) - 1.001))
         self._map.step(np.stack([knot, knot + 1]).astype(int), np.stack([1 - above, above]) * refined_error)
 
-    def _mixed(self, seen: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The gate is the longest context seen, how often it was, and whether its bit ever varied."""
-        inputs = np.log((ones + _PRIOR) / (seen - ones + _PRIOR))
-        longest = np.maximum((seen > 0).sum(axis=-1, keepdims=True) - 1, 0)
-        support, its_ones = (np.take_along_axis(x, longest, axis=-1)[..., 0] for x in (seen, ones))
-        level = np.minimum(np.log2(2 * support + 1) // 2, _SUPPORT_LEVELS - 1).astype(int)
-        gates = (longest[..., 0] * _SUPPORT_LEVELS + level) * 2 + ((its_ones > 0) & (its_ones < support))
-        return np.einsum("...o,...o", self._weights.values[gates], inputs), inputs, gates
+    def _mixed(self, inputs: np.ndarray, by_longest: np.ndarray, by_place: np.ndarray) -> np.ndarray:
+        return np.einsum("...o,...o", self._by_longest.values[by_longest] + self._by_place.values[by_place], inputs)
 
     def _refined(self, mixed: np.ndarray) -> np.ndarray:
         return mixed + np.interp(mixed, _KNOTS, self._map.values)
@@ -146,5 +156,23 @@ class _Learned:
         self.values -= self._rate * gradient / np.sqrt(self._squares)
 
 
+def _gates(seen: np.ndarray, ones: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which weight of each of the two sets an input gets.
+
+    The state of a context is how often it was seen and whether its bit ever varied. The first gate is
+    the longest context seen, with its state. The second is the place in the word, which tells the
+    contexts that reach into the word before from those that do not, with the input's own state.
+    """
+    states = np.minimum((np.frexp(seen)[1] + 1) >> 1, _SUPPORT_LEVELS - 1) * 2 + ((ones > 0) & (ones < seen))
+    longest = np.maximum((seen > 0).sum(axis=-1, keepdims=True) - 1, 0)
+    by_longest = longest * _STATES + np.take_along_axis(states, longest, axis=-1)
+    by_place = places[:, None, None] * _STATES + states
+    return by_longest * len(_ORDERS) + _ORDERS, by_place * len(_ORDERS) + _ORDERS
+
+
+def _log_odds(seen: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + _PRIOR) / (seen - ones + _PRIOR))
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)

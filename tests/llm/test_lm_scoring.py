@@ -85,11 +85,19 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     assert (2 ** -bits[:256]).sum() == pytest.approx(1)
 
 
-def test_the_mixer_learns_to_trust_the_predictor_that_is_right():
+def test_a_bytes_place_counts_from_the_start_of_its_word():
+    events, _ = context_mixing.byte_events(split_words(pa.array(["ab lengthy", "c"])))
+    assert context_mixing.word_places(events).tolist() == [0, 1, 2, 0, 1, 2, 3, 4, 5, 5, 5, 0, 0, 1, 0]
+
+
+@pytest.mark.parametrize("right_orders", [(1, 1), (1, 3)], ids=["everywhere", "by_place"])
+def test_the_mixer_learns_to_trust_the_predictor_that_is_right(right_orders):
     draw = np.random.default_rng(0)
-    bits, ones = draw.integers(0, 2, (300, 64)), 9.0 * draw.integers(0, 2, (300, 64, ORDER + 1))
-    ones[..., 1], seen, mixer = 9.0 * bits, np.full(ones.shape, 9.0), Mixer()
-    assert ((mixer.predict(seen, ones) > 0) == bits).mean() < 0.6
-    for step in zip(seen, ones, bits):
-        mixer.learn(*step, times=np.ones(64))
-    assert ((mixer.predict(seen, ones) > 0) == bits).all()
+    bits, places = draw.integers(0, 2, (16_000, 8)), draw.integers(0, 2, 16_000)
+    ones = 9.0 * draw.integers(0, 2, (*bits.shape, ORDER + 1))
+    ones[np.arange(len(bits)), :, np.take(right_orders, places)] = 9.0 * bits
+    seen, mixer = np.full(ones.shape, 9.0), Mixer()
+    assert ((mixer.predict(seen, ones, places) > 0) == bits).mean() < 0.6
+    for step in np.split(np.arange(len(bits)), 500):
+        mixer.learn(seen[step], ones[step], places[step], bits[step], times=np.ones((len(step), 1)))
+    assert ((mixer.predict(seen, ones, places) > 0) == bits).all()
