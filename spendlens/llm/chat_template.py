@@ -4,54 +4,69 @@ A turn is ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and a line
 a backslash goes between every ``<`` and a following ``|``, also where backslashes already part them.
 So no text can hold a control string, all other characters stay as they are, and the escape can be
 undone. Roles are percent-encoded.
+
+The texts of an ordinary thread are shuffled once, to the task that formats it. A large thread is dealt
+out by message and formatted in parts, so neither a task nor a row ever holds all of it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spendlens.llm.frames import map_pieces
+from spendlens.llm.frames import pieces
 from spendlens.llm.reply_trees import MESSAGE
 from spendlens.operators.grouping import salted_join
+from spendlens.sources.storage import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 _BRANCH = ["conv_id", "branch"]
+_FIGURES = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+_AUDITS_AT_ONCE = 4096
 
 
-def format_paths(paths: DataFrame, messages: DataFrame, loss_role: str = "assistant") -> DataFrame:
-    """One row for each path of ``reply_trees.best_paths``, with the ``role`` and ``text`` of ``messages``.
+def format_paths(
+    paths: DataFrame, messages: DataFrame, loss_role: str = "assistant", part_messages: int = 1024
+) -> DataFrame:
+    """Each path of ``reply_trees.best_paths`` as a conversation, with the ``role`` and ``text`` of ``messages``.
 
-    The result has ``conv_id``, ``branch``, ``branch_score``, the formatted ``text`` and its
+    The result has ``conv_id``, ``branch``, ``branch_score``, ``part``, the formatted ``text`` and its
     ``loss_spans``: the ``start`` and exclusive ``end``, in code points, of each text of ``loss_role``.
 
+    A conversation is one row with a null ``part``, unless its thread has more than ``part_messages``
+    rows. Then each so many messages are a row with spans of its own, numbered from 0 in ``part``, and
+    their texts end to end are the conversation.
+
     A null role or text is empty. Rows that share a message id each become a turn, in order of role
-    and text. Other columns are ignored. A conversation is one row, so it must fit in a task's memory.
+    and text, and stay in one part. A message without a row is skipped. Other columns are ignored.
     """
-    parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    opening = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    body = F.regexp_replace("text", r"<(\\*\|)", r"<\\$1")
-    so_far = Window.partitionBy(*_BRANCH).orderBy("position", "role", "text")
-    size = F.length(opening) + F.length(body) + len(TURN_END)
-    end = F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - len(TURN_END)
-    formatted = F.struct("end", F.concat(opening, "body", F.lit(TURN_END)).alias("turn"))
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    return (
-        salted_join(paths, messages.select(*MESSAGE, *parts), MESSAGE, "branch")
-        .withColumn("end", end)
-        .withColumn("body", body)
-        .groupBy(*_BRANCH, "branch_score")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(formatted))["turn"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, span))).alias("loss_spans"),
-        )
-    )
+    messages = messages.select(*MESSAGE, *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
+    large = materialize(messages.groupBy("conv_id").count().where(F.col("count") > part_messages))
+
+    def of_ordinary(side: DataFrame) -> DataFrame:
+        return salted_join(side, large, ["conv_id"], "message_id", "left").where("count IS NULL").drop("count")
+
+    def of_large(side: DataFrame) -> DataFrame:
+        return salted_join(side, large, ["conv_id"], "message_id").drop("count")
+
+    whole = _join_by_thread(of_ordinary(paths), of_ordinary(messages)).withColumn("part", F.lit(None).cast("bigint"))
+    formatted = _format_turns(whole, loss_role)
+    if large.isEmpty():
+        return formatted
+    dealt = salted_join(of_large(paths), of_large(messages), MESSAGE, "branch")
+    in_parts = dealt.withColumn("part", F.floor(F.col("position") / part_messages))
+    return formatted.union(_format_turns(in_parts, loss_role))
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -70,25 +85,69 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of its ``n_turns`` turns. ``loss_sha256``
     covers the ``loss_chars`` code points under its loss spans, unescaped and end to end.
+
+    Such a digest can only be taken in order, so a conversation's parts pass through one task, which
+    holds one of them at a time. Conversations of one row are audited where they lie.
     """
+    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(f"{_FIGURES}, branch bigint")])
+    arrow_schema = to_arrow_schema(schema)
+
+    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for piece in pieces(batches) for row in piece.to_pylist())
+        audits = (
+            dict(zip(arrow_schema.names, (conv_id, *_read_back(parts), branch)))
+            for (conv_id, branch), parts in groupby(rows, itemgetter(*_BRANCH))
+        )
+        while some := list(islice(audits, _AUDITS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    def read_back(text: str, spans: list[dict]) -> tuple:
-        turns = parse_turns(text)
-        spoken = "".join(f"{role}\n{said}\n" for role, said in turns)
-        loss = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-        return len(turns), _sha256(spoken), len(loss), _sha256(loss), len(text)
-
-    def audit(piece: pa.RecordBatch) -> list[dict]:
-        figures = zip(*map(read_back, piece["text"].to_pylist(), piece["loss_spans"].to_pylist()))
-        names = "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
-        return [{"conv_id": piece["conv_id"], **dict(zip(names, figures)), "branch": piece["branch"]}]
-
-    schema = (
-        f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, n_turns bigint, turns_sha256 string, "
-        "loss_chars bigint, loss_sha256 string, formatted_chars bigint, branch bigint"
+    rows = formatted.select(*_BRANCH, "part", "text", "loss_spans")
+    in_order = rows.where("part IS NOT NULL").repartition(*_BRANCH).sortWithinPartitions(*_BRANCH, "part")
+    return rows.where("part IS NULL").mapInArrow(audit, schema).union(in_order.mapInArrow(audit, schema))
+
+
+def _join_by_thread(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Join on the message, but partition by the thread, so that gathering a path needs no further shuffle."""
+    said = messages.select(*MESSAGE, F.struct("role", "text").alias("said"))
+    return (
+        paths.unionByName(said, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("said", F.collect_list("said").over(Window.partitionBy(*MESSAGE)))
+        .where("branch IS NOT NULL")
+        .select(*paths.columns, F.inline("said"))
+    )
+
+
+def _format_turns(turns: DataFrame, loss_role: str) -> DataFrame:
+    opening = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
+    body = F.regexp_replace("text", r"<(\\*\|)", r"<\\$1")
+    so_far = Window.partitionBy(*_BRANCH, "part").orderBy("position", "role", "text")
+    size = F.length(opening) + F.length(body) + len(TURN_END)
+    end = F.sum(size).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - len(TURN_END)
+    formatted = F.struct("end", F.concat(opening, "body", F.lit(TURN_END)).alias("turn"))
+    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    return (
+        turns.withColumn("end", end)
+        .withColumn("body", body)
+        .groupBy(*_BRANCH, "branch_score", "part")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(formatted))["turn"], "").alias("text"),
+            F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, span))).alias("loss_spans"),
+        )
     )
-    return map_pieces(formatted.select(*_BRANCH, "text", "loss_spans"), audit, schema)
 
 
-def _sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
+def _read_back(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
+    """The ``_FIGURES`` of one conversation, from its rows in order."""
+    spoken, under_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        text = part["text"]
+        turns = parse_turns(text)
+        loss = "".join(unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
+        spoken.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
+        under_loss.update(loss.encode())
+        n_turns += len(turns)
+        loss_chars += len(loss)
+        formatted_chars += len(text)
+    return n_turns, spoken.hexdigest(), loss_chars, under_loss.hexdigest(), formatted_chars

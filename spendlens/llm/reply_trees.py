@@ -6,10 +6,10 @@ They move only ids and scores. No tree is ever gathered in one place, however ma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.grouping import join_on, salted_join, top_rows
+from spendlens.operators.grouping import join_on, salted_join, top_rows, with_previous
 from spendlens.sources.storage import materialize
 
 MESSAGE = ["conv_id", "message_id"]
@@ -57,9 +57,8 @@ def turns_as_tree(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     message_id = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("message_id")
     messages = turns.select("conv_id", message_id, "role", "text")
-    previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
-    links = messages.select(*MESSAGE).distinct().withColumns({"parent_id": previous, "score": F.lit(0.0)})
-    return links, messages
+    links = with_previous(messages.select(*MESSAGE).distinct(), ["conv_id"], "message_id", "parent_id")
+    return links.withColumn("score", F.lit(0.0)), messages
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

@@ -7,11 +7,14 @@ from collections import defaultdict
 import pytest
 
 from spendlens.llm import chat_template, jobs, reply_trees
+from spendlens.sources.storage import materialize, small_table
 from tests.llm.support import documents, ordered
 from tests.support import stored
 
 LINKS = "conv_id bigint, message_id bigint, parent_id bigint, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
+MESSAGES = "conv_id bigint, message_id bigint, role string, text string"
+PATHS = "conv_id bigint, branch bigint, branch_score double, position bigint, message_id bigint"
 
 
 def walked_paths(links, branches):
@@ -62,5 +65,33 @@ def test_any_turns_read_back_and_the_loss_covers_just_the_assistants_texts(spark
         assert audit[row.conv_id][1:6] == (len(own), digests[0], len(loss), digests[1], len(row.text))
 
 
+def test_a_large_thread_comes_in_parts_that_add_up_to_the_same_conversations(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sizes = {None: 25, 1: 41, 2: 10, 3: 1}
+    rows = [(c, n, ("user", "assistant")[n % 2], f"<|{c}|> 🎁 {n}") for c, size in sizes.items() for n in range(size)]
+    steps = [(c, 1, 0.0, n, n) for c, n, _, _ in rows] + [(1, 2, -1.0, n, n) for n in range(12)]
+    paths, messages = small_table(spark, steps, PATHS), documents(spark, rows, MESSAGES)
+    whole, cut = (materialize(chat_template.format_paths(paths, messages, part_messages=size)) for size in (99, 10))
+
+    parts = defaultdict(list)
+    for row in cut.orderBy("part").collect():
+        parts[row.conv_id, row.branch].append(row.text)
+    assert {branch: len(texts) for branch, texts in parts.items()} == {
+        (None, 1): 3, (1, 1): 5, (1, 2): 2, (2, 1): 1, (3, 1): 1
+    }
+    assert {branch: "".join(texts) for branch, texts in parts.items()} == {
+        (row.conv_id, row.branch): row.text for row in whole.collect()
+    }
+    of_whole, of_cut = (ordered(chat_template.audit_conversations(table).collect()) for table in (whole, cut))
+    assert of_cut == of_whole
+
+
+def test_the_texts_of_ordinary_threads_are_shuffled_once(spark):
+    paths = materialize(small_table(spark, [(1, 1, 0.0, 0, 0)], PATHS))
+    messages = materialize(documents(spark, [(1, 0, "user", "hello")], MESSAGES))
+    plan = chat_template.format_paths(paths, messages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns_give_no_conversations(spark):
     assert jobs.format_conversations(documents(spark, [], TURNS)).isEmpty()
