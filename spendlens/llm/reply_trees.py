@@ -14,6 +14,7 @@ from spendlens.sources.storage import materialize
 
 MESSAGE = ["conv_id", "message_id"]
 
+_ABOVE = ["conv_id", "above"]
 _LAST_TURN = 2**63 - 1
 
 
@@ -66,6 +67,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
     A message stands for a stretch of its path, and ``above`` names the message before that stretch.
     Joining it to that message's stretch doubles it. Jump table i so leads 2**i messages upward.
+    Only stretches that some message names enter a step, so one deep thread does not move all the others.
     """
     jumps, unfinished = [], None
     rooted, climbing = messages.where("above IS NULL"), messages.where("above IS NOT NULL")
@@ -77,7 +79,8 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             "conv_id", F.col("message_id").alias("above"), F.struct("above", "total", "length").alias("next")
         )
         longer = {name: F.col(name) + F.coalesce(f"next.{name}", F.lit(0)) for name in ("total", "length")}
-        joined = salted_join(climbing, stretches, ["conv_id", "above"], "message_id", "left")
+        named = materialize(join_on(stretches, climbing.select(*_ABOVE).distinct(), _ABOVE, "left_semi"))
+        joined = salted_join(climbing, named, _ABOVE, "message_id", "left")
         stepped = materialize(joined.withColumns({"above": F.col("next.above"), **longer}).drop("next"))
         rooted, climbing = rooted.union(stepped.where("above IS NULL")), stepped.where("above IS NOT NULL")
     return rooted, jumps
