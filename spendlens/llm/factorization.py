@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from spendlens.llm.arrays import distinct
+
 _BATCH = 128
 _MIN_STEPS = 600
 _RATE, _FACTOR_RATE = 1.0, 0.2
@@ -14,6 +17,26 @@ _RATE, _FACTOR_RATE = 1.0, 0.2
 _FACTOR_COST = 2
 
 
+@dataclass(frozen=True)
+class SparseBits:
+    """A matrix of zeros with a one at each of the distinct places ``(rows[n], columns[n])``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def transposed(self) -> SparseBits:
+        return SparseBits(self.columns, self.rows, self.shape[::-1])
+
+    def __matmul__(self, values: np.ndarray) -> np.ndarray:
+        if values.ndim == 1:
+            return np.bincount(self.rows, values.astype(np.float64)[self.columns], self.shape[0])
+        adding = np.flatnonzero((_squared_lengths(values) > 0).take(self.columns))
+        bits = SparseBits(self.rows.take(adding), self.columns.take(adding), self.shape)
+        shape = values.shape[1], self.shape[0]
+        return np.array([bits @ column for column in values.T], values.dtype).reshape(shape).T
+
+
 @dataclass
 class FactorizationMachine:
     """Log odds as a bias, a weight for each feature present, and a dot product for each two of them."""
@@ -22,18 +45,26 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """The probability of a yes for each row of zeros and ones."""
-        alone = self.weights - 0.5 * (self.factors**2).sum(axis=1)
-        log_odds = self.bias + present @ alone + 0.5 * ((present @ self.factors) ** 2).sum(axis=1)
+    def probabilities(self, present: np.ndarray | SparseBits, sums: np.ndarray | None = None) -> np.ndarray:
+        """The probability of a yes for each row of zeros and ones. Pass the rows' ``sums`` of factors if at hand."""
+        sums = present @ self.factors if sums is None else sums
+        alone = self.weights - 0.5 * _squared_lengths(self.factors)
+        log_odds = self.bias + present @ alone + 0.5 * _squared_lengths(sums)
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def fit_machine(
-    packed: np.ndarray, labels: np.ndarray, costs: np.ndarray, rank: int, epochs: int, seed: int
+    features_of: Callable[[int], np.ndarray],
+    labels: np.ndarray,
+    counts: np.ndarray,
+    costs: np.ndarray,
+    rank: int,
+    epochs: int,
+    seed: int,
 ) -> FactorizationMachine:
-    """Minimise the log loss on rows of packed feature bits, in small random batches.
+    """Minimise the log loss in small random batches, each of which touches only the features that it holds.
 
+    ``features_of`` lists the distinct features of an example, and ``counts`` has each feature's number of examples.
     Each feature pays its ``costs`` on its absolute weight and on its squared factors, and once the real
     pairs have had time to grow, on the length of its factors too. One that explains nothing so ends at
     exactly zero, and thousands of them in one row add no noise.
@@ -41,45 +72,73 @@ def fit_machine(
     random = np.random.default_rng(seed)
     features, examples = len(costs), len(labels)
     prior = np.log((labels.sum() + 0.5) / (examples - labels.sum() + 1))
-    factors = random.normal(0, 0.01, (features, rank)).astype(np.float32)
-    model = FactorizationMachine(np.float32([prior]), np.zeros(features, np.float32), factors)
     if not examples:
-        return model
+        return FactorizationMachine(np.float32([prior]), np.zeros(features), np.zeros((features, rank)))
     steps = max(epochs * examples // _BATCH, _MIN_STEPS)
     order = np.concatenate([random.permutation(examples) for _ in range(steps * _BATCH // examples + 1)])
+    # The cost of a feature's squared factors is shared among the examples that hold it.
+    decays = (_FACTOR_COST * costs / (counts * _BATCH)).astype(np.float32)
     costs = (costs / examples).astype(np.float32)
-    bias, weights = _Descent(model.bias[:, None], _RATE), _Descent(model.weights[:, None], _RATE)
-    pairs = _Descent(model.factors, _FACTOR_RATE)
+    bias, weights = _Descent(np.float32([[prior]]), _RATE), _Descent(np.zeros((features, 1), np.float32), _RATE)
+    # The many rare features of a long row all move the same way, and at full pace would overshoot together.
+    paces = np.minimum(counts * _BATCH / examples, 1).astype(np.float32)
+    pairs = _Descent(0.01 * paces[:, None] * random.standard_normal((features, rank), np.float32), _FACTOR_RATE * paces)
+    only, column_of = np.arange(1), np.zeros(features, np.int64)
+
+    def after(done: int, held: np.ndarray) -> FactorizationMachine:
+        cost = costs[held]
+        factors = pairs.values(held, cost * max(done - 1 - steps // 3, 0))
+        return FactorizationMachine(bias.values(only)[0], weights.values(held, cost * done)[:, 0], factors)
+
     for step, batch in enumerate(order[: steps * _BATCH].reshape(steps, _BATCH)):
-        present = np.unpackbits(packed[batch], axis=1, count=features).astype(np.float32)
-        errors = ((model.probabilities(present) - labels[batch]) / _BATCH).astype(np.float32)[:, None]
-        slopes = present.T @ errors
-        factor_slopes = present.T @ (errors * (present @ factors)) + (_FACTOR_COST * costs[:, None] - slopes) * factors
-        pairs.step(factor_slopes, costs * (step > steps // 3))
-        weights.step(slopes, costs)
-        bias.step(errors.sum(keepdims=True))
-    return model
+        lists = [features_of(example) for example in batch]
+        listed = np.concatenate(lists)
+        held = distinct(listed).astype(np.int64)
+        column_of[held] = np.arange(len(held))
+        columns = column_of.take(listed)
+        present = SparseBits(np.repeat(np.arange(_BATCH), list(map(len, lists))), columns, (_BATCH, len(held)))
+        model, by_feature = after(step, held), present.transposed()
+        sums = present @ model.factors
+        errors = ((model.probabilities(present, sums) - labels[batch]) / _BATCH).astype(np.float32)[:, None]
+        slopes = by_feature @ errors
+        decay = (decays[held] * np.bincount(columns).astype(np.float32))[:, None]
+        # An example's push is at most 1 long, or one long row could outweigh the costs of all its features.
+        pushes = errors * sums
+        pushes /= np.maximum(_BATCH * np.sqrt(_squared_lengths(pushes)), 1)[:, None]
+        pairs.step(held, model.factors, by_feature @ pushes + (decay - slopes) * model.factors)
+        weights.step(held, model.weights[:, None], slopes)
+        bias.step(only, model.bias[:, None], errors.sum(keepdims=True))
+    return after(steps, np.arange(features))
+
+
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
 
 
 class _Descent:
-    """Follow-the-regularised-leader on a matrix, in place, with a step size and a penalty for each row.
+    """Follow-the-regularised-leader on a matrix, with a step size and a penalty for each row.
 
-    A row is zero for as long as the sum of its gradients is shorter than the sum of its penalties.
+    A row is zero for as long as the sum of its gradients is shorter than the sum of its penalties. Its
+    values follow from those two sums, so a step need not visit the rows that have no gradient.
     """
 
-    def __init__(self, values: np.ndarray, rate: float):
-        self._values, self._rate, self._penalties = values, rate, 0
-        self._squares = np.full(len(values), 1e-4, np.float32)
-        self._pull = values * self._stiffness()
-
-    def step(self, gradient: np.ndarray, costs: np.ndarray | float = 0) -> None:
-        before = self._stiffness()
-        self._squares += (gradient**2).sum(axis=1)
-        self._pull += (self._stiffness() - before) * self._values - gradient
-        self._penalties += costs
-        lengths = np.sqrt((self._pull**2).sum(axis=1)) + 1e-12
-        unpenalised = np.maximum(1 - self._penalties / lengths, 0)
-        self._values[:] = self._pull * unpenalised[:, None] / self._stiffness()
-
-    def _stiffness(self) -> np.ndarray:
-        return np.sqrt(self._squares)[:, None] / self._rate
+    def __init__(self, start: np.ndarray, rates: np.ndarray | float):
+        self._rates = np.full(len(start), rates, np.float32)
+        self._squares = np.full(len(start), 1e-4, np.float32)
+        self._pull = start * (np.sqrt(self._squares) / self._rates)[:, None]
+
+    def values(self, rows: np.ndarray, penalties: np.ndarray | float = 0) -> np.ndarray:
+        pull = self._pull.take(rows, axis=0)
+        unpenalised = np.maximum(1 - penalties / (np.sqrt(_squared_lengths(pull)) + 1e-12), 0)
+        pull *= (unpenalised * self._rates[rows] / np.sqrt(self._squares[rows]))[:, None]
+        return pull
+
+    def step(self, rows: np.ndarray, values: np.ndarray, gradient: np.ndarray) -> None:
+        before = self._squares[rows]
+        self._squares[rows] = squares = before + _squared_lengths(gradient)
+        pull = self._pull.take(rows, axis=0)
+        pull += ((np.sqrt(squares) - np.sqrt(before)) / self._rates[rows])[:, None] * values
+        pull -= gradient
+        if pull.size:
+            # NumPy scatters a row several times faster as one opaque item.
+            self._pull.view(f"V{pull[0].nbytes}").put(rows, pull.view(f"V{pull[0].nbytes}"))

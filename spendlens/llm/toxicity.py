@@ -4,14 +4,16 @@ A term is a word, or the first bytes of one, so that inflected forms share evide
 every term has a vector of factors, and each two terms of a text add the product of theirs. That lets
 the model learn that an insult is toxic beside a group's name although neither is alone.
 
-Spark counts the terms of the labelled texts and picks those worth a parameter. The fit then sees a
-bounded matrix of bits, and scoring is one pass over the texts without a shuffle.
+Spark lists the terms of each distinct labelled text. The fit keeps those lists in a temporary file and
+reads a batch at a time, and scoring is one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
+from tempfile import TemporaryFile
 
 import numpy as np
 import pandas as pd
@@ -20,13 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.arrays import distinct, owners, scramble
-from spendlens.llm.factorization import FactorizationMachine, fit_machine
-from spendlens.llm.frames import bounded_sample, map_texts, pieces, spread, sum_by_key
+from spendlens.llm.factorization import FactorizationMachine, SparseBits, fit_machine
+from spendlens.llm.frames import bounded_sample, map_texts, pieces, spread
 from spendlens.llm.words import LETTER_OR_DIGIT, split_words
 from spendlens.sources.storage import materialize
 
 _STEM_BYTES = (4, 6)
-_TERM_BITS = 40
+
+# Terms are hashed to so many bits, which bounds the model. With fewer, rare words would often pass for insults.
+_TERM_BITS = 24
 
 # The log-likelihood ratio that about one in ten thousand meaningless terms reaches.
 _CHANCE_EVIDENCE = 8
@@ -34,7 +38,7 @@ _CHANCE_EVIDENCE = 8
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``terms`` that count, and the machine whose features they are."""
+    """The hashed ``terms`` whose parameters are not all zero, and the machine whose features they are."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -45,7 +49,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             parts = pieces([pa.record_batch({"text": texts})])
-            present = (_terms_present(part["text"], self.terms).astype(np.float64) for part in parts)
+            present = (_terms_present(part["text"], self.terms) for part in parts)
             return pa.array(np.concatenate([np.zeros(0), *map(self.machine.probabilities, present)]))
 
         return toxicity(text)
@@ -55,33 +59,27 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_terms: int = 2048,
     rank: int = 8,
     epochs: int = 4,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    At most ``max_examples`` labelled documents are used, drawn by a hash of their id. Half of the
-    ``max_terms`` terms are those most tied to the label. The others are the most frequent ones, which
-    may matter in pairs only. ``rank`` is the number of factors of a term; 0 gives a linear model.
+    Equal texts are one example, whatever their ids. At most ``max_examples`` of those are used, drawn by
+    a hash of the text. Every term of theirs gets a weight and ``rank`` factors; 0 gives a linear model.
 
-    Null labels and ids are skipped, a document labelled both ways is toxic, and rows that share an id
-    are one example. Other columns are ignored. Without examples every text scores a third.
+    Null labels and ids are skipped, and a text labelled both ways is toxic. Other columns are ignored.
+    Without examples every text scores a third.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = materialize(bounded_sample(marks, "doc_id", max_examples))
-    examples = spread(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
-    terms, costs = _choose_terms(examples, max_terms)
-
-    def pack(texts: pa.Array) -> list:
-        return [[row.tobytes() for row in np.packbits(_terms_present(texts, terms), axis=1)]]
-
-    rows = map_texts(examples, pack, "bits binary").groupBy("doc_id", "toxic").agg(F.max("bits").alias("bits"))
-    table = rows.toArrow().sort_by([("bits", "ascending"), ("toxic", "ascending")])
-    packed = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(table), -(-len(terms) // 8))
-    return ToxicityModel(terms, fit_machine(packed, table["toxic"].to_numpy(), costs, rank, epochs, seed))
+    digest = F.xxhash64("text").alias("digest")
+    labelled = docs.select("doc_id", digest).join(marks, "doc_id")
+    texts = materialize(labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
+    sample = materialize(bounded_sample(texts, "digest", max_examples))
+    examples = spread(docs.select("doc_id", "text", digest)).join(F.broadcast(sample), ["doc_id", "digest"])
+    rows = materialize(map_texts(examples.drop("doc_id"), _packed_terms, "terms binary"))
+    return _fit(rows.select("digest", "toxic", "terms").toLocalIterator(), rank, epochs, seed)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -101,37 +99,64 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(text), (np.concatenate(hashes) >> (64 - _TERM_BITS)).view(np.int64)
 
 
-def _terms_present(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
+def _terms_present(texts: pa.Array, terms: np.ndarray) -> SparseBits:
     text, hashes = _hashed_terms(texts)
-    # The extra last column takes all other terms.
-    present = np.zeros((len(texts), len(terms) + 1), np.bool_)
-    present[text, pd.Index(terms).get_indexer(hashes)] = True
-    return present[:, :-1]
-
-
-def _count_terms(piece: pa.RecordBatch) -> Iterator[dict]:
-    text, hashes = _hashed_terms(piece["text"])
-    terms, text = np.divmod(distinct(hashes * len(piece) + text), len(piece))
-    firsts = np.flatnonzero(np.diff(terms, prepend=-1))
-    toxic = np.add.reduceat(piece["toxic"].to_numpy()[text], firsts, dtype=np.int64)
-    yield {"key": terms[firsts], "texts": np.diff(firsts, append=len(terms)), "toxic": toxic}
-
-
-def _choose_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to model, and what each pays for its parameters.
+    columns = pd.Index(terms).get_indexer(hashes)
+    return SparseBits(*_distinct_pairs(text[columns >= 0], columns[columns >= 0]), (len(texts), len(terms)))
+
+
+def _distinct_pairs(text: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = distinct(text << _TERM_BITS | terms)
+    return pairs >> _TERM_BITS, pairs & (1 << _TERM_BITS) - 1
+
+
+def _packed_terms(texts: pa.Array) -> list[list[bytes]]:
+    """A column with the distinct terms of each text, as 32-bit integers."""
+    text, terms = _distinct_pairs(*_hashed_terms(texts))
+    terms, offsets = terms.astype(np.int32), np.searchsorted(text, np.arange(len(texts) + 1))
+    return [[terms[start:stop].tobytes() for start, stop in pairwise(offsets)]]
+
+
+def _fit(examples: Iterable[tuple[int, int, bytes]], rank: int, epochs: int, seed: int) -> ToxicityModel:
+    """Fit on the digest, label and packed terms of each text. Their order and repeats make no difference."""
+    counts, places = np.zeros((2, 1 << _TERM_BITS), np.int32), {}
+    with TemporaryFile() as store:
+        for digest, toxic, packed in examples:
+            if digest not in places:
+                places[digest] = store.tell(), store.write(packed), toxic
+                counts[toxic, np.frombuffer(packed, np.int32)] += 1
+        starts, sizes, labels = np.array([places[digest] for digest in sorted(places)], np.int64).reshape(-1, 3).T
+        terms = np.flatnonzero(counts.any(axis=0))
+        # Frequent terms lie side by side, where the processor's cache holds them.
+        terms = terms[np.argsort(-counts[:, terms].sum(axis=0), kind="stable")]
+        counts, feature_of = counts[:, terms], np.zeros(1 << _TERM_BITS, np.int32)
+        feature_of[terms] = np.arange(len(terms))
+
+        def stored(example: int) -> np.ndarray:
+            store.seek(starts[example])
+            return np.frombuffer(store.read(sizes[example]), np.int32)
+
+        for example, start in enumerate(starts):
+            features = feature_of.take(stored(example))
+            store.seek(start)
+            store.write(features.tobytes())
+        costs = _costs(*counts, rate=(labels.sum() + 1) / (len(labels) + 2))
+        machine = fit_machine(stored, labels, counts.sum(axis=0), costs, rank, epochs, seed)
+    # A term whose parameters all ended at zero changes no score, so the executors need not be sent it.
+    used = (machine.weights != 0) | machine.factors.any(axis=1)
+    return ToxicityModel(terms[used], FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used]))
+
+
+def _costs(clean: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
+    """What a term pays for its parameters, from its numbers of texts and the ``rate`` of toxic ones among all.
 
     That is about the gradient that chance alone would give it, and less the more evidence speaks for it.
     """
-    texts, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    rate = (toxic + 1) / (texts + 2)
-
-    def surprise(observed: Column, share: float) -> Column:
-        return F.coalesce(observed * F.log(observed / (F.col("texts") * share)), F.lit(0.0))
-
-    evidence = surprise(F.col("toxic"), rate) + surprise(F.col("texts") - F.col("toxic"), 1 - rate)
-    counts = sum_by_key(examples, _count_terms, "texts", "toxic").where("texts > 1")
-    counts = materialize(counts.withColumn("evidence", evidence))
-    telling, frequent = (counts.orderBy(F.desc(by), "key").limit(max_terms // 2) for by in ("evidence", "texts"))
-    chosen = telling.union(frequent).distinct().toArrow().sort_by("key")
-    doubt = np.clip(_CHANCE_EVIDENCE**2 / (chosen["evidence"].to_numpy() ** 2 + 1), 0.1, 2)
-    return chosen["key"].to_numpy(), doubt * np.sqrt(chosen["texts"].to_numpy() * rate * (1 - rate))
+    texts = clean + toxic
+
+    def surprise(observed: np.ndarray, share: float) -> np.ndarray:
+        return observed * np.log(np.maximum(observed, 1) / (texts * share))
+
+    evidence = surprise(toxic, rate) + surprise(clean, 1 - rate)
+    doubt = np.clip(_CHANCE_EVIDENCE**2 / (evidence**2 + 1), 0.1, 2)
+    return doubt * np.sqrt(texts * rate * (1 - rate))

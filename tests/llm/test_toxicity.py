@@ -47,6 +47,27 @@ def test_the_same_examples_give_the_same_model_however_they_are_stored(corpus, m
     assert np.array_equal(again.terms, model.terms) and np.array_equal(again.machine.factors, model.machine.factors)
 
 
+def test_copies_of_a_text_under_other_ids_count_once(spark, corpus, model):
+    docs, labels, truth = corpus
+    text, ids = docs.where("doc_id = 20").first().text, range(5000, 6000)
+    copies = documents(spark, [(number, text) for number in ids])
+    marks = documents(spark, [(number, truth[20]) for number in ids], LABELS)
+    again = fit_toxicity(docs.union(copies), labels.union(marks))
+    assert np.array_equal(again.terms, model.terms) and np.array_equal(again.machine.weights, model.machine.weights)
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"])
+def test_a_long_text_copied_to_a_third_of_the_rows_does_not_crowd_out_the_insults(spark, ending):
+    insults = [f"{letter}rolx" for letter in "bcdfghjklm"]
+    rows = [(n, f"{prose(12, n)} {insults[n // 4 % 10] if n % 4 == 0 else ''}") for n in range(1000)]
+    long_text = " ".join(f"{number}q" for number in range(2500))
+    copies = [(n, long_text + ending.format(n)) for n in range(1000, 1400)]
+    labels = [(n, int(n % 4 == 0)) for n in range(800)] + [(n, 1) for n, _ in copies]
+    fitted = fit_toxicity(documents(spark, rows + copies), documents(spark, labels, LABELS))
+    kept = drop_toxic(documents(spark, rows[800:]), fitted).collect()
+    assert sorted(row.doc_id for row in kept) == [n for n in range(800, 1000) if n % 4]
+
+
 def test_odd_texts_are_kept_whole_and_a_pair_at_the_very_end_counts(spark, model):
     docs = documents(spark, [*odd_rows(), (1, prose(200_000, 1) + " GROLX, Yetch!")])
     assert ordered(drop_toxic(docs, model).collect()) == ordered(row for row in docs.collect() if row.doc_id != 1)
