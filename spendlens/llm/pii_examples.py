@@ -25,6 +25,15 @@ _ALPHABETS = {
 }
 _MAILBOX = "({w}|{w}.{w}|{w}{d2}|{w}.{d2}|{w}_{w})"
 _CALL = "(call|Call|phone|Phone:|Tel.|tel:|mobile|fax|Telefon|téléphone|teléfono)"
+_KEY = "(password|passwd|secret|token|api_key)"
+_JOINED_SECRETS = [
+    "(sk|pk|ghp|{w})(-|_)(|{w}-|{w}_)({A12}{d1}{A9}|{h18})",
+    "{h8}-{h4}-{h4}-{h4}-{h12}",
+    "({A3}{d1}|{A7}{d1}{A4})(-|_|.|/|+)({A4}{d1}|{A9}{d1})(|-{A6}|_{A8}|.{A20}|/{A5}+{A9})(||/{A7}|-{A4}_{A9})",
+]
+_TITLE = "(Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Monsieur|Madame|Señor|Señora)"
+_LONG_NAME = "({W}|{W}|{W} {W}|{W}-{W}) ({W} {W}|{W} {W}|{W}-{W}|de {W}|van {W}|O'{W})"
+_HOUSE, _STREET = "({d1}|{d2}|{d3}|{d4})", "(Street|Avenue|Road|Lane|Drive|Boulevard)"
 _ENTITIES = {
     "email": [
         f"«{_MAILBOX}@" + "({w}|{w}{d1}.{w}|{w}.{w}).(com|org|net|de|fr|es)»",
@@ -41,15 +50,21 @@ _ENTITIES = {
     ],
     "id_number": ["«{d3}-{d2}-{d4}»", "(IBAN |IBAN: |)«(DE|FR|ES){d2}({d18}| {d4} {d4} {d4} {d4} {d2})»"],
     "secret": [
-        "(password|passwd|secret|token|api_key)(=|=|: | = )«({h18}|{h32}|{A6}{d1}{A9})»",
-        '(password|passwd|secret|token|api_key)(=|: | = )"«({h40}|{A20}{d1}{A11})»"',
+        _KEY + "(=|=|: | = )«({h18}|{h32}|{A6}{d1}{A9})»",
+        _KEY + '(=|: | = )"«({h40}|{A20}{d1}{A11})»"',
         "«{U20}»",
+        *[f"{_KEY}(=|: | = ){quote}«{value}»{quote}" for value in _JOINED_SECRETS for quote in ("", '"')],
     ],
     "name": [
-        "(Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Monsieur|Madame|Señor|Señora) «({W}|{W} {W})»",
+        _TITLE + " «({W}|{W} {W})»",
         "(my name is|My name is|Name:) «{W} {W}»",
+        f"{_TITLE} «{_LONG_NAME}»",
+        f"(my name is|My name is|Name:) «{_LONG_NAME}»",
+    ],
+    "address": [
+        "«" + _HOUSE + " ({W}|{W} {W}) " + _STREET + "»",
+        "«" + _HOUSE + " (|North |West |St. )({W}|{W} {W} {W}|{W}-{W}) " + _STREET + "(||, Apt. {d2}|, Suite {d3})»",
     ],
-    "address": ["«({d1}|{d2}|{d3}|{d4}) ({W}|{W} {W}) (Street|Avenue|Road|Lane|Drive|Boulevard)»"],
 }
 _HARMLESS = [
     "(version|Version|release|{W}|{w}) {d1}(|.{d1}|.{d1}.{d2})",
@@ -64,6 +79,11 @@ _HARMLESS = [
     "{W} {W}(| {W}| {W} {W} {W})",
     "({w}|{W})(.|.|:|!) {W} {W}(| {W})",
     "{d2} {d3} {d1} {d4} {d2}",
+    "(id|request|{w})(=|: | ){h8}-{h4}-{h4}-{h4}-{h12}",
+    "({w}|{W})(-|_|/)({w}|{W})(|-{w}|/{h8}|.{w})",
+    "({w}|{W}|{W} {W}) (de|de|van|St|West) ({w}|{W})(| de {w}| {W})",
+    # A word that entities often hold must not add up to one by being repeated.
+    *["({w}|{W})" + f" {word}" * 4 + f"(|{f' {word}' * 8}) " + "({w}|{W})" for word in ("de", "van", "St")],
 ]
 
 

@@ -29,9 +29,9 @@ _BATCH = 24
 _RATE = 1.0
 _MIN_WORD_COUNT = 4
 
-# The log odds that a span starts from, twice over if no example of its kind has its number of gaps and
-# marks; and those of a span too long for its kind.
-_RARE, _IMPOSSIBLE = -12.0, -1e6
+# The log odds that a span starts from. They count once more if no example of its kind has its number of
+# gaps and marks, and once more if none is as long.
+_RARE = -12.0
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class SemiCRF:
         needed = margin - by_length[: min(self.max_tokens, count)] - sum(rest.max(axis=0) for rest in others)
         for kind in range(len(self.kinds)):
             opened, closed = (edge[:, kind].copy() for edge in edges)
-            for extra in np.flatnonzero(needed[:, kind] < -_IMPOSSIBLE / 2):
+            for extra in range(len(needed)):
                 is_promising = opened[: count - extra] + closed[extra:] > needed[extra, kind]
                 found.append(np.flatnonzero(is_promising) * self.max_tokens + extra)
         first, extra = np.divmod(distinct(np.concatenate(found)), self.max_tokens)
@@ -109,15 +109,15 @@ def fit_semi_crf(examples: Sequence[Example], max_tokens: int = 14, epochs: int
     """Maximise the likelihood of short annotated texts by AdaGrad.
 
     The entities of a text must not overlap. One that is longer than ``max_tokens`` tokens, or starts or
-    ends inside a token, cannot be learned and counts as plain text. Each kind is bounded by its
-    longest example, since nothing would teach the model what longer spans of it should score.
+    ends inside a token, cannot be learned and counts as plain text. Every kind can have up to
+    ``max_tokens`` tokens, but a span longer than all its examples needs more evidence.
     """
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
     tokens = Tokens(pa.array([text for text, _ in examples], pa.string()))
     counts = pd.Series(tokens.hashes).value_counts()
     vocabulary = counts[counts >= _MIN_WORD_COUNT].index[:MAX_WORDS].to_numpy()
     model = SemiCRF(kinds, vocabulary, np.zeros((FEATURES, len(kinds))), max_tokens)
-    model.weights[SPAN_TEMPLATES[0]], model.weights[SPAN_TEMPLATES[1]] = _IMPOSSIBLE, _RARE
+    model.weights[SPAN_TEMPLATES[0]], model.weights[SPAN_TEMPLATES[1]] = 2 * _RARE, _RARE
     for kind, first, last in _annotated(tokens, examples, max_tokens):
         length, layout, *_ = tokens.span_features(first, last)
         model.weights[SPAN_TEMPLATES[0].start : length + 1, kinds.index(kind)] = _RARE

@@ -100,6 +100,29 @@ def test_held_out_entities_are_found_with_their_boundaries_and_kinds(tagger):
     assert len(found & planted) > 0.97 * max(len(found), len(planted))
 
 
+@pytest.mark.parametrize(
+    ("kind", "cue", "value"),
+    [
+        ("name", "Dr. ", "Ana Maria Lopes"),
+        ("name", "my name is ", "Jean-Luc de Varnier"),
+        ("secret", "api_key=", "sk-demo-4fQ9zLm2Xc7Rt1Vb8Nw3Ka"),
+        ("secret", "token: ", "aB3dE9xQ1mZp.Kq7Lw2Rt5Y_u8Hn4Vc6/Zx9Pm2W"),
+        ("address", "", "1200 North Old Mill Pond Road, Suite 310"),
+    ],
+)
+def test_entities_of_many_tokens_are_found_whole(tagger, kind, cue, value):
+    text = f"{prose(5, 1)} {cue}{value} {prose(5, 2)}"
+    assert tagger.tag(pa.array([text])) == [[Span(kind, text.index(value), text.index(value) + len(value))]]
+
+
+def test_a_span_may_be_longer_than_all_examples_of_its_kind():
+    model = semi_crf.fit_semi_crf([("key x1 here", [Span("secret", 4, 6)])] * 8)
+    text = pa.array([" ".join(["x1"] * model.max_tokens)])
+    *_, of_its_size = Tokens(text).span_features(0, model.max_tokens - 1)
+    model.weights[of_its_size] += 200
+    assert model.tag(text) == [[Span("secret", 0, 3 * model.max_tokens - 1)]]
+
+
 def test_the_tagger_adds_to_the_matches_in_every_piece_and_leaves_clean_texts_alone(spark, tagger):
     text = "🎁 write to ana@example.org or Dr. Ana Lopes on 415-555-0134 from 10.0.0.1 today"
     expected = [("email", 11, 26, True), ("name", 34, 43, False), ("phone", 47, 59, False), ("ip", 65, 73, True)]
