@@ -20,7 +20,7 @@ from spendlens.llm.near_duplicates import Similarity, group_near_duplicates
 from spendlens.llm.pii_patterns import PATTERN_KINDS
 from spendlens.llm.source_mixing import cycling_weights, plan_mix
 from spendlens.llm.toxicity import fit_toxicity
-from spendlens.llm.warc import header_field
+from spendlens.llm.warc import header_field, record_payload
 from spendlens.sources.storage import output_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -43,15 +43,19 @@ def fair_queue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_addressed_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive every page as a WARC record, and describe each record as the archive gives it back."""
+    """Archive every page as a WARC record, then rebuild, check and describe each record."""
     folder = output_folder(spark, output_dir, "content_addressed_archive")
     web_archive.archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
     header = F.col("header")
-    return web_archive.read_archive(folder).select(
+    record_type, held = header_field(header, "WARC-Type"), record_payload(F.col("record"), header)
+    # A revisit holds no payload itself, and is described by that of its response.
+    payload = F.when((F.length(held) == 0) & (record_type == "revisit"), F.col("payload")).otherwise(held)
+    records = web_archive.read_archive(folder).withColumn("payload", payload)
+    return records.select(
         header_field(header, web_archive.PAGE_ID_FIELD).cast("bigint").alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
-        header_field(header, "WARC-Type").alias("record_type"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        record_type.alias("record_type"),
         header_field(header, web_archive.REFERRED_PAGE_ID_FIELD).cast("bigint").alias("refers_to"),
     )
 

@@ -47,6 +47,15 @@ def header_field(header: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(fields, rf"(?i)\r\n\Q{name}\E:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
+def record_payload(record: Column, header: Column) -> Column:
+    """The bytes between a record's ``header`` and its end. A record of another length than it states is an error."""
+    fields = F.substring_index(header.cast("string"), RECORD_END.decode(), 1)
+    stated = F.octet_length(fields) + header_field(header, "Content-Length").cast("bigint") + 2 * len(RECORD_END)
+    payload = F.substring(record, F.length(header) + 1, F.length(record) - F.length(header) - len(RECORD_END))
+    complaint = F.concat(F.lit("a record is not as long as it states: "), fields)
+    return F.when(F.length(record) == stated, payload).otherwise(F.raise_error(complaint))
+
+
 def write_warc_files(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
     """Write the column ``record`` as gzipped WARC files into the new folder ``path``."""
     unterminated = F.expr(f"substring(record, 1, length(record) - {len(RECORD_END)})").cast("string")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.llm import warc, web_archive
+from spendlens.llm import jobs, warc, web_archive
 from spendlens.sources.storage import Folder
 from tests.llm.support import documents, ordered
 
@@ -79,6 +79,16 @@ def test_a_changed_or_missing_payload_is_an_error(spark, tmp_path, column):
         web_archive.read_archive(Folder(spark, tmp_path)).select("payload_bytes").collect()
 
 
+def test_the_job_rebuilds_each_record_and_refuses_one_of_the_wrong_length(spark, tmp_path, monkeypatch):
+    documents(spark, PAGES, SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
+    described = jobs.content_addressed_archive(spark, str(tmp_path)).select("payload_bytes", "payload_digest")
+    payloads = [(html or "").encode() for _, _, html in PAGES]
+    assert ordered(described.collect()) == ordered((len(data), hashlib.sha256(data).hexdigest()) for data in payloads)
+    monkeypatch.setattr(web_archive, "html_header", lambda fields, size, held: warc.html_header(fields, size + 1, held))
+    with pytest.raises(Exception, match="not as long as it states"):
+        jobs.content_addressed_archive(spark, str(tmp_path)).collect()
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         web_archive.read_archive(Folder(spark, tmp_path))
