@@ -30,6 +30,16 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'), 0)
 
 
+def rest_of_record(text: Column) -> Column:
+    """Of lines that begin inside a quoted field, those up to the end of its record. Null if it does not end."""
+    return F.regexp_substr(text, F.lit(r'\A[^"]*+"(?:[^"\n]++|"[^"]*+")*+\n'))
+
+
+def joined_in_order(text: str, by: str) -> Column:
+    """An aggregate: the texts of a group end to end."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(by, text)))[text], "")
+
+
 def field_count(record: Column) -> Column:
     """The number of fields in one record: one more than its commas outside quotes."""
     return F.length(F.regexp_replace(record, r'(?:[^",]++|"[^"]*+")++', "")) + 1

@@ -3,24 +3,27 @@
 An upload is a row with a ``file_id`` and the file's ``csv_text``. Its other columns are passed on
 to its records. Only checking a file and finding where its records end needs the whole text. The
 records are then dealt out in chunks, so that one huge file does not hold up a single task.
+A file that comes in parts is never put together: only the lines of one record are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendlens.functions import csv_text
 from spendlens.functions.barriers import computed_once
 from spendlens.operators import cleaning
 from spendlens.sources.csv_files import REQUIRED_HEADERS
+from spendlens.sources.storage import materialize
 from spendlens.vocabulary import EXPORT_FIELDS
 
 ACCEPTED = "accepted"
 
 _CHUNK_RECORDS = 5_000
+_PART_KEYS = ["file_id", "part_no"]
 
 
 def parse_files(uploads: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -> DataFrame:
@@ -31,14 +34,8 @@ def parse_files(uploads: DataFrame, required: Sequence[str] = REQUIRED_HEADERS)
     """
     text = csv_text.without_byte_order_mark(F.coalesce("csv_text", F.lit("")))
     split = computed_once(F.when(csv_text.is_well_quoted(text), csv_text.split_records(text)))
-    lines, header = F.col("lines"), F.col("header")
-    status = (
-        F.when(lines.isNull(), "bad_quoting")
-        .when(header.isNull(), "empty")
-        .when(F.size(F.array_except(F.lit(list(required)), header)) > 0, "missing_column")
-        .when(F.array_max(F.transform(lines, csv_text.field_count)) > F.size(header), "too_many_fields")
-        .otherwise(ACCEPTED)
-    )
+    lines = F.col("lines")
+    status = _status(lines.isNull(), _most_fields(lines), required)
     is_accepted = F.col("status") == ACCEPTED
     contents = {
         "csv_text": F.when(~is_accepted, F.col("csv_text")),
@@ -53,10 +50,43 @@ def parse_files(uploads: DataFrame, required: Sequence[str] = REQUIRED_HEADERS)
     )
 
 
+def parse_parts(parts: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -> DataFrame:
+    """``parse_files`` for files cut into runs of whole lines, which ``part_no`` numbers from 0.
+
+    Each part gets the ``status`` and ``header`` of its file, and the number of ``records_before`` it.
+    """
+    parts = materialize(parts)
+    lines, count = F.col("lines"), F.col("count")
+    split = F.when(~F.col("is_damaged"), csv_text.split_records(_part_text()))
+    facts = {"count": F.array_size(lines), "first": F.get(lines, 0), "most_fields": _most_fields(lines)}
+    whole = materialize(_cut_between_records(parts).withColumn("lines", computed_once(split)).withColumns(facts))
+    verdicts = (
+        whole.groupBy("file_id")
+        .agg(
+            F.max("is_damaged").alias("is_damaged"),
+            F.min_by("first", F.when(count > 0, F.col("part_no"))).alias("first"),
+            F.max("most_fields").alias("most_fields"),
+        )
+        .withColumn("header", csv_text.split_fields(F.col("first")))
+        .select("file_id", "header", _status(F.col("is_damaged"), F.col("most_fields"), required).alias("status"))
+    )
+    places = whole.select(*_PART_KEYS, (F.sum(count).over(_in_file_order()) - count).alias("lines_before"))
+    is_accepted, before = F.col("status") == ACCEPTED, F.col("lines_before")
+    return whole.join(places.join(verdicts, "file_id"), _PART_KEYS).select(
+        *_passed_on(parts),
+        "part_no",
+        F.when(~is_accepted, F.col("csv_text")).alias("csv_text"),
+        "header",
+        "status",
+        F.when(is_accepted, F.slice(lines, F.when(before == 0, 2).otherwise(1), count)).alias("records"),
+        F.greatest(before - 1, F.lit(0)).alias("records_before"),
+    )
+
+
 def rejected_files(files: DataFrame) -> DataFrame:
-    """The uploads that ``parse_files`` refused, whole, with the ``reason``."""
+    """The uploads that were refused, with the ``reason``: whole, or all the parts of those that came in parts."""
     refused = files.where(F.col("status") != ACCEPTED)
-    return refused.drop("header", "records").withColumnRenamed("status", "reason")
+    return refused.drop("header", "records", "records_before").withColumnRenamed("status", "reason")
 
 
 def raw_records(files: DataFrame) -> DataFrame:
@@ -66,11 +96,12 @@ def raw_records(files: DataFrame) -> DataFrame:
     places = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
     starts = F.sequence(F.lit(0), F.array_size("records"), F.lit(_CHUNK_RECORDS))
     chunks = F.transform(starts, lambda start: F.slice("records", start + 1, _CHUNK_RECORDS))
-    record_no = F.col("chunk_no") * _CHUNK_RECORDS + F.col("index") + 1
+    offset = ["records_before"] if "records_before" in files.columns else []
+    record_no = sum(map(F.col, offset), F.col("chunk_no") * _CHUNK_RECORDS + F.col("index") + 1)
     values = [F.get("fields", F.get("places", n)).alias(name) for n, name in enumerate(EXPORT_FIELDS)]
     return (
-        files.select(*identity, places.alias("places"), F.posexplode(chunks).alias("chunk_no", "chunk"))
-        .repartition("file_id", "chunk_no")
+        files.select(*identity, *offset, places.alias("places"), F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .repartition("file_id", *offset, "chunk_no")
         .select("*", F.posexplode("chunk").alias("index", "record"))
         .withColumn("fields", csv_text.split_fields(F.col("record")))
         .select(*identity, record_no.alias("record_no"), *values)
@@ -102,4 +133,70 @@ def validate(files: DataFrame, groups: DataFrame | None = None) -> DataFrame:
 
 
 def _passed_on(files: DataFrame) -> list[str]:
-    return files.drop("csv_text", "status", "header", "records").columns
+    return files.drop("csv_text", "status", "header", "records", "part_no", "records_before").columns
+
+
+def _status(is_damaged: Column, most_fields: Column, required: Sequence[str]) -> Column:
+    header = F.col("header")
+    return (
+        F.when(is_damaged, "bad_quoting")
+        .when(header.isNull(), "empty")
+        .when(F.size(F.array_except(F.lit(list(required)), header)) > 0, "missing_column")
+        .when(most_fields > F.size(header), "too_many_fields")
+        .otherwise(ACCEPTED)
+    )
+
+
+def _most_fields(lines: Column) -> Column:
+    return F.array_max(F.transform(lines, csv_text.field_count))
+
+
+def _in_file_order() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy("part_no")
+
+
+def _part_text() -> Column:
+    text = F.col("csv_text")
+    return F.when(F.col("part_no") == 0, csv_text.without_byte_order_mark(text)).otherwise(text)
+
+
+def _cut_between_records(parts: DataFrame) -> DataFrame:
+    """Move the end of each record to the part where it begins, unless the quoting of its file ``is_damaged``.
+
+    A part begins inside a field if an odd number of quotes lie before it. Only such facts, and no texts, are
+    gathered by file.
+    """
+    text, of_file = F.col("csv_text"), Window.partitionBy("file_id")
+    through = F.sum("quotes").over(_in_file_order())
+    edges = parts.withColumn("quotes", F.regexp_count(text, F.lit('"'))).select(
+        *_PART_KEYS,
+        ((through - F.col("quotes")) % 2 == 1).alias("begins_inside"),
+        (through % 2 == 1).alias("ends_inside"),
+        (F.sum("quotes").over(of_file) % 2 == 1).alias("left_open"),
+    )
+    opening, closing = (F.when(F.col(edge), '"') for edge in ("begins_inside", "ends_inside"))
+    is_sound = csv_text.is_well_quoted(F.concat_ws("", opening, _part_text(), closing)) & ~F.col("left_open")
+    carried = F.when(F.col("begins_inside"), F.length(F.coalesce(csv_text.rest_of_record(text), text))).otherwise(0)
+    checked = parts.join(edges, _PART_KEYS).select(
+        *_PART_KEYS, is_sound.alias("is_sound"), carried.alias("carried"), F.length(text).alias("length")
+    )
+    starts_record = F.when(F.col("carried") < F.col("length"), F.col("part_no"))
+    cuts = checked.select(
+        *_PART_KEYS,
+        "carried",
+        (~F.min("is_sound").over(of_file)).alias("is_damaged"),
+        F.max(starts_record).over(_in_file_order().rowsBetween(Window.unboundedPreceding, -1)).alias("begun_in"),
+    )
+    cut = F.when(F.col("is_damaged"), 0).otherwise(F.col("carried"))
+    halves = F.array(
+        F.struct(F.when(cut > 0, F.col("begun_in")).alias("target"), F.left(text, cut).alias("text")),
+        F.struct(F.col("part_no").alias("target"), F.substr(text, cut + 1).alias("text")),
+    )
+    return (
+        parts.join(cuts, _PART_KEYS)
+        .select(*_passed_on(parts), "is_damaged", "part_no", F.inline(halves))
+        .where(F.col("target").isNotNull())
+        .groupBy(*_passed_on(parts), "is_damaged", "target")
+        .agg(csv_text.joined_in_order("text", "part_no").alias("csv_text"))
+        .withColumnRenamed("target", "part_no")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import cleaning, enrichment, monthly, statements, uploads
 from spendlens.operators.classification import RuleList, classify
-from spendlens.sources.csv_files import REQUIRED_HEADERS, read_as_uploads
+from spendlens.sources.csv_files import REQUIRED_HEADERS, read_in_parts
 from spendlens.sources.storage import Folder, materialize
 from spendlens.sources.tables import ISSUER_TABLES, read_table
 from spendlens.vocabulary import TYPED_LISTING_COLUMNS
@@ -100,5 +100,6 @@ def uploaded_files(
     spark: SparkSession, data_dir: str | None, csv_dir: str | None = None, required: Sequence[str] = REQUIRED_HEADERS
 ) -> DataFrame:
     """The uploaded CSV files, or else those in ``csv_dir``, checked and split into records."""
-    files = read_as_uploads(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "upload_files")
-    return uploads.parse_files(files, required)
+    if csv_dir:
+        return uploads.parse_parts(read_in_parts(spark, csv_dir), required)
+    return uploads.parse_files(read_table(spark, data_dir, "upload_files"), required)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendlens.functions.csv_text import joined_in_order
 from spendlens.sources.storage import Folder, materialize
 
 # The header names that a card statement must have, and those that a file of transactions must.
 STATEMENT_HEADERS = ("date", "description", "amount")
 REQUIRED_HEADERS = (*STATEMENT_HEADERS, "category")
 
+_PART_BYTES = 1 << 20
+
 # RFC 4180: quotes are doubled, backslashes are ordinary and padding is part of the value.
 _DIALECT = {
     "header": True,
@@ -72,15 +75,46 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     return materialize(rows.withColumnRenamed("date", "txn_date").withColumns(ids))
 
 
-def read_as_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Read each ``*.csv`` file of a folder whole, as an upload with its ``path`` and a hash of that as id.
+def read_in_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Read each ``*.csv`` file of a folder in parallel, with its ``path`` and a hash of that as ``file_id``.
 
+    A file comes as runs of whole lines, numbered from 0 by ``part_no``, whose ``csv_text`` end to end is its text.
     Files in a subfolder such as ``ledger_id=7`` belong to that ledger; without those, all are of ledger 0.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.[cC][sS][vV]")
-    return files.select(
+    only_csv, source = {"pathGlobFilter": "*.[cC][sS][vV]"}, F.col("_metadata.file_path").alias("source")
+    files = spark.read.load(path, "binaryFile", **only_csv)
+    ledger_id = (F.col("ledger_id") if "ledger_id" in files.columns else F.lit(0)).cast("bigint").alias("ledger_id")
+    lines = spark.read.text(path, lineSep="\n", **only_csv).select(
+        source,
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("order"),
+        F.concat("value", F.lit("\n")).alias("line"),
+    )
+    in_block = F.sum(F.octet_length("line")).over(Window.partitionBy("source", "block").orderBy("order"))
+    keys = ["source", "block", "run"]
+    runs = materialize(
+        lines.withColumn("run", F.floor(in_block / _PART_BYTES))
+        .groupBy(keys)
+        .agg(joined_in_order("line", "order").alias("text"))
+        .withColumn("bytes", F.octet_length("text"))
+    )
+    of_file = Window.partitionBy("source")
+    places = runs.select(
+        *keys,
+        (F.row_number().over(of_file.orderBy("block", "run")) - 1).alias("part_no"),
+        F.count("*").over(of_file).alias("parts"),
+        F.sum("bytes").over(of_file).alias("read"),
+    )
+    parts = files.select(source, ledger_id, "path", "length").join(places, "source", "left").join(runs, keys, "left")
+    # The reader of lines hides a byte-order mark, and whether the last line had an end. The file's length tells both.
+    unread, part_no = F.col("length") - F.col("read"), F.col("part_no")
+    mark = F.when((part_no == 0) & (unread >= 2), "\ufeff")
+    added_end = ((part_no == F.col("parts") - 1) & unread.isin(-1, 2)).cast("int")
+    text = F.substring(F.col("text").cast("binary"), F.lit(1), F.col("bytes") - added_end).cast("string")
+    return parts.fillna(0, ["part_no", "read"]).select(
         F.xxhash64("path").alias("file_id"),
-        (F.col("ledger_id") if "ledger_id" in files.columns else F.lit(0)).cast("bigint").alias("ledger_id"),
+        "ledger_id",
         "path",
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        "part_no",
+        F.make_valid_utf8(F.concat_ws("", mark, text)).alias("csv_text"),
     )

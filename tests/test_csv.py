@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from spendlens.functions import csv_text
 from spendlens.operators import cleaning, uploads
 from spendlens.plans import ingestion
+from spendlens.plans.inputs import uploaded_files
 from spendlens.sources.csv_files import read_csv, read_ledger_csv, write_csv
-from spendlens.sources.storage import Folder, small_table
+from spendlens.sources.storage import Folder, materialize, small_table
 from tests.support import assert_same_rows, column, rows_of, stored
 
 HEADER = "date,description,amount,category"
@@ -88,6 +89,31 @@ def test_a_long_file_with_a_long_field_is_read_whole(spark):
     assert descriptions == ['ab"\n' * 50_000, *[f"S{n}" for n in range(30_000)]]
 
 
+def test_files_of_a_folder_are_read_in_parts_as_they_would_be_whole(spark, tmp_path, settings):
+    draw = random.Random(4)
+    fields = ["a", "é🎁", '"x,\n""y""\r\n"', '""', '"\n"', "\ufeff", "b\rc"]
+    body = "".join(",".join(draw.choices(fields, k=4)) + draw.choice(["\n", "\r\n", "\n\n"]) for _ in range(150))
+    good, long_field = f"{HEADER}\n{body}", '1,"' + 'ab""\n' * 900 + '",2,3\n'
+    texts = [good, f"\ufeff{good}{long_field}last\r", "\n" * 1500 + good, f"\ufeff{good}1,2,3,4,5", f'{good}"cut']
+    texts += [f'{HEADER}\na"b\n{body}c"d\n', f"date\n{body}", "\ufeff", "\ufeff\n", HEADER]
+    for number, text in enumerate(texts):
+        (tmp_path / f"ledger_id={number}").mkdir()
+        (tmp_path / f"ledger_id={number}" / "my export.CSV").write_bytes(text.encode())
+    whole = parse(spark, texts).withColumn("ledger_id", F.col("file_id"))
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    parts = materialize(uploaded_files(spark, None, str(tmp_path)))
+    settings({"spark.sql.files.maxPartitionBytes": "128m"})
+
+    assert parts.agg(F.max(F.array_size("records"))).first()[0] < 75
+    records = uploads.raw_records(whole).drop("file_id")
+    assert_same_rows(uploads.raw_records(parts).select(records.columns), records)
+    refused = {}
+    for part in uploads.rejected_files(parts).orderBy("part_no").collect():
+        refused[part.ledger_id, part.reason] = refused.get((part.ledger_id, part.reason), "") + part.csv_text
+    assert refused == {(file.ledger_id, file.reason): file.csv_text for file in uploads.rejected_files(whole).collect()}
+    assert len(refused) == 6
+
+
 def test_ingestion_quarantines_refused_files_and_stores_counts(spark, odd_book, tmp_path):
     ingestion.ingest_csv_uploads(spark, odd_book.path, tmp_path)
     expected = odd_book.expected("validate_uploads")
