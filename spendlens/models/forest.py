@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -33,7 +33,11 @@ _SIZE_STEPS = 16
 
 # Every partition sends split statistics for all trees, so their number grows as the root of the rows.
 _ROOT_ROWS_PER_PARTITION = 25
-_MAX_ROWS_PER_PARTITION = 1_000_000
+
+# More rows than this are cut into bands of similar size: at least so many, of at most so many rows.
+_MAX_MIXED_ROWS = 40_000
+_MIN_BANDS = 12
+_MAX_BAND_ROWS = 250_000
 
 _VECTOR = "feature_vector"
 
@@ -87,17 +91,15 @@ def fit_forest(
     """Fit next month's spending with all features open to every split. ``train`` is read twice.
 
     ``max_depth`` is by default ``POOLED_DEPTH``, or ``LONE_LEDGER_DEPTH`` if all rows are of one ledger.
-    MLlib draws its samples per partition. The rows are therefore laid out by their keys and
+    MLlib draws its samples per partition. The rows are therefore laid out by their keys, sizes and
     number alone, so that the same rows give the same forest however they were stored.
     """
     label = F.col(LABEL).cast("double")
-    rows, label_range, usual_size, is_pooled = _outline(train)
+    sizes, label_range, usual_size, is_pooled = _outline(train)
     if max_depth is None:
         max_depth = POOLED_DEPTH if is_pooled else LONE_LEDGER_DEPTH
-    partitions = math.ceil(max(math.sqrt(rows) / _ROOT_ROWS_PER_PARTITION, rows / _MAX_ROWS_PER_PARTITION))
     examples = (
-        train.repartition(partitions, F.xxhash64(*LEDGER_MONTH))
-        .sortWithinPartitions(*LEDGER_MONTH)
+        _laid_out(train, sizes)
         .select(array_to_vector(_feature_array(features)).alias(_VECTOR), (label / _oversize(usual_size)).alias(LABEL))
         .persist()
     )
@@ -111,7 +113,7 @@ def fit_forest(
         maxBins=max_bins,
     )
     try:
-        return ForestModel(learner.fit(examples), features, rows, label_range, usual_size)
+        return ForestModel(learner.fit(examples), features, sum(sizes.values()), label_range, usual_size)
     finally:
         examples.unpersist()
 
@@ -169,17 +171,40 @@ def _size() -> Column:
     return F.greatest(F.abs("rolling_3m_spend").cast("double"), F.lit(1.0))
 
 
+def _size_step() -> Column:
+    return F.ceil(F.log2(_size()) * _SIZE_STEPS)
+
+
 def _oversize(usual_size: float) -> Column:
     return F.greatest(_size() / usual_size, F.lit(1.0))
 
 
-def _outline(train: DataFrame) -> tuple[int, list[float], float, bool]:
-    """The number of rows, their label range, their usual size and whether they are of several ledgers."""
+def _laid_out(train: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Partition and sort the rows, given how many there are at each step of the size scale.
+
+    A partition of mixed rows fills most bins of every node, and so sends as much as all rows together
+    would. A band of months of similar size reaches few nodes, and its zeros for the others compress away.
+    """
+    rows, key = sum(sizes.values()), F.xxhash64(*LEDGER_MONTH)
+    if rows <= _MAX_MIXED_ROWS:
+        partitions = math.ceil(math.sqrt(rows) / _ROOT_ROWS_PER_PARTITION)
+        return train.repartition(partitions, key).sortWithinPartitions(*LEDGER_MONTH)
+    bands = max(_MIN_BANDS, math.ceil(rows / _MAX_BAND_ROWS))
+    counts = [sizes.get(step, 0) for step in range(max(sizes) + 1)]
+    smaller, alike = (F.get(F.lit(values), _size_step().cast("int")) for values in ([0, *accumulate(counts)], counts))
+    # The rows of one step are dealt out by their keys, so the bands are even however many sizes tie.
+    band = F.floor((smaller + F.pmod(key, alike)) * bands / rows).cast("int")
+    return train.repartitionById(bands, band).sortWithinPartitions(_size(), *LEDGER_MONTH)
+
+
+def _outline(train: DataFrame) -> tuple[dict[int, int], list[float], float, bool]:
+    """The rows per size step, their label range, their usual size and whether they are of several ledgers."""
     extremes = [pick(column) for column in (F.col(LABEL).cast("double"), "ledger_id") for pick in (F.min, F.max)]
-    histogram = sorted(train.groupBy(F.ceil(F.log2(_size()) * _SIZE_STEPS)).agg(F.count("*"), *extremes).collect())
+    histogram = sorted(train.groupBy(_size_step()).agg(F.count("*"), *extremes).collect())
     if not histogram:
         raise ValueError("no train rows: a ledger needs four complete months to give one")
     steps, counts, lowest, highest, first_ledgers, last_ledgers = zip(*histogram)
     usual_rows = sum(counts) * (1 - _OVERSIZED_BINS / MAX_BINS)
     step = next(step for step, rows in zip(steps, accumulate(counts)) if rows >= usual_rows)
-    return sum(counts), [min(lowest), max(highest)], 2 ** (step / _SIZE_STEPS), min(first_ledgers) != max(last_ledgers)
+    is_pooled = min(first_ledgers) != max(last_ledgers)
+    return dict(zip(steps, counts)), [min(lowest), max(highest)], 2 ** (step / _SIZE_STEPS), is_pooled

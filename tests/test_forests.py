@@ -5,6 +5,7 @@ import statistics
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from spendlens.models import per_ledger, small_fits
@@ -57,6 +58,23 @@ def test_the_same_rows_give_the_same_forest_however_they_are_stored(dataset, mod
     assert_same_rows(again.predict(dataset), model.predict(dataset), tolerance=0)
 
 
+def test_many_rows_reach_the_learner_in_even_bands_of_size_however_they_are_stored(spark, monkeypatch):
+    def labels_by_task(_, examples):
+        tasks = examples.select(F.spark_partition_id().alias("task"), LABEL).toPandas().groupby("task")
+        return [list(labels) for _, labels in tasks[LABEL]]
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", labels_by_task)
+    size = F.expr("if(id % 3 = 0, 4096, pow(2, id % 11))")
+    months = made_up_months(spark, {"rolling_3m_spend": size, LABEL: size + F.col("id") / 10_000})
+    two_years = F.expr("sequence(year_month, DATE '2026-12-01', INTERVAL 1 MONTH)")
+    months = months.withColumn("year_month", F.explode(two_years))
+    bands = fit_forest(months).trees
+    assert sum(map(len, bands)) == 72_000 and max(map(len, bands)) < 1.1 * min(map(len, bands))
+    sizes = [int(label) for band in bands for label in band]
+    assert sizes == sorted(sizes)
+    assert fit_forest(months.repartition(5)).trees == bands
+
+
 def test_trees_differ_however_few_the_rows_and_those_without_any_do_not_count(spark):
     nine = made_up_months(spark, {"month": F.col("id"), LABEL: F.expr("if(id = 8, 1000, 100)")}).where("id < 9")
     assert 500 < fit_forest(nine).predict(nine.where("id = 8")).first().prediction < 900
