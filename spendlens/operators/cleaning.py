@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from spendlens.functions.barriers import where_computed
 from spendlens.functions.numeric import MONEY, sum_or_zero, sum_where
 from spendlens.functions.parsing import parse_amount, parse_date, parse_timestamp
 from spendlens.functions.text import is_given, null_if_missing, strip, tidy_label
-from spendlens.operators.grouping import salted_join
+from spendlens.operators.grouping import by_ledger, salted_join
 from spendlens.sources.storage import materialize
 
 # The fields that a transaction cannot do without, and what the lack of each is called.
@@ -73,14 +74,7 @@ def group_copies(raw: DataFrame, id_column: str = "txn_id") -> DataFrame:
     Validity is settled inside the aggregate. A filter would be pushed below the projection, and
     every date, amount and category would then be parsed twice.
     """
-    return (
-        parse_fields(raw)
-        .groupBy(*content_columns(raw, id_column))
-        .agg(
-            F.min(F.when(F.isnull(fault()), F.col(id_column))).alias(id_column),
-            F.count("*").alias("copies"),
-        )
-    )
+    return _group_parsed(parse_fields(raw), id_column)
 
 
 def kept_rows(groups: DataFrame, id_column: str = "txn_id") -> DataFrame:
@@ -100,12 +94,18 @@ def row_counts(id_column: str = "txn_id") -> list[Column]:
     ]
 
 
-def clean(raw: DataFrame, id_column: str = "txn_id", counts: Observation | None = None) -> DataFrame:
+def clean(
+    raw: DataFrame, id_column: str = "txn_id", counts: Observation | None = None, gather: bool = False
+) -> DataFrame:
     """Parse the fields, drop invalid rows and collapse repeats to their lowest id, in one shuffle.
 
-    ``counts`` receives the ``row_counts`` as a by-product of the first action on the result.
+    ``counts`` receives the ``row_counts`` as a by-product of the first action on the result. ``gather``
+    shuffles the rows ``by_ledger``, which costs a count and pays if they are stored for further work.
     """
-    groups = group_copies(raw, id_column)
+    if gather:
+        groups = by_ledger(parse_fields(raw), partial(_group_parsed, id_column=id_column), sized_by=raw)
+    else:
+        groups = group_copies(raw, id_column)
     if counts is not None:
         groups = groups.observe(counts, *row_counts(id_column))
     return kept_rows(groups, id_column)
@@ -155,6 +155,13 @@ def content_columns(rows: DataFrame, id_column: str = "txn_id") -> list[str]:
     return [_quoted(name) for name in rows.columns if name not in (id_column, _ARRIVAL)]
 
 
+def _group_parsed(parsed: DataFrame, id_column: str) -> DataFrame:
+    return parsed.groupBy(*content_columns(parsed, id_column)).agg(
+        F.min(F.when(F.isnull(fault()), F.col(id_column))).alias(id_column),
+        F.count("*").alias("copies"),
+    )
+
+
 def _with_faults(raw: DataFrame, required: Iterable[str] = FAULTS) -> DataFrame:
     """Parsed rows with the ``reason`` they are invalid, if they are, and their ``raw`` struct."""
     return parse_fields(raw.withColumn("raw", F.struct("*"))).withColumn("reason", fault(required))

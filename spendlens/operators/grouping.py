@@ -6,7 +6,8 @@ already few per group, such as a ledger's months, and these operators on anythin
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ _POSITION = "_position"
 _SAMPLE_EVERY = 16
 _MIN_BUCKETS = 4096
 
+# A ledger of up to this many rows may go to one task, which gets about so many rows of such ledgers at most.
+MAX_GATHERED_ROWS = 20_000
+ROWS_PER_TASK = 500_000
+
 # Up to this many rows per group, Spark cuts a ranking down inside each task before the shuffle.
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -67,6 +72,34 @@ def salted_join(
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def by_ledger(
+    rows: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    large_step: Callable[[DataFrame], DataFrame] | None = None,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Apply a ``step`` that treats each ledger on its own, with every ordinary ledger gathered in one task.
+
+    All groupings and windows within a ledger then share one shuffle, into tasks of bounded size. A ledger's
+    rows are alike, so they also compress far better together, in that shuffle and in whatever follows.
+    Ledgers of over ``MAX_GATHERED_ROWS`` stay spread out and take ``large_step``, if one is given.
+
+    The ledgers are counted at once, in ``sized_by`` if ``rows`` derive from that at some cost.
+    """
+    large_step = large_step or step
+    if rows.isStreaming or "ledger_id" not in rows.columns:
+        return large_step(rows)
+    ledger, is_large = F.xxhash64("ledger_id"), F.col("count") > MAX_GATHERED_ROWS
+    sizes = (rows if sized_by is None else sized_by).groupBy(ledger.alias("ledger")).count()
+    total, large = sizes.agg(F.sum("count"), F.collect_list(F.when(is_large, F.col("ledger")))).first()
+    ordinary = rows.where(~ledger.isin(large)) if large else rows
+    tasks = math.ceil((total or 0) / ROWS_PER_TASK)
+    # Without a number, adaptive execution is free to merge small partitions.
+    number = [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+    done = step(ordinary.repartition(*number, "ledger_id"))
+    return done.unionByName(large_step(rows.where(ledger.isin(large)))) if large else done
+
+
 def not_yet_in(new: DataFrame, held: DataFrame, keys: Keys) -> DataFrame:
     """The ``new`` rows that the stored table ``held`` lacks. Each has one row per key.
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import sums_as_doubles
 from spendlens.models import evaluation
@@ -94,13 +95,18 @@ class Analysis:
         """Each ledger's forecast for the next month, with its range."""
         return evaluation.forecast_with_range(self.model, self.history, self._errors_by_ledger, self.errors["mae"])
 
+    @cached_property
+    def anomalies(self) -> DataFrame:
+        """The anomalies at the default threshold."""
+        return find_anomalies(self.transactions)
+
     def report_sections(self) -> dict[str, DataFrame]:
         """The six tables of the full report, by name."""
         sections = {
             "category_summary": summaries.category_summary(self.transactions),
             "inefficiency_score": summaries.inefficiency_score(self.transactions),
             "monthly_trends": monthly.monthly_trends(self.history),
-            "anomalies": find_anomalies(self.transactions),
+            "anomalies": self.anomalies,
             "avoidable_transactions": selection.avoidable_transactions(
                 self.transactions, TOP_AVOIDABLE
             ),
@@ -114,7 +120,7 @@ class Analysis:
 
     def _cleaned_into(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         counts = Observation()
-        filled = enrichment.fill_spend_type(cleaning.clean(self._raw, counts=counts))
+        filled = enrichment.fill_spend_type(cleaning.clean(self._raw, counts=counts, gather=True))
         stored = materialize(step(filled.select(*TYPED_LISTING_COLUMNS)))
         if stored.isEmpty():
             # Spark forgets what it observed in a part of the plan that turned out to give no rows.
@@ -157,9 +163,16 @@ def execute(
     analysis = Analysis(raw, output, options, "retrain" in commands, forecast_only)
     if "retrain" in commands:
         output.report("errors", analysis.errors)
+
+    def anomalies() -> DataFrame:
+        if "report" in commands and threshold >= DEFAULT_THRESHOLD:
+            # The starker anomalies head the report's ranking, so their ranks stand.
+            return analysis.anomalies.where(F.col("z_score") > threshold)
+        return find_anomalies(analysis.transactions, threshold)
+
     outputs = {
         "predict": lambda: {"forecast_next_month": analysis.forecasts},
-        "anomalies": lambda: {"anomalies": find_anomalies(analysis.transactions, threshold)},
+        "anomalies": lambda: {"anomalies": anomalies()},
         "report": analysis.report_sections,
         "summary": lambda: summary_sections(analysis.transactions),
     }
