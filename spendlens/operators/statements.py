@@ -9,17 +9,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.operators.cleaning import drop_invalid, invalid_rows, mark_missing, parse_fields
-from spendlens.operators.grouping import salted_join, with_rank
+from spendlens.operators.grouping import by_ledger, salted_join, with_rank
 from spendlens.operators.monthly import year_month
 from spendlens.sources.storage import materialize
 
 # A statement line and a ledger row that agree in these stand for the same purchase.
 PURCHASE = ("ledger_id", "account", "txn_date", "description", "amount")
 
+_ALIKE = (*PURCHASE, "issuer")
 _REQUIRED = ("txn_date", "amount")
 
 
@@ -48,18 +49,9 @@ def dedup_overlaps(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ``statement_count`` is the number of statements that hold such a line. The ``carry`` columns
     come along unchanged.
     """
-    alike = [*PURCHASE, "issuer"]
     readable = drop_invalid(parse_fields(lines, verbatim=["issuer", *carry]), _REQUIRED)
-    fullest = F.min_by("statement_id", F.struct(-F.col("count"), "statement_id"))
-    overlaps = materialize(
-        readable.groupBy(*alike, "statement_id")
-        .count()
-        .groupBy(*alike)
-        .agg(fullest.alias("fullest"), F.count("*").alias("statement_count"))
-        .where("statement_count > 1")
-    )
     return (
-        salted_join(readable, overlaps, alike, "line_id", "left")
+        by_ledger(readable, _with_overlaps_in_task, _with_overlaps_joined, sized_by=lines)
         .where("fullest IS NULL OR statement_id = fullest")
         .fillna(1, "statement_count")
         .select("issuer", "line_id", "statement_id", *PURCHASE, "statement_count", *carry)
@@ -98,25 +90,59 @@ def lines_to_add(lines: DataFrame, ledger: DataFrame, issuers: Sequence[str]) ->
     Where the ledger holds a purchase m times, the first m of its lines, by issuer and ``line_id``,
     are taken to be those. Lines that an earlier merge added come first, so none is added twice.
     """
-    lacking = materialize(_purchase_counts(lines, ledger).where("on_statements > in_ledger"))
+    both = lines.withColumn("is_line", F.lit(True)).unionByName(
+        ledger.select(*PURCHASE, F.lit(False).alias("is_line")), allowMissingColumns=True
+    )
+    candidates = materialize(by_ledger(both, _lacking_in_task, _lacking_joined).select(*lines.columns, "in_ledger"))
     merged_before = ledger.where(F.col("origin").isin(*issuers)).select(
         F.col("origin").alias("issuer"),
         F.col("source_id").alias("line_id"),
         F.lit(True).alias("is_merged"),
     )
-    candidates = salted_join(lines, lacking, PURCHASE, "line_id")
     candidates = candidates.join(merged_before, ["issuer", "line_id"], "left")
     order = [F.desc_nulls_last("is_merged"), "issuer", "line_id"]
     ranked = with_rank(candidates, PURCHASE, order, "place")
     return ranked.where("place > in_ledger").select(*lines.columns)
 
 
-def _purchase_counts(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """How often each purchase is ``on_statements`` and ``in_ledger``, from one aggregation."""
-    both = lines.select(*PURCHASE, F.lit(True).alias("is_line")).unionByName(
-        ledger.select(*PURCHASE, F.lit(False).alias("is_line"))
-    )
-    return both.groupBy(*PURCHASE).agg(
-        F.count_if("is_line").alias("on_statements"),
-        F.count_if(~F.col("is_line")).alias("in_ledger"),
+def _fullest_statement() -> Column:
+    return F.min_by("statement_id", F.struct(-F.col("count"), "statement_id"))
+
+
+def _with_overlaps_in_task(lines: DataFrame) -> DataFrame:
+    """Add the ``fullest`` statement among those with alike lines, and their ``statement_count``."""
+    alike = Window.partitionBy(*_ALIKE)
+    in_order = alike.orderBy("statement_id")
+    own_statement = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    counts = {"count": F.count("*").over(own_statement), "nth": F.dense_rank().over(in_order).cast("bigint")}
+    overlaps = {"fullest": _fullest_statement().over(alike), "statement_count": F.max("nth").over(alike)}
+    return lines.withColumns(counts).withColumns(overlaps).drop(*counts)
+
+
+def _with_overlaps_joined(lines: DataFrame) -> DataFrame:
+    """``_with_overlaps_in_task`` for any number of alike lines; null where one statement holds them all."""
+    overlaps = materialize(
+        lines.groupBy(*_ALIKE, "statement_id")
+        .count()
+        .groupBy(*_ALIKE)
+        .agg(_fullest_statement().alias("fullest"), F.count("*").alias("statement_count"))
+        .where("statement_count > 1")
     )
+    return salted_join(lines, overlaps, _ALIKE, "line_id", "left")
+
+
+def _purchase_counts() -> dict[str, Column]:
+    return {"on_statements": F.count_if("is_line"), "in_ledger": F.count_if(~F.col("is_line"))}
+
+
+def _lacking_in_task(both: DataFrame) -> DataFrame:
+    """Of lines and ledger rows, the lines whose purchase is more often ``on_statements`` than ``in_ledger``."""
+    counts = {name: count.over(Window.partitionBy(*PURCHASE)) for name, count in _purchase_counts().items()}
+    return both.withColumns(counts).where("is_line AND on_statements > in_ledger")
+
+
+def _lacking_joined(both: DataFrame) -> DataFrame:
+    """``_lacking_in_task`` for purchases that are repeated any number of times."""
+    counts = [count.alias(name) for name, count in _purchase_counts().items()]
+    lacking = materialize(both.groupBy(*PURCHASE).agg(*counts).where("on_statements > in_ledger"))
+    return salted_join(both.where("is_line"), lacking, PURCHASE, "line_id")

@@ -30,9 +30,9 @@ def raw_ledger(spark: SparkSession, data_dir: str, before: datetime | None = Non
     return raw if before is None else raw.where(F.col("loaded_at") < wall_clock(before))
 
 
-def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid, typed transactions, each once."""
-    return cleaning.clean(raw_ledger(spark, data_dir))
+def clean_ledger(spark: SparkSession, data_dir: str, gather: bool = False) -> DataFrame:
+    """The valid, typed transactions, each once. ``gather`` keeps each ordinary ledger's together."""
+    return cleaning.clean(raw_ledger(spark, data_dir), gather=gather)
 
 
 def report_row_counts(output: Folder, counts: Mapping[str, int]) -> None:
@@ -55,9 +55,9 @@ def audited(raw: DataFrame, output: Folder) -> tuple[DataFrame, DataFrame]:
     return groups.groupBy("ledger_id").agg(*cleaning.row_counts()).drop("raw_rows"), transactions
 
 
-def filled_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_ledger(spark: SparkSession, data_dir: str, gather: bool = False) -> DataFrame:
     """The clean transactions with their spend types filled."""
-    return enrichment.fill_spend_type(clean_ledger(spark, data_dir))
+    return enrichment.fill_spend_type(clean_ledger(spark, data_dir, gather))
 
 
 def ledger_months(spark: SparkSession, data_dir: str, before: datetime | None = None) -> DataFrame:

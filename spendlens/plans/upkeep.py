@@ -210,8 +210,7 @@ def apply_rule_change(
     decided = output.write("label_changes", relabel(before, old, new, F.isnotnull("decision_id"), "source_id"))
     changed = ledger.upsert(0, decided.where("status = 'relabelled'"))
     months = changed.select("ledger_id", monthly.year_month()).distinct()
-    affected = decided.select("*", monthly.year_month()).join(months, list(LEDGER_MONTH), "left_semi")
-    totals.upsert(0, sums_as_doubles(_monthly_totals(affected)))
+    totals.upsert(0, sums_as_doubles(_monthly_totals(decided).join(months, list(LEDGER_MONTH), "left_semi")))
     labels = ("old_category", "old_spend_type", "category", "spend_type")
     return decided.select(*_LEDGER_ROW, "ledger_id", "txn_date", "description", "amount", *labels, "status")
 
@@ -256,7 +255,9 @@ def _with_origin(transactions: DataFrame, *extra: Column) -> DataFrame:
 
 
 def _opening_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_origin(inputs.filled_ledger(spark, data_dir)).drop("bank_ref")
+    opening = _with_origin(inputs.filled_ledger(spark, data_dir, gather=True)).drop("bank_ref")
+    # Equal texts side by side compress well, in every table and shuffle that is made from this one.
+    return opening.sortWithinPartitions("ledger_id", "description", "account")
 
 
 def _filled(rows: DataFrame) -> DataFrame:

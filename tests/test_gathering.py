@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.operators import anomalies, cleaning, grouping
-from spendlens.plans import analysis, inputs, reports
+from spendlens.operators import anomalies, cleaning, grouping, statements
+from spendlens.plans import analysis, cards, inputs, reports, upkeep
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, stored
+from tests.support import assert_same_rows, final_plan, stored
 
 
 @pytest.fixture
@@ -44,3 +44,16 @@ def test_a_report_and_the_starker_anomalies_share_one_search(spark, odd_book, tm
     reports.run_commands(spark, odd_book.path, tmp_path, ["report", "anomalies"], 3.0, analysis.Options(max_depth=1))
     assert len(searched) == 1
     assert_same_rows(stored(spark, tmp_path / "anomalies" / "anomalies"), anomalies.find_anomalies(searched[0], 3.0))
+
+
+def test_overlaps_of_ordinary_ledgers_take_one_shuffle(spark, odd_book, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(statements.dedup_overlaps(inputs.statement_lines(spark, odd_book.path)))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_statements_of_large_and_ordinary_ledgers_are_merged_alike(spark, odd_book, monkeypatch):
+    sizes = inputs.statement_lines(spark, odd_book.path).groupBy("ledger_id").count()
+    monkeypatch.setattr(grouping, "MAX_GATHERED_ROWS", sizes.agg(F.max("count")).first()[0] - 1)
+    for job in cards.dedup_statement_overlaps, upkeep.merge_statements_into_ledger:
+        assert_same_rows(job(spark, odd_book.path), odd_book.expected(job.__name__))
