@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.text import null_if_blank, null_if_missing, tidy_label
-from spendlens.operators.grouping import salted_join
+from spendlens.operators.grouping import salted_join, sparse_left_join
 from spendlens.vocabulary import DELETED
 
 FIX = "fix"
@@ -44,7 +44,7 @@ def decided_rows(originals: DataFrame, winners: DataFrame) -> DataFrame:
 
 def apply_decisions(originals: DataFrame, winners: DataFrame) -> DataFrame:
     """All rows that are not removed, fixed where so decided, with that ``decision_id`` or null."""
-    decided = _with_new_values(originals.join(winners, "txn_id", "left"))
+    decided = _with_new_values(sparse_left_join(originals, winners, "txn_id"))
     return decided.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
 

@@ -23,6 +23,10 @@ _POSITION = "_position"
 _SAMPLE_EVERY = 16
 _MIN_BUCKETS = 4096
 
+# The bitmap of ``sparse_left_join`` has a 64-bit word for so many keys, and at most so many words.
+_KEYS_PER_WORD = 4
+_MAX_WORDS = 2**19
+
 # A ledger of up to this many rows may go to one task, which gets about so many rows of such ledgers at most.
 MAX_GATHERED_ROWS = 20_000
 ROWS_PER_TASK = 500_000
@@ -72,6 +76,25 @@ def salted_join(
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_left_join(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """A left join of a stored table, which is read twice, to ``facts`` about few of its ``rows``.
+
+    If the facts are too many to broadcast, a bitmap of their hashed keys is, whose size is bounded.
+    A row whose bit is not set has no match, and is not shuffled.
+    """
+    facts = materialize(facts)
+    # Equal keys hash alike only if their types are the same.
+    if _is_broadcast(facts) or rows.schema[key].dataType != facts.schema[key].dataType:
+        return rows.join(facts, key, "left")
+    word = F.pmod(F.xxhash64(key), F.lit(min(facts.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)))
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(`{key}`), 58)))")
+    bitmap = facts.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    matched = marked.where(may_match).drop(*bitmap.columns).join(facts, key, "left")
+    return matched.unionByName(marked.where(~may_match).drop(*bitmap.columns), allowMissingColumns=True)
+
+
 def by_ledger(
     rows: DataFrame,
     step: Callable[[DataFrame], DataFrame],

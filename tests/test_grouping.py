@@ -86,6 +86,15 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how, first_ledger):
     assert fullest_task(salted) < ROWS / 5
 
 
+def test_a_sparse_join_equals_a_plain_one_and_leaves_most_rows_in_their_task(spark, skewed):
+    rows = skewed.withColumn("txn_id", F.expr("nullif(txn_id, 50)"))
+    facts = spark.range(1000).selectExpr("nullif(id % 700 * 50, 100) AS txn_id", "id AS fact")
+    assert_same_rows(grouping.sparse_left_join(rows, facts, "txn_id"), rows.join(facts, "txn_id", "left"))
+    joined = grouping.sparse_left_join(rows.withColumn("source", F.spark_partition_id()), facts, "txn_id")
+    sources = joined.select("source", "fact").rdd.map(lambda row: row.source).glom().collect()
+    assert sum(len(task) for task in sources if len(set(task)) > 1) < ROWS / 5
+
+
 def test_joining_statistics_back_splits_the_hot_group(skewed):
     assert fullest_task(anomalies.category_zscores(skewed)) < ROWS / 5
     assert fullest_task(anomalies.category_zscores(skewed, keys=())) < ROWS / 5
