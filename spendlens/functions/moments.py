@@ -18,6 +18,9 @@ MOMENTS = ("n", "total", "highs", "high_squares", "cross_products", "low_squares
 _BASE = 10**9
 _WHOLE = "decimal(38,0)"
 
+# Safely below the largest bigint.
+_BIGINT_BOUND = 9e18
+
 
 def moments_of(
     amount: Column, copies: Column | None = None, over: WindowSpec | None = None
@@ -37,14 +40,21 @@ def sample_std() -> Column:
     """The sample standard deviation from the ``MOMENTS`` columns; null for a single row.
 
     The scatter is worked out exactly, as three digits to ``_BASE``. After the carries none is negative,
-    so nothing cancels when they are put together as a double.
+    so nothing cancels when they are put together as a double. Everyday amounts give the same digits in
+    bigints, which are many times faster than wide decimals.
     """
     n, total, highs, high_squares, cross_products, low_squares = map(F.col, MOMENTS)
     lows = (total * 100).cast(_WHOLE) - highs * _BASE
     carry, last = _divided(n * low_squares - lows * lows)
     carry, middle = _divided(2 * (n * cross_products - highs * lows) + carry)
     first = (n * high_squares - highs * highs + carry).cast("double")
-    scatter = ((first * _BASE + middle) * _BASE + last) / 100**2
+    wide = (first * _BASE + middle) * _BASE + last
+
+    count, cents = n.cast("bigint"), (total * 100).cast("bigint")
+    whole = count * low_squares.cast("bigint") - cents * cents
+    narrow = F.call_function("div", whole, F.lit(_BASE)).cast("double") * _BASE + whole % _BASE
+    is_narrow = (high_squares == 0) & (n * low_squares.cast("double") < _BIGINT_BOUND)
+    scatter = F.when(is_narrow, narrow).otherwise(wide) / 100**2
     return F.when(n > 1, F.sqrt(scatter / n / (n - 1)))
 
 

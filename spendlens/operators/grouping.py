@@ -130,9 +130,12 @@ def not_yet_in(new: DataFrame, held: DataFrame, keys: Keys) -> DataFrame:
     them, where a plain anti-join would shuffle all of it.
     """
     new = materialize(new)
-    if _is_broadcast(new):
-        held = join_on(held, new, keys, "left_semi")
-    return join_on(new, held, keys, "left_anti")
+    return join_on(new, narrowed_to(held, new, keys), keys, "left_anti")
+
+
+def narrowed_to(held: DataFrame, new: DataFrame, keys: Keys) -> DataFrame:
+    """At least the ``held`` rows that have a key of the stored ``new`` ones; no others if that takes no shuffle."""
+    return join_on(held, new, keys, "left_semi") if _is_broadcast(new) else held
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -8,18 +8,18 @@ their ledger and category is scored afresh from the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.moments import MOMENTS, moments_of, spread, z_score
 from spendlens.operators.anomalies import DEFAULT_THRESHOLD
-from spendlens.operators.grouping import salted_join, top_rows, with_totals_before
+from spendlens.operators.grouping import by_ledger, salted_join, top_rows, with_totals_before
 from spendlens.sources.batches import AppendTable, KeyedTable
 from spendlens.sources.storage import materialize, output_folder
 from spendlens.sources.tables import stream_table
-from spendlens.streaming.dedup import first_arrivals
+from spendlens.streaming.dedup import first_arrivals, first_copies
 from spendlens.streaming.runner import Pace, on_changes, run
-from spendlens.vocabulary import DELETED, TRANSACTION_CONTENT
+from spendlens.vocabulary import DELETED
 
 _GROUP = ("ledger_id", "category")
 _LOAD = (*_GROUP, "loaded_at")
@@ -29,6 +29,10 @@ _MOMENT_TYPES = dict.fromkeys(MOMENTS, "decimal(38,0)") | {"n": "bigint", "total
 _HISTORY_SCHEMA = "ledger_id bigint, category string, loaded_at timestamp_ntz, " + ", ".join(
     f"{name} {kind}, {_EARLIER[name]} {kind}" for name, kind in _MOMENT_TYPES.items()
 )
+_ARRIVAL_SCHEMA = """
+    loaded_at timestamp_ntz, txn_id bigint, ledger_id bigint, txn_date date, description string,
+    amount decimal(18,2), category string, spend_type string, account string, bank_ref string, replaces boolean
+"""
 _ALERT_SCHEMA = """
     txn_id bigint, ledger_id bigint, txn_date date, description string, amount decimal(18,2),
     category string, loaded_at timestamp_ntz, history_rows bigint, z_score double
@@ -48,18 +52,17 @@ def stream_anomaly_alerts(
     """
     output = output_folder(spark, output_dir, "stream_anomaly_alerts")
     raw = stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)
-    arrivals = first_arrivals(raw)
-    arrived = AppendTable(output / "arrived_rows", arrivals.schema)
+    arrived = AppendTable(output / "arrived_rows", _ARRIVAL_SCHEMA)
     histories = KeyedTable(output / "histories", _GROUP, _HISTORY_SCHEMA)
     alerts = KeyedTable(output / "alerts", ["txn_id"], _ALERT_SCHEMA)
 
     def store(batch: int, new_rows: DataFrame) -> None:
-        rows = arrived.append(batch, new_rows)
+        rows = arrived.append(batch, first_arrivals(new_rows, arrived.read(before=batch) if batch else None))
         known = histories.read(before=batch, among=rows.select(*_GROUP).distinct())
         outdated = None
         if batch and not (upset := materialize(_upset_groups(rows, known))).isEmpty():
             earlier = arrived.read(before=batch).join(upset, list(_GROUP), "left_semi")
-            rows = materialize(_first_copies(rows.unionByName(earlier)))
+            rows = materialize(first_copies(rows.unionByName(earlier)))
             known = known.join(upset, list(_GROUP), "left_anti")
             outdated = alerts.read(before=batch).join(upset, list(_GROUP), "left_semi")
         loads = _loads(rows, known)
@@ -67,7 +70,7 @@ def stream_anomaly_alerts(
         alerts.upsert(batch, raised if outdated is None else _in_place_of(raised, outdated))
         histories.upsert(batch, top_rows(loads, _GROUP, [F.desc("loaded_at")], 1, "age").drop("age"))
 
-    run(output, pace, {"alerts": on_changes(arrivals, store)})
+    run(output, pace, {"alerts": on_changes(raw, store)})
     return alerts.read()
 
 
@@ -77,11 +80,6 @@ def _upset_groups(rows: DataFrame, histories: DataFrame) -> DataFrame:
     return batch.join(histories, list(_GROUP)).where("oldest < loaded_at OR replaces").select(*_GROUP)
 
 
-def _first_copies(rows: DataFrame) -> DataFrame:
-    first = F.min(F.struct("loaded_at", "txn_id")).alias("first")
-    return rows.groupBy(*TRANSACTION_CONTENT).agg(first).select("first.*", *TRANSACTION_CONTENT)
-
-
 def _in_place_of(raised: DataFrame, outdated: DataFrame) -> DataFrame:
     withdrawn = outdated.join(raised, "txn_id", "left_anti").withColumn(DELETED, F.lit(True))
     return raised.select(*outdated.columns, F.lit(False).alias(DELETED)).unionByName(withdrawn)
@@ -96,8 +94,21 @@ def _loads(rows: DataFrame, histories: DataFrame) -> DataFrame:
         # What came before a group's latest load has no load time, and so sorts first.
         .unionByName(_earlier_moments(histories).drop("loaded_at"), allowMissingColumns=True)
     )
-    loads = parts.groupBy(*_LOAD).agg(*[F.sum(name).alias(name) for name in MOMENTS])
-    return materialize(with_totals_before(loads, _GROUP, ["loaded_at"], _EARLIER))
+    ledgers = rows.select("ledger_id").unionByName(histories.select("ledger_id"))
+    return materialize(by_ledger(parts, _running_in_task, _running_in_slices, sized_by=ledgers))
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_LOAD).agg(*[F.sum(name).alias(name) for name in MOMENTS])
+
+
+def _running_in_task(parts: DataFrame) -> DataFrame:
+    before = Window.partitionBy(*_GROUP).orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    return _added_up(parts).withColumns({earlier: F.try_sum(name).over(before) for name, earlier in _EARLIER.items()})
+
+
+def _running_in_slices(parts: DataFrame) -> DataFrame:
+    return with_totals_before(_added_up(parts), _GROUP, ["loaded_at"], _EARLIER)
 
 
 def _alerts(rows: DataFrame, loads: DataFrame, threshold: float) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spendlens.operators import cleaning
+from spendlens.operators.grouping import by_ledger, join_on, narrowed_to
+from spendlens.sources.storage import materialize
 from spendlens.vocabulary import TRANSACTION_CONTENT
 
 
@@ -21,20 +23,41 @@ def distinct_transactions(raw: DataFrame) -> DataFrame:
     return _by_content(raw).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
-def first_arrivals(raw: DataFrame) -> DataFrame:
-    """The valid, parsed rows of a stream, each as its copy with the earliest load, then lowest id.
+def first_arrivals(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The valid, parsed rows of one batch, each as its copy with the earliest load, then lowest id.
 
-    If an earlier copy is delivered late, it comes through too, and ``replaces`` the one before.
+    ``earlier`` is the stored result of the batches before, whose repeats are left out. If an earlier
+    copy is delivered late, it comes through too, and ``replaces`` the one before.
     """
-    first = F.min(F.struct("loaded_at", "txn_id", "batch_time"))
+    firsts = by_ledger(raw, lambda rows: first_copies(_valid(rows)))
+    if earlier is None:
+        return firsts.withColumn("replaces", F.lit(False))
+    firsts = materialize(firsts)
+    # A repeat has the date of its original, so Parquet's statistics skip the stored rows of other days.
+    earlier = earlier.where(F.col("txn_date").between(*_date_range(firsts)))
+    held = first_copies(narrowed_to(earlier, firsts, TRANSACTION_CONTENT))
+    arrival = F.struct("loaded_at", "txn_id")
     return (
-        _by_content(raw)
-        .agg(first.alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("now"))
-        .where("first.batch_time = now")
-        .select("first.loaded_at", "first.txn_id", *TRANSACTION_CONTENT, F.expr("since < now").alias("replaces"))
+        join_on(firsts, held.select(*TRANSACTION_CONTENT, arrival.alias("held")), TRANSACTION_CONTENT, "left")
+        .where(F.isnull("held") | (arrival < F.col("held")))
+        .select(*firsts.columns, F.isnotnull("held").alias("replaces"))
     )
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Of parsed rows with the same content, that with the earliest load, then lowest id."""
+    first = F.min(F.struct("loaded_at", "txn_id")).alias("first")
+    return rows.groupBy(*TRANSACTION_CONTENT).agg(first).select("first.*", *TRANSACTION_CONTENT)
+
+
+def _date_range(rows: DataFrame) -> list[Column]:
+    day = F.unix_date("txn_date")
+    return [F.date_from_unix_date(F.lit(bound)) for bound in rows.agg(F.min(day), F.max(day)).first()]
+
+
+def _valid(raw: DataFrame) -> DataFrame:
+    return cleaning.drop_invalid(cleaning.parse_fields(raw))
+
+
 def _by_content(raw: DataFrame) -> GroupedData:
-    valid = cleaning.drop_invalid(cleaning.parse_fields(raw))
-    return valid.withColumn("batch_time", F.current_timestamp()).groupBy(*TRANSACTION_CONTENT)
+    return _valid(raw).withColumn("batch_time", F.current_timestamp()).groupBy(*TRANSACTION_CONTENT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import anomalies, cleaning, grouping, statements
 from spendlens.plans import analysis, cards, inputs, reports, upkeep
+from spendlens.streaming import alerts
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, final_plan, stored
 
@@ -57,3 +58,9 @@ def test_statements_of_large_and_ordinary_ledgers_are_merged_alike(spark, odd_bo
     monkeypatch.setattr(grouping, "MAX_GATHERED_ROWS", sizes.agg(F.max("count")).first()[0] - 1)
     for job in cards.dedup_statement_overlaps, upkeep.merge_statements_into_ledger:
         assert_same_rows(job(spark, odd_book.path), odd_book.expected(job.__name__))
+
+
+def test_alerts_keep_no_second_copy_of_the_rows_as_stream_state(spark, odd_book, tmp_path, one_large_ledger):
+    raised = alerts.stream_anomaly_alerts(spark, odd_book.path, tmp_path)
+    assert_same_rows(raised, odd_book.expected("stream_anomaly_alerts"))
+    assert not (tmp_path / "checkpoints" / "alerts" / "state").exists()
