@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.barriers import where_computed
@@ -121,11 +121,9 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     A duplicate also names the row kept in its place as ``kept_txn_id``.
     """
-    repeated = kept_rows(group_copies(raw).where("copies > 1"))
-    originals = materialize(repeated.withColumnRenamed("txn_id", "kept_txn_id"))
     duplicate = F.when(F.col("txn_id") != F.col("kept_txn_id"), "duplicate")
     return (
-        salted_join(_with_faults(raw), originals, repeated.drop("txn_id").columns, "txn_id", "left")
+        by_ledger(raw, _with_kept_id_in_task, _with_kept_id_joined)
         .select("raw.*", F.coalesce("reason", duplicate).alias("reason"), "kept_txn_id")
         .where(F.isnotnull("reason"))
     )
@@ -167,6 +165,19 @@ def _with_faults(raw: DataFrame, required: Iterable[str] = FAULTS) -> DataFrame:
     return parse_fields(raw.withColumn("raw", F.struct("*"))).withColumn("reason", fault(required))
 
 
+def _with_kept_id_in_task(raw: DataFrame) -> DataFrame:
+    """``_with_faults``, and for a valid row the lowest id of its copies as ``kept_txn_id``."""
+    lowest = F.min(F.when(F.isnull("reason"), F.col("txn_id")))
+    return _with_faults(raw).withColumn("kept_txn_id", lowest.over(Window.partitionBy(*content_columns(raw))))
+
+
+def _with_kept_id_joined(raw: DataFrame) -> DataFrame:
+    """``_with_kept_id_in_task`` for any number of copies; null for a row that has none."""
+    repeated = kept_rows(group_copies(raw).where("copies > 1"))
+    originals = materialize(repeated.withColumnRenamed("txn_id", "kept_txn_id"))
+    return salted_join(_with_faults(raw), originals, repeated.drop("txn_id").columns, "txn_id", "left")
+
+
 def _without_marks(raw: DataFrame) -> dict[str, Column]:
     text_columns = [name for name, kind in raw.dtypes if kind == "string"]
     return {name: null_if_missing(F.col(_quoted(name))) for name in text_columns}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators import anomalies, cleaning, grouping, statements
-from spendlens.plans import analysis, cards, inputs, reports, upkeep
+from spendlens.plans import analysis, cards, inputs, ledger, reports, upkeep
 from spendlens.streaming import alerts
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, final_plan, stored
@@ -64,3 +64,13 @@ def test_alerts_keep_no_second_copy_of_the_rows_as_stream_state(spark, odd_book,
     raised = alerts.stream_anomaly_alerts(spark, odd_book.path, tmp_path)
     assert_same_rows(raised, odd_book.expected("stream_anomaly_alerts"))
     assert not (tmp_path / "checkpoints" / "alerts" / "state").exists()
+
+
+def test_rejected_rows_of_ordinary_ledgers_take_one_shuffle(spark, odd_book, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(cleaning.rejected_rows(inputs.raw_ledger(spark, odd_book.path)))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_rows_of_large_and_ordinary_ledgers_are_rejected_alike(spark, odd_book, one_large_ledger):
+    assert_same_rows(ledger.rejected_rows(spark, odd_book.path), odd_book.expected("rejected_rows"))
