@@ -22,6 +22,9 @@ from spendlens.vocabulary import AVOIDABLE, LEDGER_MONTH, NECESSARY, TRANSACTION
 
 _LEDGER_ROW = ("origin", "source_id")
 
+# Merged ledgers are stored whole, by some jobs at several stages, so a denser codec than Snappy pays.
+_MERGED_CODEC = "zstd"
+
 
 def merge_statements_into_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -31,7 +34,7 @@ def merge_statements_into_ledger(
     Lines without a readable date or amount are set aside. Ledger rows loaded since an earlier run are
     merged in first, except those for whose purchase a statement line already stands.
     """
-    output = output_folder(spark, output_dir, "merge_statements_into_ledger")
+    output = output_folder(spark, output_dir, "merge_statements_into_ledger", _MERGED_CODEC)
     rules = inputs.rule_list(spark, data_dir)
     originals = _opening_ledger(spark, data_dir)
     ledger = AppendTable(output / "merged_ledger", originals.schema)
@@ -187,7 +190,7 @@ def month_end_close(spark: SparkSession, data_dir: str, output_dir: str | None =
     Every stage is a table that a restart does not build again, so each close takes a new
     ``output_dir``. The totals are published only after they are found to add up to the ledger.
     """
-    output = output_folder(spark, output_dir, "month_end_close")
+    output = output_folder(spark, output_dir, "month_end_close", _MERGED_CODEC)
     closed = output.write_once("closed_ledger", lambda: _closed_ledger(output, data_dir))
     return output.write_once("monthly_totals", lambda: sums_as_doubles(_checked_totals(closed)))
 
@@ -201,7 +204,7 @@ def apply_rule_change(
     households' own labels are spared. Rows are always relabelled from the ledger as it was first stored,
     so a repeated or resumed run leaves the same ``relabelled_ledger`` and ``restated_totals``.
     """
-    output = output_folder(spark, output_dir, "apply_rule_change")
+    output = output_folder(spark, output_dir, "apply_rule_change", _MERGED_CODEC)
     old, new = inputs.rule_list(spark, data_dir), inputs.rule_list(spark, data_dir, rules)
     ledger = _started(output / "relabelled_ledger", _LEDGER_ROW, lambda: _closed_ledger(output, data_dir))
     before = ledger.read(before=0)

@@ -39,14 +39,18 @@ _scoped_scratch: ContextVar[list[Folder]] = ContextVar("scoped_scratch")
 
 
 class Folder:
-    """A folder of named Parquet tables on storage that every executor can reach."""
+    """A folder of named Parquet tables on storage that every executor can reach.
 
-    def __init__(self, spark: SparkSession, path: str):
+    They are written with the compression ``codec``, or else with that of the session.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, codec: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.codec = codec
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self.codec)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the table ``name``, in place of an earlier one, and read them back."""
@@ -130,11 +134,11 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
+def output_folder(spark: SparkSession, output_dir: str | None, job: str, codec: str | None = None) -> Folder:
     """The caller's output folder, or else a new one in the shared folder."""
     if output_dir:
-        return Folder(spark, output_dir)
-    folder = shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
+        return Folder(spark, output_dir, codec)
+    folder = Folder(spark, shared_folder(spark).path, codec) / f"{job}-{uuid.uuid4().hex}"
     log.info("%s writes to %s", job, folder.path)
     return folder
 
@@ -185,5 +189,5 @@ def small_table(
 
 
 def _write_parquet(rows: DataFrame, place: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(place.path)
+    rows.write.partitionBy(*partition_by).parquet(place.path, compression=place.codec)
     return place.spark.read.schema(rows.schema).parquet(place.path)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,9 @@ def test_rejected_rows_of_ordinary_ledgers_take_one_shuffle(spark, odd_book, set
 
 def test_rows_of_large_and_ordinary_ledgers_are_rejected_alike(spark, odd_book, one_large_ledger):
     assert_same_rows(ledger.rejected_rows(spark, odd_book.path), odd_book.expected("rejected_rows"))
+
+
+def test_the_merged_ledger_is_stored_densely(spark, odd_book, tmp_path):
+    upkeep.merge_statements_into_ledger(spark, odd_book.path, tmp_path)
+    footers = [pq.read_metadata(file) for file in (tmp_path / "merged_ledger").rglob("*.parquet")]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
