@@ -11,7 +11,7 @@ from spendlens.functions.moments import moments_of, sample_std
 from spendlens.functions.numeric import average, sum_or_zero, sum_where
 from spendlens.functions.text import null_if_missing
 from spendlens.operators import cleaning
-from spendlens.operators.grouping import with_rank
+from spendlens.operators.grouping import by_ledger, with_rank
 from spendlens.vocabulary import EXPORT_FIELDS, PER_LEDGER, Keys
 
 # An estimated quantile is off by at most one part in this many of the group's rows.
@@ -24,13 +24,17 @@ def cleaning_audit(raw: DataFrame, keys: Keys = PER_LEDGER) -> DataFrame:
 
 
 def null_profile(raw: DataFrame, columns: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
-    """Count each column's missing values as read, after parsing and after cleaning, in one pass."""
+    """Count each column's missing values as read, after parsing and after cleaning, parsing each row once."""
     absent = {f"absent_{name}": F.isnull(null_if_missing(F.col(name))) for name in columns}
-    groups = (
-        cleaning.parse_fields(raw.withColumns(absent))
-        .groupBy(*cleaning.content_columns(raw))
-        .agg(F.count("*").alias("copies"), *[F.count_if(flag).alias(flag) for flag in absent])
-    )
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return (
+            cleaning.parse_fields(rows.withColumns(absent))
+            .groupBy(*cleaning.content_columns(rows))
+            .agg(F.count("*").alias("copies"), *[F.count_if(flag).alias(flag) for flag in absent])
+        )
+
+    groups = by_ledger(raw, count_copies)
     valid = F.isnull(cleaning.fault())
     profiles = [
         F.struct(

@@ -1,5 +1,6 @@
 """Work on gathered ledgers: few shuffles, bounded tasks, and the same rows whichever ledgers count as large."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -21,6 +22,15 @@ def one_large_ledger(monkeypatch, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+def groups_only_in_sized_tasks(spark, book, job, monkeypatch):
+    """Whether a job shuffles its rows into as many tasks as their number calls for before it groups any."""
+    with monkeypatch.context() as patch:
+        per_task = inputs.raw_ledger(spark, book.path).count() // (2 * spark.sparkContext.defaultParallelism)
+        patch.setattr(grouping, "ROWS_PER_TASK", per_task)
+        steps = re.findall(r"Aggregate|REPARTITION_BY_NUM", final_plan(job(spark, book.path)))
+    return steps[-1] == "REPARTITION_BY_NUM"
+
+
 def test_ordinary_ledgers_are_gathered_in_bounded_tasks_and_a_large_one_is_not(spark, monkeypatch):
     monkeypatch.setattr(grouping, "ROWS_PER_TASK", 1000)
     rows = spark.range(90_000, numPartitions=20).selectExpr("id", "if(id % 3 = 0, NULL, id % 1000) AS ledger_id")
@@ -81,3 +91,11 @@ def test_the_merged_ledger_is_stored_densely(spark, odd_book, tmp_path):
     upkeep.merge_statements_into_ledger(spark, odd_book.path, tmp_path)
     footers = [pq.read_metadata(file) for file in (tmp_path / "merged_ledger").rglob("*.parquet")]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_the_null_profile_holds_no_whole_file_split_in_memory(spark, odd_book, monkeypatch):
+    assert groups_only_in_sized_tasks(spark, odd_book, ledger.null_profile, monkeypatch)
+
+
+def test_nulls_of_large_and_ordinary_ledgers_add_up(spark, odd_book, one_large_ledger):
+    assert_same_rows(ledger.null_profile(spark, odd_book.path), odd_book.expected("null_profile"))
