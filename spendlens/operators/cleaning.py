@@ -65,7 +65,11 @@ def drop_invalid(parsed: DataFrame, required: Iterable[str] = FAULTS) -> DataFra
 def dedup_exact(rows: DataFrame, id_column: str = "txn_id") -> DataFrame:
     """Keep the lowest id of rows that are equal in every other column, nulls being equal."""
     content = content_columns(rows, id_column)
-    return rows.groupBy(*content).agg(F.min(id_column).alias(id_column)).select(id_column, *content)
+
+    def lowest_ids(part: DataFrame) -> DataFrame:
+        return part.groupBy(*content).agg(F.min(id_column).alias(id_column)).select(id_column, *content)
+
+    return lowest_ids(rows) if id_column == "ledger_id" else by_ledger(rows, lowest_ids)
 
 
 def group_copies(raw: DataFrame, id_column: str = "txn_id") -> DataFrame:

@@ -99,3 +99,11 @@ def test_the_null_profile_holds_no_whole_file_split_in_memory(spark, odd_book, m
 
 def test_nulls_of_large_and_ordinary_ledgers_add_up(spark, odd_book, one_large_ledger):
     assert_same_rows(ledger.null_profile(spark, odd_book.path), odd_book.expected("null_profile"))
+
+
+def test_dropping_exact_copies_holds_no_whole_file_split_in_memory(spark, odd_book, monkeypatch):
+    assert groups_only_in_sized_tasks(spark, odd_book, ledger.dedup_exact, monkeypatch)
+
+
+def test_exact_copies_in_large_and_ordinary_ledgers_are_dropped_alike(spark, odd_book, one_large_ledger):
+    assert_same_rows(ledger.dedup_exact(spark, odd_book.path), odd_book.expected("dedup_exact"))
