@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.moments import moments_of, spread, z_score
 from spendlens.functions.numeric import average
-from spendlens.operators.grouping import salted_join, with_rank
+from spendlens.operators.grouping import reaching_floors, salted_join, with_rank
 from spendlens.sources.storage import materialize
 from spendlens.vocabulary import PER_LEDGER, Keys
 
@@ -50,8 +50,9 @@ def find_anomalies(
     """The rows whose rounded ``z_score`` is strictly above ``threshold``, numbered by ``z_rank``."""
     group = [*keys, "category"]
     statistics = _groups_with_anomalies(transactions, group, threshold)
+    floors = statistics.select(*group, _floor(threshold).alias("floor"))
     flagged = (
-        salted_join(transactions, statistics, group, "txn_id")
+        salted_join(reaching_floors(transactions, floors, group, "amount"), statistics, group, "txn_id")
         .where(_is_above(_score("amount"), threshold))
         .select(*transactions.columns, _score("amount").alias("z_score"))
     )
@@ -147,6 +148,12 @@ def _score(amount: str) -> Column:
     return z_score(F.col(amount), F.col("spread"))
 
 
+def _floor(threshold: float) -> Column:
+    """An amount below all that score above ``threshold``, with room for rounding and floating-point noise."""
+    mean = F.col("spread.total").cast("double") / F.col("spread.n")
+    return mean - F.abs(mean) * 1e-9 + (threshold - 0.01) * F.col("spread.std")
+
+
 def _is_above(score: Column, threshold: float) -> Column:
     """Whether a score exceeds the threshold; false, not null, for a null score.
 

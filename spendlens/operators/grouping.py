@@ -27,6 +27,9 @@ _MIN_BUCKETS = 4096
 _KEYS_PER_WORD = 4
 _MAX_WORDS = 2**19
 
+# ``reaching_floors`` broadcasts at most so many floors, a power of two.
+_FLOOR_BUCKETS = 2**20
+
 # A ledger of up to this many rows may go to one task, which gets about so many rows of such ledgers at most.
 MAX_GATHERED_ROWS = 20_000
 ROWS_PER_TASK = 500_000
@@ -95,6 +98,19 @@ def sparse_left_join(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return matched.unionByName(marked.where(~may_match).drop(*bitmap.columns), allowMissingColumns=True)
 
 
+def reaching_floors(rows: DataFrame, floors: DataFrame, keys: Keys, column: str) -> DataFrame:
+    """At least the ``rows`` whose ``column`` reaches the ``floor`` of their group, without shuffling them.
+
+    Groups are hashed into a fixed number of buckets, and each bucket's lowest floor is broadcast. Where
+    groups share a bucket, more rows pass, never fewer. The ``keys`` have the same types on both sides.
+    """
+    # Neither the bucket nor the comparison can be null, so Spark pushes no null check into the plan of ``rows``.
+    bucket = F.xxhash64(*keys).bitwiseAND(_FLOOR_BUCKETS - 1)
+    reaches = (F.col(column) >= F.col("_floor")).eqNullSafe(True)
+    lowest = floors.groupBy(bucket.alias("_floor_bucket")).agg(F.min("floor").alias("_floor"))
+    return rows.join(F.broadcast(lowest), (bucket == F.col("_floor_bucket")) & reaches, "left_semi")
+
+
 def by_ledger(
     rows: DataFrame,
     step: Callable[[DataFrame], DataFrame],
