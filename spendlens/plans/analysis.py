@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -48,15 +48,23 @@ class Analysis:
 
     So looking for anomalies trains no model, and a report after a forecast reads no raw row again.
     Forecasting needs just the monthly totals; ``forecast_only`` saves storing the transactions. The
-    rows that cleaning drops are counted on the way and reported to ``output``.
+    rows that cleaning drops are counted on the way and reported to ``output``. A job that lists no
+    single transactions can have fewer of their ``columns`` stored.
     """
 
     def __init__(
-        self, raw: DataFrame, output: Folder, options: Options, retrain: bool = False, forecast_only: bool = False
+        self,
+        raw: DataFrame,
+        output: Folder,
+        options: Options,
+        retrain: bool = False,
+        forecast_only: bool = False,
+        columns: Sequence[str] = TYPED_LISTING_COLUMNS,
     ):
         self._raw, self._output, self._options = raw, output, options
         self._retrain = retrain
         self._forecast_only = forecast_only
+        self._columns = columns
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -121,7 +129,7 @@ class Analysis:
     def _cleaned_into(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         counts = Observation()
         filled = enrichment.fill_spend_type(cleaning.clean(self._raw, counts=counts, gather=True))
-        stored = materialize(step(filled.select(*TYPED_LISTING_COLUMNS)))
+        stored = materialize(step(filled.select(*self._columns)))
         if stored.isEmpty():
             # Spark forgets what it observed in a part of the plan that turned out to give no rows.
             figures = cleaning.group_copies(self._raw).agg(*cleaning.row_counts()).first().asDict()

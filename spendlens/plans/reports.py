@@ -19,7 +19,7 @@ from spendlens.operators.enrichment import is_weekend
 from spendlens.plans.analysis import COMMANDS, STEP_SCHEMA, Analysis, Options, execute, summary_sections
 from spendlens.plans.inputs import audited, raw_ledger
 from spendlens.sources.storage import output_folder, small_table
-from spendlens.vocabulary import AVOIDABLE
+from spendlens.vocabulary import AVOIDABLE, SPENDING_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -132,7 +132,8 @@ def insight_brief(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = Options()
 ) -> DataFrame:
     """Write one short text per ledger with its category shares, score and forecast range."""
-    analysis = Analysis(raw_ledger(spark, data_dir), output_folder(spark, output_dir, "insight_brief"), options)
+    output = output_folder(spark, output_dir, "insight_brief")
+    analysis = Analysis(raw_ledger(spark, data_dir), output, options, columns=SPENDING_COLUMNS)
     return briefs.write_briefs(
         summaries.category_summary(analysis.transactions),
         summaries.inefficiency_score(analysis.transactions),

@@ -40,3 +40,6 @@ TRANSACTION_CONTENT = ("ledger_id", *EXPORT_FIELDS)
 # What a listing shows of a transaction.
 LISTING_COLUMNS = ("txn_id", "ledger_id", "txn_date", "description", "amount", "category")
 TYPED_LISTING_COLUMNS = (*LISTING_COLUMNS, "spend_type")
+
+# What summaries and monthly totals read of a transaction.
+SPENDING_COLUMNS = ("ledger_id", "txn_date", "amount", "category", "spend_type")

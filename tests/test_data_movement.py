@@ -3,9 +3,22 @@
 import pytest
 
 from spendlens.operators import anomalies, grouping
+from spendlens.plans import analysis, reports
 from tests.support import column, transactions
 
 
+def first_rows_given_to(module, name, job, spark, book):
+    """Run a job until it first calls the function ``name``, and give the rows that it passes."""
+
+    def stop(rows):
+        raise InterruptedError(rows)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError) as stopped:
+        patch.setattr(module, name, stop)
+        job(spark, book.path)
+    return stopped.value.args[0]
+
+
 def test_everyday_amounts_stay_out_of_the_join_that_scores_anomalies(spark, monkeypatch):
     joined = []
 
@@ -35,3 +48,10 @@ def test_no_anomaly_is_lost_to_rounding_huge_amounts_or_shared_buckets(spark, mo
     }
     rows = transactions(spark, *[{"ledger_id": key, "amount": n} for key in amounts for n in amounts[key]])
     assert column(anomalies.find_anomalies(rows, threshold), "txn_id") == ids
+
+
+@pytest.mark.parametrize("job", [reports.insight_brief])
+def test_jobs_that_list_no_transactions_store_neither_ids_nor_descriptions(spark, odd_book, job):
+    stored = first_rows_given_to(analysis, "materialize", job, spark, odd_book)
+    assert not {"txn_id", "description"} & set(stored.columns)
+    assert stored.count() == len(odd_book.expected("clean_transactions"))
