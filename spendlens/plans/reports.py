@@ -28,7 +28,8 @@ def prepare_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = Options()
 ) -> DataFrame:
     """Go from raw rows to a saved, tested forecaster, and give the size of each stage."""
-    analysis = Analysis(raw_ledger(spark, data_dir), output_folder(spark, output_dir, "prepare_analysis"), options)
+    output = output_folder(spark, output_dir, "prepare_analysis")
+    analysis = Analysis(raw_ledger(spark, data_dir), output, options, columns=SPENDING_COLUMNS)
     sizes = (analysis.transactions.count(), analysis.history.count(), analysis.model.train_rows)
     return small_table(
         spark,

@@ -50,7 +50,7 @@ def test_no_anomaly_is_lost_to_rounding_huge_amounts_or_shared_buckets(spark, mo
     assert column(anomalies.find_anomalies(rows, threshold), "txn_id") == ids
 
 
-@pytest.mark.parametrize("job", [reports.insight_brief])
+@pytest.mark.parametrize("job", [reports.insight_brief, reports.prepare_analysis])
 def test_jobs_that_list_no_transactions_store_neither_ids_nor_descriptions(spark, odd_book, job):
     stored = first_rows_given_to(analysis, "materialize", job, spark, odd_book)
     assert not {"txn_id", "description"} & set(stored.columns)
