@@ -61,8 +61,12 @@ def filled_ledger(spark: SparkSession, data_dir: str, gather: bool = False) -> D
 
 
 def ledger_months(spark: SparkSession, data_dir: str, before: datetime | None = None) -> DataFrame:
-    """Every ledger's monthly features."""
-    transactions = enrichment.fill_spend_type(cleaning.clean(raw_ledger(spark, data_dir, before)))
+    """Every ledger's monthly features.
+
+    A gathered ledger's months are totalled in the task that cleans it. Spread out, each task would send
+    its own part of every month, which comes close to shuffling all transactions again.
+    """
+    transactions = enrichment.fill_spend_type(cleaning.clean(raw_ledger(spark, data_dir, before), gather=True))
     return monthly.monthly_features(transactions)
 
 

@@ -1,9 +1,10 @@
 """Reports and forecasts shuffle and store no more of the transactions than they need."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from spendlens.operators import anomalies, grouping
-from spendlens.plans import analysis, reports
+from spendlens.operators import anomalies, grouping, monthly
+from spendlens.plans import analysis, forecasting, reports
 from tests.support import column, transactions
 
 
@@ -55,3 +56,17 @@ def test_jobs_that_list_no_transactions_store_neither_ids_nor_descriptions(spark
     stored = first_rows_given_to(analysis, "materialize", job, spark, odd_book)
     assert not {"txn_id", "description"} & set(stored.columns)
     assert stored.count() == len(odd_book.expected("clean_transactions"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecasting.compare_models,
+    ],
+)
+def test_each_month_to_learn_from_is_totalled_in_one_task(spark, odd_book, settings, job):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    cleaned = first_rows_given_to(monthly, "monthly_features", job, spark, odd_book)
+    placed = cleaned.select("ledger_id", monthly.year_month(), F.spark_partition_id().alias("task")).toPandas()
+    assert placed.task.nunique() > 1
+    assert placed.groupby(["ledger_id", "year_month"]).task.nunique().max() == 1

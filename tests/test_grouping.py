@@ -124,7 +124,7 @@ def test_a_selection_is_applied_before_the_shuffle(spark, odd_book):
 
 
 def test_all_monthly_windows_share_one_shuffle(spark, odd_book):
-    shuffles = ["repeats", "months", "ledgers"]
+    shuffles = ["ledgers"]
     assert final_plan(months.monthly_trends(spark, odd_book.path)).count("Exchange") == len(shuffles)
 
 
