@@ -65,6 +65,7 @@ def test_jobs_that_list_no_transactions_store_neither_ids_nor_descriptions(spark
         forecasting.retrain_forecaster,
         forecasting.fit_forest,
         forecasting.forecast_error_by_outlier_month,
+        forecasting.feature_importance,
     ],
 )
 def test_each_month_to_learn_from_is_totalled_in_one_task(spark, odd_book, settings, job):
