@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import anomalies, grouping, monthly
 from spendlens.plans import analysis, forecasting, reports
+from spendlens.streaming import metrics
 from tests.support import column, transactions
 
 
@@ -66,6 +67,7 @@ def test_jobs_that_list_no_transactions_store_neither_ids_nor_descriptions(spark
         forecasting.fit_forest,
         forecasting.forecast_error_by_outlier_month,
         forecasting.feature_importance,
+        metrics.stream_forecast_refresh,
     ],
 )
 def test_each_month_to_learn_from_is_totalled_in_one_task(spark, odd_book, settings, job):
