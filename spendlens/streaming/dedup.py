@@ -2,25 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators import cleaning
 from spendlens.operators.grouping import by_ledger, join_on, narrowed_to
-from spendlens.sources.storage import materialize
+from spendlens.sources.batches import AppendTable
+from spendlens.sources.storage import Folder, materialize
 from spendlens.vocabulary import TRANSACTION_CONTENT
 
 
-def distinct_transactions(raw: DataFrame) -> DataFrame:
-    """The valid, parsed rows of a stream without their ids, each once.
+class SeenTransactions(AppendTable):
+    """The ``distinct_transactions`` of the stream ``raw``, each stored with the batch that first brought it."""
 
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to the task that holds its state. An
-    aggregation merges a task's own copies first, so a much-repeated row cannot swamp that one task. It
-    is for update mode: a later repeat touches its group again, and the batch time tells that from a
-    first arrival.
+    def __init__(self, folder: Folder, raw: DataFrame):
+        super().__init__(folder, _content(raw).schema)
+
+    def add(self, batch: int, raw: DataFrame) -> DataFrame:
+        """Store the transactions of a batch that no earlier one brought, and read them back."""
+        stored = self.batches(before=batch)
+        if len(stored) < batch:
+            raise ValueError(f"{self.folder.path} lacks rows of earlier batches; start in a new output folder")
+        earlier = self.read_batches(stored).drop("batch") if stored else None
+        return self.append(batch, distinct_transactions(raw, earlier))
+
+
+def distinct_transactions(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The valid, parsed rows of one batch without their ids, each once, less those stored ``earlier``.
+
+    Ordinary ledgers are gathered in tasks of bounded size, so a large batch does not spill and totals
+    per ledger have little left to shuffle. Stream state would scatter each ledger over all tasks. In a
+    large ledger every task merges its own copies first, so a much-repeated row cannot swamp one task.
     """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return _by_content(raw).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+    rows = by_ledger(_content(raw), lambda part: part.distinct(), sized_by=raw)
+    if earlier is None:
+        return rows
+    rows = materialize(rows)
+    return join_on(rows, _possible_originals(earlier, rows), TRANSACTION_CONTENT, "left_anti")
 
 
 def first_arrivals(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -33,9 +51,7 @@ def first_arrivals(raw: DataFrame, earlier: DataFrame | None = None) -> DataFram
     if earlier is None:
         return firsts.withColumn("replaces", F.lit(False))
     firsts = materialize(firsts)
-    # A repeat has the date of its original, so Parquet's statistics skip the stored rows of other days.
-    earlier = earlier.where(F.col("txn_date").between(*_date_range(firsts)))
-    held = first_copies(narrowed_to(earlier, firsts, TRANSACTION_CONTENT))
+    held = first_copies(_possible_originals(earlier, firsts))
     arrival = F.struct("loaded_at", "txn_id")
     return (
         join_on(firsts, held.select(*TRANSACTION_CONTENT, arrival.alias("held")), TRANSACTION_CONTENT, "left")
@@ -50,6 +66,11 @@ def first_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*TRANSACTION_CONTENT).agg(first).select("first.*", *TRANSACTION_CONTENT)
 
 
+def _possible_originals(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    # A repeat has the date of its original, so Parquet's statistics skip the stored rows of other days.
+    return narrowed_to(earlier.where(F.col("txn_date").between(*_date_range(new))), new, TRANSACTION_CONTENT)
+
+
 def _date_range(rows: DataFrame) -> list[Column]:
     day = F.unix_date("txn_date")
     return [F.date_from_unix_date(F.lit(bound)) for bound in rows.agg(F.min(day), F.max(day)).first()]
@@ -59,5 +80,5 @@ def _valid(raw: DataFrame) -> DataFrame:
     return cleaning.drop_invalid(cleaning.parse_fields(raw))
 
 
-def _by_content(raw: DataFrame) -> GroupedData:
-    return _valid(raw).withColumn("batch_time", F.current_timestamp()).groupBy(*TRANSACTION_CONTENT)
+def _content(raw: DataFrame) -> DataFrame:
+    return _valid(raw).select(*TRANSACTION_CONTENT)

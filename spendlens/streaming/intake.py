@@ -13,7 +13,7 @@ from spendlens.plans.upkeep import open_reviewed_ledger
 from spendlens.sources.batches import AppendTable, KeyedTable
 from spendlens.sources.storage import materialize, output_folder
 from spendlens.sources.tables import ISSUER_TABLES, stream_table
-from spendlens.streaming.dedup import distinct_transactions
+from spendlens.streaming.dedup import SeenTransactions
 from spendlens.streaming.runner import Pace, append_to, on_changes, run
 
 
@@ -23,10 +23,9 @@ def stream_clean_transactions(
     """Append each distinct valid ledger row once, and quarantine invalid rows with the reason."""
     output = output_folder(spark, output_dir, "stream_clean_transactions")
     raw = stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)
-    arrivals = distinct_transactions(raw)
-    clean = AppendTable(output / "clean_rows", arrivals.schema)
+    clean = SeenTransactions(output / "clean_rows", raw)
     writers = {
-        "clean_rows": on_changes(arrivals, clean.append),
+        "clean_rows": on_changes(raw, clean.add),
         "invalid_rows": append_to(cleaning.invalid_rows(raw), output / "invalid_rows"),
     }
     run(output, pace, writers)
@@ -43,17 +42,23 @@ def stream_csv_uploads(
     output = output_folder(spark, output_dir, "stream_csv_uploads")
     files = uploads.parse_files(stream_table(spark, data_dir, "upload_files", pace.files_per_batch))
     key = ["ledger_id", "category"]
-    arrivals = distinct_transactions(uploads.raw_records(files)).withColumns(
-        {"total_spent": F.col("amount"), "transaction_count": F.lit(1), "last_date": F.col("txn_date")}
-    )
+    records = uploads.raw_records(files)
+    seen = SeenTransactions(output / "uploaded_rows", records)
+    as_totals = {"total_spent": F.col("amount"), "transaction_count": F.lit(1), "last_date": F.col("txn_date")}
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("total_spent", "transaction_count")]
         return rows.groupBy(*key).agg(*sums, F.max("last_date").alias("last_date"))
 
-    table = KeyedTable(output / "upload_totals", key, add_up(arrivals).schema)
+    table = KeyedTable(output / "upload_totals", key, add_up(seen.read().withColumns(as_totals)).schema)
+
+    def store(batch: int, rows: DataFrame) -> None:
+        # Stored, the records can be counted by ledger without splitting their files again.
+        new_rows = seen.add(batch, materialize(rows))
+        table.accumulate(batch, add_up(new_rows.withColumns(as_totals)), add_up)
+
     writers = {
-        "upload_totals": on_changes(arrivals, lambda batch, rows: table.accumulate(batch, add_up(rows), add_up)),
+        "upload_totals": on_changes(records, store),
         "refused_files": append_to(uploads.rejected_files(files), output / "refused_files"),
     }
     run(output, pace, writers)

@@ -13,7 +13,7 @@ from spendlens.plans.inputs import ledger_history
 from spendlens.sources.batches import KeyedTable
 from spendlens.sources.storage import Folder, materialize, output_folder
 from spendlens.sources.tables import stream_table
-from spendlens.streaming.dedup import distinct_transactions
+from spendlens.streaming.dedup import SeenTransactions
 from spendlens.streaming.runner import Pace, on_changes, run
 from spendlens.streaming.totals import RunningTotals
 from spendlens.vocabulary import LEDGER_MONTH, PER_LEDGER
@@ -30,7 +30,7 @@ def stream_monthly_features(
     """Keep every ledger's monthly totals current, correcting old months for late rows."""
     output = output_folder(spark, output_dir, "stream_monthly_features")
     months = RunningTotals("current_months", LEDGER_MONTH, monthly.monthly_features, monthly.add_up_months)
-    return months.keep_current(_transactions(spark, data_dir, pace), output, pace)
+    return months.keep_current(_ledger_stream(spark, data_dir, pace), output, pace)
 
 
 def stream_inefficiency_score(
@@ -39,7 +39,7 @@ def stream_inefficiency_score(
     """Keep every ledger's inefficiency score and verdict current."""
     output = output_folder(spark, output_dir, "stream_inefficiency_score")
     scores = RunningTotals("current_scores", PER_LEDGER, summaries.inefficiency_score, summaries.add_up_scores)
-    return scores.keep_current(_transactions(spark, data_dir, pace), output, pace)
+    return scores.keep_current(_ledger_stream(spark, data_dir, pace), output, pace)
 
 
 def stream_forecast_refresh(
@@ -63,20 +63,21 @@ def stream_forecast_refresh(
         models.save(fit_forest(materialize(features.train_rows(dataset)), max_depth=max_depth))
     model = models.load()
 
-    arrivals = _transactions(spark, data_dir, pace)
-    stored_months = KeyedTable(output / "forecast_months", LEDGER_MONTH, monthly.monthly_features(arrivals).schema)
+    raw = _ledger_stream(spark, data_dir, pace)
+    seen = SeenTransactions(output / "forecast_rows", raw)
+    stored_months = KeyedTable(output / "forecast_months", LEDGER_MONTH, monthly.monthly_features(seen.read()).schema)
     forecasts = KeyedTable(output / "current_forecasts", PER_LEDGER, _FORECAST_SCHEMA)
 
-    def store(batch: int, new_rows: DataFrame) -> None:
+    def store(batch: int, rows: DataFrame) -> None:
+        new_rows = enrichment.fill_spend_type(seen.add(batch, rows))
         changed = stored_months.accumulate(batch, monthly.monthly_features(new_rows), monthly.add_up_months)
         ledgers = changed.select("ledger_id").distinct()
         history = monthly.monthly_history(stored_months.read(before=batch + 1, among=ledgers))
         forecasts.upsert(batch, predict_next_month(model, history))
 
-    run(output, pace, {"current_forecasts": on_changes(arrivals, store)})
+    run(output, pace, {"current_forecasts": on_changes(raw, store)})
     return forecasts.read()
 
 
-def _transactions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    raw = stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)
-    return enrichment.fill_spend_type(distinct_transactions(raw))
+def _ledger_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return stream_table(spark, data_dir, "ledger_txns", pace.files_per_batch)

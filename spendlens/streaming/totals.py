@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from spendlens.functions.numeric import sums_as_doubles
+from spendlens.operators.enrichment import fill_spend_type
 from spendlens.sources.batches import KeyedTable
 from spendlens.sources.storage import Folder
+from spendlens.streaming.dedup import SeenTransactions
 from spendlens.streaming.runner import Pace, on_changes, run
 from spendlens.vocabulary import Keys
 
@@ -23,12 +25,13 @@ class RunningTotals:
     total: Callable[[DataFrame], DataFrame]
     add_up: Callable[[DataFrame], DataFrame]
 
-    def keep_current(self, arrivals: DataFrame, output: Folder, pace: Pace) -> DataFrame:
-        """Run the stream of ``arrivals`` into the table in ``output``, and give the table as it then is."""
-        table = KeyedTable(output / self.name, self.key, self.total(arrivals).schema)
+    def keep_current(self, raw: DataFrame, output: Folder, pace: Pace) -> DataFrame:
+        """Run the stream of ``raw`` ledger rows into the table in ``output``, and give the table as it then is."""
+        seen = SeenTransactions(output / f"{self.name}_rows", raw)
+        table = KeyedTable(output / self.name, self.key, self.total(seen.read()).schema)
 
-        def store(batch: int, new_rows: DataFrame) -> None:
-            table.accumulate(batch, self.total(new_rows), self.add_up)
+        def store(batch: int, rows: DataFrame) -> None:
+            table.accumulate(batch, self.total(fill_spend_type(seen.add(batch, rows))), self.add_up)
 
-        run(output, pace, {self.name: on_changes(arrivals, store)})
+        run(output, pace, {self.name: on_changes(raw, store)})
         return sums_as_doubles(table.read())

@@ -1,5 +1,7 @@
 """Reports and forecasts shuffle and store no more of the transactions than they need."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,23 @@ def test_each_month_to_learn_from_is_totalled_in_one_task(spark, odd_book, setti
     placed = cleaned.select("ledger_id", monthly.year_month(), F.spark_partition_id().alias("task")).toPandas()
     assert placed.task.nunique() > 1
     assert placed.groupby(["ledger_id", "year_month"]).task.nunique().max() == 1
+
+
+@pytest.mark.parametrize(
+    "job", [partial(metrics.stream_forecast_refresh, max_depth=1), metrics.stream_monthly_features]
+)
+def test_a_stream_totals_each_month_in_one_task_and_keeps_no_rows_as_state(spark, odd_book, tmp_path, monkeypatch, job):
+    placements, roll_up = [], monthly.monthly_features
+
+    def watched(rows):
+        if not rows.isStreaming:
+            task = F.spark_partition_id().alias("task")
+            placements.append(rows.select("ledger_id", monthly.year_month(), task).toPandas())
+        return roll_up(rows)
+
+    monkeypatch.setattr(monthly, "monthly_features", watched)
+    job(spark, odd_book.path, tmp_path)
+    streamed = placements[-1]
+    assert len(streamed) == len(odd_book.expected("clean_transactions"))
+    assert streamed.groupby(["ledger_id", "year_month"]).task.nunique().max() == 1
+    assert not list(tmp_path.glob("checkpoints/*/state/*"))

@@ -9,12 +9,14 @@ import pytest
 from spendlens.functions.numeric import sums_as_doubles
 from spendlens.models.evaluation import predict_next_month
 from spendlens.models.forest import ModelStore
+from spendlens.operators import grouping
 from spendlens.plans.inputs import ledger_history
 from spendlens.sources.storage import Folder
 from spendlens.streaming import alerts, intake, metrics
+from spendlens.streaming.dedup import SeenTransactions
 from spendlens.streaming.runner import Pace
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, column, deliver, raw_rows, stored, write_tables
+from tests.support import assert_same_rows, column, deliver, input_table, raw_rows, stored, write_tables
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -63,6 +65,22 @@ def test_clean_rows_and_invalid_rows_each_appear_once(spark, odd_book, tmp_path)
     assert sorted(map(tuple, invalid.collect())) == sorted(map(itemgetter("txn_id", "reason"), faults))
 
 
+def test_repeats_count_once_in_large_and_ordinary_ledgers_and_after_an_empty_batch(spark, tmp_path, monkeypatch):
+    def batch(*rows):
+        changes = [{"ledger_id": ledger, "amount": amount, "description": None} for ledger, amount in rows]
+        return input_table(spark, "ledger_txns", raw_rows(*changes))
+
+    monkeypatch.setattr(grouping, "MAX_GATHERED_ROWS", 2)
+    first = batch((1, "1"), (1, "1.00"), (1, "2"), (2, "3"), (2, "3"))
+    later = batch((1, "2"), (1, "4"), (1, "4"), (2, "3"), (2, "1"))
+    seen = SeenTransactions(Folder(spark, tmp_path), first)
+    assert sorted(column(seen.add(0, first), "amount", by="ledger_id")) == [1, 2, 3]
+    with pytest.raises(ValueError, match="lacks rows of earlier batches"):
+        seen.add(2, later)
+    assert seen.add(1, batch((1, None))).isEmpty()
+    assert column(seen.add(2, later), "amount", by="ledger_id") == [4, 1]
+
+
 def test_uploads_are_totalled_and_refused_files_quarantined(spark, odd_book, tmp_path):
     totals = feed(spark, tmp_path, intake.stream_csv_uploads, ["upload_files"])
     assert_same_rows(totals, odd_book.expected("stream_csv_uploads"))
